@@ -1,0 +1,43 @@
+"""Exactly-once bookkeeping in stored tables, for batches that may be offered twice."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cancelmart.operators.joins import join_on
+from cancelmart.storage import Table
+
+
+def admit(
+    rows: DataFrame, ledger: Table, keys: Sequence[str], run: int, day: str | None = None
+) -> DataFrame:
+    """Append those of the `rows`, which are unique in `keys`, that `ledger` lacks; return them.
+
+    Repeating a run returns what it admitted the first time. `day` may name a date column that is
+    the same whenever the keys are; the ledger's files from before the batch are then skipped.
+    """
+    if run in ledger.finished_runs() or not ledger.exists():
+        ledger.append(rows, run)
+        return ledger.read_added(run)
+    rows = rows.persist()
+    try:
+        known = ledger.read()
+        if day:
+            (earliest,) = rows.agg(F.min(day)).first()
+            known = known.where(F.col(day) >= F.lit(earliest))
+        # An anti join cannot broadcast its left side, so it would shuffle the whole ledger for the
+        # smallest batch. The semi join first reduces the ledger to the batch's keys.
+        known = join_on(known.select(*keys), rows.select(*keys), keys, "semi", nulls_match=True)
+        ledger.append(join_on(rows, known, keys, "anti", nulls_match=True), run)
+    finally:
+        rows.unpersist()
+    return ledger.read_added(run)
+
+
+def add_to_totals(increments: DataFrame, totals: Table, keys: Sequence[str], run: int) -> None:
+    """Add every column of `increments` but the `keys` to the stored totals, once per run."""
+    if totals.exists():
+        increments = increments.unionByName(totals.read())
+    sums = [F.sum(name).alias(name) for name in increments.columns if name not in keys]
+    totals.replace(increments.groupBy(*keys).agg(*sums), run)
