@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from cancelmart.analytics.finance import lowest_costs
 from cancelmart.functions.columns import all_set
 from cancelmart.models.features import category_names, tags
-from cancelmart.models.registry import register
+from cancelmart.models.registry import report_quality
 from cancelmart.operators.joins import join_on, union_all
 from cancelmart.operators.ranking import most_frequent
 from cancelmart.sources import Sources
 from cancelmart.storage import Warehouse, materialize
 
-COST_MODEL_TABLE = "cost_model"
+COST_MODEL = "cost_model"
 
 _PART = ("product_id_stripped", "brand")
 
@@ -93,10 +93,10 @@ def dealer_cost_estimation(
 ) -> DataFrame:
     """Estimate every sold part's dealer cost from its price, brand, type and category.
 
-    No estimate has seen the part's own cost, so the error stored as `cost_model` is the one to
-    expect for parts without a catalog entry.
+    No estimate has seen the part's own cost, so the error stored as `cost_model_quality` is the
+    one to expect for parts without a catalog entry.
     """
     parts = materialize(priced_parts(Sources(spark, location), country))
     estimates = cross_fitted_costs(parts, folds)
-    register(Warehouse(spark, warehouse_dir).table(COST_MODEL_TABLE), quality(estimates))
+    report_quality(Warehouse(spark, warehouse_dir), COST_MODEL, quality(estimates))
     return estimates

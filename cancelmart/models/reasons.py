@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from cancelmart.functions.feed import normalized_reason
 from cancelmart.functions.times import moment
-from cancelmart.models.registry import register
+from cancelmart.models.registry import report_quality, save_model
 from cancelmart.periods import TRAINING_END
 from cancelmart.plans.populations import canceled_orders
 from cancelmart.sources import Sources
 from cancelmart.storage import Warehouse, materialize
 
-REASON_MODEL_TABLE = "reason_model"
+REASON_MODEL = "reason_model"
 
 
 def words(comment: str) -> Column:
@@ -87,11 +87,13 @@ def cancel_reason_prediction(
 ) -> DataFrame:
     """Learn reasons from comments before `training_end` and predict them for all other comments.
 
-    The model and its accuracy on the later orders are stored as `reason_model`.
+    The model is stored as `reason_model`, and its accuracy on the later orders beside it.
     """
+    warehouse = Warehouse(spark, warehouse_dir)
     orders = materialize(commented_orders(Sources(spark, location)))
     teaches = F.col("known_reason").isNotNull() & (F.col("updated_ts") < moment(training_end))
     model = train(orders.where(teaches))
+    save_model(warehouse, REASON_MODEL, model)
     predictions = predict(orders.where(~teaches), model)
-    register(Warehouse(spark, warehouse_dir).table(REASON_MODEL_TABLE), quality(predictions), model)
+    report_quality(warehouse, REASON_MODEL, quality(predictions))
     return predictions

@@ -6,24 +6,28 @@ from uuid import uuid4
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from cancelmart.storage import Table
+from cancelmart.storage import Receipt, Warehouse
 
 log = logging.getLogger(__name__)
 
-_MODEL_NOTE = "model"
 
-
-def register(table: Table, quality: DataFrame, model: PipelineModel | None = None) -> None:
-    """Store a training run: its few rows of `quality` figures as `table`, and its model with it."""
-    notes = {}
+def save_model(warehouse: Warehouse, name: str, model: PipelineModel | None) -> None:
+    """Store a new version of a model. None records that there was nothing to learn from."""
+    folders = []
     if model:
-        notes[_MODEL_NOTE] = f"{table.name}/models/{uuid4().hex}"
-        model.save(f"{table.root}/{notes[_MODEL_NOTE]}")
-    table.finish(table.write_data(quality), notes=notes)
-    log.info("%s: %s", table.name, table.read().first())
+        folders.append(f"{name}/data/{uuid4().hex}")
+        model.save(f"{warehouse.root}/{folders[0]}")
+    warehouse.table(name).finish(Receipt(folders, schema={}))
+
+
+def load_model(warehouse: Warehouse, name: str) -> PipelineModel | None:
+    """The newest version of a model."""
+    folders = warehouse.table(name).receipt().folders
+    return PipelineModel.load(f"{warehouse.root}/{folders[0]}") if folders else None
 
 
-def latest_model(table: Table) -> PipelineModel | None:
-    """The model of the newest training run; None if that had nothing to learn from."""
-    folder = table.receipt().notes.get(_MODEL_NOTE)
-    return PipelineModel.load(f"{table.root}/{folder}") if folder else None
+def report_quality(warehouse: Warehouse, name: str, figures: DataFrame) -> None:
+    """Store a model's single row of quality figures as table `<name>_quality`, and log it."""
+    table = warehouse.table(f"{name}_quality")
+    table.replace(figures)
+    log.info("%s: %s", name, table.read().first().asDict())

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from cancelmart.functions.times import moment
 from cancelmart.models.features import category_names, tags
-from cancelmart.models.registry import register
+from cancelmart.models.registry import load_model, report_quality, save_model
 from cancelmart.operators.joins import join_on
 from cancelmart.periods import TRAINING_END
 from cancelmart.plans.populations import identified_lines, placed_orders
 from cancelmart.sources import Sources
 from cancelmart.storage import Warehouse, materialize
 
-RISK_MODEL_TABLE = "risk_model"
+RISK_MODEL = "risk_model"
 
 _TAG_BUCKETS = 2**16
 
@@ -97,10 +97,10 @@ def quality(scored: DataFrame) -> DataFrame:
     )
     kept_below = F.sum("kept").over(Window.orderBy("level")) - F.col("kept") / 2
     canceled, kept = F.sum("canceled"), F.sum("kept")
+    ordered_pairs = F.sum(F.col("canceled") * F.col("kept_below"))
     return levels.withColumn("kept_below", kept_below).agg(
         (canceled + kept).alias("scored_orders"),
-        F.try_divide(F.try_divide(F.sum(F.col("canceled") * F.col("kept_below")), canceled), kept)
-        .alias("roc_area"),
+        F.try_divide(ordered_pairs, canceled.cast("double") * kept).alias("roc_area"),
         F.try_divide(F.sum("risk"), canceled + kept).alias("mean_risk"),
         F.try_divide(canceled, canceled + kept).alias("canceled_share"),
     )
@@ -114,11 +114,12 @@ def cancellation_risk_model(
 ) -> DataFrame:
     """Learn from the orders placed before `training_end` and score all later ones.
 
-    The model and its quality on the scored orders are stored as `risk_model`.
+    The model is stored as `risk_model`, and its quality on the scored orders beside it.
     """
+    warehouse = Warehouse(spark, warehouse_dir)
     orders = materialize(order_features(Sources(spark, location)))
     is_past = F.col("placed_ts") < moment(training_end)
-    model = train(orders.where(is_past))
-    scored = score(orders.where(~is_past), model)
-    register(Warehouse(spark, warehouse_dir).table(RISK_MODEL_TABLE), quality(scored), model)
+    save_model(warehouse, RISK_MODEL, train(orders.where(is_past)))
+    scored = score(orders.where(~is_past), load_model(warehouse, RISK_MODEL))
+    report_quality(warehouse, RISK_MODEL, quality(scored))
     return scored

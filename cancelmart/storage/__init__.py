@@ -1,6 +1,6 @@
 """Where results go: Parquet tables in a warehouse folder, and shared scratch space."""
 
 from cancelmart.storage.scratch import Scratch, materialize
-from cancelmart.storage.warehouse import MissingTableError, Table, Warehouse
+from cancelmart.storage.warehouse import MissingTableError, Receipt, Table, Warehouse
 
-__all__ = ["MissingTableError", "Scratch", "Table", "Warehouse", "materialize"]
+__all__ = ["MissingTableError", "Receipt", "Scratch", "Table", "Warehouse", "materialize"]
