@@ -1,11 +1,11 @@
 WITH RECURSIVE members AS (
-    SELECT DISTINCT ON (order_number)
+    SELECT
         order_number,
         parent_order_number AS parent,
         bool_or(order_status = 'Canceled') OVER (PARTITION BY order_number) AS canceled
     FROM order_feed
     WHERE order_number IS NOT NULL
-    ORDER BY feed_id
+    QUALIFY row_number() OVER (PARTITION BY order_number ORDER BY feed_id) = 1
 ),
 origins AS (
     SELECT coalesce(parent, order_number) AS order_number FROM members

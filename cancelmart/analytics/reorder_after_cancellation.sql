@@ -1,5 +1,5 @@
 -- uses: canceled_orders
-SELECT DISTINCT ON (canceled.order_number)
+SELECT
     canceled.order_number,
     canceled.updated_ts AS canceled_ts,
     later.order_number AS reorder_number,
@@ -12,4 +12,7 @@ LEFT JOIN order_feed AS later
     AND later.order_number <> canceled.order_number
     AND later.placed_ts > canceled.updated_ts
     AND later.placed_ts <= canceled.updated_ts + INTERVAL 7 DAYS
-ORDER BY later.placed_ts, later.feed_id
+QUALIFY row_number() OVER (
+    PARTITION BY canceled.order_number
+    ORDER BY later.placed_ts, later.feed_id
+) = 1

@@ -1,5 +1,9 @@
 -- uses: orders_seen_by_run
-WITH kept AS (SELECT DISTINCT ON (order_number) * FROM orders_seen_by_run ORDER BY run_number)
+WITH kept AS (
+    SELECT *
+    FROM orders_seen_by_run
+    QUALIFY row_number() OVER (PARTITION BY order_number ORDER BY run_number) = 1
+)
 SELECT
     order_number,
     kept.run_number,

@@ -1,9 +1,12 @@
 -- uses: fee_records
 WITH firsts AS (
-    SELECT DISTINCT ON (order_number) order_number, promotion_discount_data AS raw
+    SELECT order_number, promotion_discount_data AS raw
     FROM fee_records
     WHERE order_number IS NOT NULL
-    ORDER BY partition_ordinal NULLS LAST, updated_ts NULLS LAST, extra_id
+    QUALIFY row_number() OVER (
+        PARTITION BY order_number
+        ORDER BY partition_ordinal NULLS LAST, updated_ts NULLS LAST, extra_id
+    ) = 1
 ),
 parsed AS (
     SELECT

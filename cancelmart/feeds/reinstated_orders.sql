@@ -1,6 +1,6 @@
 -- uses: canceled_orders
 WITH revived AS (
-    SELECT DISTINCT ON (order_number)
+    SELECT
         order_number,
         canceled.updated_ts AS canceled_ts,
         canceled.total_amount,
@@ -10,7 +10,10 @@ WITH revived AS (
     JOIN order_feed AS later USING (order_number)
     WHERE later.updated_ts > canceled.updated_ts
         AND later.order_status IN ('Placed', 'Processing', 'On Hold', 'Shipped', 'Completed')
-    ORDER BY later.updated_ts, later.feed_id
+    QUALIFY row_number() OVER (
+        PARTITION BY order_number
+        ORDER BY later.updated_ts, later.feed_id
+    ) = 1
 )
 SELECT
     *,

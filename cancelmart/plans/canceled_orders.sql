@@ -1,6 +1,9 @@
 -- Each numbered order's first cancellation record.
 -- uses: feed_records
-SELECT DISTINCT ON (order_number) *
+SELECT *
 FROM feed_records
 WHERE cancels AND order_number IS NOT NULL
-ORDER BY partition_ordinal NULLS LAST, updated_ts, feed_id
+QUALIFY row_number() OVER (
+    PARTITION BY order_number
+    ORDER BY partition_ordinal NULLS LAST, updated_ts, feed_id
+) = 1

@@ -4,18 +4,24 @@ WITH runs (run_number, cutoff) AS (
     VALUES (1, TIMESTAMP '2024-03-01'), (2, TIMESTAMP '2024-05-01'), (3, TIMESTAMP 'infinity')
 ),
 cancellations AS (
-    SELECT DISTINCT ON (run_number, order_number) *
+    SELECT *
     FROM feed_records
     JOIN runs ON loaded_at < cutoff
     WHERE cancels
-    ORDER BY partition_ordinal NULLS LAST, updated_ts, feed_id
+    QUALIFY row_number() OVER (
+        PARTITION BY run_number, order_number
+        ORDER BY partition_ordinal NULLS LAST, updated_ts, feed_id
+    ) = 1
 ),
 fees AS (
-    SELECT DISTINCT ON (run_number, order_number)
+    SELECT
         run_number, order_number, extra_id, retail_delivery_fee, shipping_insurance_amount
     FROM fee_records
     JOIN runs ON loaded_at < cutoff
-    ORDER BY partition_ordinal NULLS LAST, updated_ts NULLS LAST, extra_id
+    QUALIFY row_number() OVER (
+        PARTITION BY run_number, order_number
+        ORDER BY partition_ordinal NULLS LAST, updated_ts NULLS LAST, extra_id
+    ) = 1
 )
 SELECT * EXCLUDE (
     order_initial_source, order_final_source, partition_0, partition_1, partition_2, loaded_at,

@@ -1,6 +1,6 @@
 -- Each numbered platform order as it was placed, and how it ended.
 -- uses: feed_records
-SELECT DISTINCT ON (order_number)
+SELECT
     order_number,
     customer_id,
     placed_ts,
@@ -11,4 +11,4 @@ SELECT DISTINCT ON (order_number)
 FROM feed_records
 WHERE on_platform AND order_number IS NOT NULL
 WINDOW records AS (PARTITION BY order_number)
-ORDER BY feed_id
+QUALIFY row_number() OVER (PARTITION BY order_number ORDER BY feed_id) = 1
