@@ -19,6 +19,9 @@ from cancelmart.storage import Warehouse, materialize
 
 REASON_MODEL = "reason_model"
 
+# Reasons are free text. The model chooses among the most common ones, which bounds its size.
+_PREDICTED_REASONS = 64
+
 
 def words(comment: str) -> Column:
     """The distinct words of a whole comment, so that a quoted thread does not count many times.
@@ -45,14 +48,16 @@ def commented_orders(sources: Sources) -> DataFrame:
 
 def train(orders: DataFrame) -> PipelineModel | None:
     """Fit naive Bayes to `commented_orders` with a known reason; None if there are none."""
-    if orders.isEmpty():
+    by_frequency = orders.groupBy("known_reason").count().orderBy(F.desc("count"), "known_reason")
+    common = [row.known_reason for row in by_frequency.take(_PREDICTED_REASONS)]
+    if not common:
         return None
     stages = [
         StringIndexer(inputCol="known_reason", outputCol="label"),
         CountVectorizer(inputCol="words", outputCol="features"),
         NaiveBayes(smoothing=0.3),
     ]
-    return Pipeline(stages=stages).fit(orders)
+    return Pipeline(stages=stages).fit(orders.where(F.col("known_reason").isin(common)))
 
 
 def predict(orders: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -4,11 +4,13 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cancelmart.analytics.rates import rate_columns
+from cancelmart.functions.money import or_zero
 from cancelmart.functions.times import moment
 from cancelmart.models.features import category_names, tags
 from cancelmart.models.registry import load_model, report_quality, save_model
@@ -16,17 +18,19 @@ from cancelmart.operators.joins import join_on
 from cancelmart.periods import TRAINING_END
 from cancelmart.plans.populations import identified_lines, placed_orders
 from cancelmart.sources import Sources
-from cancelmart.storage import Warehouse, materialize
+from cancelmart.storage import Scratch, Warehouse, materialize
 
 RISK_MODEL = "risk_model"
+TRACK_RECORD_TABLE = "risk_model_sellers"
 
-_TAG_BUCKETS = 2**16
+# Products, order types, payment methods and categories that get a weight of their own.
+_WEIGHTED_TAGS = 256
 
-# The penalty on each weight, in observations. It keeps small sellers close to the average.
-_PRIOR_STRENGTH = 8.0
+# After this many orders, a seller's own cancellation rate counts as much as the platform's.
+_PRIOR_ORDERS = 20
 
-# The logarithm of a typical order total. Centering on it speeds up training.
-_TYPICAL_LOG_TOTAL = 5.0
+# The penalty on the weights, in orders. It matters only while there is little to learn from.
+_PENALTY_ORDERS = 30
 
 
 def order_features(sources: Sources) -> DataFrame:
@@ -54,38 +58,67 @@ def order_features(sources: Sources) -> DataFrame:
         .join(payments, "order_number", "left")
         .join(baskets, "order_number", "left")
     )
-    own_tags = tags("customer_id", "product", "type", "payment_method")
-    size = F.coalesce(F.log1p(F.abs("total_amount")) - _TYPICAL_LOG_TOTAL, F.lit(0.0))
+    own_tags = tags("product", "type", "payment_method")
+    size = F.log1p(F.abs(or_zero("total_amount")))
     return join_on(orders, products, ["product_hash"], "left").select(
         "order_number",
         "placed_ts",
+        "customer_id",
         "canceled",
         F.concat(own_tags, F.coalesce("categories", F.array())).alias("tags"),
         size.alias("size"),
     )
 
 
-def train(orders: DataFrame) -> PipelineModel | None:
-    """Fit a logistic regression to rows of `order_features`; None if there are none."""
-    count = orders.count()
-    if not count:
-        return None
-    stages = [
-        HashingTF(inputCol="tags", outputCol="tag_vector", numFeatures=_TAG_BUCKETS),
-        VectorAssembler(inputCols=["size", "tag_vector"], outputCol="features"),
-        LogisticRegression(
-            regParam=_PRIOR_STRENGTH / count, standardization=False, maxIter=50, tol=1e-4
-        ),
-    ]
-    return Pipeline(stages=stages).fit(orders.withColumn("label", F.col("canceled").cast("double")))
+def train(orders: DataFrame, warehouse: Warehouse) -> None:
+    """Fit a logistic regression to rows of `order_features` and store it.
 
-
-def score(orders: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """The `risk` of rows of `order_features`. Without a model, the odds are even."""
+    Sellers are too many for a weight each. Their track records are stored as a table beside the
+    model and joined to the orders, so the model has the same small size at any number of sellers.
+    """
+    records = warehouse.table(TRACK_RECORD_TABLE)
+    records.replace(orders.groupBy("customer_id").agg(*rate_columns()))
+    model = None
+    if count := orders.count():
+        stages = [
+            CountVectorizer(inputCol="tags", outputCol="tag_counts", vocabSize=_WEIGHTED_TAGS),
+            VectorAssembler(
+                inputCols=["size", "seller_rate", "seller_weight", "tag_counts"],
+                outputCol="features",
+            ),
+            LogisticRegression(regParam=_PENALTY_ORDERS / count, tol=1e-4),
+        ]
+        labelled = orders.withColumn("label", F.col("canceled").cast("double"))
+        with Scratch(warehouse.spark) as scratch:
+            examples = scratch.save(_with_track_record(labelled, records.read(), counted=True))
+            model = Pipeline(stages=stages).fit(examples)
+    save_model(warehouse, RISK_MODEL, model)
+
+
+def score(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The stored model's `risk` for rows of `order_features`; even odds if it learned nothing."""
+    model = load_model(warehouse, RISK_MODEL)
     if model is None:
         return orders.select("order_number", "canceled", F.lit(0.5).alias("risk"))
+    examples = _with_track_record(orders, warehouse.table(TRACK_RECORD_TABLE).read(), counted=False)
     risk = 1 - vector_to_array("probability")[0]
-    return model.transform(orders).select("order_number", "canceled", risk.alias("risk"))
+    return model.transform(examples).select("order_number", "canceled", risk.alias("risk"))
+
+
+def _with_track_record(orders: DataFrame, records: DataFrame, *, counted: bool) -> DataFrame:
+    """Add the seller's damped cancellation rate, and how far that can be trusted.
+
+    Orders that are themselves `counted` in the records are taken out of them, or the model would
+    learn from the answer.
+    """
+    seen, canceled = F.col("order_count"), F.col("canceled_count")
+    if counted:
+        seen, canceled = seen - 1, canceled - F.col("label")
+    seen, canceled = F.coalesce(seen, F.lit(0)), F.coalesce(canceled, F.lit(0))
+    damped = seen + _PRIOR_ORDERS
+    return join_on(orders, records, ["customer_id"], "left").withColumns(
+        {"seller_rate": canceled / damped, "seller_weight": seen / damped}
+    )
 
 
 def quality(scored: DataFrame) -> DataFrame:
@@ -119,7 +152,7 @@ def cancellation_risk_model(
     warehouse = Warehouse(spark, warehouse_dir)
     orders = materialize(order_features(Sources(spark, location)))
     is_past = F.col("placed_ts") < moment(training_end)
-    save_model(warehouse, RISK_MODEL, train(orders.where(is_past)))
-    scored = score(orders.where(~is_past), load_model(warehouse, RISK_MODEL))
+    train(orders.where(is_past), warehouse)
+    scored = score(orders.where(~is_past), warehouse)
     report_quality(warehouse, RISK_MODEL, quality(scored))
     return scored
