@@ -12,10 +12,9 @@ from cancelmart.operators.joins import join_on
 from cancelmart.operators.ranking import top_per_key
 from cancelmart.plans.populations import (
     identified_lines,
-    lines_of,
     of_real_sellers,
     placed_orders,
-    real_canceled_orders,
+    real_canceled_lines,
 )
 from cancelmart.sources import Sources
 
@@ -31,7 +30,7 @@ def part_category_rollup(spark: SparkSession, location: str) -> DataFrame:
     """
     sources = Sources(spark, location)
     codes = (
-        lines_of(real_canceled_orders(sources), sources, "order_currency")
+        real_canceled_lines(sources, "order_currency")
         .groupBy("order_currency", "category_code")
         .agg(
             F.count("*").alias("lines"),
@@ -57,7 +56,7 @@ def top_canceled_parts(spark: SparkSession, location: str, per_brand: int = 10)
     part = ["brand", "product_id_stripped"]
     # An order has one seller, so a part's orders can be counted per seller and then added up.
     per_seller = (
-        lines_of(real_canceled_orders(sources), sources, "customer_id")
+        real_canceled_lines(sources, "customer_id")
         .where(all_set(*part) & (F.col("quantity") > 0))
         .groupBy(*part, "customer_id", "order_number")
         .agg(F.sum("quantity").alias("units"))

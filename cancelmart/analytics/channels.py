@@ -10,31 +10,57 @@ from cancelmart.functions.channel import SUPERSTORE_TIER
 from cancelmart.functions.money import line_value, money_total
 from cancelmart.operators.hierarchy import hierarchy_nodes
 from cancelmart.operators.joins import join_on, with_group_totals, with_match_flag
-from cancelmart.plans.lookups import dealer_brands
-from cancelmart.plans.mart import build_fact
-from cancelmart.plans.populations import lines_of, placed_orders, real_canceled_orders
+from cancelmart.plans.enrichment import channel_type_facet, enrich, tier_facet, type_facet
+from cancelmart.plans.franchises import dealer_brands
+from cancelmart.plans.populations import (
+    lines_of,
+    placed_orders,
+    real_canceled_lines,
+    real_canceled_orders,
+)
 from cancelmart.sources import Sources
+from cancelmart.storage import materialize
 
 CUBE_DIMENSIONS = ("channel_type", "order_type", "franchiser_channel_tier")
 SALES_GEOGRAPHY = ("region", "area", "market")
 
 
-def channel_cube(fact: DataFrame) -> DataFrame:
-    """Orders, items and order totals per currency and every subset of the channel dimensions.
+def _order_channels(sources: Sources) -> DataFrame:
+    """The fact table's orders, once per combination of the cube's dimensions, with their `items`.
+
+    The dimensions describe orders, so every combination holds all items of its order, and none of
+    the fact table's item lookups is needed.
+    """
+    value = ["order_currency", "total_amount"]
+    lookup_inputs = ["customer_id", "product_hash", "type", "parent_order_number"]
+    orders = real_canceled_orders(sources).select("order_number", *value, *lookup_inputs)
+    counted = (
+        lines_of(materialize(orders), sources, "id")
+        .groupBy(*orders.columns)
+        .agg(F.count("*").alias("items"))
+    )
+    facets = (channel_type_facet(), type_facet(), tier_facet())
+    return enrich(counted, sources, *facets, keep=[*value, "items"]).withColumnsRenamed(
+        {"order_currency": "currency", "channel_tier": "franchiser_channel_tier"}
+    )
+
+
+def channel_cancellation_cube(spark: SparkSession, location: str) -> DataFrame:
+    """Total the fact table by channel type, order type and tier in every combination.
 
     `grouping_level` has one bit per dimension, set where it is left out. The cube is first taken
-    within each order, so that an order's total enters a cell once however many rows it has there.
+    within each order, so that an order enters a cell once however many rows it has there.
     """
-    order = ["order_id", "currency", "total_amount"]
+    order = ["order_number", "currency", "total_amount", "items"]
     groupings = [
         [*order, *subset]
         for size in range(len(CUBE_DIMENSIONS) + 1)
         for subset in combinations(CUBE_DIMENSIONS, size)
     ]
-    items = fact.select(*order, "item_id", *CUBE_DIMENSIONS).distinct()
-    order_cells = items.groupingSets(groupings, *order, *CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("grouping_level"),
-        F.count_distinct("item_id").alias("items"),
+    order_cells = (
+        _order_channels(Sources(spark, location))
+        .groupingSets(groupings, *order, *CUBE_DIMENSIONS)
+        .agg(F.grouping_id().cast("int").alias("grouping_level"))
     )
     return order_cells.groupBy("grouping_level", "currency", *CUBE_DIMENSIONS).agg(
         F.count("*").alias("order_count"),
@@ -43,11 +69,6 @@ def channel_cube(fact: DataFrame) -> DataFrame:
     )
 
 
-def channel_cancellation_cube(spark: SparkSession, location: str) -> DataFrame:
-    """Total the fact table by channel type, order type and tier in every combination."""
-    return channel_cube(build_fact(Sources(spark, location)))
-
-
 def lead_routing_cancellations(spark: SparkSession, location: str) -> DataFrame:
     """Compare the cancellation rates of the sellers to which each storefront routes its orders."""
     sources = Sources(spark, location)
@@ -78,7 +99,7 @@ def franchise_region_rollup(spark: SparkSession, location: str) -> DataFrame:
     """
     sources = Sources(spark, location)
     franchise = ["customer_id", "brand"]
-    lines = lines_of(real_canceled_orders(sources), sources, "customer_id", "order_currency")
+    lines = real_canceled_lines(sources, "customer_id", "order_currency")
     per_brand = lines.groupBy("order_number", "order_currency", *franchise).agg(
         F.count("*").alias("lines"), F.sum(line_value()).alias("value")
     )

@@ -14,10 +14,13 @@ from cancelmart.plans.populations import (
     canceled_orders,
     identified_lines,
     lines_of,
+    numbered,
+    real_canceled_lines,
     real_canceled_orders,
 )
 from cancelmart.sources import Sources
 from cancelmart.sources.schemas import ITEM_DISCOUNTS, SHIPPING_DISCOUNTS
+from cancelmart.storage import materialize
 
 
 def lowest_costs(sources: Sources) -> DataFrame:
@@ -48,7 +51,7 @@ def lost_margin_by_brand(spark: SparkSession, location: str) -> DataFrame:
     sources = Sources(spark, location)
     part = ["product_id_stripped", "brand"]
     sales = (
-        lines_of(real_canceled_orders(sources), sources, "order_currency", "product_hash")
+        real_canceled_lines(sources, "order_currency", "product_hash")
         .where(all_set("price", "quantity"))
         .groupBy("order_currency", "product_hash", *part)
         .agg(
@@ -116,10 +119,9 @@ def shipping_amount_allocation(spark: SparkSession, location: str) -> DataFrame:
     """Spread each canceled order's shipping charge over its items by value, exact to the cent."""
     sources = Sources(spark, location)
     orders = canceled_orders(sources).select("order_number", "shipping_amount")
-    lines = identified_lines(sources).where(F.col("order_number").isNotNull())
     sound_value = F.when((F.col("price") > 0) & (F.col("quantity") > 0), line_value())
     items = (
-        join_on(lines, orders, ["order_number"])
+        lines_of(materialize(orders), sources, "id", "price", "quantity")
         .groupBy(*orders.columns, F.col("id").alias("item_id"))
         .agg(or_zero(F.max(sound_value)).cast(TOTAL).alias("weight"))
     )
@@ -130,5 +132,5 @@ def shipping_amount_allocation(spark: SparkSession, location: str) -> DataFrame:
         amount="shipping_amount",
         weight="weight",
         share="allocated_shipping",
-        sized_by=lines,
+        sized_by=numbered(identified_lines(sources)),
     ).drop("shipping_amount")

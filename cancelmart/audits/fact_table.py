@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cancelmart.functions.money import TOTAL, or_zero
-from cancelmart.operators.diff import changed_keys
+from cancelmart.operators.diff import both_versions, changed_keys, unshared_rows
 from cancelmart.periods import PREVIOUS_CUTOFF
-from cancelmart.plans.mart import build_fact
+from cancelmart.plans.mart import build_fact, to_fact
+from cancelmart.plans.orders import build_orders
+from cancelmart.plans.report import build_report
 from cancelmart.sources import Sources
+from cancelmart.storage import materialize
 
 # The usual reasons for an item to have several rows.
 _FANOUT_CAUSES = {
@@ -40,6 +43,11 @@ def fact_fanout_audit(spark: SparkSession, location: str) -> DataFrame:
 def fact_change_set(
     spark: SparkSession, location: str, old_cutoff: datetime = PREVIOUS_CUTOFF
 ) -> DataFrame:
-    """List the orders whose fact rows a publish would change since the version of `old_cutoff`."""
+    """List the orders whose fact rows a publish would change since the version of `old_cutoff`.
+
+    Both versions use the same lookups, so only orders whose own row differs need to be enriched.
+    """
     sources = Sources(spark, location)
-    return changed_keys(build_fact(sources.as_of(old_cutoff)), build_fact(sources), "order_id")
+    versions = both_versions(build_orders(sources.as_of(old_cutoff)), build_orders(sources))
+    report = build_report(materialize(unshared_rows(versions)), sources, keep=["is_new"])
+    return changed_keys(to_fact(report), "order_id")

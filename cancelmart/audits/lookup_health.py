@@ -5,11 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cancelmart.functions import channel
 from cancelmart.functions.columns import all_set, count_total
 from cancelmart.operators.joins import union_all, with_match_flag
-from cancelmart.plans.enrichment import ROUTING, Facet, enrich
-from cancelmart.plans.lookups import CHECKOUT, LEAD, STORE
+from cancelmart.plans.enrichment import Facet, channel_type_facet, enrich
+from cancelmart.plans.lookups import CHECKOUT
 from cancelmart.plans.populations import canceled_orders, lines_of
 from cancelmart.quality.checks import accepted_values
 from cancelmart.quality.suites import CHANNEL_TYPES, PAYMENT_METHODS
@@ -77,7 +76,8 @@ def lookup_coverage(spark: SparkSession, location: str) -> DataFrame:
     """Count per lookup how many canceled orders or lines lack a key, find a row, or find none."""
     sources = Sources(spark, location)
     orders = materialize(canceled_orders(sources).select(*_probing_columns(_ORDER_PROBES)))
-    lines = materialize(lines_of(orders, sources).select(*_probing_columns(_LINE_PROBES)))
+    lines = lines_of(orders.select("order_number"), sources)
+    lines = materialize(lines.select(*_probing_columns(_LINE_PROBES)))
     return union_all(
         _coverage(name, rows, sources[name], keys)
         for rows, probes in ((orders, _ORDER_PROBES), (lines, _LINE_PROBES))
@@ -110,13 +110,7 @@ def accepted_value_violations(spark: SparkSession, location: str) -> DataFrame:
         accepted_values("payment_method", PAYMENT_METHODS),
         accepted_values("channel_type", CHANNEL_TYPES, WARN),
     )
-    checked_columns = Facet(
-        needs={CHECKOUT: ("payment_method", *ROUTING), STORE: ("product",), LEAD: ("product",)},
-        columns={
-            "payment_method": "checkout_payment_method",
-            "channel_type": channel.of_credited_store("product"),
-        },
-    )
+    payment = Facet({CHECKOUT: ("payment_method",)}, {"payment_method": "checkout_payment_method"})
     findings = (
         F.struct(
             F.lit(check.column).alias("column_name"),
@@ -126,7 +120,7 @@ def accepted_value_violations(spark: SparkSession, location: str) -> DataFrame:
         for check in checks
     )
     return (
-        enrich(canceled_orders(sources), sources, checked_columns)
+        enrich(canceled_orders(sources), sources, payment, channel_type_facet())
         .select("order_number", F.inline(F.array(*findings)))
         .where(F.col("bad_value").isNotNull())
         .distinct()

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cancelmart.functions.money import TOTAL, line_value, money_total, or_zero
 from cancelmart.operators.joins import join_on
-from cancelmart.plans.populations import canceled_orders, identified_lines
+from cancelmart.plans.populations import canceled_orders, identified_lines, lines_of
 from cancelmart.sources import Sources
+from cancelmart.storage import materialize
 
 
 def excluded_orders_audit(spark: SparkSession, location: str) -> DataFrame:
@@ -39,17 +40,15 @@ def excluded_orders_audit(spark: SparkSession, location: str) -> DataFrame:
 def subtotal_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """List the canceled orders whose stated subtotal cannot be confirmed from their lines."""
     sources = Sources(spark, location)
-    orders = canceled_orders(sources).select("order_number", "subtotal_amount")
+    orders = materialize(canceled_orders(sources).select("order_number", "subtotal_amount"))
     totals = (
-        join_on(orders, identified_lines(sources), ["order_number"])
-        .distinct()
-        .groupBy(*orders.columns)
+        lines_of(orders, sources)
+        .groupBy("order_number")
         .agg(
             F.count("*").alias("line_count"),
             F.count(line_value()).alias("priced_lines"),
             money_total(line_value()).alias("line_total"),
         )
-        .drop("subtotal_amount")
     )
     line_total = or_zero("line_total").cast(TOTAL)
     difference = (F.col("subtotal_amount") - line_total).cast(TOTAL)

@@ -13,12 +13,13 @@ from cancelmart.quality.freshness import HOURLY, Limits
 from cancelmart.quality.verdict import PASS
 from cancelmart.sources import Sources
 from cancelmart.sources.schemas import FEED_RECORD_IDS
+from cancelmart.storage import materialize
 
 
 def _deliveries(sources: Sources, *columns: str) -> DataFrame:
     """The rows of both feeds, copies included, under `feed_name` and `record_id`."""
     return union_all(
-        sources[name].select(F.lit(name).alias("feed_name"), F.col(key).alias("record_id"), *columns)
+        sources[name].selectExpr(f"'{name}' AS feed_name", f"{key} AS record_id", *columns)
         for name, key in FEED_RECORD_IDS.items()
     )
 
@@ -67,7 +68,7 @@ def freshness_breach_history(
         F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("gap_start")
     )
     next_load = F.lead("first_load").over(Window.partitionBy("feed_name").orderBy("first_load"))
-    breaches = (
+    breaches = materialize(
         hours.select(
             "feed_name", "gap_start", F.coalesce(next_load, moment(until)).alias("gap_end")
         )

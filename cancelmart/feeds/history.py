@@ -7,8 +7,9 @@ from cancelmart.functions.columns import all_set, is_true
 from cancelmart.functions.feed import ACTIVE_STATUSES, CANCELED, has_canceled_status
 from cancelmart.operators.joins import join_on
 from cancelmart.operators.ordered import Ordering, following, group_sum, previous, sum_before
-from cancelmart.plans.populations import canceled_orders
+from cancelmart.plans.populations import canceled_orders, narrowed_to
 from cancelmart.sources import Sources
+from cancelmart.storage import materialize
 
 
 def status_periods(feed: DataFrame) -> DataFrame:
@@ -52,15 +53,19 @@ def reinstated_orders(spark: SparkSession, location: str) -> DataFrame:
     Each comes with its first revival and tells whether it was canceled once more after that.
     """
     sources = Sources(spark, location)
-    canceled = canceled_orders(sources).select(
-        "order_number", F.col("updated_ts").alias("canceled_ts"), "total_amount"
+    canceled = materialize(
+        canceled_orders(sources).selectExpr(
+            "order_number", "updated_ts AS canceled_ts", "total_amount"
+        )
     )
     changes = (
-        sources["order_feed"]
+        narrowed_to(canceled, sources, "order_feed")["order_feed"]
         .where(F.col("order_status").isin(CANCELED, *ACTIVE_STATUSES))
         .select("order_number", "updated_ts", "feed_id", "order_status")
+        .distinct()
     )
     change = F.struct("updated_ts", "feed_id", "order_status")
+    canceled_again = is_true(F.col("last_canceled_ts") > F.col("revival.updated_ts"))
     return (
         join_on(changes, canceled, ["order_number"])
         .where(F.col("updated_ts") > F.col("canceled_ts"))
@@ -74,8 +79,6 @@ def reinstated_orders(spark: SparkSession, location: str) -> DataFrame:
             *canceled.columns,
             F.col("revival.updated_ts").alias("revived_ts"),
             F.col("revival.order_status").alias("revived_status"),
-            is_true(F.col("last_canceled_ts") > F.col("revival.updated_ts")).alias(
-                "canceled_again"
-            ),
+            canceled_again.alias("canceled_again"),
         )
     )

@@ -16,11 +16,14 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def as_utc(value: datetime) -> datetime:
+    """A time in the form that the tables use. A value without zone is taken as UTC already."""
+    return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
+
+
 def moment(value: datetime) -> Column:
-    """A timestamp literal. A value without zone is taken as UTC."""
-    if value.tzinfo:
-        value = value.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    """A timestamp literal."""
+    return F.lit(as_utc(value).isoformat()).cast("timestamp_ntz")
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

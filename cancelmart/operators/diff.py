@@ -10,18 +10,29 @@ _FULL_PRECISION = {
 }
 
 
-def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """One row per key whose rows differ between the versions, repeated rows counted as often.
+def both_versions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of two versions of a table, told apart by the column `is_new`."""
+    return old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+
+
+def unshared_rows(versions: DataFrame) -> DataFrame:
+    """The distinct rows of `both_versions` that occur in only one of them."""
+    return (
+        versions.groupBy(*versions.drop("is_new").columns)
+        .agg(F.bool_or("is_new").alias("is_new"), F.bool_or(~F.col("is_new")).alias("is_old"))
+        .where(F.col("is_new") != F.col("is_old"))
+        .drop("is_old")
+    )
+
+
+def changed_keys(versions: DataFrame, key: str) -> DataFrame:
+    """One row per key whose rows differ between `both_versions`, repeated rows counted as often.
 
     Rows are compared by their SHA-256 digest, so the shuffle carries 32 bytes per row instead of
     the whole width of the table.
     """
-    text = F.to_json(F.struct(*new.columns), _FULL_PRECISION)
-    digest = F.unhex(F.sha2(text, 256)).alias("digest")
-    both = old.select(key, digest, F.lit(False).alias("is_new")).unionByName(
-        new.select(key, digest, F.lit(True).alias("is_new"))
-    )
-    per_row = both.groupBy(key, "digest").agg(
+    text = F.to_json(F.struct(*versions.drop("is_new").columns), _FULL_PRECISION)
+    per_row = versions.groupBy(key, F.unhex(F.sha2(text, 256)).alias("digest")).agg(
         F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")
     )
     surplus = F.col("new") - F.col("old")

@@ -43,12 +43,13 @@ def _double_walks(walks: DataFrame) -> DataFrame:
     onward = walks.select(
         F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "arrived").alias("onward")
     )
-    return join_on(walks, onward, ["ancestor"], "left").select(
+    doubled = join_on(walks.where(~F.col("arrived")), onward, ["ancestor"], "left").select(
         "node",
         F.coalesce("onward.ancestor", "ancestor").alias("ancestor"),
         (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
         F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
     )
+    return doubled.unionByName(walks.where("arrived"))
 
 
 def ancestors(links: DataFrame) -> DataFrame:

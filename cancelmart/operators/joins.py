@@ -1,19 +1,21 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast: sellers, storefronts and the catalog all grow with the business.
-Spark broadcasts a side after checking its size against spark.sql.autoBroadcastJoinThreshold and
-shuffles it otherwise.
+No table is assumed to be small: sellers, storefronts and the catalog all grow with the business.
+A side is broadcast only after its size was checked against spark.sql.autoBroadcastJoinThreshold.
 """
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cancelmart.functions.columns import all_of
 
 _DIGEST = "_key_digest"
+_DIGEST_BYTES = 8
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def join_on(
@@ -67,6 +69,27 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return join_on(rows, totals, keys, "left", nulls_match=True)
 
 
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that thins out a large table before it is joined to `keys` on all their columns.
+
+    Spark cannot broadcast the left side of a left or anti join, so even the smallest batch would
+    make it shuffle the whole table. If the digests of `keys` fit the broadcast threshold, the
+    function drops the rows of other keys during the scan. If not, it passes every row on. Either
+    way the join that follows gives the same result.
+    """
+    if keys.count() * _DIGEST_BYTES > _broadcast_threshold(keys.sparkSession):
+        return lambda rows: rows
+    digest = F.xxhash64(*keys.columns)
+    wanted = F.broadcast(keys.select(digest.alias(_DIGEST)))
+    return lambda rows: rows.join(wanted, digest == F.col(_DIGEST), "left_semi")
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
+    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of at least one DataFrame, matching columns by name."""
     return reduce(lambda rows, more: rows.unionByName(more), parts)

@@ -13,11 +13,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cancelmart.operators.joins import join_on
+from cancelmart.operators.skew import is_skewed, shuffle_partitions
 from cancelmart.storage import materialize
 
-GROUP_LIMIT_SETTING = "spark.cancelmart.maxWindowRows"
-DEFAULT_GROUP_LIMIT = 100_000
-
 _SLICE = "_slice"
 
 
@@ -101,18 +99,14 @@ class Ordering:
     order: Sequence[str]
 
     def split(self, rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-        """Count the groups and, if one is too large for a task, assign every row to a slice.
+        """Assign every row to a slice, if whole groups would overload a task.
 
         `sized_by` is counted instead of `rows` if given: a table that is cheaper to read and has
         about as many rows per key, or more.
         """
-        settings = rows.sparkSession.conf
-        limit = int(settings.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-        sizes = (rows if sized_by is None else sized_by).groupBy(*self.keys).count()
-        if sizes.where(F.col("count") > limit).isEmpty():
+        if not is_skewed(rows if sized_by is None else sized_by, self.keys):
             return rows
-        slices = int(settings.get("spark.sql.shuffle.partitions"))
-        ranged = rows.repartitionByRange(slices, *self.keys, *self.order)
+        ranged = rows.repartitionByRange(shuffle_partitions(rows), *self.keys, *self.order)
         # Range bounds differ between evaluations, so the assignment is written down once.
         return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 

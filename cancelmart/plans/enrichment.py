@@ -4,7 +4,7 @@ Attributes come in facets. Each facet can be computed alone, which reads only th
 and the report is all facets computed together.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cancelmart.functions import channel
 from cancelmart.functions.columns import ColumnOrName, as_column
 from cancelmart.functions.money import or_zero
+from cancelmart.plans.franchises import FRANCHISE_COLUMNS, with_franchises
 from cancelmart.plans.lookups import (
     ADDRESS,
     CATEGORY,
     CHECKOUT,
     DEALER,
-    FRANCHISE,
     JOIN_ORDER,
     LEAD,
     LEAD_OWNER,
@@ -29,9 +29,15 @@ from cancelmart.plans.lookups import (
     STORE_OWNER,
     Lookup,
 )
-from cancelmart.plans.populations import canceled_orders
+from cancelmart.plans.populations import (
+    canceled_orders,
+    lines_of,
+    narrowed_to,
+    real_canceled_orders,
+)
 from cancelmart.sources import Sources
 from cancelmart.sources.schemas import ITEM_DISCOUNTS, SHIPPING_DISCOUNTS
+from cancelmart.storage import materialize
 
 # The checkout columns that tell whether an order was routed from one storefront to another.
 ROUTING = ("source_hash", "fulfillment_hash")
@@ -45,8 +51,10 @@ class Facet:
     columns: Mapping[str, ColumnOrName]
 
 
-def enrich(orders: DataFrame, sources: Sources, *facets: Facet) -> DataFrame:
-    """The distinct rows of order number and the facets' columns.
+def enrich(
+    orders: DataFrame, sources: Sources, *facets: Facet, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct rows of order number, the columns of `orders` to `keep`, and the facets'.
 
     A lookup that several facets need is joined once, so within a row they all see the same match.
     """
@@ -58,7 +66,7 @@ def enrich(orders: DataFrame, sources: Sources, *facets: Facet) -> DataFrame:
     columns = [
         as_column(value).alias(name) for facet in facets for name, value in facet.columns.items()
     ]
-    return rows.select("order_number", *columns).distinct()
+    return rows.select("order_number", *keep, *columns).distinct()
 
 
 def type_facet() -> Facet:
@@ -69,6 +77,14 @@ def type_facet() -> Facet:
     )
 
 
+def channel_type_facet() -> Facet:
+    """The product of the storefront that gets the credit, without the lookups for its owner."""
+    return Facet(
+        needs={CHECKOUT: ROUTING, STORE: ("product",), LEAD: ("product",)},
+        columns={"channel_type": channel.of_credited_store("product")},
+    )
+
+
 def attribution_facet() -> Facet:
     """The storefront that gets the credit for the sale, and its owner."""
     storefront = ("hash", "product", "customer_id")
@@ -111,6 +127,14 @@ def tier_facet() -> Facet:
     )
 
 
+def country_facet() -> Facet:
+    """The country of the storefront's owner, who is not always the order's seller."""
+    return Facet(
+        needs={STORE: ("customer_id",), STORE_OWNER: ("country_code",)},
+        columns={"seller_country": "store_owner_country_code"},
+    )
+
+
 def order_facet() -> Facet:
     """Seller, parent company, locations and payment. Drops the orders of test accounts."""
     return Facet(
@@ -135,13 +159,21 @@ def order_facet() -> Facet:
     )
 
 
+def shipping_discount_facet() -> Facet:
+    """Who funded the order's shipping discount. The amounts repeat, undivided, on every item."""
+    return Facet(
+        needs={CHECKOUT: SHIPPING_DISCOUNTS},
+        columns={name: or_zero(f"checkout_{name}") for name in SHIPPING_DISCOUNTS},
+    )
+
+
 def line_facet() -> Facet:
     """One row per item. Drops orders without any."""
     return Facet(needs={LINE: ("id",)}, columns={"item_identifier": "line_id"})
 
 
 def item_facet() -> Facet:
-    """Part, prices, vehicle and catalog categories. Drops the orders of test accounts."""
+    """Part, prices, vehicle and catalog categories."""
     from_line = {
         "item_part_number": "product_id_stripped",
         "item_brand_label": "brand",
@@ -161,7 +193,6 @@ def item_facet() -> Facet:
     }
     return Facet(
         needs={
-            SELLER: ("id",),
             LINE: (*from_line.values(), "category_code"),
             CATEGORY: tuple(from_category.values()),
         },
@@ -169,52 +200,19 @@ def item_facet() -> Facet:
     )
 
 
-def franchise_facet() -> Facet:
-    """Manufacturer, franchisee and sales geography, where the manufacturer owns the brand."""
-    from_dealer = {
-        "item_brand_owner_identifier": "oem_cid",
-        "item_brand_owner_label": "oem_account",
-        "item_franchiser_account_identifier": "oem_account_id",
-        "item_franchiser_account_label": "oem_account",
-        "item_franchisee_id": "account_id",
-        "item_franchisee_label": "account_name",
-        "item_franchisee_code": "dealer_code",
-        "item_franchisee_name": "dealer_name",
-        "item_franchiser_geographic_level_1": "region",
-        "item_franchiser_geographic_level_2": "area",
-        "item_franchiser_geographic_level_3": "market",
-    }
-    return Facet(
-        needs={DEALER: ("has_code",), LINE: ("brand",), FRANCHISE: tuple(from_dealer.values())},
-        columns=_copied(FRANCHISE, from_dealer),
-    )
-
-
 def cost_facet() -> Facet:
-    """The dealer's cost per unit in the country of the storefront's owner."""
+    """The dealer's cost per unit, for orders that already have their `seller_country`."""
     return Facet(
-        needs={
-            STORE: ("customer_id",),
-            STORE_OWNER: ("country_code",),
-            LINE: ("product_id_stripped", "brand"),
-            PART_COST: ("cost",),
-        },
+        needs={LINE: ("product_id_stripped", "brand"), PART_COST: ("cost",)},
         columns={"item_est_dealer_net": or_zero("catalog_cost")},
     )
 
 
-def discount_facet() -> Facet:
-    """Who funded the discounts. The shipping discounts repeat, undivided, on every item."""
+def item_discount_facet() -> Facet:
+    """Who funded an item's discount."""
     return Facet(
-        needs={
-            CHECKOUT: SHIPPING_DISCOUNTS,
-            LINE: ("id", "product_id_stripped"),
-            LINE_DISCOUNT: ITEM_DISCOUNTS,
-        },
-        columns={
-            **{name: or_zero(f"checkout_{name}") for name in SHIPPING_DISCOUNTS},
-            **{f"item_{name}": or_zero(f"discount_{name}") for name in ITEM_DISCOUNTS},
-        },
+        needs={LINE: ("id", "product_id_stripped"), LINE_DISCOUNT: ITEM_DISCOUNTS},
+        columns={f"item_{name}": or_zero(f"discount_{name}") for name in ITEM_DISCOUNTS},
     )
 
 
@@ -227,6 +225,11 @@ def _describe(spark: SparkSession, location: str, *facets: Facet) -> DataFrame:
     return enrich(canceled_orders(sources), sources, *facets)
 
 
+def _describe_items(orders: DataFrame, sources: Sources, *facets: Facet) -> DataFrame:
+    orders = materialize(orders)
+    return enrich(orders, narrowed_to(orders, sources, "order_lines"), line_facet(), *facets)
+
+
 def order_type_classification(spark: SparkSession, location: str) -> DataFrame:
     """Tell wholesale from retail cancellations. Conflicting lookup rows can make an order both."""
     return _describe(spark, location, type_facet())
@@ -254,19 +257,31 @@ def order_attribute_lookups(spark: SparkSession, location: str) -> DataFrame:
 
 def canceled_order_items(spark: SparkSession, location: str) -> DataFrame:
     """List the items of real sellers' canceled orders with prices, vehicle and categories."""
-    return _describe(spark, location, line_facet(), item_facet())
+    sources = Sources(spark, location)
+    orders = real_canceled_orders(sources).select("order_number")
+    return _describe_items(orders, sources, item_facet())
 
 
 def franchise_attribution(spark: SparkSession, location: str) -> DataFrame:
     """Tie each canceled item to those of its seller's franchises that carry the item's brand."""
-    return _describe(spark, location, line_facet(), franchise_facet())
+    sources = Sources(spark, location)
+    orders = materialize(canceled_orders(sources).select("order_number", "customer_id"))
+    items = lines_of(orders, sources, "id", "brand").withColumnsRenamed(
+        {"id": "item_identifier", "brand": "item_brand_label", "customer_id": "seller_identifier"}
+    )
+    tied = with_franchises(items, sources)
+    return tied.select("order_number", "item_identifier", *FRANCHISE_COLUMNS).distinct()
 
 
 def item_dealer_net(spark: SparkSession, location: str) -> DataFrame:
     """Look up each canceled item's dealer cost per unit, 0.00 where the catalog has none."""
-    return _describe(spark, location, line_facet(), cost_facet())
+    sources = Sources(spark, location)
+    located = enrich(canceled_orders(sources), sources, country_facet())
+    return _describe_items(located, sources, cost_facet())
 
 
 def discount_funding_split(spark: SparkSession, location: str) -> DataFrame:
     """Show the manufacturer's and the retailer's part of each canceled item's discounts."""
-    return _describe(spark, location, line_facet(), discount_facet())
+    sources = Sources(spark, location)
+    orders = canceled_orders(sources).select("order_number")
+    return _describe_items(orders, sources, shipping_discount_facet(), item_discount_facet())

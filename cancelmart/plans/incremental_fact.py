@@ -4,9 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cancelmart.operators.joins import join_on
 from cancelmart.periods import REPLAY_CUTOFFS
 from cancelmart.plans.mart import to_fact
 from cancelmart.plans.orders import load_orders
@@ -18,8 +16,6 @@ from cancelmart.storage import Table, Warehouse
 ORDER_TABLE = "incremental_orders"
 FACT_TABLE = "incremental_fact"
 
-_ORDER_LEVEL_TABLES = ("order_lines", "order_checkouts", "line_discounts")
-
 # What it cost and who paid: the fact table as finance reads it.
 FINANCE_VIEW = (
     "updated_ts",
@@ -59,24 +55,8 @@ def extend_fact(sources: Sources, orders: Table, fact: Table, run: int | None =
     enriched_up_to = fact.last_run()
     for pending in orders.finished_runs():
         if pending > enriched_up_to:
-            added = orders.read_added(pending)
-            rows = to_fact(build_report(added, _narrowed(sources, added)))
-            fact.append(rows.withColumn("run_number", F.lit(pending)), pending)
-
-
-def _narrowed(sources: Sources, orders: DataFrame) -> Sources:
-    """The inputs without the rows of other orders.
-
-    While a run's order numbers are few enough for Spark to broadcast, this filters the large tables
-    as they are scanned, and only the matching rows reach a shuffle.
-    """
-    numbers = orders.select("order_number")
-    return sources.with_tables(
-        **{
-            name: join_on(sources[name], numbers, ["order_number"], "left_semi")
-            for name in _ORDER_LEVEL_TABLES
-        }
-    )
+            report = build_report(orders.read_added(pending), sources, keep=["run_number"])
+            fact.append(to_fact(report), pending)
 
 
 def canceled_orders_fact_incremental(

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cancelmart.functions.columns import all_set
 from cancelmart.operators.joins import join_on
@@ -27,74 +26,42 @@ class Lookup:
         rows: reads the table.
         keys: maps each key column of the table to the column of the enriched rows it must equal.
         required: orders without a match are dropped, instead of getting nulls.
-        merge_copies: merge equal rows before the join, at the price of a shuffle.
+        unique: the key is known to be unique, which saves the shuffle that merges copies.
     """
 
     prefix: str
     rows: Callable[[Sources], DataFrame]
     keys: Mapping[str, str]
     required: bool = False
-    merge_copies: bool = True
+    unique: bool = False
 
     def attach(self, orders: DataFrame, sources: Sources, columns: Iterable[str]) -> DataFrame:
         """Join the named columns of this lookup to `orders`."""
-        table = (
-            self.rows(sources)
-            .where(all_set(*self.keys))
-            .select(
-                *(F.col(own).alias(theirs) for own, theirs in self.keys.items()),
-                *(F.col(name).alias(f"{self.prefix}_{name}") for name in columns),
-            )
+        keyed = self.rows(sources).where(all_set(*self.keys))
+        table = keyed.selectExpr(
+            *(f"{own} AS {theirs}" for own, theirs in self.keys.items()),
+            *(f"{name} AS {self.prefix}_{name}" for name in columns),
         )
-        if self.merge_copies:
+        if not self.unique:
             table = table.distinct()
         return join_on(orders, table, [*self.keys.values()], "inner" if self.required else "left")
 
 
 def _dealers(sources: Sources) -> DataFrame:
-    accounts = sources["dealer_accounts"].where(all_set("cid")).drop("loaded_at").distinct()
-    return accounts.withColumn("has_code", F.col("dealer_code").isNotNull())
-
-
-def dealer_brands(sources: Sources) -> DataFrame:
-    """Each distinct dealer account once per `brand` that its manufacturer owns."""
-    owned = sources["oem_brands"].select(F.col("account_id").alias("oem_account_id"), "brand")
-    return join_on(_dealers(sources), owned.distinct(), ["oem_account_id"])
-
-
-def _franchises(sources: Sources) -> DataFrame:
-    """What a seller's dealer accounts show on an item of each brand.
-
-    An account whose manufacturer owns the brand shows itself. All other accounts show the same row
-    of nulls, so comparing two counts replaces pairing every item with every account of its seller.
-    Accounts with and without a dealer code are counted apart because they lead to different tiers.
-    A brand that no account carries is absent, and gets its nulls from the outer join.
-    """
-    carried = dealer_brands(sources)
-    carrying = carried.groupBy("cid", "has_code", "brand").agg(F.count("*").alias("carrying"))
-    held = _dealers(sources).groupBy("cid", "has_code").agg(F.count("*").alias("held"))
-    others = (
-        join_on(carrying, held, ["cid", "has_code"])
-        .where(F.col("carrying") < F.col("held"))
-        .select("cid", "has_code", "brand")
-    )
-    return carried.unionByName(others, allowMissingColumns=True)
+    return sources["dealer_accounts"].withColumn("has_code", all_set("dealer_code"))
 
 
 SELLER = Lookup("seller", real_sellers, {"id": "customer_id"}, required=True)
 CHECKOUT = Lookup("checkout", itemgetter("order_checkouts"), {"order_number": "order_number"})
 ADDRESS = Lookup(
-    "address", itemgetter("ship_addresses"), {"id": "shipping_address_id"}, merge_copies=False
+    "address", itemgetter("ship_addresses"), {"id": "shipping_address_id"}, unique=True
 )
 STORE = Lookup("store", itemgetter("storefronts"), {"hash": "product_hash"})
 STORE_OWNER = Lookup("store_owner", itemgetter("sellers"), {"id": "store_customer_id"})
 LEAD = Lookup("lead", itemgetter("storefronts"), {"hash": "checkout_source_hash"})
 LEAD_OWNER = Lookup("lead_owner", itemgetter("sellers"), {"id": "lead_customer_id"})
 DEALER = Lookup("dealer", _dealers, {"cid": "customer_id"})
-# Most lines belong to orders that were not canceled, so their copies are merged after the join.
-LINE = Lookup(
-    "line", identified_lines, {"order_number": "order_number"}, required=True, merge_copies=False
-)
+LINE = Lookup("line", identified_lines, {"order_number": "order_number"}, required=True)
 LINE_DISCOUNT = Lookup(
     "discount",
     itemgetter("line_discounts"),
@@ -110,14 +77,9 @@ PART_COST = Lookup(
     {
         "part_number_stripped": "line_product_id_stripped",
         "brand": "line_brand",
-        "country": "store_owner_country_code",
+        "country": "seller_country",
     },
 )
-FRANCHISE = Lookup(
-    "franchise",
-    _franchises,
-    {"cid": "customer_id", "has_code": "dealer_has_code", "brand": "line_brand"},
-)
 CATEGORY = Lookup(
     "category", itemgetter("part_categories"), {"category_code": "line_category_code"}
 )
@@ -136,6 +98,5 @@ JOIN_ORDER = (
     LINE,
     LINE_DISCOUNT,
     PART_COST,
-    FRANCHISE,
     CATEGORY,
 )

@@ -1,7 +1,6 @@
 """The fact table: the report's rows under the column names that its readers know."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cancelmart.functions.times import utc_now
 from cancelmart.plans.orders import build_orders
@@ -9,7 +8,7 @@ from cancelmart.plans.report import PREFIX, build_report, rebuild_report
 from cancelmart.quality.freshness import HOURLY, file_times, judge_freshness
 from cancelmart.quality.verdict import Verdict, record
 from cancelmart.sources import Sources
-from cancelmart.storage import Table, Warehouse
+from cancelmart.storage import Table, Warehouse, materialize
 
 STAGING_TABLE = "fact_staging"
 REPORT_FRESHNESS_TABLE = "report_freshness"
@@ -112,14 +111,14 @@ ITEM_VIEW = (
 
 def to_fact(report: DataFrame) -> DataFrame:
     """One fact row per report row. The two brand-owner columns stay internal."""
-    return report.select(
-        *(F.col(PREFIX + source).alias(name) for name, source in PUBLIC_NAMES.items())
-    )
+    kept = [name for name in report.columns if not name.startswith(PREFIX)]
+    renamed = [f"{PREFIX}{source} AS {name}" for name, source in PUBLIC_NAMES.items()]
+    return report.selectExpr(*renamed, *kept)
 
 
 def build_fact(sources: Sources) -> DataFrame:
     """The fact table straight from the inputs, for analyses that need no stored copy."""
-    return to_fact(build_report(build_orders(sources), sources))
+    return to_fact(build_report(materialize(build_orders(sources)), sources))
 
 
 def stage_fact(report: Table, staging: Table, verdicts: Table, run: int | None = None) -> Verdict:

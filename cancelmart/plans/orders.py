@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cancelmart.functions.feed import loaded_between
-from cancelmart.operators.joins import union_all
+from cancelmart.functions.feed import export_key, is_cancellation, loaded_between
+from cancelmart.functions.times import as_utc
+from cancelmart.operators.joins import key_filter, union_all
 from cancelmart.periods import REPLAY_CUTOFFS
 from cancelmart.plans.populations import first_cancellations, first_extras
 from cancelmart.sources import Sources
@@ -16,8 +17,9 @@ from cancelmart.storage import Table, Warehouse
 
 ORDER_TABLE = "orders"
 
-# The note in which a run tells the next one up to which load time it has read the feed.
+# The bookmark that a run with a cutoff leaves for the next one.
 _READ_UP_TO = "loaded_before"
+_FIRST_UNNUMBERED = "first_unnumbered_feed_id"
 
 
 def build_orders(sources: Sources) -> DataFrame:
@@ -32,21 +34,10 @@ def build_orders(sources: Sources) -> DataFrame:
 
 
 def unstored_orders(sources: Sources, table: Table) -> DataFrame:
-    """The rows that the next load would add to `table`.
-
-    Every order with a cancellation loaded before the previous run's cutoff is stored already, so
-    only later records are shuffled. Unnumbered records are the exception: they match no stored row,
-    and every run adds the first of them again, which the table's checks then report.
-    """
+    """The rows that the next load would add to `table`."""
     if not table.exists():
         return build_orders(sources)
-    read_up_to = table.receipt().notes.get(_READ_UP_TO)
-    if read_up_to:
-        unread = loaded_between(datetime.fromisoformat(read_up_to), None)
-        feed = sources["order_feed"].where(unread | F.col("order_number").isNull())
-        sources = sources.with_tables(order_feed=feed)
-    stored = table.read().select("order_number")
-    return build_orders(sources).join(stored, "order_number", "left_anti")
+    return _missing_orders(_after_bookmark(sources, table), table)
 
 
 def load_orders(
@@ -56,20 +47,60 @@ def load_orders(
 
     The first write of an order wins: stored rows never change, even if an earlier record or a fee
     arrives later. `full_refresh` rebuilds the table instead. Repeating a finished run does nothing.
-    If `sources` has a cutoff, all files loaded before it must have landed.
+
+    A cutoff in `sources` promises that all files loaded before it have landed, and later runs pass
+    over them. Without one, every run reads the whole feed.
     """
     run = run or table.last_run() + 1
     if run in table.finished_runs():
         return run
     incremental = table.exists() and not full_refresh
-    orders = unstored_orders(sources, table) if incremental else build_orders(sources)
-    notes = dict(table.receipt().notes) if incremental else {}
+    if incremental:
+        sources = _after_bookmark(sources, table)
+        orders, notes = _missing_orders(sources, table), table.receipt().notes
+    else:
+        orders, notes = build_orders(sources), {}
     if sources.loaded_before:
-        notes[_READ_UP_TO] = sources.loaded_before.isoformat()
+        notes = _bookmark(sources)
     table.finish(table.write_data(_stamped(orders, run)), run, keep_stored=incremental, notes=notes)
     return run
 
 
+def _missing_orders(sources: Sources, table: Table) -> DataFrame:
+    cancellations = sources["order_feed"].where(is_cancellation())
+    of_these_orders = key_filter(cancellations.select("order_number"))
+    sources = sources.with_tables(order_extras=of_these_orders(sources["order_extras"]))
+    stored = of_these_orders(table.read().select("order_number"))
+    return build_orders(sources).join(stored, "order_number", "left_anti")
+
+
+def _bookmark(sources: Sources) -> dict[str, str | int | None]:
+    unnumbered = sources["order_feed"].where(F.col("order_number").isNull() & is_cancellation())
+    (first,) = unnumbered.agg(F.min(export_key("feed_id"))["feed_id"]).first()
+    return {_READ_UP_TO: sources.loaded_before.isoformat(), _FIRST_UNNUMBERED: first}
+
+
+def _after_bookmark(sources: Sources, table: Table) -> Sources:
+    """The inputs without the feed records that earlier runs have dealt with.
+
+    Every order with a cancellation loaded before the bookmark is stored already. Unnumbered records
+    are the exception: they match no stored row, so every run adds the first of them again, which
+    the table's checks then report.
+    """
+    notes = table.receipt().notes
+    if _READ_UP_TO not in notes:
+        return sources
+    read_up_to = as_utc(datetime.fromisoformat(notes[_READ_UP_TO]))
+    if sources.loaded_before and as_utc(sources.loaded_before) < read_up_to:
+        return sources
+    feed, unread = sources["order_feed"], loaded_between(read_up_to, None)
+    # Spark skips Parquet files by their range of numbers, but not of timestamps without zone.
+    (lowest_id,) = feed.where(unread).agg(F.min("feed_id")).first()
+    unread &= F.col("feed_id") >= lowest_id
+    was_first = F.col("feed_id") == notes[_FIRST_UNNUMBERED]
+    return sources.with_tables(order_feed=feed.where(unread | was_first))
+
+
 def _stamped(orders: DataFrame, run: int) -> DataFrame:
     return orders.withColumn("run_number", F.lit(run))
 

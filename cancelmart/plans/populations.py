@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cancelmart.functions.feed import export_order, is_cancellation, is_platform_record
-from cancelmart.operators.joins import having_match, join_on
+from cancelmart.operators.joins import having_match, join_on, key_filter
 from cancelmart.operators.ranking import first_per_key
 from cancelmart.sources import Sources
+from cancelmart.storage import materialize
 
 
 def numbered(records: DataFrame) -> DataFrame:
@@ -51,13 +52,28 @@ def identified_lines(sources: Sources) -> DataFrame:
     return sources["order_lines"].where(F.col("id").isNotNull())
 
 
-def lines_of(orders: DataFrame, sources: Sources, *order_columns: str) -> DataFrame:
-    """The distinct identified lines of `orders`, each with the named columns of its order.
+def narrowed_to(orders: DataFrame, sources: Sources, *tables: str) -> Sources:
+    """The inputs with some `tables` thinned out ahead of a join with the stored `orders`."""
+    of_these_orders = key_filter(orders.select("order_number"))
+    return sources.with_tables(**{name: of_these_orders(sources[name]) for name in tables})
 
-    Repeats are removed after the join, which has discarded most lines by then.
+
+def lines_of(orders: DataFrame, sources: Sources, *line_columns: str) -> DataFrame:
+    """The stored `orders` with their identified lines, distinct in the named columns or in all.
+
+    Copies are merged before the join. They compress to almost nothing in a shuffle, so Spark would
+    not notice that a task is overloaded with them.
     """
-    wanted = orders.select("order_number", *order_columns)
-    return join_on(identified_lines(sources), wanted, ["order_number"]).distinct()
+    lines = identified_lines(narrowed_to(orders, sources, "order_lines"))
+    if line_columns:
+        lines = lines.select("order_number", *line_columns)
+    return join_on(lines.distinct(), orders, ["order_number"])
+
+
+def real_canceled_lines(sources: Sources, *order_columns: str) -> DataFrame:
+    """The distinct lines that business reports count, each with the named columns of its order."""
+    orders = real_canceled_orders(sources).select("order_number", *order_columns)
+    return lines_of(materialize(orders), sources)
 
 
 def placed_orders(feed: DataFrame, *columns: str, **aggregates: Column) -> DataFrame:

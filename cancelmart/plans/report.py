@@ -1,18 +1,26 @@
 """The report: canceled orders of real sellers at item grain, with all 66 attributes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cancelmart.operators.joins import join_on
 from cancelmart.plans import enrichment
+from cancelmart.plans.franchises import with_franchises
 from cancelmart.plans.orders import ORDER_TABLE, load_orders
+from cancelmart.plans.populations import narrowed_to
 from cancelmart.sources import Sources
 from cancelmart.sources.schemas import ORDER_AMOUNTS
-from cancelmart.storage import Table, Warehouse
+from cancelmart.storage import Table, Warehouse, materialize
 
 REPORT_TABLE = "report"
 PREFIX = "sales_order_"
 
+# What an item's cost and franchises need to know about its order.
+_ITEM_CONTEXT = ("seller_identifier", "seller_country", "channel_tier")
+
+_RENAMED = {"order_number": "identifier", "order_type": "type"}
+
 # Report columns, without their prefix, that are copies of order table columns.
 _FROM_ORDER = {
     "parent_order_identifier": "parent_order_number",
@@ -57,36 +65,49 @@ _OVERVIEW = (
 )
 
 
-def build_report(orders: DataFrame, sources: Sources) -> DataFrame:
-    """Enrich rows of the order table, which must be unique in their order number.
+def build_report(orders: DataFrame, sources: Sources, keep: Sequence[str] = ()) -> DataFrame:
+    """Enrich stored order rows, which must be unique in order number and the columns to `keep`.
 
     The result has distinct rows, but an item takes several where lookup rows conflict or its seller
     has several franchises, so amounts must not be summed over it blindly.
 
-    Comments and amounts depend on the order number alone. They are attached last, which keeps them
-    out of the shuffles for the lookups and for the removal of repeats.
+    Orders and items are described apart and meet in the last join. Each side is distinct, and so
+    is their join: full-width rows are written without ever being shuffled or compared.
     """
-    described = enrichment.enrich(
-        orders,
-        sources,
+    sources = narrowed_to(orders, sources, "order_lines", "order_checkouts", "line_discounts")
+    order_facets = (
         enrichment.type_facet(),
         enrichment.attribution_facet(),
         enrichment.label_facet(),
         enrichment.tier_facet(),
         enrichment.order_facet(),
+        enrichment.shipping_discount_facet(),
+    )
+    described = materialize(enrichment.enrich(orders, sources, *order_facets, keep=keep))
+    copied = orders.selectExpr(
+        "order_number", *keep, *(f"{source} AS {name}" for name, source in _FROM_ORDER.items())
+    )
+    report = join_on(
+        _describe_items(described, sources),
+        join_on(described, copied, ["order_number", *keep]),
+        ["order_number", *_ITEM_CONTEXT],
+        nulls_match=True,
+    )
+    names = (name if name in keep else PREFIX + _RENAMED.get(name, name) for name in report.columns)
+    return report.toDF(*names)
+
+
+def _describe_items(described_orders: DataFrame, sources: Sources) -> DataFrame:
+    items = enrichment.enrich(
+        described_orders.select("order_number", *_ITEM_CONTEXT).distinct(),
+        sources,
         enrichment.line_facet(),
         enrichment.item_facet(),
-        enrichment.franchise_facet(),
         enrichment.cost_facet(),
-        enrichment.discount_facet(),
-    )
-    copied = orders.select(
-        "order_number", *(F.col(source).alias(name) for name, source in _FROM_ORDER.items())
-    )
-    report = join_on(described, copied, ["order_number"]).withColumnsRenamed(
-        {"order_number": "identifier", "order_type": "type"}
+        enrichment.item_discount_facet(),
+        keep=_ITEM_CONTEXT,
     )
-    return report.toDF(*(PREFIX + name for name in report.columns))
+    return with_franchises(items, sources, tier="channel_tier")
 
 
 def rebuild_report(sources: Sources, warehouse: Warehouse) -> Table:

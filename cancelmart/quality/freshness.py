@@ -18,6 +18,7 @@ from cancelmart.operators.joins import union_all
 from cancelmart.periods import SNAPSHOT_TIME
 from cancelmart.quality.verdict import ERROR, PASS, WARN, record
 from cancelmart.sources import Sources
+from cancelmart.sources.schemas import SCHEMAS
 from cancelmart.storage import Warehouse
 
 FRESHNESS_TABLE = "source_freshness"
@@ -80,15 +81,15 @@ def judge_freshness(name: str, rows: DataFrame, limits: Limits, now: datetime) -
 def judge_sources(
     sources: Sources, limits: Mapping[str, Limits], now: datetime, *, by_files: bool = False
 ) -> DataFrame:
-    """One verdict per table in `limits`.
+    """One verdict per table in `limits`, which may also name tables that no job reads.
 
-    A table is judged by its `loaded_at` column, or by its files if it has none or if `by_files`.
+    A table is judged by its declared `loaded_at` column, or by its files if it has none or if
+    `by_files`.
     """
     verdicts = []
     for name, own_limits in limits.items():
-        rows = sources[name]
-        if by_files or "loaded_at" not in rows.columns:
-            rows = file_times(rows)
+        by_column = not by_files and name in SCHEMAS and "loaded_at" in SCHEMAS[name].names
+        rows = sources[name] if by_column else file_times(sources.as_stored(name))
         verdicts.append(judge_freshness(name, rows, own_limits, now))
     return union_all(verdicts)
 

@@ -7,11 +7,12 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from cancelmart.functions.feed import loaded_between
+from cancelmart.functions.times import from_instant
 from cancelmart.operators.joins import join_on
 from cancelmart.sources.schemas import FEED_RECORD_IDS, SCHEMAS, TIER_LIST
+from cancelmart.storage import files
 
 CATALOG_PREFIX = "catalog:"
 
@@ -20,32 +21,15 @@ class SchemaError(ValueError):
     """A table lacks a declared column or stores it with another type."""
 
 
-def conform(name: str, rows: DataFrame, declared: StructType) -> DataFrame:
-    """The declared columns of table `name`, or a SchemaError that lists every mismatch.
-
-    Handing the schema to the reader is not enough: Spark would fill a missing column with nulls and
-    find a wrong type only in the middle of a job.
-    """
-    found = dict(rows.dtypes)
-    problems = []
-    for column in declared:
-        expected = column.dataType.simpleString()
-        if column.name not in found:
-            problems.append(f"column {column.name} is missing")
-        elif found[column.name] != expected:
-            problems.append(f"column {column.name} is {found[column.name]}, expected {expected}")
-    if problems:
-        raise SchemaError(f"{name}: {'; '.join(problems)}")
-    return rows.select(*declared.names)
-
-
 @dataclass(frozen=True)
 class Sources:
     """The input tables by name: `sources["order_feed"]`.
 
+    Undeclared columns are ignored, and timestamps that are stored with a zone are read as UTC.
+
     Attributes:
-        location: a folder that holds `<table>.parquet` files or folders, or `catalog:<schema>` for
-            tables in the session's catalog.
+        location: a folder that holds `<table>.parquet` files or folders, which may be partitioned,
+            or `catalog:<schema>` for tables in the session's catalog.
         tier_list: a CSV file with the header `hash,category` that overrides the storefronts' tiers.
         loaded_before: hides feed records loaded at or after this time.
         overrides: DataFrames that stand in for the tables of the same name.
@@ -76,19 +60,77 @@ class Sources:
         """The inputs including files that have landed since they were first read."""
         return replace(self, _opened={})
 
+    def as_stored(self, name: str) -> DataFrame:
+        """Any table of the location, declared or not, with the columns that it happens to have."""
+        if self._in_catalog:
+            return self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}")
+        return self.spark.read.parquet(self._path(name))
+
+    def stream(self, name: str, max_files: int | None = None) -> DataFrame:
+        """A table's files as a stream, in the order they landed and `max_files` per batch."""
+        if self._in_catalog:
+            raise ValueError("streams follow the files of a folder, not the tables of a catalog")
+        self._check(name, self.as_stored(name))
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        # As a glob, the path may name a single file as well as a folder.
+        is_folder = files.any_match(self.spark, f"{self._path(name)}/*")
+        return reader.parquet(self._path(name if is_folder else f"{{{name}}}"))
+
+    @property
+    def _in_catalog(self) -> bool:
+        return self.location.startswith(CATALOG_PREFIX)
+
+    def _path(self, name: str) -> str:
+        return f"{self.location}/{name}.parquet"
+
     def _open(self, name: str) -> DataFrame:
-        """List a table's files once, so that every step of a job sees the same ones."""
+        """Open a table once, so that every step of a job sees the same files."""
         if name not in self._opened:
-            rows = self._scan(name)
+            rows = self._declared(name)
             if name == "storefronts" and self.tier_list:
                 rows = join_on(rows.drop("tier_category"), self._tiers(), ["hash"], "left")
-            self._opened[name] = conform(name, rows, SCHEMAS[name])
+            self._opened[name] = rows
         return self._opened[name]
 
-    def _scan(self, name: str) -> DataFrame:
-        if self.location.startswith(CATALOG_PREFIX):
-            return self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}")
-        return self.spark.read.parquet(f"{self.location}/{name}.parquet")
+    def _declared(self, name: str) -> DataFrame:
+        stored = self.as_stored(name)
+        self._check(name, stored)
+        if not self._in_catalog:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        zoned = [column for column, kind in stored.dtypes if kind == "timestamp"]
+        in_utc = stored.withColumns({column: from_instant(column) for column in zoned})
+        return in_utc.select(*SCHEMAS[name].names)
+
+    def _check(self, name: str, stored: DataFrame) -> None:
+        """Raise a SchemaError that lists every mismatch with the declared schema.
+
+        Handing the schema to the reader is not enough: Spark would fill a missing column with nulls
+        and find a wrong type only in the middle of a job.
+        """
+        found = dict(stored.dtypes)
+        problems = []
+        for column in SCHEMAS[name]:
+            kind, expected = found.get(column.name), column.dataType.simpleString()
+            readable = kind == expected or (kind, expected) == ("timestamp", "timestamp_ntz")
+            if kind is None:
+                problems.append(f"column {column.name} is missing")
+            elif not readable and not self._is_folder_name(name, column.name):
+                problems.append(f"column {column.name} is {kind}, expected {expected}")
+        if problems:
+            raise SchemaError(f"{name}: {'; '.join(problems)}")
+
+    def _is_folder_name(self, name: str, column: str) -> bool:
+        """Values in the names of partition folders are text, whatever type Spark guesses."""
+        if self._in_catalog:
+            return False
+        level = self._path(name)
+        while files.any_match(self.spark, f"{level}/*=*"):
+            if files.any_match(self.spark, f"{level}/{column}=*"):
+                return True
+            level += "/*=*"
+        return False
 
     def _tiers(self) -> DataFrame:
         listed = self.spark.read.csv(

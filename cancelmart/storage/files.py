@@ -20,6 +20,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern matches a file or folder."""
+    system, path = resolve(spark, pattern)
+    return bool(system.globStatus(path))
+
+
 def read_text(spark: SparkSession, uri: str) -> str:
     """The contents of a small text file."""
     system, path = resolve(spark, uri)

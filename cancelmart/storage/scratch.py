@@ -30,8 +30,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a scan, for results that several steps read."""
-    return _write_and_scan(rows, new_folder(rows.sparkSession, "rows"))
+    """Compute `rows` once and return them as a scan, for results that several steps read.
+
+    They are kept in a new folder, which is removed when the Spark application ends.
+    """
+    folder = new_folder(rows.sparkSession, "rows")
+    scan = _write_and_scan(rows, folder)
+    system, path = files.resolve(rows.sparkSession, folder)
+    system.deleteOnExit(path)
+    return scan
 
 
 def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:

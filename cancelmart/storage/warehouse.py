@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ class Receipt:
 
     folders: list[str]
     schema: dict
-    notes: dict[str, str] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
     @property
     def struct(self) -> StructType:
@@ -113,7 +114,7 @@ class Table:
         run: int | None = None,
         *,
         keep_stored: bool = False,
-        notes: Mapping[str, str] | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
         """The second half of a write: record the run, by default as the next one."""
         last = self.last_run()

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cancelmart.functions.columns import all_set, is_true
 from cancelmart.functions.feed import is_cancellation
 from cancelmart.functions.times import EPOCH, day_of, moment, seconds_between
-from cancelmart.operators.joins import join_on, union_all
+from cancelmart.operators.joins import join_on
 from cancelmart.sources import Sources
-from cancelmart.storage import Warehouse
-from cancelmart.streaming.job import CANCELLATION_COLUMNS, MicroBatchJob
-from cancelmart.streaming.ledger import admit
+from cancelmart.storage import Scratch, Warehouse
+from cancelmart.streaming.job import StreamJob
+from cancelmart.streaming.ledger import DAY, admit, since_first_day
 
 MAX_PAUSE = timedelta(minutes=30)
 MAX_DELAY = timedelta(days=7)
@@ -48,7 +48,7 @@ def sittings(records: DataFrame) -> DataFrame:
     )
 
 
-class BurstStream(MicroBatchJob):
+class BurstStream(StreamJob):
     """Keeps every seller's sittings up to date; those with MIN_ORDERS orders or more are bursts.
 
     A delayed record can extend a sitting or join two. Each batch therefore withdraws the sittings
@@ -56,55 +56,55 @@ class BurstStream(MicroBatchJob):
     """
 
     name = "cancellation_sittings"
-    reads = {"order_feed": (*CANCELLATION_COLUMNS, "customer_id")}
 
-    def apply(self, batch: DataFrame, run: int) -> None:
-        if run in self.table.finished_runs():
-            return
-        ledger = self.warehouse.table(f"{self.name}_records")
-        records = (
-            batch.where(is_cancellation() & all_set("customer_id", "order_number"))
+    def rows(self) -> DataFrame:
+        return (
+            self.feed("order_feed")
+            .where(is_cancellation() & all_set("customer_id", "order_number"))
             .where(F.col("loaded_at") <= F.col("updated_ts") + MAX_DELAY)
             .select("feed_id", "customer_id", "order_number", "updated_ts")
-            .withColumn("day", day_of("updated_ts"))
-            .distinct()
+            .withColumn(DAY, day_of("updated_ts"))
         )
-        added = admit(records, ledger, ["feed_id"], run, day="day")
+
+    def apply(self, batch: DataFrame, run: int) -> None:
+        ledger = self.side_table("records")
+        added = admit(batch.distinct(), ledger, ["feed_id"], run)
         if not self.table.exists():
             self.table.append(_weighted(sittings(added), 1), run)
             return
 
         reach = added.select("customer_id", (F.col("updated_ts") - MAX_PAUSE).alias("since"))
         touched = _standing(_from_earliest(self.table.read(), "burst_end", reach))
-        reach = reach.unionByName(touched.select("customer_id", F.col("burst_start").alias("since")))
-        redone = sittings(_from_earliest(ledger.read(), "updated_ts", reach))
-        self.table.append(union_all([_weighted(redone, 1), _weighted(touched, -1)]), run)
+        with Scratch(self.warehouse.spark) as scratch:
+            touched = scratch.save(touched)
+            reach = reach.unionByName(touched.selectExpr("customer_id", "burst_start AS since"))
+            redone = sittings(_from_earliest(ledger.read(), "updated_ts", reach))
+            self.table.append(_weighted(redone, 1).unionByName(_weighted(touched, -1)), run)
 
     def result(self) -> DataFrame:
         return _standing(self.table.read().where(F.col("order_count") >= MIN_ORDERS))
 
 
 def _weighted(found: DataFrame, weight: int) -> DataFrame:
-    return found.withColumns({"day": day_of("burst_end"), "weight": F.lit(weight)})
+    return found.withColumns({DAY: day_of("burst_end"), "weight": F.lit(weight)})
 
 
 def _standing(entries: DataFrame) -> DataFrame:
     """The sittings that were appended more often than withdrawn."""
-    sitting = entries.drop("day", "weight").columns
+    sitting = entries.drop(DAY, "weight").columns
     net = entries.groupBy(*sitting).agg(F.sum("weight").alias("weight"))
     return net.where(F.col("weight") > 0).drop("weight")
 
 
 def _from_earliest(stored: DataFrame, time: str, reach: DataFrame) -> DataFrame:
     """The stored rows whose `time` is not before their seller's earliest `since` in `reach`."""
-    (first_day,) = reach.agg(day_of(F.min("since"))).first()
     earliest = reach.groupBy("customer_id").agg(F.min("since").alias("since"))
-    recent = join_on(stored.where(F.col("day") >= F.lit(first_day)), earliest, ["customer_id"])
+    recent = join_on(since_first_day(stored, reach, day_of("since")), earliest, ["customer_id"])
     return recent.where(F.col(time) >= F.col("since")).drop("since")
 
 
 def stream_cancellation_bursts(
     spark: SparkSession, location: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replay the feed as a stream and return the bursts, such as follow a stock-out."""
-    return BurstStream(Sources(spark, location), Warehouse(spark, warehouse_dir)).replay()
+    """Stream the feed's new files and return all bursts of cancellations, as after a stock-out."""
+    return BurstStream(Sources(spark, location), Warehouse(spark, warehouse_dir)).catch_up()

@@ -2,27 +2,27 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from cancelmart.functions.columns import all_set, any_of, count_total
-from cancelmart.functions.feed import PARTITION_COLUMNS, partition_ordinal
-from cancelmart.functions.times import day_of, from_instant
+from cancelmart.functions.columns import all_set, any_of
+from cancelmart.functions.feed import partition_ordinal
+from cancelmart.functions.times import day_of, from_instant, to_instant
 from cancelmart.operators.ranking import first_per_key
 from cancelmart.quality.checks import valid_amounts
 from cancelmart.quality.verdict import ERROR, PASS, WARN
 from cancelmart.sources import Sources
 from cancelmart.sources.schemas import ORDER_AMOUNTS
 from cancelmart.storage import Warehouse
-from cancelmart.streaming.job import StreamJob, with_load_watermark
+from cancelmart.streaming.job import StreamJob
+from cancelmart.streaming.ledger import DAY, since_first_day
 
-_KEYS = ("order_number", "customer_id")
-_TIMES = ("placed_ts", "updated_ts")
+# How far behind the newest load another may be read. Files are read in the order they landed.
+LOAD_DISORDER = "2 days"
 
 
 def _flaws() -> dict[str, Column]:
     return {
-        "null_key_rows": ~all_set(*_KEYS),
-        "null_time_rows": ~all_set(*_TIMES),
+        "null_key_rows": ~all_set("order_number", "customer_id"),
+        "null_time_rows": ~all_set("placed_ts", "updated_ts"),
         "bad_amount_rows": any_of(check.fails() for check in valid_amounts(*ORDER_AMOUNTS)),
         "bad_partition_rows": partition_ordinal().isNull(),
     }
@@ -40,46 +40,47 @@ class FeedQualityStream(StreamJob):
     """Counts flawed and repeated rows per load day, and updates the day's verdict in each batch."""
 
     name = "feed_quality"
-    reads = {
-        "order_feed": ("feed_id", *_KEYS, *_TIMES, *ORDER_AMOUNTS, *PARTITION_COLUMNS, "loaded_at")
-    }
+    output_mode = "update"
 
-    def writer(self, **feeds: DataFrame) -> DataStreamWriter:
-        feed = with_load_watermark(feeds["order_feed"], "loaded")
-        flaws = _flaws()
-        rows = feed.select(
-            "loaded",
-            F.lit(1).alias("rows"),
-            *(flaw.cast("int").alias(name) for name, flaw in flaws.items()),
-        )
-        records = feed.select("loaded", "feed_id").dropDuplicates()
-        days = (
-            rows.unionByName(records, allowMissingColumns=True)
-            .groupBy(F.window("loaded", "1 day"))
+    def rows(self) -> DataFrame:
+        """Running counts per load day and block of 64 consecutive record numbers.
+
+        One bit per number tells exactly which records a block has seen. Unlike dropDuplicates, this
+        merges copies before the shuffle and keeps one row of state per block instead of per record.
+        """
+        seen = F.bit_or(F.expr("shiftleft(1L, CAST(feed_id & 63 AS INT))"))
+        return (
+            self.feed("order_feed")
+            .withColumn("loaded", to_instant("loaded_at"))
+            .withWatermark("loaded", LOAD_DISORDER)
+            .groupBy(F.window("loaded", "1 day"), F.shiftright("feed_id", 6).alias("block"))
             .agg(
-                F.count("rows").alias("row_count"),
-                (F.count("rows") - F.count("feed_id")).alias("repeated_rows"),
-                *(count_total(name).alias(name) for name in flaws),
+                F.count("*").alias("row_count"),
+                (F.count("*") - F.bit_count(seen)).alias("repeated_rows"),
+                *(F.count_if(flaw).alias(name) for name, flaw in _flaws().items()),
             )
-            .select(day_of(from_instant("window.start")).alias("load_date"), "*")
+            .withColumn(DAY, day_of(from_instant("window.start")))
             .drop("window")
-            .withColumn("status", _status())
         )
-        return days.writeStream.outputMode("update").foreachBatch(self._store)
 
-    def _store(self, updated: DataFrame, batch_id: int) -> None:
-        """Replace the updated days. Doing so twice is harmless, so no run number is needed."""
-        days = updated.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def apply(self, batch: DataFrame, run: int) -> None:
+        """Store the updated blocks, and total their days anew from each block's newest counts."""
+        blocks = self.side_table("blocks")
+        blocks.append(batch.withColumn("run", F.lit(run)), run)
+        recent = since_first_day(blocks.read(), blocks.read_added(run), F.col(DAY))
+        days = (
+            first_per_key(recent, [DAY, "block"], [F.desc("run")])
+            .groupBy(F.col(DAY).alias("load_date"))
+            .agg(*(F.sum(name).alias(name) for name in batch.drop(DAY, "block").columns))
+            .withColumn("status", _status())
+        )
         if self.table.exists():
-            days = days.unionByName(self.table.read())
-        self.table.replace(first_per_key(days, ["load_date"], [F.desc("batch_id")]))
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop("batch_id")
+            days = days.unionByName(self.table.read().join(days, "load_date", "left_anti"))
+        self.table.replace(days, run)
 
 
 def stream_feed_quality(
     spark: SparkSession, location: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replay the feed as a stream and return each load day's flaw counts and verdict."""
-    return FeedQualityStream(Sources(spark, location), Warehouse(spark, warehouse_dir)).replay()
+    """Stream the feed's new files and return each load day's flaw counts and verdict."""
+    return FeedQualityStream(Sources(spark, location), Warehouse(spark, warehouse_dir)).catch_up()

@@ -2,77 +2,94 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cancelmart.functions.feed import is_cancellation, is_platform_record
+from cancelmart.functions.times import day_of
+from cancelmart.operators.joins import join_on
 from cancelmart.plans.populations import numbered
 from cancelmart.sources import Sources
 from cancelmart.sources.schemas import ORDER_FEES
-from cancelmart.storage import Warehouse
-from cancelmart.streaming.job import (
-    CANCELLATION_COLUMNS,
-    RECORD_COLUMNS,
-    StreamJob,
-    with_load_watermark,
-)
+from cancelmart.storage import Table, Warehouse
+from cancelmart.streaming.job import StreamJob
+from cancelmart.streaming.ledger import DAY, admit, since_first_day
 
 # A fee record belongs to a cancellation if it was loaded at most this long before or after it.
 LOOK_BACK = timedelta(days=14)
 WAIT = timedelta(days=2)
 
+_CANCELLATION = ("feed_id", "order_number", "updated_ts", "loaded_at")
+_FEE = ("extra_id", "order_number", *ORDER_FEES, "loaded_at")
+
+
+def match_fees(cancellations: DataFrame, fees: DataFrame) -> DataFrame:
+    """The fee records that belong to each cancellation record, by `feed_id`.
+
+    The join is on the order and a period as long as the whole range, so a cancellation meets only
+    the fees of two periods however long its order's history is.
+    """
+    earliest, latest = F.col("loaded_at") - LOOK_BACK, F.col("loaded_at") + WAIT
+    periods = F.explode(F.sequence(_period(earliest), _period(latest)))
+    waiting = cancellations.select("feed_id", "order_number", "loaded_at", periods.alias("period"))
+    offered = fees.drop(DAY).withColumnRenamed("loaded_at", "fee_loaded_at")
+    offered = offered.withColumn("period", _period(F.col("fee_loaded_at")))
+    return (
+        join_on(waiting, offered, ["order_number", "period"])
+        .where(F.col("fee_loaded_at").between(earliest, latest))
+        .select("feed_id", "extra_id", *ORDER_FEES)
+    )
+
+
+def _period(time: Column) -> Column:
+    return F.floor(F.unix_date(day_of(time)) / (LOOK_BACK + WAIT).days)
+
 
 class FeeMatchStream(StreamJob):
-    """Joins the two feeds within a range of load time, which bounds the join's state.
+    """Joins each batch's new records of either feed with the recent records of the other.
 
-    An outer join would hold a cancellation without fees back until later loads move the watermark,
-    for ever if the feed pauses. Each cancellation is therefore stored at once with empty fees, and
+    Spark's own stream-to-stream outer join would hold a cancellation without fees back until later
+    loads move the watermark, for ever if a feed pauses. Here it shows at once with empty fees, and
     that row gives way to the matches when there are any.
     """
 
     name = "cancellation_fees"
-    reads = {
-        "order_feed": CANCELLATION_COLUMNS,
-        "order_extras": ("extra_id", *RECORD_COLUMNS, *ORDER_FEES),
-    }
-
-    def writer(self, **feeds: DataFrame) -> DataStreamWriter:
-        cancellations = (
-            with_load_watermark(feeds["order_feed"].where(is_cancellation()), "cancel_loaded")
-            .select("feed_id", "order_number", "updated_ts", "cancel_loaded")
-            .dropDuplicates(["feed_id", "cancel_loaded"])
-        )
-        fee_records = numbered(feeds["order_extras"]).where(is_platform_record())
-        fees = (
-            with_load_watermark(fee_records, "fee_loaded")
-            .select("extra_id", F.col("order_number").alias("fee_order"), *ORDER_FEES, "fee_loaded")
-            .dropDuplicates(["extra_id", "fee_loaded"])
-        )
-        loaded = F.col("cancel_loaded")
-        matches = cancellations.join(
-            fees,
-            (F.col("order_number") == F.col("fee_order"))
-            & F.col("fee_loaded").between(loaded - LOOK_BACK, loaded + WAIT),
-        ).select("feed_id", "extra_id", "order_number", "updated_ts", *ORDER_FEES)
-        rows = matches.unionByName(cancellations.drop("cancel_loaded"), allowMissingColumns=True)
-        return rows.writeStream.format("parquet").option("path", self._sink)
+
+    def rows(self) -> DataFrame:
+        cancellations = self.feed("order_feed").where(is_cancellation()).select(*_CANCELLATION)
+        fees = numbered(self.feed("order_extras")).where(is_platform_record()).select(*_FEE)
+        both = cancellations.unionByName(fees, allowMissingColumns=True)
+        return both.withColumn(DAY, day_of("loaded_at"))
+
+    def apply(self, batch: DataFrame, run: int) -> None:
+        cancellations, fees = self.side_table("cancellations"), self.side_table("records")
+        new_cancellations = _admit_records(batch, cancellations, run, *_CANCELLATION)
+        new_fees = _admit_records(batch, fees, run, *_FEE)
+
+        recent = since_first_day(fees.read(), new_cancellations, F.col(DAY) - LOOK_BACK.days)
+        matches = match_fees(new_cancellations, recent)
+        if self.table.exists():
+            waiting = since_first_day(cancellations.read(run - 1), new_fees, F.col(DAY) - WAIT.days)
+            matches = matches.unionByName(match_fees(waiting, new_fees))
+        self.table.append(matches, run)
 
     def result(self) -> DataFrame:
-        rows = self.warehouse.spark.read.parquet(self._sink)
-        matches = rows.where(F.col("extra_id").isNotNull())
-        unmatched = rows.where(F.col("extra_id").isNull()).join(
-            matches.select("feed_id").distinct(), "feed_id", "left_anti"
+        run = self.table.last_run()
+        cancellations = self.side_table("cancellations").read(run)
+        return join_on(cancellations, self.table.read(run), ["feed_id"], "left").select(
+            "feed_id", "extra_id", "order_number", "updated_ts", *ORDER_FEES
         )
-        return matches.unionByName(unmatched)
 
-    @property
-    def _sink(self) -> str:
-        return f"{self.warehouse.root}/{self.name}/rows"
+
+def _admit_records(
+    batch: DataFrame, ledger: Table, run: int, record_id: str, *columns: str
+) -> DataFrame:
+    records = batch.where(F.col(record_id).isNotNull()).select(record_id, *columns, DAY)
+    return admit(records.distinct(), ledger, [record_id], run)
 
 
 def stream_cancellation_fees(
     spark: SparkSession, location: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replay both feeds as streams and return each cancellation record with its fee records."""
-    return FeeMatchStream(Sources(spark, location), Warehouse(spark, warehouse_dir)).replay()
+    """Stream both feeds' new files and return each cancellation record with its fee records."""
+    return FeeMatchStream(Sources(spark, location), Warehouse(spark, warehouse_dir)).catch_up()

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from cancelmart.functions.feed import is_cancellation
 from cancelmart.functions.times import day_of, hour_of
-from cancelmart.plans.populations import numbered
 from cancelmart.sources import Sources
 from cancelmart.storage import Warehouse
-from cancelmart.streaming.job import CANCELLATION_COLUMNS, MicroBatchJob
-from cancelmart.streaming.ledger import add_to_totals, admit
+from cancelmart.streaming.job import StreamJob
+from cancelmart.streaming.ledger import DAY, add_to_totals, admit
 
 LATE_AFTER = timedelta(hours=48)
 
@@ -19,7 +18,7 @@ _WINDOW = ("window_start", "order_currency")
 _COUNTERS = ("record_count", "order_count", "late_count")
 
 
-class HourlyCancellationStream(MicroBatchJob):
+class HourlyCancellationStream(StreamJob):
     """Counts distinct records and orders per hour and currency, and late records apart.
 
     A watermark would drop the late records instead of counting them, and would make lateness depend
@@ -28,39 +27,40 @@ class HourlyCancellationStream(MicroBatchJob):
     """
 
     name = "hourly_cancellations"
-    reads = {"order_feed": (*CANCELLATION_COLUMNS, "order_currency")}
+
+    def rows(self) -> DataFrame:
+        """What each record offers to its window's counters: itself and, if in time, its order."""
+        late = F.col("loaded_at") > F.col("updated_ts") + LATE_AFTER
+        record = F.struct(
+            F.when(late, "late_count").otherwise("record_count").alias("counter"),
+            F.col("feed_id").cast("string").alias("item"),
+            day_of("loaded_at").alias(DAY),
+        )
+        order = F.struct(
+            F.lit("order_count").alias("counter"),
+            F.when(~late, F.col("order_number")).alias("item"),
+            day_of("updated_ts").alias(DAY),
+        )
+        return (
+            self.feed("order_feed")
+            .where(is_cancellation())
+            .withColumn("window_start", hour_of("updated_ts"))
+            .select(*_WINDOW, F.inline(F.array(record, order)))
+            .where(F.col("item").isNotNull())
+        )
 
     def apply(self, batch: DataFrame, run: int) -> None:
-        ledger = self.warehouse.table(f"{self.name}_counted")
-        added = admit(_countables(batch), ledger, [*_WINDOW, "counter", "item"], run, day="day")
+        counted = self.side_table("counted")
+        added = admit(batch.distinct(), counted, [*_WINDOW, "counter", "item"], run)
         increments = added.groupBy(*_WINDOW).agg(
             *(F.count_if(F.col("counter") == name).alias(name) for name in _COUNTERS)
         )
         add_to_totals(increments, self.table, _WINDOW, run)
 
 
-def _countables(batch: DataFrame) -> DataFrame:
-    """The distinct things that a batch offers to each window's counters."""
-    late = F.col("loaded_at") > F.col("updated_ts") + LATE_AFTER
-    cancellations = batch.where(is_cancellation()).withColumn("window_start", hour_of("updated_ts"))
-    records = cancellations.select(
-        *_WINDOW,
-        F.when(late, "late_count").otherwise("record_count").alias("counter"),
-        F.col("feed_id").cast("string").alias("item"),
-        day_of("loaded_at").alias("day"),
-    )
-    orders = numbered(cancellations.where(~late)).select(
-        *_WINDOW,
-        F.lit("order_count").alias("counter"),
-        F.col("order_number").alias("item"),
-        day_of("window_start").alias("day"),
-    )
-    return records.unionByName(orders).distinct()
-
-
 def stream_hourly_cancellations(
     spark: SparkSession, location: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replay the feed as a stream and return the cancellation counts per hour and currency."""
+    """Stream the feed's new files and return the cancellation counts per hour and currency."""
     job = HourlyCancellationStream(Sources(spark, location), Warehouse(spark, warehouse_dir))
-    return job.replay()
+    return job.catch_up()

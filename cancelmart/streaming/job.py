@@ -1,128 +1,90 @@
-"""What the streaming jobs share: how they read the feeds, start, resume, and replay history."""
+"""What the streaming jobs share: how they read the feeds, start, stop and resume."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from datetime import datetime
-from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
-from cancelmart.functions.feed import SOURCE_COLUMNS, loaded_between
-from cancelmart.functions.times import to_instant
-from cancelmart.periods import PREVIOUS_CUTOFF
 from cancelmart.sources import Sources
-from cancelmart.sources.reader import conform
-from cancelmart.sources.schemas import SCHEMAS
-from cancelmart.storage import Warehouse
-from cancelmart.storage.scratch import new_folder
-
-# The columns that tell whether a record counts, and whether it is a cancellation.
-RECORD_COLUMNS = ("order_number", "placed_ts", *SOURCE_COLUMNS, "loaded_at")
-CANCELLATION_COLUMNS = ("feed_id", *RECORD_COLUMNS, "order_status", "updated_ts")
-
-# How far behind the newest load another may be read. Files are read in the order they landed.
-LOAD_DISORDER = "2 days"
+from cancelmart.storage import Table, Warehouse
 
 
 class LateLoadError(RuntimeError):
-    """Rows were read so far out of load order that a watermark dropped them."""
-
-
-def with_load_watermark(records: DataFrame, name: str) -> DataFrame:
-    """Add the load time as event-time column `name`, which lets Spark forget old state."""
-    return records.withColumn(name, to_instant("loaded_at")).withWatermark(name, LOAD_DISORDER)
+    """Files were read so far out of load order that a watermark dropped rows."""
 
 
 class StreamJob(ABC):
-    """A stream from feed files to stored tables.
+    """A stream from feed files to stored tables, with exactly-once results.
 
-    Its checkpoint lies in the warehouse beside its tables; the two must be kept together.
+    Each batch is written as the table run of the same number. Spark offers an interrupted batch
+    again under its old number, and the tables that have finished that run ignore it. The checkpoint
+    lies in the warehouse beside the tables; the two must be kept together.
 
-    Attributes:
-        name: names the result table and the checkpoint.
-        reads: the columns that the job needs, per feed.
+    Args:
+        max_files: the most files per feed in one batch; the rest follow in later batches. Use it to
+            work off a backlog whose files are still in load order.
     """
 
     name: ClassVar[str]
-    reads: ClassVar[Mapping[str, Sequence[str]]]
+    output_mode: ClassVar[str] = "append"
 
-    def __init__(self, sources: Sources, warehouse: Warehouse):
+    def __init__(self, sources: Sources, warehouse: Warehouse, max_files: int | None = None):
         self.sources = sources
         self.warehouse = warehouse
         self.table = warehouse.table(self.name)
+        self._max_files = max_files
 
     @abstractmethod
-    def writer(self, **feeds: DataFrame) -> DataStreamWriter:
-        """The job's logic and sink, given a streaming DataFrame per feed."""
+    def rows(self) -> DataFrame:
+        """The streaming part of the job. Its filters and columns reach the file scan."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, run: int) -> None:
+        """Take in one batch of `rows`, finishing `run` in the job's own table last."""
 
     def result(self) -> DataFrame:
         """The stored result of everything read so far."""
         return self.table.read()
 
-    def start(
-        self, folder: str | None = None, *, every: str | None = None, max_files: int | None = None
-    ) -> StreamingQuery:
-        """Start or resume on the feed files in `folder`, by default those of the sources.
+    def feed(self, name: str) -> DataFrame:
+        """One of the two feeds as a stream."""
+        return self.sources.stream(name, self._max_files)
+
+    def side_table(self, purpose: str) -> Table:
+        """A table that the job keeps beside its own."""
+        return self.warehouse.table(f"{self.name}_{purpose}")
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Start or resume the stream.
 
-        With `every`, such as "10 minutes", the query keeps running. Without, it ends once it has
-        read the files that are there. `max_files` limits a batch; the rest follow in later batches.
+        With `every`, such as "10 minutes", it keeps running. Without, it ends once it has read the
+        files that are there.
         """
-        folder = folder or self.sources.location
-        feeds = {feed: self._stream(folder, feed, max_files) for feed in self.reads}
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        checkpoint = f"{self.warehouse.root}/{self.name}/checkpoint"
-        return self.writer(**feeds).trigger(**trigger).start(checkpointLocation=checkpoint)
-
-    def catch_up(self, folder: str | None = None, *, max_files: int | None = None) -> None:
-        """Process the files that have landed since the last time, and stop."""
-        query = self.start(folder, max_files=max_files)
-        query.awaitTermination()
-        dropped = sum(
-            operator.numRowsDroppedByWatermark
-            for progress in query.recentProgress
-            for operator in progress.stateOperators
+        return (
+            self.rows()
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self._take_batch)
+            .trigger(**trigger)
+            .start(checkpointLocation=f"{self.warehouse.root}/{self.name}/checkpoint")
         )
-        if dropped:
-            raise LateLoadError(f"{self.name} dropped {dropped} rows over {LOAD_DISORDER} late")
 
-    def replay(self, cutoffs: Sequence[datetime | None] = (PREVIOUS_CUTOFF, None)) -> DataFrame:
-        """Build the result from stored history, in a warehouse where this job has not run yet.
-
-        History that was compacted is no longer in load order, so it is delivered again period by
-        period. The job stops after each period and resumes from its checkpoint.
-        """
-        folder = new_folder(self.sources.spark, "replay")
-        for start, end in pairwise([None, *cutoffs]):
-            for feed in self.reads:
-                period = self.sources[feed].where(loaded_between(start, end))
-                period = period.select(*self._schema(feed).names)
-                period.write.mode("append").parquet(f"{folder}/{feed}.parquet")
-            self.catch_up(folder)
+    def catch_up(self) -> DataFrame:
+        """Process the files that have landed since the last time, stop, and return the result."""
+        query = self.start()
+        query.awaitTermination()
+        for progress in query.recentProgress:
+            if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                raise LateLoadError(f"{self.name} dropped late rows in batch {progress.batchId}")
         return self.result()
 
-    def _schema(self, feed: str) -> StructType:
-        return StructType([column for column in SCHEMAS[feed] if column.name in self.reads[feed]])
-
-    def _stream(self, folder: str, feed: str, max_files: int | None) -> DataFrame:
-        spark, schema = self.sources.spark, self._schema(feed)
-        conform(feed, spark.read.parquet(f"{folder}/{feed}.parquet"), schema)
-        reader = spark.readStream.schema(schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        # As a glob, the path may name a single file as well as a folder.
-        return reader.parquet(f"{folder}/{{{feed}}}.parquet")
-
-
-class MicroBatchJob(StreamJob):
-    """A job on the order feed whose memory is stored tables, so that no row is ever too late."""
-
-    @abstractmethod
-    def apply(self, batch: DataFrame, run: int) -> None:
-        """Take in one batch. After a stop, it is offered again under the same `run` number."""
-
-    def writer(self, **feeds: DataFrame) -> DataStreamWriter:
-        stream = feeds["order_feed"].writeStream
-        return stream.foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        run, stored = batch_id + 1, self.table.last_run()
+        if run == stored + 1:
+            self.apply(batch, run)
+        elif run == stored:
+            # The tables have this batch, but Spark saves its own state only if the batch is read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"{self.name}: the checkpoint is at run {run}, the table at {stored}")

@@ -1,21 +1,32 @@
-"""Exactly-once bookkeeping in stored tables, for batches that may be offered twice."""
+"""Stored tables as the memory of a stream, where no record may ever be too late to count.
+
+A state store has to forget behind a watermark or grow for ever, and sends all rows of a key to one
+task. A ledger is plain Parquet, and its joins and aggregates split hot keys like any batch job's.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cancelmart.operators.joins import join_on
+from cancelmart.operators.joins import join_on, key_filter
 from cancelmart.storage import Table
 
+# A date column by which the scan of a ledger skips old files.
+DAY = "day"
+
+
+def since_first_day(stored: DataFrame, rows: DataFrame, day: Column) -> DataFrame:
+    """The `stored` rows whose DAY is not before the earliest `day` of `rows`."""
+    (first_day,) = rows.agg(F.min(day)).first()
+    return stored.where(F.col(DAY) >= F.lit(first_day))
+
 
-def admit(
-    rows: DataFrame, ledger: Table, keys: Sequence[str], run: int, day: str | None = None
-) -> DataFrame:
+def admit(rows: DataFrame, ledger: Table, keys: Sequence[str], run: int) -> DataFrame:
     """Append those of the `rows`, which are unique in `keys`, that `ledger` lacks; return them.
 
-    Repeating a run returns what it admitted the first time. `day` may name a date column that is
-    the same whenever the keys are; the ledger's files from before the batch are then skipped.
+    Repeating a run returns what it admitted the first time. If the rows have a DAY, it must be the
+    same whenever the keys are.
     """
     if run in ledger.finished_runs() or not ledger.exists():
         ledger.append(rows, run)
@@ -23,13 +34,11 @@ def admit(
     rows = rows.persist()
     try:
         known = ledger.read()
-        if day:
-            (earliest,) = rows.agg(F.min(day)).first()
-            known = known.where(F.col(day) >= F.lit(earliest))
-        # An anti join cannot broadcast its left side, so it would shuffle the whole ledger for the
-        # smallest batch. The semi join first reduces the ledger to the batch's keys.
-        known = join_on(known.select(*keys), rows.select(*keys), keys, "semi", nulls_match=True)
-        ledger.append(join_on(rows, known, keys, "anti", nulls_match=True), run)
+        if DAY in rows.columns:
+            known = since_first_day(known, rows, F.col(DAY))
+        of_this_batch = key_filter(rows.select(*keys))
+        known = of_this_batch(known.select(*keys))
+        ledger.append(join_on(rows, known, keys, "left_anti", nulls_match=True), run)
     finally:
         rows.unpersist()
     return ledger.read_added(run)

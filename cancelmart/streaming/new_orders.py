@@ -9,7 +9,7 @@ from cancelmart.operators.ranking import first_per_key
 from cancelmart.plans.populations import lines_of, numbered, of_real_sellers
 from cancelmart.sources import Sources
 from cancelmart.storage import Warehouse
-from cancelmart.streaming.job import CANCELLATION_COLUMNS, MicroBatchJob
+from cancelmart.streaming.job import StreamJob
 from cancelmart.streaming.ledger import add_to_totals, admit
 
 _PUBLISHED = (
@@ -23,9 +23,10 @@ _PUBLISHED = (
     "total_amount",
     "loaded_at",
 )
+_PART = ("brand", "product_id_stripped")
 
 
-class CanceledOrderStream(MicroBatchJob):
+class CanceledOrderStream(StreamJob):
     """Stores each canceled order once, from the first load that shows it.
 
     Each load must be read in one batch. Cancellations without an order number are set aside in the
@@ -33,54 +34,54 @@ class CanceledOrderStream(MicroBatchJob):
     """
 
     name = "canceled_order_stream"
-    reads = {"order_feed": (*CANCELLATION_COLUMNS, *PARTITION_COLUMNS, *_PUBLISHED)}
+
+    def rows(self) -> DataFrame:
+        cancellations = self.feed("order_feed").where(is_cancellation())
+        return cancellations.select(*_PUBLISHED, *PARTITION_COLUMNS)
 
     def apply(self, batch: DataFrame, run: int) -> None:
-        cancellations = batch.where(is_cancellation())
-        unnumbered = cancellations.where(F.col("order_number").isNull())
-        rejects = self.warehouse.table(f"{self.name}_rejects")
-        rejects.append(unnumbered.select(*_PUBLISHED).distinct(), run)
+        unnumbered = batch.where(F.col("order_number").isNull())
+        self.side_table("rejects").append(unnumbered.distinct(), run)
 
         arrival_order = ["loaded_at", *export_order("feed_id")]
-        orders = first_per_key(numbered(cancellations), ["order_number"], arrival_order)
+        orders = first_per_key(numbered(batch), ["order_number"], arrival_order)
         admit(orders.select(*_PUBLISHED), self.table, ["order_number"], run)
 
 
-class PartTotalStream(MicroBatchJob):
+class PartTotalStream(StreamJob):
     """Keeps totals per part, to which each canceled order of a real seller adds its lines once."""
 
     name = "canceled_part_totals"
-    reads = {"order_feed": (*CANCELLATION_COLUMNS, "customer_id")}
+
+    def rows(self) -> DataFrame:
+        cancellations = numbered(self.feed("order_feed")).where(is_cancellation())
+        return cancellations.select("order_number", "customer_id")
 
     def apply(self, batch: DataFrame, run: int) -> None:
         lookups = self.sources.reopened()
-        cancellations = of_real_sellers(numbered(batch).where(is_cancellation()), lookups)
-        counted = self.warehouse.table(f"{self.name}_orders")
-        added = admit(
-            cancellations.select("order_number").distinct(), counted, ["order_number"], run
-        )
-        part = ["brand", "product_id_stripped"]
+        orders = of_real_sellers(batch.distinct(), lookups).select("order_number").distinct()
+        added = admit(orders, self.side_table("orders"), ["order_number"], run)
         increments = (
             lines_of(added, lookups)
-            .groupBy(*part)
+            .groupBy(*_PART)
             .agg(
                 F.count_distinct("order_number").alias("order_count"),
                 F.count("*").alias("line_count"),
                 count_total("quantity").alias("units"),
             )
         )
-        add_to_totals(increments, self.table, part, run)
+        add_to_totals(increments, self.table, _PART, run)
 
 
 def stream_canceled_orders(
     spark: SparkSession, location: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replay the feed through the continuous order load and return the orders it stored."""
-    return CanceledOrderStream(Sources(spark, location), Warehouse(spark, warehouse_dir)).replay()
+    """Stream the feed's new files through the insert-only load and return all stored orders."""
+    return CanceledOrderStream(Sources(spark, location), Warehouse(spark, warehouse_dir)).catch_up()
 
 
 def stream_canceled_part_totals(
     spark: SparkSession, location: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replay the feed as a stream and return the canceled orders, lines and units per part."""
-    return PartTotalStream(Sources(spark, location), Warehouse(spark, warehouse_dir)).replay()
+    """Stream the feed's new files and return the canceled orders, lines and units per part."""
+    return PartTotalStream(Sources(spark, location), Warehouse(spark, warehouse_dir)).catch_up()

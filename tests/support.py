@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 
 from cancelmart import sql_specs
 from cancelmart.sources.schemas import SCHEMAS
@@ -19,12 +20,16 @@ def query(location, sql):
 
 
 def assert_matches_sql(result, location, name):
-    """The result has the columns, types and rows, repeats included, of the named statement."""
-    actual, expected = result.toArrow(), query(location, sql_specs.statement(name))
+    """A DataFrame has the columns, types and rows of the named statement."""
+    assert_same_rows(result.toArrow(), query(location, sql_specs.statement(name)))
+
+
+def assert_same_rows(actual, expected):
+    """Two Arrow tables have the same columns, types and rows, repeats included."""
     assert {c.name: c.type for c in actual.schema} == {c.name: c.type for c in expected.schema}
 
-    floats = [name for name, kind in result.dtypes if kind == "double"]
-    exact = [name for name in result.columns if name not in floats]
+    floats = [column.name for column in actual.schema if pa.types.is_floating(column.type)]
+    exact = [name for name in actual.column_names if name not in floats]
     found, wanted = Counter(_tuples(actual, exact)), Counter(_tuples(expected, exact))
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], []), exact
     order = [(name, "ascending") for name in (*exact, *floats)]
