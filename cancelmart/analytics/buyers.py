@@ -52,7 +52,7 @@ def next_orders(cancellations: DataFrame, feed: DataFrame) -> DataFrame:
 def reorder_after_cancellation(
     spark: SparkSession, location: str, within_days: int = 7
 ) -> DataFrame:
-    """Tell won-back sales from lost ones: add the next order to the same address, if soon enough."""
+    """Tell won-back sales from lost ones by the next order to the same address, if it came soon."""
     sources = Sources(spark, location)
     canceled = canceled_orders(sources)
     deadline = F.col("updated_ts") + F.make_dt_interval(days=F.lit(within_days))

@@ -30,7 +30,7 @@ WATCHED_KEYS = {
 
 
 def daily_sketches(feed: DataFrame) -> DataFrame:
-    """Per day of cancellation, the row count and mergeable sketches of orders, sellers, addresses."""
+    """Per day, the cancellation records' count and sketches of orders, sellers and addresses."""
     sketches = []
     for name, column in _SKETCHED.items():
         # Sketching digests keeps empty text, which a sketch would skip like a null.
@@ -55,7 +55,7 @@ def distinct_estimates(sketches: DataFrame, periods: Sequence[Column]) -> DataFr
 def approx_distinct_cancellations(
     spark: SparkSession, location: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store daily sketches and estimate distinct orders, sellers, addresses by month and overall."""
+    """Estimate distinct orders, sellers and addresses per month and in all, from daily sketches."""
     table = Warehouse(spark, warehouse_dir).table(SKETCH_TABLE)
     table.replace(daily_sketches(Sources(spark, location)["order_feed"]))
     return distinct_estimates(table.read(), [F.date_format("cancel_date", "yyyy-MM"), F.lit("all")])

@@ -20,7 +20,7 @@ COHORT_HORIZON_HOURS = (1, 24, 168, 720)
 
 
 def daily_cancellation_trend(spark: SparkSession, location: str) -> DataFrame:
-    """Total canceled orders and their value per currency and day, trailing week and month so far."""
+    """Total canceled orders and value per currency for each day, trailing week and month so far."""
     days = (
         real_canceled_orders(Sources(spark, location))
         .groupBy("order_currency", day_of("updated_ts").alias("cancel_date"))

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cancelmart.functions import channel
 from cancelmart.functions.columns import all_set, count_total
 from cancelmart.operators.joins import union_all, with_match_flag
-from cancelmart.plans.enrichment import Facet, channel_type_facet, enrich
+from cancelmart.plans.enrichment import Facet, channel_type_facet, enrich, label_facet
 from cancelmart.plans.lookups import CHECKOUT
 from cancelmart.plans.populations import canceled_orders, lines_of
 from cancelmart.quality.checks import accepted_values
@@ -127,3 +128,15 @@ def accepted_value_violations(spark: SparkSession, location: str) -> DataFrame:
         .groupBy("column_name", "bad_value", "severity")
         .agg(F.count("*").alias("order_count"), F.min("order_number").alias("example_order"))
     )
+
+
+def channel_label_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """List the channels that lack a readable label, with the setting to fix and the orders hit."""
+    sources = Sources(spark, location)
+    columns = {"channel_id": channel.of_credited_store("hash"), "gap": channel.label_gap()}
+    return (
+        enrich(canceled_orders(sources), sources, Facet(label_facet().needs, columns))
+        .where(F.col("gap").isNotNull())
+        .groupBy(*columns)
+        .agg(F.count("*").alias("order_count"), F.min("order_number").alias("example_order"))
+    )

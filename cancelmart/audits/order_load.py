@@ -15,11 +15,13 @@ from cancelmart.functions.feed import (
     is_platform_record,
     loaded_between,
     outside_back_office,
+    padded_partitions,
     partition_ordinal,
 )
 from cancelmart.periods import REPLAY_CUTOFFS
-from cancelmart.plans.populations import first_cancellations, numbered
+from cancelmart.plans.populations import canceled_orders, first_cancellations, numbered
 from cancelmart.sources import Sources
+from cancelmart.sources.schemas import ORDER_FEES
 
 
 def feed_row_disposition(spark: SparkSession, location: str) -> DataFrame:
@@ -63,6 +65,51 @@ def source_exclusion_audit(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def unpadded_partition_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Find orders whose cancellation record was chosen wrongly because of an unpadded partition.
+
+    The export 2024/3/5 reads as 202435 and so comes before every export with a padded name.
+    """
+    records = numbered(Sources(spark, location)["order_feed"]).where(is_cancellation())
+    return (
+        records.withColumn("kept", export_key("feed_id"))
+        .withColumns(padded_partitions())
+        .groupBy("order_number")
+        .agg(F.min("kept").alias("kept"), F.min(export_key("feed_id")).alias("earliest"))
+        .where(F.col("kept.feed_id") != F.col("earliest.feed_id"))
+        .selectExpr(
+            "order_number",
+            "kept.feed_id AS kept_feed_id",
+            "kept.updated_ts AS kept_updated_ts",
+            "earliest.feed_id AS earliest_feed_id",
+            "earliest.updated_ts AS earliest_updated_ts",
+        )
+    )
+
+
+def fee_revision_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Find canceled orders whose fees were revised after the first record, which the load keeps."""
+    sources = Sources(spark, location)
+    fees = F.struct(*ORDER_FEES)
+    revised = (
+        numbered(sources["order_extras"])
+        .where(is_platform_record())
+        .groupBy("order_number")
+        .agg(
+            F.min_by(fees, export_key("extra_id")).alias("kept"),
+            F.max_by(fees, F.struct("updated_ts", "extra_id")).alias("latest"),
+            F.max("updated_ts").alias("revised_ts"),
+        )
+        .where(F.col("kept") != F.col("latest"))
+    )
+    return revised.join(canceled_orders(sources), "order_number").selectExpr(
+        "order_number",
+        "updated_ts AS canceled_ts",
+        "revised_ts",
+        *(f"{side}.{fee} AS {side}_{fee}" for fee in ORDER_FEES for side in ("kept", "latest")),
+    )
+
+
 def incremental_drift_audit(
     spark: SparkSession, location: str, cutoffs: Sequence[datetime | None] = REPLAY_CUTOFFS
 ) -> DataFrame:

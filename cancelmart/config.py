@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 from pathlib import Path
 from string import Template
 
@@ -16,6 +16,10 @@ from cancelmart.plans.report import REPORT_TABLE
 from cancelmart.quality.freshness import SOURCE_LIMITS, Limits
 
 
+class ConfigError(ValueError):
+    """A setting is missing, unknown or malformed."""
+
+
 @dataclass(frozen=True)
 class TableNames:
     """The warehouse table that each building stage writes."""
@@ -25,6 +29,11 @@ class TableNames:
     mart: str = STAGING_TABLE
     live: str = LIVE_TABLE
 
+    def __post_init__(self) -> None:
+        names = astuple(self)
+        if len(set(names)) < len(names):
+            raise ConfigError(f"each stage needs a table of its own: {self}")
+
 
 @dataclass(frozen=True)
 class Config:
@@ -48,14 +57,14 @@ class Config:
 
     @classmethod
     def load(cls, path: str | Path) -> Config:
-        """Read a TOML file. `${NAME}` in a top-level setting stands for an environment variable."""
-        settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        """Read a TOML file. In top-level settings, `${NAME}` is an environment variable."""
         try:
+            settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
             tables = TableNames(**settings.pop("tables", {}))
             limits = {name: Limits(**own) for name, own in settings.pop("freshness", {}).items()}
             texts = {name: Template(text).substitute(os.environ) for name, text in settings.items()}
             return cls(**texts, tables=tables, freshness=limits or SOURCE_LIMITS)
         except KeyError as error:
-            raise ValueError(f"{path}: environment variable {error} is not set") from error
-        except TypeError as error:
-            raise ValueError(f"{path}: {error}") from error
+            raise ConfigError(f"{path}: environment variable {error} is not set") from error
+        except (OSError, TypeError, ValueError) as error:
+            raise ConfigError(f"{path}: {error}") from error

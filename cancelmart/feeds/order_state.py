@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cancelmart.functions.columns import all_set
 from cancelmart.functions.feed import has_canceled_status, loaded_between
+from cancelmart.operators.ledger import admit
 from cancelmart.periods import REPLAY_CUTOFFS
 from cancelmart.sources import Sources
 from cancelmart.storage import Table, Warehouse
@@ -27,7 +28,7 @@ def upsert_states(batch: DataFrame, states: Table, rejects: Table, run: int | No
     """
     run = run or states.last_run() + 1
     usable = all_set("order_number", "updated_ts")
-    rejects.append(batch.where(~usable), run)
+    admit(batch.where(~usable).distinct(), rejects, ["feed_id"], run)
 
     canceled_ts = F.when(has_canceled_status(), F.col("updated_ts"))
     versions = batch.where(usable).select(

@@ -10,7 +10,7 @@ from cancelmart.storage import Warehouse, materialize
 UNREADABLE_TABLE = "unreadable_promotions"
 
 _TEXT = "promotion_discount_data"
-_PROMOTIONS = "array<struct<code:string, funded_by:string, applies_to:string, amount:decimal(19,2)>>"
+_PROMOTION = "struct<code:string, funded_by:string, applies_to:string, amount:decimal(19,2)>"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -24,7 +24,7 @@ def parse_promotions(extras: DataFrame) -> DataFrame:
     digest = F.sha2(_TEXT, 256)
     framed = F.concat(F.lit("["), _TEXT, F.lit(',[{"code":"'), digest, F.lit('"}]]'))
     parsed = extras.where(F.trim(_TEXT) != "").withColumn(
-        "parsed", F.from_json(framed, f"array<{_PROMOTIONS}>", _STANDARD_JSON)
+        "parsed", F.from_json(framed, f"array<array<{_PROMOTION}>>", _STANDARD_JSON)
     )
     reached_end = F.get(F.get("parsed", 1), 0)["code"] == digest
     readable = F.col(_TEXT).rlike(r"\A\s*\[") & reached_end

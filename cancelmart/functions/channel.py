@@ -41,8 +41,26 @@ def of_credited_store(attribute: str) -> Column:
 
 def label() -> Column:
     """A readable name for the sales channel, or failing that a storefront's hash."""
-    readable = F.when(credited_to_lead(), F.col("lead_domain")).otherwise(_store_label())
-    return F.coalesce(readable, "lead_hash", "store_hash")
+    return F.coalesce(_readable_label(), "lead_hash", "store_hash")
+
+
+def label_gap() -> Column:
+    """Why the channel has no readable name; null if it has one."""
+    product = F.col("store_product")
+    return (
+        F.when(_readable_label().isNotNull(), None)
+        .when(of_credited_store("hash").isNull(), "unknown_storefront")
+        .when(credited_to_lead() | product.isin(WEBSTORE, WHOLESALE), "no_domain")
+        .when(product.isin(*MARKETPLACES), "no_shop_name")
+        .when(product == PARTS_COUNTER, "no_account_name")
+        .when((product == PLUGIN_STORE) & F.col("store_install_url").isNull(), "no_install_url")
+        .when(product == PLUGIN_STORE, "not_installed_by_owner")
+        .otherwise("unlisted_product")
+    )
+
+
+def _readable_label() -> Column:
+    return F.when(credited_to_lead(), F.col("lead_domain")).otherwise(_store_label())
 
 
 def _store_label() -> Column:

@@ -23,6 +23,11 @@ def partition_ordinal() -> Column:
     return F.when(digits.rlike(r"\A[0-9]{1,18}\z"), digits.try_cast("bigint"))
 
 
+def padded_partitions() -> dict[str, Column]:
+    """The export's month and day with the leading zero that a single digit should have had."""
+    return {name: F.regexp_replace(name, r"\A[0-9]\z", "0$0") for name in PARTITION_COLUMNS[1:]}
+
+
 def export_order(record_id: str) -> list[Column]:
     """Sort keys that put the earliest exported record first; `record_id` settles ties."""
     return [

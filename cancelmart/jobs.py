@@ -29,16 +29,19 @@ from cancelmart.plans import (
 )
 from cancelmart.quality import freshness, quarantine, suites
 from cancelmart.streaming import bursts, feed_quality, fees, hourly, new_orders
+from cancelmart.streaming.job import StreamJob
 
 _ALL = (
     orders.canceled_order_base,
     orders.canceled_order_base_incremental,
     orders.incremental_load_restart,
+    orders.pending_order_load,
     report.canceled_orders_report,
     mart.canceled_orders_mart,
     publish.canceled_orders_publish,
     refresh.canceled_orders_refresh,
     enrichment.order_type_classification,
+    enrichment.storefront_roles,
     enrichment.channel_attribution,
     enrichment.channel_label,
     enrichment.channel_tier,
@@ -52,6 +55,7 @@ _ALL = (
     suites.order_base_checks,
     suites.report_checks,
     suites.published_fact_checks,
+    suites.failing_fact_items,
     freshness.source_freshness,
     freshness.source_file_freshness,
     quarantine.order_line_quarantine,
@@ -69,9 +73,12 @@ _ALL = (
     lookup_health.lookup_key_duplicates,
     lookup_health.lookup_coverage,
     lookup_health.accepted_value_violations,
+    lookup_health.channel_label_gaps,
     fact_table.fact_fanout_audit,
     reconciliation.subtotal_reconciliation,
     order_load.source_exclusion_audit,
+    order_load.unpadded_partition_audit,
+    order_load.fee_revision_audit,
     trends.daily_cancellation_trend,
     trends.cancel_reason_mix,
     sellers.seller_cancellation_scorecard,
@@ -109,3 +116,15 @@ _ALL = (
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _ALL}
+
+STREAMS: dict[str, type[StreamJob]] = {
+    stream.name: stream
+    for stream in (
+        new_orders.CanceledOrderStream,
+        hourly.HourlyCancellationStream,
+        fees.FeeMatchStream,
+        new_orders.PartTotalStream,
+        feed_quality.FeedQualityStream,
+        bursts.BurstStream,
+    )
+}

@@ -1,7 +1,7 @@
-"""Stored tables as the memory of a stream, where no record may ever be too late to count.
+"""Stored tables as the memory of a job that takes batches, in which no record is ever too late.
 
-A state store has to forget behind a watermark or grow for ever, and sends all rows of a key to one
-task. A ledger is plain Parquet, and its joins and aggregates split hot keys like any batch job's.
+A stream's state store has to forget behind a watermark or grow for ever, and sends all rows of a
+key to one task. A ledger is plain Parquet, and its joins split hot keys like any batch job's.
 """
 
 from collections.abc import Sequence

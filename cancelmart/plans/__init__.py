@@ -1 +1 @@
-"""The fact table's build: order table, lookups, report, mart, publish, and the job that runs them."""
+"""The fact table's build: order table, lookups, report, mart, publish and scheduled refresh."""

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cancelmart.functions import channel
-from cancelmart.functions.columns import ColumnOrName, as_column
+from cancelmart.functions.columns import ColumnOrName, as_column, is_true
 from cancelmart.functions.money import or_zero
 from cancelmart.plans.franchises import FRANCHISE_COLUMNS, with_franchises
 from cancelmart.plans.lookups import (
@@ -235,6 +235,18 @@ def order_type_classification(spark: SparkSession, location: str) -> DataFrame:
     return _describe(spark, location, type_facet())
 
 
+def storefront_roles(spark: SparkSession, location: str) -> DataFrame:
+    """Show the storefront that took each canceled order beside the one that sent the lead.
+
+    This is the evidence behind the attribution, for settling disputes about who gets the credit.
+    """
+    attributes = ("hash", "product", "customer_id", "owner_account_name")
+    names = [f"{role}_{attribute}" for role in ("store", "lead") for attribute in attributes]
+    credit = {"credited_to_lead": is_true(channel.credited_to_lead())}
+    roles = Facet(attribution_facet().needs, {name: name for name in names} | credit)
+    return _describe(spark, location, roles)
+
+
 def channel_attribution(spark: SparkSession, location: str) -> DataFrame:
     """Credit each canceled order to its own storefront or to the one that sent the lead."""
     return _describe(spark, location, attribution_facet())

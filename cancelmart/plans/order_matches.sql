@@ -24,6 +24,7 @@ WITH matched AS (
 )
 SELECT
     matched.*,
+    origin_owner,
     if(
         store.product = 'Wholesale'
         OR (store.product, origin.product) IS NOT DISTINCT FROM ('SupplierStore', 'Wholesale')

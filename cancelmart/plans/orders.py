@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cancelmart.functions.feed import export_key, is_cancellation, loaded_between
 from cancelmart.functions.times import as_utc
 from cancelmart.operators.joins import key_filter, union_all
-from cancelmart.periods import REPLAY_CUTOFFS
+from cancelmart.periods import PREVIOUS_CUTOFF, REPLAY_CUTOFFS
 from cancelmart.plans.populations import first_cancellations, first_extras
 from cancelmart.sources import Sources
 from cancelmart.sources.schemas import ORDER_COLUMNS, ORDER_FEES
@@ -132,6 +132,23 @@ def canceled_order_base_incremental(
     return table.read()
 
 
+def pending_order_load(
+    spark: SparkSession,
+    location: str,
+    warehouse_dir: str | None = None,
+    first_cutoff: datetime = PREVIOUS_CUTOFF,
+) -> DataFrame:
+    """Preview the rows that the next insert-only load would add, without adding them.
+
+    A table that does not exist yet starts as the orders known at `first_cutoff`.
+    """
+    sources = Sources(spark, location)
+    table = Warehouse(spark, warehouse_dir).table(ORDER_TABLE)
+    if not table.exists():
+        load_orders(sources.as_of(first_cutoff), table)
+    return unstored_orders(sources, table)
+
+
 def load_history(table: Table) -> DataFrame:
     """Per finished run, what it added to the order table and what the table held afterwards."""
     has_number = F.col("order_number").isNotNull()

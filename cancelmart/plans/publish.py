@@ -40,19 +40,16 @@ ACCOUNT_VIEW = (
 )
 
 
-def publish(
-    staging: Table, live: Table, run: int | None = None, *, staged_run: int | None = None
-) -> None:
+def publish(staging: Table, live: Table, run: int | None = None) -> None:
     """Make the newest version of `staging` the whole of `live`, in the same warehouse.
 
     No row is copied. Staged data folders never change, so the live table's next receipt simply
     names them: the swap is one small file at any size, and readers see one version or the other.
-    To roll back, publish an earlier `staged_run`.
     """
     if staging.root != live.root:
         raise ValueError("the staging and the live table must be in one warehouse")
     if run not in live.finished_runs():
-        live.finish(staging.receipt(staged_run), run)
+        live.finish(staging.receipt(), run)
 
 
 def expose(live: Table, view: str) -> None:
@@ -60,7 +57,9 @@ def expose(live: Table, view: str) -> None:
     (folder,) = live.receipt().folders
     path = f"{live.root}/{folder}".replace("`", "``")
     name = ".".join(f"`{part}`" for part in view.replace("`", "``").split("."))
-    live.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    # CREATE OR REPLACE would drop the view first and leave readers a moment without it.
+    verb = "ALTER" if live.spark.catalog.tableExists(name) else "CREATE"
+    live.spark.sql(f"{verb} VIEW {name} AS SELECT * FROM parquet.`{path}`")
 
 
 def build_and_publish(sources: Sources, warehouse: Warehouse) -> Table:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cancelmart.config import Config
 from cancelmart.functions.money import money_total
 from cancelmart.functions.times import utc_now
+from cancelmart.operators.diff import both_versions, changed_keys
 from cancelmart.operators.joins import union_all
 from cancelmart.periods import PREVIOUS_CUTOFF, SNAPSHOT_TIME
 from cancelmart.plans.mart import REPORT_FRESHNESS_TABLE, stage_fact
@@ -92,6 +93,19 @@ class Refresh:
         self._expose_after(stage)
         return run
 
+    def pending_changes(self) -> DataFrame:
+        """The orders whose rows differ between the live and the staged fact table."""
+        versions = both_versions(self.tables["live"].read(), self.tables["mart"].read())
+        return changed_keys(versions, "order_id")
+
+    def roll_back(self, to_run: int) -> int:
+        """Publish again what was live after `to_run`, as a run of its own; return its number."""
+        live, run = self.tables["live"], self._last_run() + 1
+        live.finish(live.receipt(to_run), run)
+        log.info("run %d: the fact table of run %d is live again", run, to_run)
+        self._expose_after("live")
+        return run
+
     def verdicts(self, run: int) -> list[Verdict]:
         """The freshness and check results that a run has stored."""
         tables = (self.tables["freshness"], self.tables["checks"])

@@ -88,11 +88,17 @@ def evaluate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return union_all(parts).withColumn("status", status)
 
 
+def _described(checks: Sequence[Check]) -> dict[str, Column]:
+    return {
+        "check_name": F.lit([check.name for check in checks]),
+        "column_name": F.lit([check.column for check in checks]),
+        "severity": F.lit([check.severity for check in checks]),
+    }
+
+
 def _count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     columns = rows.agg(
-        F.lit([check.name for check in checks]).alias("check_name"),
-        F.lit([check.column for check in checks]).alias("column_name"),
-        F.lit([check.severity for check in checks]).alias("severity"),
+        *(values.alias(name) for name, values in _described(checks).items()),
         F.array(*map(_failures, checks)).alias("failures"),
     )
     return columns.select(F.inline(F.arrays_zip(*columns.columns)))
@@ -106,6 +112,16 @@ def _failures(check: Check) -> Column:
     return F.count_if(check.fails())
 
 
+def failures_by_key(rows: DataFrame, checks: Sequence[Check], keys: Sequence[str]) -> DataFrame:
+    """Where the failures of the row-level checks are: their number per key and check."""
+    checks = [check for check in checks if check.rule]
+    failed = F.array(*(F.when(check.fails(), place) for place, check in enumerate(checks)))
+    counts = rows.select(*keys, F.explode(F.array_compact(failed)).alias("place"))
+    counts = counts.groupBy(*keys, "place").agg(F.count("*").alias("failures"))
+    described = (F.get(values, "place").alias(name) for name, values in _described(checks).items())
+    return counts.select(*keys, *described, "failures")
+
+
 def failed_checks(checks: Sequence[Check]) -> Column:
     """The row-level checks that a row fails, as a sorted array of 'column:check'."""
     labels = (F.when(check.fails(), f"{check.column}:{check.name}") for check in checks)

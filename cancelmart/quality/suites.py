@@ -15,6 +15,7 @@ from cancelmart.quality.checks import (
     Check,
     accepted_values,
     evaluate,
+    failures_by_key,
     not_empty,
     not_null,
     quantity_positive,
@@ -114,8 +115,21 @@ def published_fact_checks(
 
     The table is published first if it is missing. Errors are logged, and raised if `strict`.
     """
+    return check_table(_live_table(spark, location, warehouse_dir), FACT_CHECKS).outcome(strict)
+
+
+def failing_fact_items(
+    spark: SparkSession, location: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Name the order items behind each failed check of the live fact table, for repair.
+
+    The table is published first if it is missing.
+    """
+    live = _live_table(spark, location, warehouse_dir)
+    return failures_by_key(live.read(), FACT_CHECKS, ["order_id", "item_id"])
+
+
+def _live_table(spark: SparkSession, location: str, warehouse_dir: str | None) -> Table:
     warehouse = Warehouse(spark, warehouse_dir)
     live = warehouse.table(LIVE_TABLE)
-    if not live.exists():
-        build_and_publish(Sources(spark, location), warehouse)
-    return check_table(live, FACT_CHECKS).outcome(strict)
+    return live if live.exists() else build_and_publish(Sources(spark, location), warehouse)

@@ -20,9 +20,10 @@ ERROR = "error"
 class QualityError(RuntimeError):
     """At least one check ended in an error. The results were stored before this was raised."""
 
-    def __init__(self, verdict: Verdict):
-        super().__init__("\n".join([verdict.summary(), *verdict.errors]))
-        self.verdict = verdict
+    def __init__(self, *verdicts: Verdict):
+        lines = (line for verdict in verdicts for line in (verdict.summary(), *verdict.errors))
+        super().__init__("\n".join(lines))
+        self.verdicts = verdicts
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,7 @@ from cancelmart.storage.scratch import new_folder
 
 
 class MissingTableError(LookupError):
-    """A table was read before any run had finished writing it."""
+    """A table, or a version of it, was read that no run has finished writing."""
 
 
 @dataclass(frozen=True)
@@ -76,9 +76,12 @@ class Table:
 
     def receipt(self, run: int | None = None) -> Receipt:
         """The receipt of a finished run, by default the newest."""
-        run = run or self.last_run()
-        if not run:
+        finished = self.finished_runs()
+        if not finished:
             raise MissingTableError(f"table {self.name} has not been built in {self.root}")
+        run = finished[-1] if run is None else run
+        if run not in finished:
+            raise MissingTableError(f"table {self.name} was not written by run {run}")
         return Receipt(**json.loads(files.read_text(self.spark, self._receipt_path(run))))
 
     def read(self, run: int | None = None) -> DataFrame:

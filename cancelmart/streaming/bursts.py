@@ -9,10 +9,10 @@ from cancelmart.functions.columns import all_set, is_true
 from cancelmart.functions.feed import is_cancellation
 from cancelmart.functions.times import EPOCH, day_of, moment, seconds_between
 from cancelmart.operators.joins import join_on
+from cancelmart.operators.ledger import DAY, admit, since_first_day
 from cancelmart.sources import Sources
 from cancelmart.storage import Scratch, Warehouse
 from cancelmart.streaming.job import StreamJob
-from cancelmart.streaming.ledger import DAY, admit, since_first_day
 
 MAX_PAUSE = timedelta(minutes=30)
 MAX_DELAY = timedelta(days=7)

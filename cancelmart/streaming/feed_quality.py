@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cancelmart.functions.columns import all_set, any_of
 from cancelmart.functions.feed import partition_ordinal
 from cancelmart.functions.times import day_of, from_instant, to_instant
+from cancelmart.operators.ledger import DAY, since_first_day
 from cancelmart.operators.ranking import first_per_key
 from cancelmart.quality.checks import valid_amounts
 from cancelmart.quality.verdict import ERROR, PASS, WARN
@@ -13,7 +14,6 @@ from cancelmart.sources import Sources
 from cancelmart.sources.schemas import ORDER_AMOUNTS
 from cancelmart.storage import Warehouse
 from cancelmart.streaming.job import StreamJob
-from cancelmart.streaming.ledger import DAY, since_first_day
 
 # How far behind the newest load another may be read. Files are read in the order they landed.
 LOAD_DISORDER = "2 days"
@@ -66,7 +66,10 @@ class FeedQualityStream(StreamJob):
     def apply(self, batch: DataFrame, run: int) -> None:
         """Store the updated blocks, and total their days anew from each block's newest counts."""
         blocks = self.side_table("blocks")
-        blocks.append(batch.withColumn("run", F.lit(run)), run)
+        # Spark saves its state only if the batch is read, so even a repeated one is written out.
+        written = blocks.write_data(batch.withColumn("run", F.lit(run)))
+        if run > blocks.last_run():
+            blocks.finish(written, run, keep_stored=True)
         recent = since_first_day(blocks.read(), blocks.read_added(run), F.col(DAY))
         days = (
             first_per_key(recent, [DAY, "block"], [F.desc("run")])

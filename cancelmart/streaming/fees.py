@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from cancelmart.functions.feed import is_cancellation, is_platform_record
 from cancelmart.functions.times import day_of
 from cancelmart.operators.joins import join_on
+from cancelmart.operators.ledger import DAY, admit, since_first_day
 from cancelmart.plans.populations import numbered
 from cancelmart.sources import Sources
 from cancelmart.sources.schemas import ORDER_FEES
 from cancelmart.storage import Table, Warehouse
 from cancelmart.streaming.job import StreamJob
-from cancelmart.streaming.ledger import DAY, admit, since_first_day
 
 # A fee record belongs to a cancellation if it was loaded at most this long before or after it.
 LOOK_BACK = timedelta(days=14)
@@ -68,7 +68,7 @@ class FeeMatchStream(StreamJob):
 
         recent = since_first_day(fees.read(), new_cancellations, F.col(DAY) - LOOK_BACK.days)
         matches = match_fees(new_cancellations, recent)
-        if self.table.exists():
+        if run > 1:
             waiting = since_first_day(cancellations.read(run - 1), new_fees, F.col(DAY) - WAIT.days)
             matches = matches.unionByName(match_fees(waiting, new_fees))
         self.table.append(matches, run)

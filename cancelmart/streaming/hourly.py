@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cancelmart.functions.feed import is_cancellation
 from cancelmart.functions.times import day_of, hour_of
+from cancelmart.operators.ledger import DAY, add_to_totals, admit
 from cancelmart.sources import Sources
 from cancelmart.storage import Warehouse
 from cancelmart.streaming.job import StreamJob
-from cancelmart.streaming.ledger import DAY, add_to_totals, admit
 
 LATE_AFTER = timedelta(hours=48)
 

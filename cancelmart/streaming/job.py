@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cancelmart.sources import Sources
 from cancelmart.storage import Table, Warehouse
 
+_WATCH_SECONDS = 10
+
 
 class LateLoadError(RuntimeError):
     """Files were read so far out of load order that a watermark dropped rows."""
@@ -41,7 +43,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, run: int) -> None:
-        """Take in one batch of `rows`, finishing `run` in the job's own table last."""
+        """Take in a batch of `rows`, maybe a second time, writing the job's own table last."""
 
     def result(self) -> DataFrame:
         """The stored result of everything read so far."""
@@ -72,19 +74,25 @@ class StreamJob(ABC):
 
     def catch_up(self) -> DataFrame:
         """Process the files that have landed since the last time, stop, and return the result."""
-        query = self.start()
-        query.awaitTermination()
-        for progress in query.recentProgress:
-            if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                raise LateLoadError(f"{self.name} dropped late rows in batch {progress.batchId}")
+        self._watch(self.start())
         return self.result()
 
+    def follow(self, every: str) -> None:
+        """Process new files at an interval until the stream is stopped or fails."""
+        self._watch(self.start(every))
+
+    def _watch(self, query: StreamingQuery) -> None:
+        """Wait for the end of the stream. Rows lost to a watermark never go unnoticed."""
+        ended = False
+        while not ended:
+            ended = query.awaitTermination(_WATCH_SECONDS)
+            for batch in query.recentProgress:
+                if any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                    query.stop()
+                    raise LateLoadError(f"{self.name} dropped late rows in batch {batch.batchId}")
+
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         run, stored = batch_id + 1, self.table.last_run()
-        if run == stored + 1:
-            self.apply(batch, run)
-        elif run == stored:
-            # The tables have this batch, but Spark saves its own state only if the batch is read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            raise RuntimeError(f"{self.name}: the checkpoint is at run {run}, the table at {stored}")
+        if run not in (stored, stored + 1):
+            raise RuntimeError(f"{self.name} is at run {stored}, its checkpoint at run {run}")
+        self.apply(batch, run)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from cancelmart.functions.columns import count_total
 from cancelmart.functions.feed import PARTITION_COLUMNS, export_order, is_cancellation
+from cancelmart.operators.ledger import add_to_totals, admit
 from cancelmart.operators.ranking import first_per_key
 from cancelmart.plans.populations import lines_of, numbered, of_real_sellers
 from cancelmart.sources import Sources
 from cancelmart.storage import Warehouse
 from cancelmart.streaming.job import StreamJob
-from cancelmart.streaming.ledger import add_to_totals, admit
 
 _PUBLISHED = (
     "order_number",
