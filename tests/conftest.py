@@ -8,6 +8,7 @@ import pytest
 from cancelmart.session import build_session
 from cancelmart.sources import Sources
 from cancelmart.storage import Warehouse
+from tests.messy import messy_tables
 from tests.rows import write_tables
 
 
@@ -21,7 +22,8 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "2000",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -56,3 +58,9 @@ def inputs(spark, tmp_path_factory):
 def run(spark, inputs):
     """Runs a job on the given rows."""
     return lambda job, **tables: job(spark, inputs(**tables).location)
+
+
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory):
+    """The location of random tables full of nulls, ties and repeated keys."""
+    return write_tables(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))

@@ -1,14 +1,25 @@
-"""Comparing results, and changing the session's settings for one test."""
+"""Comparing results, changing the session's settings for one test, and stopping a job."""
 
 from collections import Counter
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 
 from cancelmart import sql_specs
+from cancelmart.operators import skew
 from cancelmart.sources.schemas import SCHEMAS
+from cancelmart.storage import Table
+
+# Settings under which small tables take the ways that large ones with hot keys would.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+ALWAYS_SKEWED = {skew.FACTOR_SETTING: "0", skew.MIN_ROWS_SETTING: "0"}
+
+
+class Stopped(Exception):
+    """Stands for the end of a process in the middle of its work."""
 
 
 def query(location, sql):
@@ -72,3 +83,18 @@ def settings(spark, changes):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def stopping_at(table_name, *, after=False):
+    """Raise Stopped when a table's data is written but not yet visible, or just `after` that."""
+    finish = Table.finish
+
+    def interrupted(table, *arguments, **options):
+        if after or table.name != table_name:
+            finish(table, *arguments, **options)
+        if table.name == table_name:
+            raise Stopped(table_name)
+
+    with patch.object(Table, "finish", interrupted):
+        yield

@@ -1,28 +1,20 @@
 """Every job with an exact result agrees with its SQL statement, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cancelmart import sql_specs
 from cancelmart.jobs import JOBS
-from cancelmart.operators.ordered import GROUP_LIMIT_SETTING
-from tests.messy import messy_tables
 from tests.rows import write_tables
-from tests.support import assert_matches_sql, settings
-
-pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if sql_specs.exists(name)])
+from tests.support import ALWAYS_SKEWED, NO_BROADCAST, assert_same_rows, query, settings
 
-# As on a cluster with hot keys: nothing is small enough to broadcast, and groups must be sliced.
-# The time zone must not matter.
-HARSH_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    GROUP_LIMIT_SETTING: "2",
-    "spark.sql.session.timeZone": "America/Los_Angeles",
-}
+HARSH = NO_BROADCAST | ALWAYS_SKEWED | {"spark.sql.session.timeZone": "America/Los_Angeles"}
 
 
 @pytest.fixture(scope="module")
-def messy(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
+def generated(data_root):
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="module")
@@ -30,15 +22,25 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-def test_on_generated_data(spark, data_root, name):
-    location = str(data_root / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, location), location, name)
+@pytest.fixture(scope="module", params=["generated", "messy", "empty"])
+def outcomes(request, spark):
+    """A data set's location, and the finished future of each selected job on it.
+
+    On so few rows a job mostly waits for Spark to plan, so the jobs run side by side.
+    """
+    location = request.getfixturevalue(request.param)
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
 
+    def compute(name):
+        return JOBS[name](spark, location).toArrow()
 
-def test_on_messy_data_under_harsh_settings(spark, messy, name):
-    with settings(spark, HARSH_SETTINGS):
-        assert_matches_sql(JOBS[name](spark, messy), messy, name)
+    changes = HARSH if request.param == "messy" else {}
+    with settings(spark, changes), ThreadPoolExecutor(6) as pool:
+        return location, {name: pool.submit(compute, name) for name in selected}
 
 
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_sql(JOBS[name](spark, empty), empty, name)
+@pytest.mark.parametrize("name", [name for name in JOBS if sql_specs.exists(name)])
+def test_job_matches_its_sql(outcomes, name):
+    location, futures = outcomes
+    assert_same_rows(futures[name].result(), query(location, sql_specs.statement(name)))
