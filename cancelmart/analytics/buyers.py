@@ -10,43 +10,51 @@ from cancelmart.operators.ordered import Ordering, following
 from cancelmart.operators.ranking import top_per_key
 from cancelmart.plans.populations import canceled_orders
 from cancelmart.sources import Sources
+from cancelmart.storage import materialize
 
 
 def next_orders(cancellations: DataFrame, feed: DataFrame) -> DataFrame:
-    """For each cancellation with an address, the `reorder`: the next other order placed to it.
+    """Each cancellation's order, seller and time, with the `reorder`: its address's next order.
 
     Cancellations and placements are merged into one timeline per address, so the work grows with
     their sum and not with their product. Should the next placement be the canceled order's own, the
     answer is the first placement at which the timeline passes to another order.
     """
-    address = "shipping_address_id"
-    records = feed.where(all_set(address, "order_number", "placed_ts"))
-    placement = F.struct("order_number", F.col("ts").alias("placed_ts"), "customer_id")
+    # Orders without an address each get a timeline of their own instead of crowding into one.
+    alone = F.when(F.col("shipping_address_id").isNull(), F.col("order_number"))
+    place = ["shipping_address_id", "alone"]
+    records = feed.where(all_set("shipping_address_id", "order_number", "placed_ts"))
+    records = records.withColumn("alone", alone)
     placements = (
-        records.groupBy(address, "order_number", F.col("placed_ts").alias("ts"))
+        records.groupBy(*place, "order_number", F.col("placed_ts").alias("ts"))
         .agg(
             F.min("feed_id").alias("record"),
             F.min_by("customer_id", "feed_id").alias("customer_id"),
         )
-        .select(address, "order_number", "ts", "record", placement.alias("placement"))
+        .withColumn("is_cancellation", F.lit(False))
     )
-    probes = cancellations.where(all_set(address)).select(
-        address, "order_number", F.col("updated_ts").alias("ts"), F.col("feed_id").alias("record")
-    )
-    events = placements.unionByName(probes, allowMissingColumns=True).withColumn(
-        "is_cancellation", F.col("placement").isNull()
+    probes = cancellations.withColumn("alone", alone).selectExpr(
+        *place,
+        "order_number",
+        "updated_ts AS ts",
+        "feed_id AS record",
+        "customer_id",
+        "true AS is_cancellation",
     )
 
     # At equal times placements sort first, which keeps them from counting as later.
-    timeline = Ordering([address], ["ts", "is_cancellation", "record"])
-    events = timeline.scan(timeline.split(events, sized_by=records), next=following("placement"))
+    timeline = Ordering(place, ["ts", "is_cancellation", "record"])
+    is_placement = ~F.col("is_cancellation")
+    events = timeline.split(placements.unionByName(probes), sized_by=records)
+    placement = F.when(is_placement, F.struct("order_number", "ts", "customer_id"))
+    events = timeline.scan(events.withColumn("placement", placement), next=following("placement"))
     next_if_other = F.when(F.col("next.order_number") != F.col("order_number"), F.col("next"))
     events = timeline.scan(
-        events.withColumn("handover", F.when(~F.col("is_cancellation"), next_if_other)),
+        events.withColumn("handover", F.when(is_placement, next_if_other)),
         next_handover=following("handover"),
     )
     reorder = F.coalesce(next_if_other, "next_handover").alias("reorder")
-    return events.where("is_cancellation").select("order_number", reorder)
+    return events.where("is_cancellation").select("order_number", "customer_id", "ts", reorder)
 
 
 def reorder_after_cancellation(
@@ -54,16 +62,13 @@ def reorder_after_cancellation(
 ) -> DataFrame:
     """Tell won-back sales from lost ones by the next order to the same address, if it came soon."""
     sources = Sources(spark, location)
-    canceled = canceled_orders(sources)
-    deadline = F.col("updated_ts") + F.make_dt_interval(days=F.lit(within_days))
-    in_time = F.col("reorder.placed_ts") <= deadline
+    in_time = F.col("reorder.ts") <= F.col("ts") + F.make_dt_interval(days=F.lit(within_days))
     same_seller = is_true(F.col("reorder.customer_id") == F.col("customer_id"))
-    reorders = next_orders(canceled, sources["order_feed"])
-    return canceled.join(reorders, "order_number", "left").select(
+    return next_orders(canceled_orders(sources), sources["order_feed"]).select(
         "order_number",
-        F.col("updated_ts").alias("canceled_ts"),
+        F.col("ts").alias("canceled_ts"),
         F.when(in_time, F.col("reorder.order_number")).alias("reorder_number"),
-        F.when(in_time, F.col("reorder.placed_ts")).alias("reorder_placed_ts"),
+        F.when(in_time, F.col("reorder.ts")).alias("reorder_placed_ts"),
         F.when(in_time, same_seller).alias("same_seller"),
     )
 
@@ -76,11 +81,10 @@ def cancellation_review_sample(
     The draw goes by a digest of the order number, so a rerun picks the same orders.
     """
     stratum = ["cancel_month", "cancel_reason"]
-    orders = canceled_orders(Sources(spark, location)).select(
-        "order_number",
-        month_of("updated_ts").alias("cancel_month"),
-        "cancel_reason",
-        "buyer_comments",
+    orders = materialize(
+        canceled_orders(Sources(spark, location))
+        .withColumn("cancel_month", month_of("updated_ts"))
+        .select("order_number", *stratum, "buyer_comments")
     )
     drawn = top_per_key(orders, stratum, [F.sha2("order_number", 256)], per_stratum, "draw")
     sizes = orders.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))

@@ -14,8 +14,9 @@ from cancelmart.storage import Warehouse
 
 SKETCH_TABLE = "daily_cancellation_sketches"
 
-# 2^15 registers per HyperLogLog sketch: a standard error of 0.6 percent.
-_SKETCH_BITS = 15
+# A theta sketch keeps the 2^14 smallest hashes, for a standard error of 0.8 percent. Unlike that of
+# Spark's HyperLogLog sketches, its estimate does not depend on the order of the rows.
+_SKETCH_BITS = 14
 _SKETCHED = {"order": "order_number", "seller": "customer_id", "address": "shipping_address_id"}
 
 # A quantile's rank is off by at most one part in this many.
@@ -35,7 +36,7 @@ def daily_sketches(feed: DataFrame) -> DataFrame:
     for name, column in _SKETCHED.items():
         # Sketching digests keeps empty text, which a sketch would skip like a null.
         digest = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-        sketches.append(F.hll_sketch_agg(digest, _SKETCH_BITS).alias(f"{name}_sketch"))
+        sketches.append(F.theta_sketch_agg(digest, _SKETCH_BITS).alias(f"{name}_sketch"))
     days = feed.where(is_cancellation()).groupBy(day_of("updated_ts").alias("cancel_date"))
     return days.agg(F.count("*").alias("row_count"), *sketches)
 
@@ -43,12 +44,10 @@ def daily_sketches(feed: DataFrame) -> DataFrame:
 def distinct_estimates(sketches: DataFrame, periods: Sequence[Column]) -> DataFrame:
     """Merge `daily_sketches` into estimates. Each of `periods` maps `cancel_date` to a label."""
     labelled = sketches.withColumn("period_label", F.explode(F.array(*periods)))
+    merged = {name: F.theta_union_agg(f"{name}_sketch", _SKETCH_BITS) for name in _SKETCHED}
     return labelled.groupBy("period_label").agg(
         F.sum("row_count").alias("row_count"),
-        *(
-            F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch")).alias(f"{name}_estimate")
-            for name in _SKETCHED
-        ),
+        *(F.theta_sketch_estimate(merged[name]).alias(f"{name}_estimate") for name in _SKETCHED),
     )
 
 

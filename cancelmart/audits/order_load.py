@@ -18,10 +18,12 @@ from cancelmart.functions.feed import (
     padded_partitions,
     partition_ordinal,
 )
+from cancelmart.operators.joins import with_group_totals
 from cancelmart.periods import REPLAY_CUTOFFS
-from cancelmart.plans.populations import canceled_orders, first_cancellations, numbered
+from cancelmart.plans.populations import canceled_orders, numbered
 from cancelmart.sources import Sources
 from cancelmart.sources.schemas import ORDER_FEES
+from cancelmart.storage import materialize
 
 
 def feed_row_disposition(spark: SparkSession, location: str) -> DataFrame:
@@ -32,20 +34,23 @@ def feed_row_disposition(spark: SparkSession, location: str) -> DataFrame:
         .when(~all_set("placed_ts", "updated_ts"), "missing_time")
         .when(~is_true(outside_back_office()), "erp_source")
     )
-    records = feed.groupBy(
-        "feed_id",
-        "order_number",
-        partition_ordinal().alias("partition_ordinal"),
-        dropped_by.alias("dropped_by"),
-    ).agg(F.count("*").alias("copies"))
-    kept = first_cancellations(feed).select("feed_id", F.lit("kept").alias("kept"))
-    return records.join(kept, "feed_id", "left").select(
-        "feed_id",
-        "order_number",
-        "copies",
-        "partition_ordinal",
-        F.coalesce("dropped_by", "kept", F.lit("superseded")).alias("disposition"),
+    record = ["feed_id", "order_number", "partition_ordinal"]
+    feed = feed.withColumn("partition_ordinal", partition_ordinal())
+    copies = F.count("*").alias("copies")
+    dropped = (
+        feed.where(dropped_by.isNotNull())
+        .groupBy(*record, dropped_by.alias("disposition"))
+        .agg(copies)
+    )
+    candidates = materialize(
+        feed.where(is_cancellation())
+        .groupBy(*record, export_key("feed_id").alias("position"))
+        .agg(copies)
     )
+    ranked = with_group_totals(candidates, ["order_number"], first=F.min("position")["feed_id"])
+    outcome = F.when(F.col("feed_id") == F.col("first"), "kept").otherwise("superseded")
+    columns = ["feed_id", "order_number", "copies", "partition_ordinal"]
+    return ranked.select(*columns, outcome.alias("disposition")).unionByName(dropped)
 
 
 def source_exclusion_audit(spark: SparkSession, location: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cancelmart.functions.columns import all_set
-from cancelmart.functions.feed import has_canceled_status, loaded_between
+from cancelmart.functions.feed import has_canceled_status
 from cancelmart.operators.ledger import admit
 from cancelmart.periods import REPLAY_CUTOFFS
+from cancelmart.plans.populations import in_loads
 from cancelmart.sources import Sources
 from cancelmart.storage import Table, Warehouse
 
@@ -54,5 +55,5 @@ def order_state_upsert(
     warehouse = Warehouse(spark, warehouse_dir)
     states = warehouse.table(STATE_TABLE)
     for start, end in pairwise([None, *cutoffs]):
-        upsert_states(feed.where(loaded_between(start, end)), states, warehouse.table(REJECT_TABLE))
+        upsert_states(feed.where(in_loads(feed, start, end)), states, warehouse.table(REJECT_TABLE))
     return states.read()

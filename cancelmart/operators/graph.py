@@ -1,6 +1,6 @@
 """Graph algorithms as joins. Each runs to the end, in a logarithmic number of steps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cancelmart.operators.joins import join_on
@@ -84,9 +84,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `component` is some member of the node's component, the same for all of them.
 
-    In each step every node merges into the neighbour, or itself, with the least hash, and the edges
-    are redrawn between the merged nodes. The graph shrinks by a constant factor in expectation, so
-    all steps together cost a small multiple of the first (Bögeholz, Brand and Todor, "In-database
+    In each step every node merges into a nearby node with a low hash, and the edges are redrawn
+    between the merged nodes. The graph shrinks by a constant factor in expectation, so all steps
+    together cost a small multiple of the first (after Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020).
     """
     with Scratch(edges.sparkSession) as scratch:
@@ -113,11 +113,19 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    own, neighbour = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id"))
-        for end in ("node", "other")
-    )
-    return edges.groupBy("node").agg(F.min(F.least(own, neighbour))["id"].alias("component"))
+    """Each node's `component`: its lowest neighbour or that one's lowest, whichever is lower.
+
+    Looking two steps ahead merges a star at once, whatever the hash of its center.
+    """
+
+    def lot(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("id"))
+
+    # Spark would add this filter to one side of the join only, and then shuffle the edges twice.
+    edges = edges.where(F.col("node").isNotNull())
+    lowest = edges.groupBy("node").agg(F.min(lot("other"))["id"].alias("near"))
+    onward = join_on(lowest, lowest.toDF("near", "far"), ["near"])
+    return onward.select("node", F.least(lot("near"), lot("far"))["id"].alias("component"))
 
 
 def _redrawn(edges: DataFrame, targets: DataFrame) -> DataFrame:

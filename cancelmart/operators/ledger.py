@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cancelmart.operators.joins import join_on, key_filter
-from cancelmart.storage import Table
+from cancelmart.storage import Scratch, Table
 
 # A date column by which the scan of a ledger skips old files.
 DAY = "day"
@@ -28,19 +28,16 @@ def admit(rows: DataFrame, ledger: Table, keys: Sequence[str], run: int) -> Data
     Repeating a run returns what it admitted the first time. If the rows have a DAY, it must be the
     same whenever the keys are.
     """
-    if run in ledger.finished_runs() or not ledger.exists():
+    if ledger.has_finished(run) or not ledger.exists():
         ledger.append(rows, run)
         return ledger.read_added(run)
-    rows = rows.persist()
-    try:
-        known = ledger.read()
+    with Scratch(ledger.spark) as scratch:
+        rows, known = scratch.save(rows), ledger.read()
         if DAY in rows.columns:
             known = since_first_day(known, rows, F.col(DAY))
         of_this_batch = key_filter(rows.select(*keys))
         known = of_this_batch(known.select(*keys))
         ledger.append(join_on(rows, known, keys, "left_anti", nulls_match=True), run)
-    finally:
-        rows.unpersist()
     return ledger.read_added(run)
 
 

@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cancelmart.functions.feed import export_key, is_cancellation, loaded_between
+from cancelmart.functions.feed import export_key, is_cancellation
 from cancelmart.functions.times import as_utc
 from cancelmart.operators.joins import key_filter, union_all
 from cancelmart.periods import PREVIOUS_CUTOFF, REPLAY_CUTOFFS
-from cancelmart.plans.populations import first_cancellations, first_extras
+from cancelmart.plans.populations import first_cancellations, first_extras, in_loads
 from cancelmart.sources import Sources
 from cancelmart.sources.schemas import ORDER_COLUMNS, ORDER_FEES
 from cancelmart.storage import Table, Warehouse
@@ -52,7 +52,7 @@ def load_orders(
     over them. Without one, every run reads the whole feed.
     """
     run = run or table.last_run() + 1
-    if run in table.finished_runs():
+    if table.has_finished(run):
         return run
     incremental = table.exists() and not full_refresh
     if incremental:
@@ -93,12 +93,9 @@ def _after_bookmark(sources: Sources, table: Table) -> Sources:
     read_up_to = as_utc(datetime.fromisoformat(notes[_READ_UP_TO]))
     if sources.loaded_before and as_utc(sources.loaded_before) < read_up_to:
         return sources
-    feed, unread = sources["order_feed"], loaded_between(read_up_to, None)
-    # Spark skips Parquet files by their range of numbers, but not of timestamps without zone.
-    (lowest_id,) = feed.where(unread).agg(F.min("feed_id")).first()
-    unread &= F.col("feed_id") >= lowest_id
+    feed = sources["order_feed"]
     was_first = F.col("feed_id") == notes[_FIRST_UNNUMBERED]
-    return sources.with_tables(order_feed=feed.where(unread | was_first))
+    return sources.with_tables(order_feed=feed.where(in_loads(feed, read_up_to, None) | was_first))
 
 
 def _stamped(orders: DataFrame, run: int) -> DataFrame:

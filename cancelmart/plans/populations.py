@@ -1,9 +1,16 @@
 """The sets of orders and lines that jobs start from, defined once so that all figures agree."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cancelmart.functions.feed import export_order, is_cancellation, is_platform_record
+from cancelmart.functions.feed import (
+    export_order,
+    is_cancellation,
+    is_platform_record,
+    loaded_between,
+)
 from cancelmart.operators.joins import having_match, join_on, key_filter
 from cancelmart.operators.ranking import first_per_key
 from cancelmart.sources import Sources
@@ -15,6 +22,17 @@ def numbered(records: DataFrame) -> DataFrame:
     return records.where(F.col("order_number").isNotNull())
 
 
+def in_loads(feed: DataFrame, start: datetime | None, end: datetime | None) -> Column:
+    """`loaded_between` for the order feed, in a form that lets the scan skip other loads' files.
+
+    Spark skips Parquet files by their range of numbers, but not of timestamps without zone, so the
+    loads' range of record numbers is looked up first.
+    """
+    loaded = loaded_between(start, end)
+    lowest, highest = feed.where(loaded).agg(F.min("feed_id"), F.max("feed_id")).first()
+    return loaded & F.col("feed_id").between(lowest, highest)
+
+
 def first_cancellations(feed: DataFrame) -> DataFrame:
     """Each order's earliest exported cancellation record. Unnumbered records count as one order."""
     return first_per_key(feed.where(is_cancellation()), ["order_number"], export_order("feed_id"))

@@ -48,7 +48,7 @@ def publish(staging: Table, live: Table, run: int | None = None) -> None:
     """
     if staging.root != live.root:
         raise ValueError("the staging and the live table must be in one warehouse")
-    if run not in live.finished_runs():
+    if not live.has_finished(run):
         live.finish(staging.receipt(), run)
 
 

@@ -74,12 +74,12 @@ class Refresh:
         The run ends after stage `until`. A full refresh always starts a new run.
         """
         run = self._last_run()
-        started = run in self.tables[STAGES[0]].finished_runs()
-        ended = run in self.tables[STAGES[-1]].finished_runs()
+        started = self.tables[STAGES[0]].has_finished(run)
+        ended = self.tables[STAGES[-1]].has_finished(run)
         if ended or not started or self._full_refresh:
             run += 1
         for stage in STAGES[: STAGES.index(until) + 1]:
-            if run in self.tables[stage].finished_runs():
+            if self.tables[stage].has_finished(run):
                 log.info("run %d: %s has finished before", run, stage)
             else:
                 self._execute(stage, run)
@@ -109,7 +109,7 @@ class Refresh:
     def verdicts(self, run: int) -> list[Verdict]:
         """The freshness and check results that a run has stored."""
         tables = (self.tables["freshness"], self.tables["checks"])
-        return [Verdict.stored(table, run) for table in tables if run in table.finished_runs()]
+        return [Verdict.stored(table, run) for table in tables if table.has_finished(run)]
 
     def control_totals(self, run: int) -> DataFrame:
         """Rows, orders and the plain sum of order totals in each table after a complete run."""

@@ -32,18 +32,12 @@ def screen_lines(lines: DataFrame, clean: Table, quarantine: Table) -> None:
 
     Both tables tell how often the line occurred, which checks it failed and how badly.
     """
-    screened = (
-        lines.groupBy(*lines.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("failed_checks", F.array_join(failed_checks(LINE_CHECKS), ","))
-        .withColumn("severity", row_status(LINE_CHECKS))
-        .persist()
-    )
-    try:
-        quarantine.replace(screened.where(F.col("severity") == ERROR))
-        clean.replace(screened.where(F.col("severity") != ERROR))
-    finally:
-        screened.unpersist()
+    judged = lines.withColumn("severity", row_status(LINE_CHECKS))
+    has_error = F.col("severity") == ERROR
+    for table, belongs in ((quarantine, has_error), (clean, ~has_error)):
+        distinct = judged.where(belongs).groupBy(*judged.columns).agg(F.count("*").alias("copies"))
+        failed = F.array_join(failed_checks(LINE_CHECKS), ",").alias("failed_checks")
+        table.replace(distinct.select(*lines.columns, "copies", failed, "severity"))
 
 
 def order_line_quarantine(

@@ -12,18 +12,17 @@ def resolve(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
-    system, path = resolve(spark, folder)
-    if not system.exists(path):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(path)]
+def names(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
+    """The sorted names of the files that match a glob pattern, or only the `last` few of them."""
+    system, path = resolve(spark, pattern)
+    found = system.globStatus(path) or []
+    first = 0 if last is None else max(len(found) - last, 0)
+    return [found[place].getPath().getName() for place in range(first, len(found))]
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a glob pattern matches a file or folder."""
-    system, path = resolve(spark, pattern)
-    return bool(system.globStatus(path))
+    return bool(names(spark, pattern, last=1))
 
 
 def read_text(spark: SparkSession, uri: str) -> str:

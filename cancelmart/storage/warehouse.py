@@ -11,6 +11,7 @@ simply be started again. Each table must have one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from cancelmart.storage import files
 from cancelmart.storage.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 
 class MissingTableError(LookupError):
     """A table, or a version of it, was read that no run has finished writing."""
@@ -47,6 +50,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else new_folder(spark, "warehouse")
+        if not root:
+            log.info("no warehouse was named; tables go to %s", self.root)
 
     def table(self, name: str) -> Table:
         """The table of that name, which need not exist yet."""
@@ -61,14 +66,18 @@ class Table:
     root: str
     name: str
 
-    def finished_runs(self) -> list[int]:
-        """The runs that have finished, in order."""
-        names = files.list_names(self.spark, f"{self.root}/{self.name}/runs")
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+    def finished_runs(self, last: int | None = None) -> list[int]:
+        """The runs that have finished, in order, or only the `last` few of them."""
+        names = files.names(self.spark, f"{self.root}/{self.name}/runs/*.json", last)
+        return [int(name.removesuffix(".json")) for name in names]
+
+    def has_finished(self, run: int | None) -> bool:
+        """Whether a run has finished. None stands for the next one, which has not."""
+        return run is not None and files.any_match(self.spark, self._receipt_path(run))
 
     def last_run(self) -> int:
         """The newest finished run, 0 before the first."""
-        return max(self.finished_runs(), default=0)
+        return max(self.finished_runs(last=1), default=0)
 
     def exists(self) -> bool:
         """Whether any run has finished."""
@@ -76,11 +85,10 @@ class Table:
 
     def receipt(self, run: int | None = None) -> Receipt:
         """The receipt of a finished run, by default the newest."""
-        finished = self.finished_runs()
-        if not finished:
+        run = self.last_run() if run is None else run
+        if not run:
             raise MissingTableError(f"table {self.name} has not been built in {self.root}")
-        run = finished[-1] if run is None else run
-        if run not in finished:
+        if not self.has_finished(run):
             raise MissingTableError(f"table {self.name} was not written by run {run}")
         return Receipt(**json.loads(files.read_text(self.spark, self._receipt_path(run))))
 
@@ -97,12 +105,12 @@ class Table:
         self, rows: DataFrame, run: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         """Make `rows` the whole table."""
-        if run not in self.finished_runs():
+        if not self.has_finished(run):
             self.finish(self.write_data(rows, partition_by), run)
 
     def append(self, rows: DataFrame, run: int | None = None) -> None:
         """Add `rows` to the table without touching what is stored."""
-        if run not in self.finished_runs():
+        if not self.has_finished(run):
             self.finish(self.write_data(rows), run, keep_stored=True)
 
     def write_data(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Receipt:

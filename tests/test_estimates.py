@@ -17,7 +17,7 @@ from tests.rows import line, record
 from tests.support import values
 
 
-def test_distinct_estimates_count_a_value_once_across_days(run):
+def test_distinct_estimates_count_a_value_once_whatever_the_order_of_the_rows(run):
     chance = random.Random(1)
     feed = [
         record(
@@ -28,8 +28,11 @@ def test_distinct_estimates_count_a_value_once_across_days(run):
         )
         for number in range(40_000)
     ]
+    before = values(run(approx_distinct_cancellations, order_feed=feed), "order_estimate")
     feed += feed[:1000]
+    chance.shuffle(feed)
     estimates = run(approx_distinct_cancellations, order_feed=feed).collect()
+    assert sorted(row.order_estimate for row in estimates) == before
     assert sorted(row.period_label for row in estimates) == ["2024-01", "2024-02", "all"]
     for found in estimates:
         rows = [row for row in feed if found.period_label in ("all", row["updated_ts"][:7])]
