@@ -73,6 +73,13 @@ def _rollback(arguments: Namespace) -> None:
     _open_refresh(arguments).roll_back(arguments.run)
 
 
+def _unused(arguments: Namespace) -> None:
+    """List the data folders of old versions and stopped writes. Nothing is removed."""
+    warehouse = Warehouse(build_session(arguments.master), Config.load(arguments.config).warehouse)
+    for folder in warehouse.unused_folders(arguments.keep_runs):
+        print(folder)
+
+
 def _stream(arguments: Namespace) -> None:
     """Process the feed files that have landed, once or continuously."""
     spark, config = build_session(arguments.master), Config.load(arguments.config)
@@ -166,6 +173,9 @@ def _parser() -> ArgumentParser:
     add("changes", _changes, configured, delivering)
     add("rollback", _rollback, configured).add_argument("run", type=int, help="the run to restore")
 
+    unused = add("unused", _unused, configured)
+    unused.add_argument("--keep-runs", type=int, default=3, metavar="N", help="versions to keep")
+
     stream = add("stream", _stream, configured)
     stream.add_argument("name", choices=STREAMS, help="the table that the stream keeps")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '10 minutes'")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from cancelmart.functions.columns import all_set
 from cancelmart.operators.joins import join_on
-from cancelmart.plans.populations import identified_lines, real_sellers
+from cancelmart.operators.skew import is_skewed
+from cancelmart.plans.populations import identified_lines, numbered, real_sellers
 from cancelmart.sources import Sources
 
 
@@ -26,14 +27,14 @@ class Lookup:
         rows: reads the table.
         keys: maps each key column of the table to the column of the enriched rows it must equal.
         required: orders without a match are dropped, instead of getting nulls.
-        unique: the key is known to be unique, which saves the shuffle that merges copies.
+        merge_copies: merge equal rows before the join, at the price of a shuffle.
     """
 
     prefix: str
     rows: Callable[[Sources], DataFrame]
     keys: Mapping[str, str]
     required: bool = False
-    unique: bool = False
+    merge_copies: bool = True
 
     def attach(self, orders: DataFrame, sources: Sources, columns: Iterable[str]) -> DataFrame:
         """Join the named columns of this lookup to `orders`."""
@@ -42,7 +43,7 @@ class Lookup:
             *(f"{own} AS {theirs}" for own, theirs in self.keys.items()),
             *(f"{name} AS {self.prefix}_{name}" for name in columns),
         )
-        if not self.unique:
+        if self.merge_copies:
             table = table.distinct()
         return join_on(orders, table, [*self.keys.values()], "inner" if self.required else "left")
 
@@ -51,17 +52,23 @@ def _dealers(sources: Sources) -> DataFrame:
     return sources["dealer_accounts"].withColumn("has_code", all_set("dealer_code"))
 
 
+def _lines(sources: Sources) -> DataFrame:
+    """The largest lookup by far. Its copies are merged early only if they could overload a task."""
+    lines = numbered(identified_lines(sources))
+    return lines.distinct() if is_skewed(lines, ["order_number"]) else lines
+
+
 SELLER = Lookup("seller", real_sellers, {"id": "customer_id"}, required=True)
 CHECKOUT = Lookup("checkout", itemgetter("order_checkouts"), {"order_number": "order_number"})
 ADDRESS = Lookup(
-    "address", itemgetter("ship_addresses"), {"id": "shipping_address_id"}, unique=True
+    "address", itemgetter("ship_addresses"), {"id": "shipping_address_id"}, merge_copies=False
 )
 STORE = Lookup("store", itemgetter("storefronts"), {"hash": "product_hash"})
 STORE_OWNER = Lookup("store_owner", itemgetter("sellers"), {"id": "store_customer_id"})
 LEAD = Lookup("lead", itemgetter("storefronts"), {"hash": "checkout_source_hash"})
 LEAD_OWNER = Lookup("lead_owner", itemgetter("sellers"), {"id": "lead_customer_id"})
 DEALER = Lookup("dealer", _dealers, {"cid": "customer_id"})
-LINE = Lookup("line", identified_lines, {"order_number": "order_number"}, required=True)
+LINE = Lookup("line", _lines, {"order_number": "order_number"}, required=True, merge_copies=False)
 LINE_DISCOUNT = Lookup(
     "discount",
     itemgetter("line_discounts"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cancelmart.functions.times import utc_now
 from cancelmart.plans.orders import build_orders
-from cancelmart.plans.report import PREFIX, build_report, rebuild_report
+from cancelmart.plans.report import PREFIX, REPORT_TABLE, build_report, rebuild_report
 from cancelmart.quality.freshness import HOURLY, file_times, judge_freshness
 from cancelmart.quality.verdict import Verdict, record
 from cancelmart.sources import Sources
@@ -133,16 +133,19 @@ def stage_fact(report: Table, staging: Table, verdicts: Table, run: int | None =
     return verdict
 
 
-def rebuild_staging(sources: Sources, warehouse: Warehouse) -> Table:
-    """Rebuild the report and from it the staging copy of the fact table, and return that."""
-    staging = warehouse.table(STAGING_TABLE)
-    stage_fact(rebuild_report(sources, warehouse), staging, warehouse.table(REPORT_FRESHNESS_TABLE))
-    return staging
-
-
 def canceled_orders_mart(
-    spark: SparkSession, location: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    location: str,
+    warehouse_dir: str | None = None,
+    report_table: str = REPORT_TABLE,
 ) -> DataFrame:
-    """Rebuild and store the staging fact table, and return the item columns of every stored row."""
-    staging = rebuild_staging(Sources(spark, location), Warehouse(spark, warehouse_dir))
+    """Rebuild and store the staging fact table, and return the item columns of every stored row.
+
+    It is made from the stored `report_table`, which is built first if it is missing.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    report, staging = warehouse.table(report_table), warehouse.table(STAGING_TABLE)
+    if not report.exists():
+        rebuild_report(Sources(spark, location), warehouse, report_table)
+    stage_fact(report, staging, warehouse.table(REPORT_FRESHNESS_TABLE))
     return staging.read().select(*ITEM_VIEW)

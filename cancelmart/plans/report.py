@@ -110,9 +110,9 @@ def _describe_items(described_orders: DataFrame, sources: Sources) -> DataFrame:
     return with_franchises(items, sources, tier="channel_tier")
 
 
-def rebuild_report(sources: Sources, warehouse: Warehouse) -> Table:
+def rebuild_report(sources: Sources, warehouse: Warehouse, name: str = REPORT_TABLE) -> Table:
     """Bring the order table up to date, rebuild the report from it, and return the report."""
-    orders, report = warehouse.table(ORDER_TABLE), warehouse.table(REPORT_TABLE)
+    orders, report = warehouse.table(ORDER_TABLE), warehouse.table(name)
     load_orders(sources, orders)
     report.replace(build_report(orders.read(), sources))
     return report

@@ -104,7 +104,8 @@ def source_freshness(
 ) -> DataFrame:
     """Judge each source by the newest load time in its rows, and store and return the verdicts.
 
-    Errors are logged, and raised if `strict`.
+    Ages are measured at `now`, by default the end of the reporting period; the scheduled refresh
+    measures them by the clock. Errors are logged, and raised if `strict`.
     """
     ages = judge_sources(Sources(spark, location), limits, now)
     return record(ages, Warehouse(spark, warehouse_dir).table(FRESHNESS_TABLE)).outcome(strict)

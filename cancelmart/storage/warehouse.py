@@ -57,6 +57,22 @@ class Warehouse:
         """The table of that name, which need not exist yet."""
         return Table(self.spark, self.root, name)
 
+    def unused_folders(self, keep_runs: int) -> list[str]:
+        """The data folders that no table needs for its last `keep_runs` versions.
+
+        Nothing is removed. Ask while no job is writing, or its unfinished folder is listed too.
+        """
+        if keep_runs < 1:
+            raise ValueError("at least the current version of each table must be kept")
+        written, needed = set(), set()
+        for name in files.names(self.spark, f"{self.root}/*"):
+            table = self.table(name)
+            found = files.names(self.spark, f"{self.root}/{name}/data/*")
+            written.update(f"{name}/data/{folder}" for folder in found)
+            for run in table.finished_runs(last=keep_runs):
+                needed.update(table.receipt(run).folders)
+        return [f"{self.root}/{folder}" for folder in sorted(written - needed)]
+
 
 @dataclass(frozen=True)
 class Table:

@@ -78,6 +78,20 @@ def test_readers_see_one_whole_version_across_a_publish(spark, warehouse):
     assert sorted(live.read().inputFiles()) == sorted(staging.read().inputFiles())
 
 
+def test_unused_folders_exclude_what_any_table_still_needs(spark, warehouse):
+    staging, history = warehouse.table("staging"), warehouse.table("history")
+    staging.replace(spark.range(1))
+    publish(staging, warehouse.table("live"))
+    for _ in range(2):
+        staging.replace(spark.range(1))
+        history.append(spark.range(1))
+    abandoned = history.write_data(spark.range(1))
+
+    unused = [path.removeprefix(f"{warehouse.root}/") for path in warehouse.unused_folders(1)]
+    assert unused == abandoned.folders + staging.receipt(2).folders
+    assert len(warehouse.unused_folders(2)) == 1
+
+
 def test_publishing_needs_one_warehouse(spark, warehouse, tmp_path):
     elsewhere = Warehouse(spark, str(tmp_path / "elsewhere"))
     with pytest.raises(ValueError, match="one warehouse"):
