@@ -43,7 +43,7 @@ class Config:
         sources: a folder of input tables, or `catalog:<schema>`.
         warehouse: the folder for the result tables.
         tier_list: a CSV file of superstore tiers that overrides those of the storefronts table.
-        live_view: a catalog view to keep pointed at the live fact table.
+        view_schema: a catalog schema in which to keep a view of each stage's table.
         tables: names of the result tables.
         freshness: the sources to watch, with their limits.
     """
@@ -51,7 +51,7 @@ class Config:
     sources: str
     warehouse: str
     tier_list: str | None = None
-    live_view: str | None = None
+    view_schema: str | None = None
     tables: TableNames = TableNames()
     freshness: Mapping[str, Limits] = field(default_factory=SOURCE_LIMITS.copy)
 

@@ -24,8 +24,8 @@ def allocate(
 
     Shares are proportional to the non-negative two-decimal `weight`, or equal if all weights of the
     group are 0. They are rounded down, and the cents left over go to the largest remainders, ties
-    to the least `member`. A negative amount is split like its absolute value. For `sized_by`, see
-    `Ordering.split`.
+    to the least `member`. A negative amount is split like its absolute value. Amount times weight
+    must stay below 10^34. For `sized_by`, see `Ordering.split`.
     """
     weighed = with_group_totals(members, [group], _weights=F.sum(weight), _members=F.count("*"))
     has_weights = F.col("_weights") > 0

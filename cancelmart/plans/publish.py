@@ -52,16 +52,6 @@ def publish(staging: Table, live: Table, run: int | None = None) -> None:
         live.finish(staging.receipt(), run)
 
 
-def expose(live: Table, view: str) -> None:
-    """Point a catalog view at the live table's current version, for readers who use SQL."""
-    (folder,) = live.receipt().folders
-    path = f"{live.root}/{folder}".replace("`", "``")
-    name = ".".join(f"`{part}`" for part in view.replace("`", "``").split("."))
-    # CREATE OR REPLACE would drop the view first and leave readers a moment without it.
-    verb = "ALTER" if live.spark.catalog.tableExists(name) else "CREATE"
-    live.spark.sql(f"{verb} VIEW {name} AS SELECT * FROM parquet.`{path}`")
-
-
 def build_and_publish(sources: Sources, warehouse: Warehouse) -> Table:
     """Stage the fact table straight from the inputs, swap it in, and return the live table."""
     staging, live = warehouse.table(STAGING_TABLE), warehouse.table(LIVE_TABLE)

@@ -15,7 +15,7 @@ from cancelmart.operators.joins import union_all
 from cancelmart.periods import PREVIOUS_CUTOFF, SNAPSHOT_TIME
 from cancelmart.plans.mart import REPORT_FRESHNESS_TABLE, stage_fact
 from cancelmart.plans.orders import load_orders
-from cancelmart.plans.publish import expose, publish
+from cancelmart.plans.publish import publish
 from cancelmart.plans.report import PREFIX, build_report
 from cancelmart.quality.checks import evaluate
 from cancelmart.quality.freshness import judge_sources
@@ -140,9 +140,9 @@ class Refresh:
         self._steps[stage](run)
 
     def _expose_after(self, stage: str) -> None:
-        """Repoint the view even when resuming, as the stop may have come right after the swap."""
-        if stage == "live" and self._config.live_view:
-            expose(self.tables["live"], self._config.live_view)
+        """Repoint the view even when resuming, as the stop may have come right after the write."""
+        if self._config.view_schema:
+            self.tables[stage].expose(self._config.view_schema)
 
     def _record_freshness(self, run: int) -> None:
         ages = judge_sources(self._sources, self._config.freshness, self._now or utc_now())

@@ -157,9 +157,21 @@ class Table:
         receipt = Receipt(folders, written.schema, dict(notes or {}))
         files.create_text(self.spark, self._receipt_path(run), json.dumps(asdict(receipt)))
 
+    def expose(self, schema: str) -> None:
+        """Point the catalog view `<schema>.<table>` at the newest version, for readers of SQL."""
+        pattern = f"{self.root}/{{{','.join(self.receipt().folders)}}}"
+        view = ".".join(map(_quoted, [*schema.split("."), self.name]))
+        # CREATE OR REPLACE would drop the view first and leave readers a moment without it.
+        verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM parquet.{_quoted(pattern)}")
+
     def _receipt_path(self, run: int) -> str:
         return f"{self.root}/{self.name}/runs/{run:08d}.json"
 
     def _scan(self, receipt: Receipt) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in receipt.folders]
         return self.spark.read.schema(receipt.struct).parquet(*paths)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

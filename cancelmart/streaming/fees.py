@@ -24,20 +24,20 @@ _FEE = ("extra_id", "order_number", *ORDER_FEES, "loaded_at")
 
 
 def match_fees(cancellations: DataFrame, fees: DataFrame) -> DataFrame:
-    """The fee records that belong to each cancellation record, by `feed_id`.
+    """Each cancellation record with each of the fee records that belong to it.
 
     The join is on the order and a period as long as the whole range, so a cancellation meets only
     the fees of two periods however long its order's history is.
     """
     earliest, latest = F.col("loaded_at") - LOOK_BACK, F.col("loaded_at") + WAIT
     periods = F.explode(F.sequence(_period(earliest), _period(latest)))
-    waiting = cancellations.select("feed_id", "order_number", "loaded_at", periods.alias("period"))
+    waiting = cancellations.withColumn("period", periods)
     offered = fees.drop(DAY).withColumnRenamed("loaded_at", "fee_loaded_at")
     offered = offered.withColumn("period", _period(F.col("fee_loaded_at")))
     return (
         join_on(waiting, offered, ["order_number", "period"])
         .where(F.col("fee_loaded_at").between(earliest, latest))
-        .select("feed_id", "extra_id", *ORDER_FEES)
+        .select("feed_id", "extra_id", "order_number", "updated_ts", *ORDER_FEES)
     )
 
 
@@ -75,10 +75,9 @@ class FeeMatchStream(StreamJob):
 
     def result(self) -> DataFrame:
         run = self.table.last_run()
-        cancellations = self.side_table("cancellations").read(run)
-        return join_on(cancellations, self.table.read(run), ["feed_id"], "left").select(
-            "feed_id", "extra_id", "order_number", "updated_ts", *ORDER_FEES
-        )
+        matches, cancellations = self.table.read(run), self.side_table("cancellations").read(run)
+        unmatched = cancellations.join(matches.select("feed_id").distinct(), "feed_id", "left_anti")
+        return matches.unionByName(unmatched.drop("loaded_at", DAY), allowMissingColumns=True)
 
 
 def _admit_records(

@@ -47,22 +47,24 @@ def test_a_run_that_stops_in_every_stage_is_resumed_and_redoes_none(spark, sourc
 
 
 def test_review_publish_and_roll_back(spark, sources, warehouse):
-    config = Config(sources.location, warehouse.root, live_view="default.reviewed_fact")
+    spark.sql("CREATE DATABASE reporting")
+    config = Config(sources.location, warehouse.root, view_schema="reporting")
     Refresh(spark, config, loaded_before=FEBRUARY).run()
 
     refresh = Refresh(spark, config)
     assert refresh.run(until="mart") == 2
+    assert values(spark.table("reporting.orders"), "order_number") == ["A", "B"]
     assert values(refresh.pending_changes(), "order_id", "change_type") == [("B", "added")]
-    assert values(spark.table("reviewed_fact"), "order_id") == ["A"]
+    assert values(spark.table("reporting.fact"), "order_id") == ["A"]
 
     assert refresh.run(until="live") == 2
-    assert values(spark.table("reviewed_fact"), "order_id") == ["A", "B"]
+    assert values(spark.table("reporting.fact"), "order_id") == ["A", "B"]
 
     assert refresh.roll_back(1) == 3
-    assert values(spark.table("reviewed_fact"), "order_id") == ["A"]
+    assert values(spark.table("reporting.fact"), "order_id") == ["A"]
 
     assert refresh.run_stage("live") == 4
-    assert values(spark.table("reviewed_fact"), "order_id") == ["A", "B"]
+    assert values(spark.table("reporting.fact"), "order_id") == ["A", "B"]
     assert refresh.tables["report"].finished_runs() == [1, 2]
 
 
