@@ -173,6 +173,24 @@ def test_a_fact_row_never_mixes_two_checkouts_or_two_dealer_accounts(inputs):
     ]
 
 
+def test_copies_in_every_table_at_once_do_not_multiply(inputs):
+    cost = {"part_number_stripped": "P1", "brand": "Acme", "country": "US", "cost": "5.00"}
+    rows = {
+        "order_feed": record(1, "A"),
+        "order_lines": line("1", "A", category_code="C"),
+        "order_checkouts": checkout("A", source_hash="own"),
+        "line_discounts": {"id": "1", "order_number": "A", "product_id_stripped": "P1"},
+        "sellers": seller(1, country_code="US"),
+        "storefronts": storefront("own", "Webstore"),
+        "dealer_accounts": dealer("D", "M"),
+        "oem_brands": owned_brand("M", "Acme"),
+        "part_costs": cost,
+        "part_categories": {"category_code": "C"},
+    }
+    fact = build_fact(inputs(**{name: [row] * 20_000 for name, row in rows.items()}))
+    assert values(fact, "order_id", "franchisee_id", "item_est_dealer_net") == [("A", "D", 5)]
+
+
 def test_all_columns_of_the_report_and_the_fact_table(spark, messy):
     sources = Sources(spark, messy)
     report = materialize(build_report(materialize(build_orders(sources)), sources))
