@@ -60,7 +60,11 @@ def next_orders(cancellations: DataFrame, feed: DataFrame) -> DataFrame:
 def reorder_after_cancellation(
     spark: SparkSession, location: str, within_days: int = 7
 ) -> DataFrame:
-    """Tell won-back sales from lost ones by the next order to the same address, if it came soon."""
+    """Tell won-back sales from lost ones by the next order to the same address, if it came soon.
+
+    Every canceled order has a row. Its reorder columns are null unless another order was placed to
+    its address within `within_days` after the cancellation.
+    """
     sources = Sources(spark, location)
     in_time = F.col("reorder.ts") <= F.col("ts") + F.make_dt_interval(days=F.lit(within_days))
     same_seller = is_true(F.col("reorder.customer_id") == F.col("customer_id"))

@@ -51,7 +51,10 @@ def part_category_rollup(spark: SparkSession, location: str) -> DataFrame:
 
 
 def top_canceled_parts(spark: SparkSession, location: str, per_brand: int = 10) -> DataFrame:
-    """List each brand's parts with the most canceled units, and their share of the brand's."""
+    """List each brand's parts with the most canceled units, and their share of the brand's.
+
+    `seller_count` tells a fault of the part from a stock-out at one seller.
+    """
     sources = Sources(spark, location)
     part = ["brand", "product_id_stripped"]
     # An order has one seller, so a part's orders can be counted per seller and then added up.
@@ -83,7 +86,10 @@ def top_canceled_parts(spark: SparkSession, location: str, per_brand: int = 10)
 
 
 def vehicle_cancellation_rates(spark: SparkSession, location: str) -> DataFrame:
-    """Show per vehicle how often its orders are canceled, and how often over a fitment issue."""
+    """Show per vehicle how often its orders are canceled, and how often over a fitment issue.
+
+    A high `fitment_count` points to parts that the catalog wrongly lists for the vehicle.
+    """
     sources = Sources(spark, location)
     over_fitment = F.bool_or(is_cancellation() & (normalized_reason() == FITMENT_REASON))
     orders = placed_orders(sources["order_feed"], "customer_id", over_fitment=over_fitment)

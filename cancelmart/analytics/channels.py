@@ -70,7 +70,10 @@ def channel_cancellation_cube(spark: SparkSession, location: str) -> DataFrame:
 
 
 def lead_routing_cancellations(spark: SparkSession, location: str) -> DataFrame:
-    """Compare the cancellation rates of the sellers to which each storefront routes its orders."""
+    """Compare the cancellation rates of the sellers to which each storefront routes its orders.
+
+    A seller far above `source_cancel_rate`, the storefront's overall rate, is wasting its leads.
+    """
     sources = Sources(spark, location)
     routes = (
         sources["order_checkouts"]

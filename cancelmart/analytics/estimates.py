@@ -54,7 +54,11 @@ def distinct_estimates(sketches: DataFrame, periods: Sequence[Column]) -> DataFr
 def approx_distinct_cancellations(
     spark: SparkSession, location: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Estimate distinct orders, sellers and addresses per month and in all, from daily sketches."""
+    """Estimate distinct orders, sellers and addresses per month and in all, from daily sketches.
+
+    The sketches are stored, so `distinct_estimates` can answer for any other period without reading
+    the feed again.
+    """
     table = Warehouse(spark, warehouse_dir).table(SKETCH_TABLE)
     table.replace(daily_sketches(Sources(spark, location)["order_feed"]))
     return distinct_estimates(table.read(), [F.date_format("cancel_date", "yyyy-MM"), F.lit("all")])
@@ -63,7 +67,10 @@ def approx_distinct_cancellations(
 def approx_canceled_value_quantiles(
     spark: SparkSession, location: str, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Estimate the median and the tail of canceled orders' totals per month and currency."""
+    """Estimate the median and the tail of canceled orders' totals per month and currency.
+
+    Each `amount` is a real order's total whose rank is within 0.05 percent of the one asked for.
+    """
     fractions = [percent / 100 for percent in percents]
     groups = (
         canceled_orders(Sources(spark, location))
@@ -108,7 +115,10 @@ def dominant_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
 
 
 def approx_dominant_keys(spark: SparkSession, location: str, min_share: float = 0.002) -> DataFrame:
-    """Find the sellers, storefronts, addresses and parts that are large enough to skew a job."""
+    """Find the sellers, storefronts, addresses and parts that are large enough to skew a job.
+
+    A value is listed if it fills at least `min_share` of its column's non-null rows.
+    """
     sources = Sources(spark, location)
     return union_all(
         dominant_values(sources[table], column, min_share) for column, table in WATCHED_KEYS.items()

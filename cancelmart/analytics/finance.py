@@ -116,7 +116,11 @@ def promotion_funding_summary(spark: SparkSession, location: str) -> DataFrame:
 
 
 def shipping_amount_allocation(spark: SparkSession, location: str) -> DataFrame:
-    """Spread each canceled order's shipping charge over its items by value, exact to the cent."""
+    """Spread each canceled order's shipping charge over its items by value, exact to the cent.
+
+    Unlike the fact table's shipping amount, `allocated_shipping` can be summed over items. An
+    item's `weight` is its greatest positive price times quantity.
+    """
     sources = Sources(spark, location)
     orders = canceled_orders(sources).select("order_number", "shipping_amount")
     sound_value = F.when((F.col("price") > 0) & (F.col("quantity") > 0), line_value())

@@ -104,7 +104,11 @@ def _order_links(orders: DataFrame) -> DataFrame:
 
 
 def linked_order_clusters(spark: SparkSession, location: str) -> DataFrame:
-    """Group orders tied by address, marketplace number or parent, to find habitual cancelers."""
+    """Group orders tied by address, marketplace number or parent, to find habitual cancelers.
+
+    Ties count over any distance. A cluster is named by its least order number, and orders without
+    any tie are left out.
+    """
     orders = materialize(
         numbered(Sources(spark, location)["order_feed"])
         .groupBy(F.col("order_number").alias("node"), "parent_order_number", *_SHARED_BY_BUYER)

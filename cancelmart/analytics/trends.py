@@ -20,7 +20,10 @@ COHORT_HORIZON_HOURS = (1, 24, 168, 720)
 
 
 def daily_cancellation_trend(spark: SparkSession, location: str) -> DataFrame:
-    """Total canceled orders and value per currency for each day, trailing week and month so far."""
+    """Total canceled orders and value per currency for each day, trailing week and month so far.
+
+    Test accounts are left out. Days without cancellations have no row, but count in the week.
+    """
     days = (
         real_canceled_orders(Sources(spark, location))
         .groupBy("order_currency", day_of("updated_ts").alias("cancel_date"))
@@ -41,7 +44,11 @@ def daily_cancellation_trend(spark: SparkSession, location: str) -> DataFrame:
 
 
 def cancel_reason_mix(spark: SparkSession, location: str) -> DataFrame:
-    """Show each reason's share of a month's cancellations, its change, and its main sub-reason."""
+    """Show each reason's share of a month's cancellations, its change, and its main sub-reason.
+
+    Reasons are compared without case and padding. `share_change` is against the calendar month
+    before, and null if that had no cancellations.
+    """
     reason = F.coalesce(normalized_reason(), F.lit("unknown")).alias("reason")
     reasons = (
         real_canceled_orders(Sources(spark, location))

@@ -36,7 +36,10 @@ def repeated_items(fact: DataFrame) -> DataFrame:
 
 
 def fact_fanout_audit(spark: SparkSession, location: str) -> DataFrame:
-    """Find the items that a plain sum over the fact table would count more than once."""
+    """Find the items that a plain sum over the fact table would count more than once.
+
+    `overstated_value` is the sum of price times quantity over an item's rows, less the greatest.
+    """
     return repeated_items(build_fact(Sources(spark, location)))
 
 

@@ -74,7 +74,11 @@ def _repeated_keys(name: str, rows: DataFrame, keys: tuple[str, ...]) -> DataFra
 
 
 def lookup_coverage(spark: SparkSession, location: str) -> DataFrame:
-    """Count per lookup how many canceled orders or lines lack a key, find a row, or find none."""
+    """Count per lookup how many canceled orders or lines lack a key, find a row, or find none.
+
+    Those without a key or a row get nulls or a default in the fact table. Lines probe the catalog
+    and the brands; orders probe the rest.
+    """
     sources = Sources(spark, location)
     orders = materialize(canceled_orders(sources).select(*_probing_columns(_ORDER_PROBES)))
     lines = lines_of(orders.select("order_number"), sources)
@@ -105,7 +109,10 @@ def _coverage(name: str, rows: DataFrame, table: DataFrame, keys: Mapping[str, s
 
 
 def accepted_value_violations(spark: SparkSession, location: str) -> DataFrame:
-    """Name the payment methods and channel types that fail their checks, with an example order."""
+    """Name the payment methods and channel types that fail their checks, with an example order.
+
+    The checks only count failures; this tells which value to correct or to add to the list.
+    """
     sources = Sources(spark, location)
     checks = (
         accepted_values("payment_method", PAYMENT_METHODS),

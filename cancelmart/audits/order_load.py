@@ -27,7 +27,11 @@ from cancelmart.storage import materialize
 
 
 def feed_row_disposition(spark: SparkSession, location: str) -> DataFrame:
-    """Tell for each feed record whether the order load keeps it, or else which rule drops it."""
+    """Tell for each feed record whether the order load keeps it, or else which rule drops it.
+
+    This answers why an order is missing from the order table. A sound cancellation is 'superseded'
+    if an earlier one of its order was kept. `copies` is how often the record was delivered.
+    """
     feed = Sources(spark, location)["order_feed"]
     dropped_by = (
         F.when(~is_true(has_canceled_status()), "not_canceled")

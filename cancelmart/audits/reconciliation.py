@@ -11,7 +11,10 @@ from cancelmart.storage import materialize
 
 
 def excluded_orders_audit(spark: SparkSession, location: str) -> DataFrame:
-    """List the canceled orders that are missing from the report, each with the first reason why."""
+    """List the canceled orders that are missing from the report, each with the first reason why.
+
+    The report drops them silently. Every canceled order is either there or here.
+    """
     sources = Sources(spark, location)
     sellers = (
         sources["sellers"]
@@ -38,7 +41,11 @@ def excluded_orders_audit(spark: SparkSession, location: str) -> DataFrame:
 
 
 def subtotal_reconciliation(spark: SparkSession, location: str) -> DataFrame:
-    """List the canceled orders whose stated subtotal cannot be confirmed from their lines."""
+    """List the canceled orders whose stated subtotal cannot be confirmed from their lines.
+
+    `finding` is the first obstacle: no lines, no subtotal, a line without price or quantity, or a
+    `difference` between the subtotal and the lines' total.
+    """
     sources = Sources(spark, location)
     orders = materialize(canceled_orders(sources).select("order_number", "subtotal_amount"))
     totals = (

@@ -43,7 +43,10 @@ def status_periods(feed: DataFrame) -> DataFrame:
 
 
 def order_status_history(spark: SparkSession, location: str) -> DataFrame:
-    """Turn the change feed into numbered status periods per order, without gaps or overlaps."""
+    """Turn the change feed into numbered status periods per order, without gaps or overlaps.
+
+    They show what state an order was canceled from, and for how long it had been in it.
+    """
     return status_periods(Sources(spark, location)["order_feed"])
 
 

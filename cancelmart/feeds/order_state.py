@@ -50,7 +50,11 @@ def order_state_upsert(
     warehouse_dir: str | None = None,
     cutoffs: Sequence[datetime | None] = REPLAY_CUTOFFS,
 ) -> DataFrame:
-    """Apply the feed in one batch per cutoff and return every order's current state."""
+    """Apply the feed in one batch per cutoff and return every order's current state.
+
+    The state is the order's newest record by update time, whatever its status or source.
+    `first_canceled_ts` remembers a cancellation even if the order was revived.
+    """
     feed = Sources(spark, location)["order_feed"]
     warehouse = Warehouse(spark, warehouse_dir)
     states = warehouse.table(STATE_TABLE)

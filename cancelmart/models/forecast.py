@@ -53,7 +53,10 @@ def forecast_days(counts: DataFrame, horizon_days: int) -> DataFrame:
 def cancellation_forecast(
     spark: SparkSession, location: str, start: date = FORECAST_START, horizon_days: int = 28
 ) -> DataFrame:
-    """Forecast daily canceled orders per currency from `start` on, beside what really happened."""
+    """Forecast daily canceled orders per currency from `start` on, beside what really happened.
+
+    Only cancellations before `start` enter the forecast, so the two columns show its real error.
+    """
     counts = (
         canceled_orders(Sources(spark, location))
         .where(F.col("order_currency").isNotNull())

@@ -82,6 +82,10 @@ def with_distances(members: DataFrame) -> DataFrame:
 def seller_cancellation_segments(
     spark: SparkSession, location: str, segments: int = 4, min_orders: int = 5
 ) -> DataFrame:
-    """Segment sellers by their mix of reasons, and tell how typical each is of its segment."""
+    """Segment sellers by their mix of reasons, and tell how typical each is of its segment.
+
+    Segments tell sellers with stock trouble from those with fitment, payment or buyer trouble.
+    `distance` is from the seller's shares of the reasons to its segment's mean shares.
+    """
     shares = materialize(reason_shares(Sources(spark, location), min_orders))
     return with_distances(join_on(shares, assign_segments(shares, segments), ["customer_id"]))

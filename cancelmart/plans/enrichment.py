@@ -248,17 +248,26 @@ def storefront_roles(spark: SparkSession, location: str) -> DataFrame:
 
 
 def channel_attribution(spark: SparkSession, location: str) -> DataFrame:
-    """Credit each canceled order to its own storefront or to the one that sent the lead."""
+    """Credit each canceled order to its own storefront or to the one that sent the lead.
+
+    If the credited storefront is unknown, the channel is null rather than the other storefront.
+    """
     return _describe(spark, location, attribution_facet())
 
 
 def channel_label(spark: SparkSession, location: str) -> DataFrame:
-    """Name each canceled order's channel by its domain, shop name, plug-in address or counter."""
+    """Name each canceled order's channel by its domain, shop name, plug-in address or counter.
+
+    Where that is missing, a storefront's hash stands in; `channel_label_gaps` tells why.
+    """
     return _describe(spark, location, label_facet())
 
 
 def channel_tier(spark: SparkSession, location: str) -> DataFrame:
-    """Put each canceled order in a tier: superstore lead, coded dealer, or other."""
+    """Put each canceled order in a tier: superstore lead, coded dealer, or other.
+
+    A seller with one coded and one uncoded dealer account gives its orders two tiers.
+    """
     return _describe(spark, location, tier_facet())
 
 
@@ -275,7 +284,11 @@ def canceled_order_items(spark: SparkSession, location: str) -> DataFrame:
 
 
 def franchise_attribution(spark: SparkSession, location: str) -> DataFrame:
-    """Tie each canceled item to those of its seller's franchises that carry the item's brand."""
+    """Tie each canceled item to those of its seller's franchises that carry the item's brand.
+
+    A manufacturer thus sees the cancellations of its own brands only. The seller's other accounts
+    show as one row of nulls.
+    """
     sources = Sources(spark, location)
     orders = materialize(canceled_orders(sources).select("order_number", "customer_id"))
     items = lines_of(orders, sources, "id", "brand").withColumnsRenamed(
@@ -286,14 +299,21 @@ def franchise_attribution(spark: SparkSession, location: str) -> DataFrame:
 
 
 def item_dealer_net(spark: SparkSession, location: str) -> DataFrame:
-    """Look up each canceled item's dealer cost per unit, 0.00 where the catalog has none."""
+    """Look up each canceled item's dealer cost per unit, 0.00 where the catalog has none.
+
+    Costs differ by country, and the one that counts is that of the storefront's owner.
+    """
     sources = Sources(spark, location)
     located = enrich(canceled_orders(sources), sources, country_facet())
     return _describe_items(located, sources, cost_facet())
 
 
 def discount_funding_split(spark: SparkSession, location: str) -> DataFrame:
-    """Show the manufacturer's and the retailer's part of each canceled item's discounts."""
+    """Show the manufacturer's and the retailer's part of each canceled item's discounts.
+
+    The shipping discounts belong to the order and repeat on each item; see
+    `promotion_funding_summary` for totals.
+    """
     sources = Sources(spark, location)
     orders = canceled_orders(sources).select("order_number")
     return _describe_items(orders, sources, shipping_discount_facet(), item_discount_facet())

@@ -65,7 +65,10 @@ def canceled_orders_fact_incremental(
     warehouse_dir: str | None = None,
     cutoffs: Sequence[datetime | None] = REPLAY_CUTOFFS,
 ) -> DataFrame:
-    """Extend the fact table once per cutoff and return the finance columns of every stored row."""
+    """Extend the fact table once per cutoff and return the finance columns of every stored row.
+
+    Each run enriches only the orders that it adds, so its rows keep the lookup values of that day.
+    """
     sources, warehouse = Sources(spark, location), Warehouse(spark, warehouse_dir)
     fact = warehouse.table(FACT_TABLE)
     for cutoff in cutoffs:

@@ -105,7 +105,10 @@ def _stamped(orders: DataFrame, run: int) -> DataFrame:
 def canceled_order_base(
     spark: SparkSession, location: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the order table from both feeds and return its 24 business columns."""
+    """Rebuild the order table from both feeds and return its 24 business columns.
+
+    This is the full refresh. Use it when the insert-only table has drifted too far from the feeds.
+    """
     table = Warehouse(spark, warehouse_dir).table(ORDER_TABLE)
     load_orders(Sources(spark, location), table, full_refresh=True)
     return table.read().drop("run_number")

@@ -43,7 +43,10 @@ def screen_lines(lines: DataFrame, clean: Table, quarantine: Table) -> None:
 def order_line_quarantine(
     spark: SparkSession, location: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Split the order lines into a clean and a quarantine table, and return those with findings."""
+    """Split the order lines into a clean and a quarantine table, and return those with findings.
+
+    A line with only a warning is returned too, but stays in the clean table.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     clean, quarantine = warehouse.table(CLEAN_TABLE), warehouse.table(QUARANTINE_TABLE)
     screen_lines(Sources(spark, location)["order_lines"], clean, quarantine)

@@ -106,5 +106,8 @@ def _from_earliest(stored: DataFrame, time: str, reach: DataFrame) -> DataFrame:
 def stream_cancellation_bursts(
     spark: SparkSession, location: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Stream the feed's new files and return all bursts of cancellations, as after a stock-out."""
+    """Stream the feed's new files and return all bursts of cancellations, as after a stock-out.
+
+    Called again with the same `warehouse_dir`, the stream resumes where it stopped.
+    """
     return BurstStream(Sources(spark, location), Warehouse(spark, warehouse_dir)).catch_up()

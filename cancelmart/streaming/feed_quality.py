@@ -85,5 +85,8 @@ class FeedQualityStream(StreamJob):
 def stream_feed_quality(
     spark: SparkSession, location: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Stream the feed's new files and return each load day's flaw counts and verdict."""
+    """Stream the feed's new files and return each load day's flaw counts and verdict.
+
+    Called again with the same `warehouse_dir`, the stream resumes where it stopped.
+    """
     return FeedQualityStream(Sources(spark, location), Warehouse(spark, warehouse_dir)).catch_up()

@@ -90,5 +90,8 @@ def _admit_records(
 def stream_cancellation_fees(
     spark: SparkSession, location: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Stream both feeds' new files and return each cancellation record with its fee records."""
+    """Stream both feeds' new files and return each cancellation record with its fee records.
+
+    Called again with the same `warehouse_dir`, the stream resumes where it stopped.
+    """
     return FeeMatchStream(Sources(spark, location), Warehouse(spark, warehouse_dir)).catch_up()

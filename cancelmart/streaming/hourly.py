@@ -61,6 +61,9 @@ class HourlyCancellationStream(StreamJob):
 def stream_hourly_cancellations(
     spark: SparkSession, location: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Stream the feed's new files and return the cancellation counts per hour and currency."""
+    """Stream the feed's new files and return the cancellation counts per hour and currency.
+
+    Called again with the same `warehouse_dir`, the stream resumes where it stopped.
+    """
     job = HourlyCancellationStream(Sources(spark, location), Warehouse(spark, warehouse_dir))
     return job.catch_up()

@@ -76,12 +76,18 @@ class PartTotalStream(StreamJob):
 def stream_canceled_orders(
     spark: SparkSession, location: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Stream the feed's new files through the insert-only load and return all stored orders."""
+    """Stream the feed's new files through the insert-only load and return all stored orders.
+
+    Called again with the same `warehouse_dir`, the stream resumes where it stopped.
+    """
     return CanceledOrderStream(Sources(spark, location), Warehouse(spark, warehouse_dir)).catch_up()
 
 
 def stream_canceled_part_totals(
     spark: SparkSession, location: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Stream the feed's new files and return the canceled orders, lines and units per part."""
+    """Stream the feed's new files and return the canceled orders, lines and units per part.
+
+    Called again with the same `warehouse_dir`, the stream resumes where it stopped.
+    """
     return PartTotalStream(Sources(spark, location), Warehouse(spark, warehouse_dir)).catch_up()
