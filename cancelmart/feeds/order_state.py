@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cancelmart.functions.columns import all_set
 from cancelmart.functions.feed import has_canceled_status
+from cancelmart.operators.joins import KeyFilter
 from cancelmart.operators.ledger import admit
 from cancelmart.periods import REPLAY_CUTOFFS
 from cancelmart.plans.populations import in_loads
@@ -24,8 +25,8 @@ _STATE_COLUMNS = ("feed_id", "order_status", "updated_ts", "customer_id", "total
 def upsert_states(batch: DataFrame, states: Table, rejects: Table, run: int | None = None) -> None:
     """Apply feed records to `states`; those without order number or time go to `rejects`.
 
-    Stored rows and new records are reduced by one aggregate whose result does not depend on order
-    or repetition, so late, repeated and replayed records are all harmless.
+    Late, repeated and replayed records are all harmless. For a small batch, the states of all
+    other orders are copied without a shuffle.
     """
     run = run or states.last_run() + 1
     usable = all_set("order_number", "updated_ts")
@@ -35,13 +36,21 @@ def upsert_states(batch: DataFrame, states: Table, rejects: Table, run: int | No
     versions = batch.where(usable).select(
         "order_number", *_STATE_COLUMNS, canceled_ts.alias("first_canceled_ts")
     )
-    if states.exists():
-        versions = versions.unionByName(states.read())
+    if not states.exists():
+        states.replace(_newest(versions), run)
+        return
+    stored, changed = states.read(), KeyFilter(versions.select("order_number"))
+    updated = _newest(versions.unionByName(changed.candidates(stored)))
+    states.replace(updated.unionByName(changed.others(stored)), run)
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    """One state per order, whatever the order of its versions and however often they repeat."""
     merged = versions.groupBy("order_number").agg(
         F.max_by(F.struct(*_STATE_COLUMNS), F.struct("updated_ts", "feed_id")).alias("newest"),
         F.min("first_canceled_ts").alias("first_canceled_ts"),
     )
-    states.replace(merged.select("order_number", "newest.*", "first_canceled_ts"), run)
+    return merged.select("order_number", "newest.*", "first_canceled_ts")
 
 
 def order_state_upsert(

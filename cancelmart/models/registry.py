@@ -11,13 +11,15 @@ from cancelmart.storage import Receipt, Warehouse
 log = logging.getLogger(__name__)
 
 
-def save_model(warehouse: Warehouse, name: str, model: PipelineModel | None) -> None:
+def save_model(
+    warehouse: Warehouse, name: str, model: PipelineModel | None, run: int | None = None
+) -> None:
     """Store a new version of a model. None records that there was nothing to learn from."""
     folders = []
     if model:
         folders.append(f"{name}/data/{uuid4().hex}")
         model.save(f"{warehouse.root}/{folders[0]}")
-    warehouse.table(name).finish(Receipt(folders, schema={}))
+    warehouse.table(name).finish(Receipt(folders, schema={}), run)
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel | None:

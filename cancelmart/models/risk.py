@@ -92,7 +92,7 @@ def train(orders: DataFrame, warehouse: Warehouse) -> None:
         with Scratch(warehouse.spark) as scratch:
             examples = scratch.save(_with_track_record(labelled, records.read(), counted=True))
             model = Pipeline(stages=stages).fit(examples)
-    save_model(warehouse, RISK_MODEL, model)
+    save_model(warehouse, RISK_MODEL, model, records.last_run())
 
 
 def score(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -100,7 +100,8 @@ def score(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     model = load_model(warehouse, RISK_MODEL)
     if model is None:
         return orders.select("order_number", "canceled", F.lit(0.5).alias("risk"))
-    examples = _with_track_record(orders, warehouse.table(TRACK_RECORD_TABLE).read(), counted=False)
+    records = warehouse.table(TRACK_RECORD_TABLE).read(warehouse.table(RISK_MODEL).last_run())
+    examples = _with_track_record(orders, records, counted=False)
     risk = 1 - vector_to_array("probability")[0]
     return model.transform(examples).select("order_number", "canceled", risk.alias("risk"))
 

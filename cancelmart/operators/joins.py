@@ -5,7 +5,7 @@ A side is broadcast only after its size was checked against spark.sql.autoBroadc
 """
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,19 +69,32 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return join_on(rows, totals, keys, "left", nulls_match=True)
 
 
-def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that thins out a large table before it is joined to `keys` on all their columns.
+class KeyFilter:
+    """Thins out a large table before it is joined to `keys` on all their columns.
 
     Spark cannot broadcast the left side of a left or anti join, so even the smallest batch would
-    make it shuffle the whole table. If the digests of `keys` fit the broadcast threshold, the
-    function drops the rows of other keys during the scan. If not, it passes every row on. Either
-    way the join that follows gives the same result.
+    make it shuffle the whole table. If the digests of `keys` fit the broadcast threshold, the rows
+    of other keys are told apart during the scan. If not, every row remains a candidate. Either way
+    the join that follows gives the same result.
     """
-    if keys.count() * _DIGEST_BYTES > _broadcast_threshold(keys.sparkSession):
-        return lambda rows: rows
-    digest = F.xxhash64(*keys.columns)
-    wanted = F.broadcast(keys.select(digest.alias(_DIGEST)))
-    return lambda rows: rows.join(wanted, digest == F.col(_DIGEST), "left_semi")
+
+    def __init__(self, keys: DataFrame):
+        digest = F.xxhash64(*keys.columns)
+        self._fits = keys.count() * _DIGEST_BYTES <= _broadcast_threshold(keys.sparkSession)
+        self._digests = keys.select(digest.alias(_DIGEST))
+        self._matches = digest == F.col(_DIGEST)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have one of the keys."""
+        if not self._fits:
+            return rows
+        return rows.join(F.broadcast(self._digests), self._matches, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not `candidates`."""
+        if not self._fits:
+            return rows.where(F.lit(False))
+        return rows.join(F.broadcast(self._digests), self._matches, "left_anti")
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cancelmart.operators.joins import join_on, key_filter
+from cancelmart.operators.joins import KeyFilter, join_on
 from cancelmart.storage import Scratch, Table
 
 # A date column by which the scan of a ledger skips old files.
@@ -35,8 +35,7 @@ def admit(rows: DataFrame, ledger: Table, keys: Sequence[str], run: int) -> Data
         rows, known = scratch.save(rows), ledger.read()
         if DAY in rows.columns:
             known = since_first_day(known, rows, F.col(DAY))
-        of_this_batch = key_filter(rows.select(*keys))
-        known = of_this_batch(known.select(*keys))
+        known = KeyFilter(rows.select(*keys)).candidates(known.select(*keys))
         ledger.append(join_on(rows, known, keys, "left_anti", nulls_match=True), run)
     return ledger.read_added(run)
 

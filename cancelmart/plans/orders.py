@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cancelmart.functions.feed import export_key, is_cancellation
 from cancelmart.functions.times import as_utc
-from cancelmart.operators.joins import key_filter, union_all
+from cancelmart.operators.joins import KeyFilter, union_all
 from cancelmart.periods import PREVIOUS_CUTOFF, REPLAY_CUTOFFS
 from cancelmart.plans.populations import first_cancellations, first_extras, in_loads
 from cancelmart.sources import Sources
@@ -68,9 +68,9 @@ def load_orders(
 
 def _missing_orders(sources: Sources, table: Table) -> DataFrame:
     cancellations = sources["order_feed"].where(is_cancellation())
-    of_these_orders = key_filter(cancellations.select("order_number"))
-    sources = sources.with_tables(order_extras=of_these_orders(sources["order_extras"]))
-    stored = of_these_orders(table.read().select("order_number"))
+    canceled = KeyFilter(cancellations.select("order_number"))
+    sources = sources.with_tables(order_extras=canceled.candidates(sources["order_extras"]))
+    stored = canceled.candidates(table.read().select("order_number"))
     return build_orders(sources).join(stored, "order_number", "left_anti")
 
 

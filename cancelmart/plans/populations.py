@@ -11,7 +11,7 @@ from cancelmart.functions.feed import (
     is_platform_record,
     loaded_between,
 )
-from cancelmart.operators.joins import having_match, join_on, key_filter
+from cancelmart.operators.joins import KeyFilter, having_match, join_on
 from cancelmart.operators.ranking import first_per_key
 from cancelmart.sources import Sources
 from cancelmart.storage import materialize
@@ -72,8 +72,8 @@ def identified_lines(sources: Sources) -> DataFrame:
 
 def narrowed_to(orders: DataFrame, sources: Sources, *tables: str) -> Sources:
     """The inputs with some `tables` thinned out ahead of a join with the stored `orders`."""
-    of_these_orders = key_filter(orders.select("order_number"))
-    return sources.with_tables(**{name: of_these_orders(sources[name]) for name in tables})
+    wanted = KeyFilter(orders.select("order_number"))
+    return sources.with_tables(**{name: wanted.candidates(sources[name]) for name in tables})
 
 
 def lines_of(orders: DataFrame, sources: Sources, *line_columns: str) -> DataFrame:

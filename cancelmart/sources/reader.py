@@ -74,9 +74,10 @@ class Sources:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        # As a glob, the path may name a single file as well as a folder.
-        is_folder = files.any_match(self.spark, f"{self._path(name)}/*")
-        return reader.parquet(self._path(name if is_folder else f"{{{name}}}"))
+        if files.is_folder(self.spark, self._path(name)):
+            return reader.parquet(self._path(name))
+        # A stream accepts a single file only if its path is a glob.
+        return reader.parquet(self._path(f"{{{name}}}"))
 
     @property
     def _in_catalog(self) -> bool:

@@ -25,6 +25,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(names(spark, pattern, last=1))
 
 
+def is_folder(spark: SparkSession, uri: str) -> bool:
+    """Whether an existing path is a folder rather than a file."""
+    system, path = resolve(spark, uri)
+    return system.getFileStatus(path).isDirectory()
+
+
 def read_text(spark: SparkSession, uri: str) -> str:
     """The contents of a small text file."""
     system, path = resolve(spark, uri)

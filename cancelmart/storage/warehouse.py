@@ -65,10 +65,10 @@ class Warehouse:
         if keep_runs < 1:
             raise ValueError("at least the current version of each table must be kept")
         written, needed = set(), set()
-        for name in files.names(self.spark, f"{self.root}/*"):
-            table = self.table(name)
-            found = files.names(self.spark, f"{self.root}/{name}/data/*")
-            written.update(f"{name}/data/{folder}" for folder in found)
+        tables = map(self.table, files.names(self.spark, f"{self.root}/*"))
+        for table in filter(Table.exists, tables):
+            found = files.names(self.spark, f"{self.root}/{table.name}/data/*")
+            written.update(f"{table.name}/data/{folder}" for folder in found)
             for run in table.finished_runs(last=keep_runs):
                 needed.update(table.receipt(run).folders)
         return [f"{self.root}/{folder}" for folder in sorted(written - needed)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cancelmart.operators import graph, ordered
 from cancelmart.operators.allocation import allocate
 from cancelmart.operators.diff import both_versions, changed_keys
-from cancelmart.operators.joins import join_on, key_filter, with_group_totals
+from cancelmart.operators.joins import KeyFilter, join_on, with_group_totals
 from cancelmart.operators.percentiles import exact_percentiles
 from tests.support import ALWAYS_SKEWED, settings, values
 
@@ -190,4 +190,5 @@ def test_keys_of_different_types_are_refused_because_their_digests_differ(spark)
 @pytest.mark.parametrize(("threshold", "kept"), [("1k", 128), ("1023", 1000), ("-1", 1000)])
 def test_the_key_filter_broadcasts_only_what_fits_the_threshold(spark, threshold, kept):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        assert key_filter(spark.range(128))(spark.range(1000)).count() == kept
+        keys, rows = KeyFilter(spark.range(128)), spark.range(1000)
+    assert (keys.candidates(rows).count(), keys.others(rows).count()) == (kept, 1000 - kept)

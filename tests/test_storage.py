@@ -86,6 +86,7 @@ def test_unused_folders_exclude_what_any_table_still_needs(spark, warehouse):
         staging.replace(spark.range(1))
         history.append(spark.range(1))
     abandoned = history.write_data(spark.range(1))
+    Path(warehouse.root, "not a table", "data", "foreign").mkdir(parents=True)
 
     unused = [path.removeprefix(f"{warehouse.root}/") for path in warehouse.unused_folders(1)]
     assert unused == abandoned.folders + staging.receipt(2).folders

@@ -1,6 +1,8 @@
 """A stream's result does not depend on batch boundaries, stops or restarts."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -40,8 +42,10 @@ class Landing:
         self._deliveries += 1
         for name, rows in tables.items():
             path = self._folder / f"{name}.parquet" / f"{self._deliveries}.parquet"
-            write_table(path, name, rows)
-            os.utime(path, (self._deliveries, self._deliveries))
+            hidden = path.with_name(f".{path.name}")
+            write_table(hidden, name, rows)
+            os.utime(hidden, (self._deliveries, self._deliveries))
+            hidden.rename(path)
 
 
 @pytest.fixture
@@ -49,6 +53,13 @@ def landing(spark, tmp_path):
     return Landing(spark, tmp_path / "landing")
 
 
+def wait_for(table, run):
+    deadline = time.monotonic() + 120
+    while not table.has_finished(run):
+        assert time.monotonic() < deadline, f"run {run} did not finish"
+        time.sleep(0.1)
+
+
 def loads(tables, start, end):
     return {
         feed: [row for row in tables[feed] if start <= row["loaded_at"] < end]
@@ -125,6 +136,23 @@ def test_rows_behind_the_watermark_raise_an_error(landing, warehouse):
         job.catch_up()
 
 
+def test_a_running_stream_takes_in_files_as_they_land(spark, landing, warehouse):
+    landing.deliver(order_feed=[record(1, "A")])
+    job = CanceledOrderStream(landing.sources, warehouse)
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(job.follow, "100 milliseconds")
+        try:
+            wait_for(job.table, run=1)
+            landing.deliver(order_feed=[record(2, "B")])
+            wait_for(job.table, run=2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    following.result()
+    assert values(job.result(), "order_number") == ["A", "B"]
+
+
 def test_a_table_without_its_checkpoint_is_refused(spark, landing, warehouse):
     landing.deliver(order_feed=[record(1, "A")])
     job = CanceledOrderStream(landing.sources, warehouse)
