@@ -13,13 +13,13 @@ from cancelmart.operators.joins import join_on, with_group_totals, with_match_fl
 from cancelmart.plans.enrichment import channel_type_facet, enrich, tier_facet, type_facet
 from cancelmart.plans.franchises import dealer_brands
 from cancelmart.plans.populations import (
-    lines_of,
+    canceled_orders,
+    identified_lines,
+    of_real_sellers,
     placed_orders,
     real_canceled_lines,
-    real_canceled_orders,
 )
 from cancelmart.sources import Sources
-from cancelmart.storage import materialize
 
 CUBE_DIMENSIONS = ("channel_type", "order_type", "franchiser_channel_tier")
 SALES_GEOGRAPHY = ("region", "area", "market")
@@ -31,16 +31,12 @@ def _order_channels(sources: Sources) -> DataFrame:
     The dimensions describe orders, so every combination holds all items of its order, and none of
     the fact table's item lookups is needed.
     """
-    value = ["order_currency", "total_amount"]
-    lookup_inputs = ["customer_id", "product_hash", "type", "parent_order_number"]
-    orders = real_canceled_orders(sources).select("order_number", *value, *lookup_inputs)
-    counted = (
-        lines_of(materialize(orders), sources, "id")
-        .groupBy(*orders.columns)
-        .agg(F.count("*").alias("items"))
-    )
+    lines = identified_lines(sources).groupBy("order_number")
+    items = lines.agg(F.count_distinct("id").alias("items"))
+    orders = of_real_sellers(canceled_orders(sources).join(items, "order_number"), sources)
     facets = (channel_type_facet(), type_facet(), tier_facet())
-    return enrich(counted, sources, *facets, keep=[*value, "items"]).withColumnsRenamed(
+    measures = ["order_currency", "total_amount", "items"]
+    return enrich(orders, sources, *facets, keep=measures).withColumnsRenamed(
         {"order_currency": "currency", "channel_tier": "franchiser_channel_tier"}
     )
 
