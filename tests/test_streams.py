@@ -87,6 +87,17 @@ def test_stops_around_a_write_lose_and_double_nothing(stream, landing, warehouse
     assert job.table.last_run() >= 3
 
 
+@pytest.mark.parametrize(
+    "stream", [PartTotalStream, HourlyCancellationStream, FeeMatchStream, BurstStream]
+)
+def test_most_streams_take_records_and_copies_in_any_order(stream, landing, warehouse, tmp_path):
+    tables = messy_tables(seed=3)
+    landing.deliver(**tables | {feed: tables[feed][::2] for feed in FEED_RECORD_IDS})
+    landing.deliver(**{feed: tables[feed][1::2] for feed in FEED_RECORD_IDS})
+    result = stream(landing.sources, warehouse, max_files=1).catch_up()
+    assert_matches_sql(result, write_tables(tmp_path / "whole", tables), STATEMENTS[stream])
+
+
 def test_an_order_is_published_from_its_first_load_and_rejects_are_kept(landing, warehouse):
     landing.deliver(order_feed=[record(2, "A"), record(3, None), record(3, None)])
     landing.deliver(order_feed=[record(1, "A", partition_2="01", loaded_at="2024-06-01 00:00")])
