@@ -4,18 +4,18 @@ No table is assumed to be small: sellers, storefronts and the catalog all grow w
 A side is broadcast only after its size was checked against spark.sql.autoBroadcastJoinThreshold.
 """
 
-import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cancelmart.functions.columns import all_of
+from cancelmart.operators.skew import size_setting
+from cancelmart.storage import materialize
 
 _DIGEST = "_key_digest"
 _DIGEST_BYTES = 8
-_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def join_on(
@@ -49,6 +49,13 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(_DIGEST, *renamed.values())
 
 
+def left_join_hot_right(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join for a `right` side with hot keys, which Spark splits only in an inner join."""
+    left = materialize(left)
+    unmatched = join_on(left, right.select(*keys).distinct(), keys, "left_anti")
+    return join_on(left, right, keys).unionByName(unmatched, allowMissingColumns=True)
+
+
 def having_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`, however often."""
     return join_on(rows, other.select(*keys).distinct(), keys, "left_semi")
@@ -80,7 +87,8 @@ class KeyFilter:
 
     def __init__(self, keys: DataFrame):
         digest = F.xxhash64(*keys.columns)
-        self._fits = keys.count() * _DIGEST_BYTES <= _broadcast_threshold(keys.sparkSession)
+        threshold = size_setting(keys.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+        self._fits = keys.count() * _DIGEST_BYTES <= threshold
         self._digests = keys.select(digest.alias(_DIGEST))
         self._matches = digest == F.col(_DIGEST)
 
@@ -97,12 +105,6 @@ class KeyFilter:
         return rows.join(F.broadcast(self._digests), self._matches, "left_anti")
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
-    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
-    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of at least one DataFrame, matching columns by name."""
     return reduce(lambda rows, more: rows.unionByName(more), parts)

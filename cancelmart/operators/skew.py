@@ -1,13 +1,23 @@
 """Telling ahead of a shuffle whether it would overload one task."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FACTOR_SETTING = "spark.cancelmart.skew.factor"
 MIN_ROWS_SETTING = "spark.cancelmart.skew.minRows"
 
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as '10m' in bytes."""
+    size = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
+    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks a shuffle of `rows` is spread over."""
@@ -20,11 +30,18 @@ def is_skewed(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether shuffling by `keys` would give one task over twice the mean and over 100,000 rows.
 
     Rows are counted per target task, not per key, so the check itself shuffles next to nothing.
+    Input too small for Spark to divide its scan is not counted at all.
     """
-    settings, tasks = rows.sparkSession.conf, shuffle_partitions(rows)
+    spark, tasks = rows.sparkSession, shuffle_partitions(rows)
+    if _estimated_bytes(rows) < size_setting(spark, "spark.sql.files.openCostInBytes"):
+        return False
     loads = rows.groupBy(F.pmod(F.hash(*keys), tasks)).count()
     largest, total = loads.agg(F.max("count"), F.sum("count")).first()
     if not total:
         return False
-    factor = float(settings.get(FACTOR_SETTING, "2"))
-    return largest > max(factor * total / tasks, int(settings.get(MIN_ROWS_SETTING, "100000")))
+    factor = float(spark.conf.get(FACTOR_SETTING, "2"))
+    return largest > max(factor * total / tasks, int(spark.conf.get(MIN_ROWS_SETTING, "100000")))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -12,7 +12,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 
 from cancelmart.functions.columns import all_set
-from cancelmart.operators.joins import join_on
+from cancelmart.operators.joins import join_on, left_join_hot_right
 from cancelmart.operators.skew import is_skewed
 from cancelmart.plans.populations import identified_lines, numbered, real_sellers
 from cancelmart.sources import Sources
@@ -43,9 +43,15 @@ class Lookup:
             *(f"{own} AS {theirs}" for own, theirs in self.keys.items()),
             *(f"{name} AS {self.prefix}_{name}" for name in columns),
         )
+        keys = [*self.keys.values()]
         if self.merge_copies:
             table = table.distinct()
-        return join_on(orders, table, [*self.keys.values()], "inner" if self.required else "left")
+        if self.required:
+            return join_on(orders, table, keys)
+        # The first count is cheap; the second tells whether the hot rows are more than copies.
+        if is_skewed(keyed, [*self.keys]) and is_skewed(table, keys):
+            return left_join_hot_right(orders, table, keys)
+        return join_on(orders, table, keys, "left")
 
 
 def _dealers(sources: Sources) -> DataFrame:

@@ -15,7 +15,8 @@ from cancelmart.storage import Table
 
 # Settings under which small tables take the ways that large ones with hot keys would.
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-ALWAYS_SKEWED = {skew.FACTOR_SETTING: "0", skew.MIN_ROWS_SETTING: "0"}
+ALWAYS_COUNTED = {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "1"}
+ALWAYS_SKEWED = ALWAYS_COUNTED | {skew.FACTOR_SETTING: "0", skew.MIN_ROWS_SETTING: "0"}
 
 
 class Stopped(Exception):

@@ -7,9 +7,16 @@ import pytest
 from cancelmart import sql_specs
 from cancelmart.jobs import JOBS
 from tests.rows import write_tables
-from tests.support import ALWAYS_SKEWED, NO_BROADCAST, assert_same_rows, query, settings
+from tests.support import (
+    ALWAYS_SKEWED,
+    NO_BROADCAST,
+    assert_matches_sql,
+    assert_same_rows,
+    query,
+    settings,
+)
 
-HARSH = NO_BROADCAST | ALWAYS_SKEWED | {"spark.sql.session.timeZone": "America/Los_Angeles"}
+HARSH = NO_BROADCAST | {"spark.sql.session.timeZone": "America/Los_Angeles"}
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +36,7 @@ def outcomes(request, spark):
     On so few rows a job mostly waits for Spark to plan, so the jobs run side by side.
     """
     location = request.getfixturevalue(request.param)
-    tests = [item for item in request.session.items if item.module is request.module]
+    tests = [item for item in request.session.items if "outcomes" in item.fixturenames]
     selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
 
     def compute(name):
@@ -44,3 +51,17 @@ def outcomes(request, spark):
 def test_job_matches_its_sql(outcomes, name):
     location, futures = outcomes
     assert_same_rows(futures[name].result(), query(location, sql_specs.statement(name)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "canceled_orders_report",
+        "order_status_history",
+        "reorder_after_cancellation",
+        "shipping_amount_allocation",
+    ],
+)
+def test_the_plans_for_hot_keys_give_the_same_rows(spark, messy, name):
+    with settings(spark, ALWAYS_SKEWED):
+        assert_matches_sql(JOBS[name](spark, messy), messy, name)

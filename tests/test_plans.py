@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cancelmart.operators.joins import join_on
+from cancelmart.operators.joins import join_on, left_join_hot_right
 from cancelmart.operators.ordered import Ordering
 from cancelmart.operators.skew import is_skewed
 from cancelmart.plans.enrichment import order_type_classification
@@ -15,7 +15,7 @@ from cancelmart.quality.checks import evaluate
 from cancelmart.quality.quarantine import LINE_CHECKS
 from cancelmart.sources import Sources
 from cancelmart.storage import materialize
-from tests.support import NO_BROADCAST, final_plan, settings
+from tests.support import ALWAYS_COUNTED, NO_BROADCAST, final_plan, settings, values
 
 SMALL_PARTITIONS = {
     "spark.sql.shuffle.partitions": "32",
@@ -70,9 +70,19 @@ def test_a_hot_key_is_split_even_against_a_side_that_was_just_grouped(spark):
         assert "skew=true" in final_plan(join_on(rows, lookup, ["key"], "left"))
 
 
+def test_a_hot_key_is_split_on_the_lookup_side_of_a_left_join(spark):
+    orders, lookup = spark.range(100).toDF("key"), hot_rows(spark, 60_000)
+    with settings(spark, NO_BROADCAST | SMALL_PARTITIONS):
+        plain = orders.join(lookup, "key", "left")
+        split = left_join_hot_right(orders, lookup, ["key"])
+        assert "skew=true" not in final_plan(plain)
+        assert "skew=true" in final_plan(split)
+    assert values(split, "key", "n") == values(plain, "key", "n")
+
+
 def test_a_hot_group_is_sliced_and_even_groups_are_not(spark):
     rows = hot_rows(spark, 400_000)
-    with settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+    with settings(spark, ALWAYS_COUNTED | {"spark.sql.shuffle.partitions": "12"}):
         assert not is_skewed(rows, ["n"])
         sliced = Ordering(["key"], ["n"]).split(rows)
     (largest,) = sliced.groupBy(*sliced.drop("n").columns).count().agg(F.max("count")).first()
