@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 No table is assumed to be small: sellers, storefronts and the catalog all grow with the business.
-A side is broadcast only after its size was checked against spark.sql.autoBroadcastJoinThreshold.
+A side is broadcast only if Spark has checked its size, or if its size is fixed by construction.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cancelmart.functions.columns import all_of
-from cancelmart.operators.skew import size_setting
 from cancelmart.storage import materialize
 
+FILTER_WORDS_SETTING = "spark.cancelmart.keyFilter.words"
+
 _DIGEST = "_key_digest"
-_DIGEST_BYTES = 8
 
 
 def join_on(
@@ -77,32 +77,31 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
 
 
 class KeyFilter:
-    """Thins out a large table before it is joined to `keys` on all their columns.
+    """A Bloom filter that thins out a large table before it is joined to `keys` on all columns.
 
     Spark cannot broadcast the left side of a left or anti join, so even the smallest batch would
-    make it shuffle the whole table. If the digests of `keys` fit the broadcast threshold, the rows
-    of other keys are told apart during the scan. If not, every row remains a candidate. Either way
-    the join that follows gives the same result.
+    make it shuffle the whole table. The filter is a broadcast table of at most FILTER_WORDS_SETTING
+    64-bit words, however many keys there are. The default of 2^20 lets about 3% of the other rows
+    through at 8 million keys and more beyond that; the join that follows gives the same result.
     """
 
     def __init__(self, keys: DataFrame):
-        digest = F.xxhash64(*keys.columns)
-        threshold = size_setting(keys.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-        self._fits = keys.count() * _DIGEST_BYTES <= threshold
-        self._digests = keys.select(digest.alias(_DIGEST))
-        self._matches = digest == F.col(_DIGEST)
+        words = int(keys.sparkSession.conf.get(FILTER_WORDS_SETTING, str(1 << 20)))
+        digest = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
+        word = f"pmod({digest} >> 24, {words})"
+        bits = " | ".join(f"(1L << int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12, 18))
+        self._words = keys.groupBy(F.expr(f"{word} AS _word")).agg(
+            F.expr(f"bit_or({bits}) AS _bits")
+        )
+        self._matches = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """The rows that may have one of the keys."""
-        if not self._fits:
-            return rows
-        return rows.join(F.broadcast(self._digests), self._matches, "left_semi")
+        return rows.join(F.broadcast(self._words), self._matches, "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows that are not `candidates`."""
-        if not self._fits:
-            return rows.where(F.lit(False))
-        return rows.join(F.broadcast(self._digests), self._matches, "left_anti")
+        return rows.join(F.broadcast(self._words), self._matches, "left_anti")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
