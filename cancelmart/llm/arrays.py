@@ -37,7 +37,8 @@ def find_all(text: Column, pattern: str) -> Column:
     """`start`, `end` and `value` of the leftmost non-overlapping matches; none may be empty."""
 
     def span(value: Column, end: Column) -> Column:
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+        start = end - F.length(value)
+        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
 
     def located(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
@@ -49,7 +50,7 @@ def find_all(text: Column, pattern: str) -> Column:
 
 
 def paged(text: Column) -> Column:
-    """A text cut into equal pages for `excerpt`. A plain substring walks the text from its start."""
+    """A text cut into equal pages for `excerpt`; a plain substring walks it from its start."""
     return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
 
 

@@ -6,7 +6,8 @@ WITH texts AS (
 ), split AS MATERIALIZED (
     SELECT row_number() OVER () AS number, is_item, doc_id, item_id,
         regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(
+                coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
 ), widths AS (
@@ -14,11 +15,13 @@ WITH texts AS (
 ), windows AS (
     SELECT number, is_item, item_id, width,
         unnest(range(len(words) - width + 1)) AS start,
-        unnest([array_to_string(words[n + 1:n + width], ' ') FOR n IN range(len(words) - width + 1)])
-            AS phrase
+        unnest([
+            array_to_string(words[n + 1:n + width], ' ') FOR n IN range(len(words) - width + 1)
+        ]) AS phrase
     FROM split JOIN widths ON NOT is_item OR width = least(len(words), 13)
 ), hits AS (
-    SELECT DISTINCT doc.number, item.item_id, unnest(range(doc.start, doc.start + doc.width)) AS word
+    SELECT DISTINCT doc.number, item.item_id,
+        unnest(range(doc.start, doc.start + doc.width)) AS word
     FROM windows doc JOIN windows item USING (phrase)
     WHERE item.is_item AND NOT doc.is_item
 ), runs AS (
@@ -27,7 +30,8 @@ WITH texts AS (
     SELECT number, item_id, min(word) AS start, max(word) + 1 AS stop
     FROM runs GROUP BY number, item_id, run
 ), listed AS (
-    SELECT number, string_agg(concat_ws(':', item_id, start, stop), ',' ORDER BY start, stop, item_id)
+    SELECT number,
+        string_agg(concat_ws(':', item_id, start, stop), ',' ORDER BY start, stop, item_id)
         AS matches
     FROM stretches GROUP BY number
 ), counted AS (

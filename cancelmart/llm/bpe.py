@@ -24,7 +24,9 @@ from cancelmart.operators.joins import join_on
 LEAF_BYTES = 32 << 10
 
 
-def encode(docs: DataFrame, tokenizer: str | None = None, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: str | None = None, leaf_bytes: int = LEAF_BYTES
+) -> DataFrame:
     """Add the packed `ids` of each whole text and their number, `n_tokens`.
 
     `tokenizer` is the JSON file of a byte-level BPE. No special tokens are added, but those spelled

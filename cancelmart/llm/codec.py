@@ -1,4 +1,4 @@
-"""A byte-level BPE tokenizer inside a task. Ids travel as little-endian unsigned 32-bit integers."""
+"""A byte-level BPE tokenizer inside a task. Ids are little-endian unsigned 32-bit integers."""
 
 import json
 import os
@@ -141,7 +141,7 @@ def _check_supported(definition: dict) -> None:
         and not splitter["add_prefix_space"]
         and plain_added_tokens
     ):
-        raise ValueError("only plain byte-level BPE without normalizer or prefix space is supported")
+        raise ValueError("only byte-level BPE without normalizer or prefix space is supported")
 
 
 def _spellings(tokenizer: Tokenizer) -> pa.LargeBinaryArray:

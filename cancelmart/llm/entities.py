@@ -1,4 +1,4 @@
-"""The kinds of personal data that are protected, as patterns and checks in Spark's own functions."""
+"""The kinds of personal data to protect, as patterns and checks in Spark's own functions."""
 
 import re
 from collections.abc import Callable, Sequence

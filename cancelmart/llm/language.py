@@ -74,7 +74,7 @@ def fit_languages(examples: DataFrame, training: Training = Training()) -> Langu
     labelled = usable.select(F.col("lang").cast("string").alias("label"), "text")
     sample = sample_per_class(labelled, training.max_rows_per_language)
     counted = materialize(
-        sample.select("label", F.xxhash64("text").alias("lot"), _counts(training.ngrams).alias("tf"))
+        sample.select("label", F.xxhash64("text").alias("lot"), _counts(training.ngrams))
     )
 
     spread = counted.select(F.explode("tf.buckets").alias("bucket")).groupBy("bucket").count()
@@ -90,7 +90,8 @@ def fit_languages(examples: DataFrame, training: Training = Training()) -> Langu
         centroids, cosines = _spherical_kmeans(vectors, training)
         floor = training.rejection_slack * float(np.quantile(cosines, training.rejection_quantile))
         return pa.table(
-            {"label": group["label"][:1], "reach": [1 - floor], "centroids": [centroids.T.tobytes()]}
+            [group["label"][:1], [1 - floor], [centroids.T.tobytes()]],
+            names=["label", "reach", "centroids"],
         )
 
     schema = "label string, reach double, centroids binary"
@@ -118,9 +119,9 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("language string, cosine double, rejected boolean")
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        result = pa.struct({"language": pa.string(), "cosine": pa.float64(), "rejected": pa.bool_()})
+        fields = {"language": pa.string(), "cosine": pa.float64(), "rejected": pa.bool_()}
         for texts in decoded_slices(batches):
-            yield pa.array(map(model.nearest, texts), result)
+            yield pa.array(map(model.nearest, texts), pa.struct(fields))
 
     found = F.col("found")
     return unpacked(
@@ -146,7 +147,7 @@ def _counts(ngrams: NGrams) -> Column:
         for texts in decoded_slices(batches):
             yield pa.array(map(ngrams.count, texts), result)
 
-    return count_ngrams(_letters())
+    return count_ngrams(_letters()).alias("tf")
 
 
 def _unit_vector(buckets: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> Vector:

@@ -72,7 +72,7 @@ class TemplateIndex:
         return products[number] / math.hypot(*vector.values()), number
 
     def _weighted(self, counts: Counter) -> dict:
-        """Terms that no template has get the least weight: they dilute a passage but say nothing."""
+        """Terms that no template has get the least weight; they only dilute a passage."""
         return {term: (1 + math.log(n)) * self._idf.get(term, 1.0) for term, n in counts.items()}
 
 

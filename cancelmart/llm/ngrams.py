@@ -22,7 +22,7 @@ class NGrams:
         return 1 << self.bits
 
     def count(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted buckets that a whole text fills, with a space at each end, and their counts."""
+        """The sorted buckets that a whole text fills, with a space at each end, and the counts."""
         codes = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
         if len(codes) <= _STEP_CHARS:
             return np.unique(self._buckets(codes), return_counts=True)

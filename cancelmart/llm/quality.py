@@ -94,7 +94,8 @@ def text_statistics(text: Column) -> Column:
             "digit_share": (chars_of("[0-9]"), chars),
             "symbol_share": (chars_of(r"[!#$%&*+<=>@^_|~{}]"), chars),
         }
-        return F.struct(*((n / F.greatest(d, F.lit(1))).alias(k) for k, (n, d) in fractions.items()))
+        ratios = ((n / F.greatest(d, F.lit(1))).alias(name) for name, (n, d) in fractions.items())
+        return F.struct(*ratios)
 
     parts = F.struct(
         F.regexp_extract_all(text, F.lit(r"\S+"), 0).alias("words"),
@@ -104,7 +105,9 @@ def text_statistics(text: Column) -> Column:
     return let(parts, measures)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> RuleEnsemble:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> RuleEnsemble:
     """Learn from (`doc_id`, `label`) rows, where 1 is good; see `labelled_sample` for odd rows.
 
     If nothing tells the classes apart, every text gets the smoothed share of good labels, which is

@@ -47,7 +47,7 @@ def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
 
 
 def token_plane_export(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
-    """Write the corpus as token files, by default to a new shared folder, and list what they hold."""
+    """Write the corpus as token files, by default to a new shared folder, and read them back."""
     folder = folder or new_folder(spark, "tokens")
     write_tokens(_texts(spark, location), folder, END_OF_DOCUMENT)
     stored = read_tokens(spark, folder)
@@ -87,7 +87,7 @@ def quality_scores(spark: SparkSession, location: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, location: str) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+    """Each document's number of tokens, and digests of its ids and of their decoded text."""
     return bpe.decode(bpe.encode(_texts(spark, location)).drop("text")).select(
         "doc_id",
         "n_tokens",
@@ -116,7 +116,7 @@ def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
 
 
 def line_frequency_filter(spark: SparkSession, location: str) -> DataFrame:
-    """Which documents are long and varied enough, and still are without their source's boilerplate."""
+    """Which documents are long and varied enough, also without their source's boilerplate."""
     docs = read_table(spark, location, "documents").select("doc_id", "text", "source")
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)

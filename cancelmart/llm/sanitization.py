@@ -149,7 +149,7 @@ def _terms(text: Column) -> Column:
 
 
 def _meetings(text: Column, policy: Policy) -> Column:
-    """The distinct `<term> <entity>` pairs of a text's `mentions`; the term "" counts the entity."""
+    """The distinct `<term> <entity>` pairs of a text's `mentions`; term "" counts the entity."""
     reach = policy.context_chars + 1
 
     def around(pages: Column, mention: Column) -> Column:

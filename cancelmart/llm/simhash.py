@@ -2,7 +2,7 @@
 
 If two fingerprints differ in at most d bits and are cut into d + k blocks, some k blocks are equal.
 Joining on every choice of k blocks therefore finds all close pairs, and the Hamming distance is
-verified in the join (Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007).
+checked in the join (Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007).
 Only distinct fingerprints are joined, so copies cost nothing. A crowded bucket is not capped: its
 other bits are cut into d + 1 blocks again, until every bucket is small.
 """
@@ -127,7 +127,8 @@ def _verified_pairs(members: DataFrame, tables: list[int], settings: SimHash) ->
     ours, theirs = (members.withColumnRenamed("fingerprint", end) for end in ("node", "other"))
     return (
         ours.join(theirs, ["table", "mask", "bits"])
-        .where((F.col("node") < F.col("other")) & (F.bit_count(difference) <= settings.max_distance))
+        .where(F.col("node") < F.col("other"))
+        .where(F.bit_count(difference) <= settings.max_distance)
         .where(F.col("table") == first_agreed)
         .select("node", "other")
     )

@@ -1,4 +1,4 @@
-"""A word-level suffix array over one shard of training texts, searched for many patterns at once."""
+"""A word-level suffix array over a shard of training texts, searched for many patterns at once."""
 
 import numpy as np
 import pyarrow as pa

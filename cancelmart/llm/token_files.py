@@ -1,7 +1,7 @@
 """Writes a corpus as one stream of token ids in `doc_id` order, and reads it back.
 
     <folder>/data/<task>-<number>-<attempt>.planes   the ids, see plane_file.py
-    <folder>/manifest/                               Parquet: `file`, `start`, `n_tokens`, `n_documents`
+    <folder>/manifest/                               Parquet: file, start, n_tokens, n_documents
 
 Tasks write the files themselves, under names that no other attempt uses. Only files of attempts
 that Spark accepted enter the manifest, and readers follow it, so whatever a lost executor leaves
@@ -81,7 +81,7 @@ def write_tokens(
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Each written document: `doc_id`, its `start` in the whole stream, `n_tokens`, packed `ids`."""
+    """Each written document: `doc_id`, its `start` in the stream, `n_tokens`, packed `ids`."""
     data_uri = _data_uri(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

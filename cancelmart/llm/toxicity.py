@@ -37,20 +37,21 @@ class Training:
         smoothing: pseudo-count per n-gram, shared between the classes by their sizes.
         min_evidence: a ratio whose G statistic is lower counts as 0; 15.1 means p < 0.0001. The
             chance ratios of rare n-grams would otherwise add up with the length of a text.
-        penalty: L2 penalty on the weights, relative to the summed loss.
+        penalty: L2 penalty on the weights, relative to the summed loss. In that sum a clean text
+            counts once, and the toxic texts together count as much as the clean ones.
     """
 
     ngrams: NGrams = NGrams(orders=(4, 6, 8), bits=22)
-    max_rows: int = 30_000
+    max_rows: int = 20_000
     smoothing: float = 1.0
     min_evidence: float = 15.1
-    penalty: float = 4.0
+    penalty: float = 20.0
     iterations: int = 60
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-count ratio and weight of each of the n-gram `buckets` that tell the classes apart."""
+    """The log-count ratio and weight of the n-gram `buckets` that tell the classes apart."""
 
     ngrams: NGrams
     buckets: np.ndarray
@@ -59,7 +60,9 @@ class ToxicityModel:
     intercept: float
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
     """Learn from (`doc_id`, `label`) rows, where 1 is toxic; see `labelled_sample` for odd rows.
 
     If nothing tells the classes apart, every text gets the smoothed share of toxic labels, which is
@@ -77,12 +80,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
             prior = math.log((toxic + 1) / (rows - toxic + 1))
             return ToxicityModel(training.ngrams, buckets, ratios, np.empty(0), prior)
 
+        clean = rows - toxic
+        weight = F.when(F.col("label") == 1, clean / toxic).otherwise(1.0)
+        examples = _scaled_features(sample, training.ngrams, buckets, ratios)
         fitted = LogisticRegression(
-            regParam=training.penalty / rows,
+            weightCol="weight",
+            regParam=training.penalty / (2 * clean),
             standardization=False,
             maxIter=training.iterations,
             tol=1e-4,
-        ).fit(_scaled_features(sample, training.ngrams, buckets, ratios))
+        ).fit(scratch.save(examples.withColumn("weight", weight)))
     weights = fitted.coefficients.toArray()
     return ToxicityModel(training.ngrams, buckets, ratios, weights, fitted.intercept)
 
@@ -146,7 +153,7 @@ def _log_count_ratios(counts: DataFrame, training: Training) -> tuple[np.ndarray
 def _scaled_features(
     sample: DataFrame, ngrams: NGrams, buckets: np.ndarray, ratios: np.ndarray
 ) -> DataFrame:
-    """Each text's `label` and sparse `features`: the ratios of the telling buckets that it fills."""
+    """Each text's `label` and sparse `features`: the ratios of the telling buckets it fills."""
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = np.full(ngrams.size, -1, np.int32)

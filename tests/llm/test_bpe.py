@@ -18,8 +18,8 @@ from cancelmart.llm.queries import bpe_round_trip, read_table
 from tests.llm.support import assert_passed_through, by_id, documents, odd_documents
 
 TRICKY = [
-    *["'", "'ll", "'s", "l", "re", " ", "  ", "\n", "\r\n", "\t", ".", ",", "the", " the", "0", "12"],
-    *["é", "😀", "中文", " ", "　", "\x1c", "\x00", "<|endoftext|>", "<|", "a" * 150, " " * 130],
+    *["'ll", "'s", "re", "  ", "\r\n", "the", " the", "12", *"'l \n\t.,0"],
+    *["é", "😀", "中文", "\xa0", "\u3000", "\x1c", "\x00", "<|endoftext|>", "<|", "a" * 150, " " * 130],
 ]
 tricky_texts = st.lists(st.sampled_from(TRICKY), max_size=200).map("".join)
 

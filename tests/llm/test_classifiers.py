@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cancelmart.llm import language, ngrams, quality, queries, toxicity
 from cancelmart.llm.sampling import labelled_sample, sample_per_class
 from tests.llm.support import assert_passed_through, by_id, documents, odd_documents
-from tests.support import values
+from tests.support import final_plan, values
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,7 @@ def test_long_texts_are_counted_in_steps_without_losing_an_ngram(monkeypatch):
 
 
 def test_samples_are_bounded_and_do_not_depend_on_partitioning(spark):
-    docs = spark.range(3000).selectExpr("id AS doc_id", "string(id) AS text", "int(id < 3) AS label")
+    docs = spark.range(3000).selectExpr("id doc_id", "string(id) text", "int(id < 3) label")
     drawn = values(sample_per_class(docs, 50), "label", "text")
     assert Counter(label for label, _ in drawn) == {0: 50, 1: 3}
     assert values(sample_per_class(docs.union(docs).repartition(3), 50), "label", "text") == drawn
@@ -74,7 +74,8 @@ def test_languages_of_odd_rows(spark):
     assert_passed_through(rows)
     assert [row.language for row in rows] == "en en und und und en en fr fr en".split()
     untrained = language.fit_languages(docs.limit(0))
-    assert set(values(language.with_language(docs, untrained), "language", "cosine")) == {("und", 0)}
+    guesses = values(language.with_language(docs, untrained), "language", "cosine")
+    assert set(guesses) == {("und", 0)}
     assert language.with_language(docs.limit(0), untrained).collect() == []
 
 
@@ -125,7 +126,7 @@ def test_a_few_rules_compile_into_a_plan_without_python(spark, corpus):
     model = queries.quality_model(spark, corpus)
     assert 0 < len(model.weights) < 60 and any(len(rule) > 1 for rule in model.weights)
     docs = queries.read_table(spark, corpus, "documents")
-    plan = quality.drop_low_quality(docs, model, 0.3)._jdf.queryExecution().executedPlan().toString()
+    plan = final_plan(quality.drop_low_quality(docs, model, 0.3))
     assert "Python" not in plan and "Exchange" not in plan and plan.count("regexp_extract_all") == 1
 
     docs = docs.withColumn("measures", quality.text_statistics(F.col("text")))

@@ -84,11 +84,13 @@ def test_a_twentieth_contaminates_and_matches_stop_at_a_documents_end(spark):
     item = [f"t{n}" for n in range(13)]
     texts = [item + ["x"] * 247, item + ["x"] * 248, item[:12], item[12:]]
     docs = documents(spark, map(" ".join, texts)).coalesce(1)
-    assert values(decontaminate(docs, benchmark(spark, [(1, " ".join(item))])), "doc_id") == [1, 2, 3]
+    kept = decontaminate(docs, benchmark(spark, [(1, " ".join(item))]))
+    assert values(kept, "doc_id") == [1, 2, 3]
 
 
 def test_odd_rows(spark):
-    items = [(1, LONG_TEXT), (2, None), (3, "?"), (None, "ONE id"), (4, "same row"), (4, "row twice")]
+    items = [(1, LONG_TEXT), (2, None), (3, "?"), (None, "ONE id")]
+    items += [(4, "same row"), (4, "row twice")]
     docs = odd_documents(spark, "n_hit", "Matches")
     rows = by_id(with_contamination(docs, benchmark(spark, items)))
     assert_passed_through(rows)

@@ -1,4 +1,4 @@
-"""Licences are recognised in headers and licence files, and inherited from the nearest directory."""
+"""Licences are found in headers and licence files, and inherited from the nearest directory."""
 
 import re
 
@@ -65,7 +65,8 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
 
 def test_own_templates(spark):
     templates = [("Tea", "Brew freely for your guests"), ("Coffee", "Brew only at dawn")]
-    rows = scanned(spark, [("a", "brew freely for all your guests")], templates=templates, cues="rew")
+    files = [("a", "brew freely for all your guests")]
+    rows = scanned(spark, files, templates=templates, cues="(?i)brew")
     assert rows[0].license == "Tea" and 0.65 < rows[0].license_cosine < 1
 
 

@@ -28,7 +28,7 @@ def normalized(line):
 
 
 def test_counts_follow_their_definitions(spark):
-    draw, pieces = random.Random(1), ["a ", "a ", "a\n", "b\n", "😀#\t", "\r\n", " ", "<|", "\x1c"]
+    draw, pieces = random.Random(1), ["a ", "a ", "a\n", "b\n", "😀#\t", "\r\n", "\xa0", "<|", "\x1c"]
     texts = ["".join(draw.choices(pieces[: 2 + n % 8], k=n % 90)) for n in range(400)]
     rows = by_id(with_repetition(documents(spark, texts)))
     assert [[row[name] for name in COUNTS] for row in rows] == [*map(plain_counts, texts)]
@@ -43,7 +43,8 @@ def test_lines_are_counted_per_host_and_distinct_text(spark):
         *[("a much copied article\nin two lines", "b")] * 4,
         *[(f"menu\nan own line {word}", None) for word in ("x", "y", "z")],
     ]
-    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], ["doc_id", "text", "site"])
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    docs = spark.createDataFrame(numbered, ["doc_id", "text", "site"]).coalesce(2)
     cleaned = by_id(remove_boilerplate(docs, "site", LineLimits(max_documents=2, min_words=3)))
     assert [tuple(row)[3:] for row in cleaned] == [
         ("first story here\n\n---\ntwice only", 1, 4, False),
@@ -70,13 +71,16 @@ def test_the_job_on_the_sample_corpus(spark, corpus):
     distinct = {(doc.source, doc.text) for doc in docs}
     sizes = Counter(host for host, _ in distinct)
     spread = Counter(
-        (host, line) for host, text in distinct for line in {*map(normalized, text.split("\n"))} - {""}
+        (host, line)
+        for host, text in distinct
+        for line in {*map(normalized, text.split("\n"))} - {""}
     )
     rows = by_id(line_frequency_filter(spark, corpus))
     assert any(row.n_removed_lines for row in rows)
     for doc, row in zip(docs, rows, strict=True):
         limit = max(limits.max_documents, limits.max_share * sizes[doc.source])
-        gone = [line for line in doc.text.split("\n") if spread[doc.source, normalized(line)] > limit]
+        lines = doc.text.split("\n")
+        gone = [line for line in lines if spread[doc.source, normalized(line)] > limit]
         left = row.n_words - len(words_of(" ".join(gone)))
         depleted = bool(gone) and left < max(limits.min_words, limits.min_share * row.n_words)
         failed = row.n_words < 10 or 100 * row.n_repeat_words > 20 * row.n_words

@@ -19,7 +19,8 @@ def test_stages_take_odd_rows_and_empty_tables(spark, corpus, name, stage):
     added = ["ids", "n_tokens", "round_trips"] if name == "bpe_encoding" else []
     assert result.columns == docs.columns + added
     rows = by_id(result)
-    assert all(row[extra] == "extra" for row in rows for extra in [*WORKING_NAMES, "quality", "spans"])
+    extras = [*WORKING_NAMES, "quality", "spans"]
+    assert all(row[extra] == "extra" for row in rows for extra in extras)
 
     ids = [row.doc_id for row in rows]
     if name == "quality_classifier":

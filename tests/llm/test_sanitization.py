@@ -57,12 +57,12 @@ def plain_entities(text):
 
 
 def entities_in(spark, texts):
-    rows = by_id(documents(spark, texts).select("doc_id", find_entities(F.col("text")).alias("all")))
+    rows = by_id(documents(spark, texts).withColumn("all", find_entities(F.col("text"))))
     return [[(found.kind, found.start, found.end) for found in row.all] for row in rows]
 
 
 def test_entities_are_those_of_the_plain_patterns(spark):
-    pieces = [*"@.. -+(_0019a😀\n", "a@b.c", "1.2.3.4", "255", "256", "0000000000", "+1 555 010 0199"]
+    pieces = [*"@.. -+(_0019a😀\n", "a@b.c", "1.2.3.4", "255", "256", "0" * 10, "+1 555 010 0199"]
     pieces.append("4111 1111 1111 1111")
     draw = random.Random(1)
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 40))) for _ in range(1500)]
@@ -71,7 +71,8 @@ def test_entities_are_those_of_the_plain_patterns(spark):
 
 def test_long_runs_and_many_matches(spark):
     runs = ["1" * 300_000, "1 " * 200_000, "a" * 300_000 + "@", "+1" + "(" * 300_000]
-    assert entities_in(spark, [*runs, "a@" + "b." * 100_000]) == [*[[]] * 4, [("email", 0, 200_001)]]
+    found = entities_in(spark, [*runs, "a@" + "b." * 100_000])
+    assert found == [[], [], [], [], [("email", 0, 200_001)]]
     listing = "".join(f"é u{n}@example.com\n" for n in range(10_000))
     assert values(sanitize(documents(spark, [listing])), "text") == ["é [EMAIL]\n" * 10_000]
 
