@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from cancelmart.functions.columns import all_set
 from cancelmart.functions.feed import has_canceled_status
+from cancelmart.functions.times import month_of
 from cancelmart.operators.joins import KeyFilter
 from cancelmart.operators.ledger import admit
+from cancelmart.operators.upsert import upsert
 from cancelmart.periods import REPLAY_CUTOFFS
 from cancelmart.plans.populations import in_loads
 from cancelmart.sources import Sources
@@ -20,13 +22,14 @@ STATE_TABLE = "order_state"
 REJECT_TABLE = "order_state_rejects"
 
 _STATE_COLUMNS = ("feed_id", "order_status", "updated_ts", "customer_id", "total_amount")
+_MONTH = "first_load_month"
 
 
 def upsert_states(batch: DataFrame, states: Table, rejects: Table, run: int | None = None) -> None:
     """Apply feed records to `states`; those without order number or time go to `rejects`.
 
-    Late, repeated and replayed records are all harmless. For a small batch, the states of all
-    other orders are copied without a shuffle.
+    Late, repeated and replayed records are all harmless. States are partitioned by the month of the
+    load that first showed the order, and only the months with a changed state are rewritten.
     """
     run = run or states.last_run() + 1
     usable = all_set("order_number", "updated_ts")
@@ -34,23 +37,32 @@ def upsert_states(batch: DataFrame, states: Table, rejects: Table, run: int | No
 
     canceled_ts = F.when(has_canceled_status(), F.col("updated_ts"))
     versions = batch.where(usable).select(
-        "order_number", *_STATE_COLUMNS, canceled_ts.alias("first_canceled_ts")
+        "order_number",
+        *_STATE_COLUMNS,
+        canceled_ts.alias("first_canceled_ts"),
+        month_of("loaded_at").alias(_MONTH),
     )
-    if not states.exists():
-        states.replace(_newest(versions), run)
-        return
-    stored, changed = states.read(), KeyFilter(versions.select("order_number"))
-    updated = _newest(versions.unionByName(changed.candidates(stored)))
-    states.replace(updated.unionByName(changed.others(stored)), run)
+    stored = versions.limit(0)
+    if states.exists():
+        stored = KeyFilter(versions.select("order_number")).candidates(states.read())
+    upsert(_changed_states(versions, stored), states, "order_number", _MONTH, run)
 
 
-def _newest(versions: DataFrame) -> DataFrame:
-    """One state per order, whatever the order of its versions and however often they repeat."""
-    merged = versions.groupBy("order_number").agg(
-        F.max_by(F.struct(*_STATE_COLUMNS), F.struct("updated_ts", "feed_id")).alias("newest"),
-        F.min("first_canceled_ts").alias("first_canceled_ts"),
+def _changed_states(versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The states that `versions` add or alter, in whatever order and however often they come."""
+    before = stored.withColumn("before", F.struct("feed_id", "first_canceled_ts", _MONTH))
+    merged = (
+        versions.unionByName(before, allowMissingColumns=True)
+        .groupBy("order_number")
+        .agg(
+            F.max_by(F.struct(*_STATE_COLUMNS), F.struct("updated_ts", "feed_id")).alias("newest"),
+            *(F.min(name).alias(name) for name in ("first_canceled_ts", _MONTH, "before")),
+        )
     )
-    return merged.select("order_number", "newest.*", "first_canceled_ts")
+    same = "newest.feed_id <=> before.feed_id AND first_canceled_ts <=> before.first_canceled_ts"
+    month = F.coalesce(f"before.{_MONTH}", _MONTH).alias(_MONTH)
+    changed = merged.where(~F.expr(same))
+    return changed.select("order_number", "newest.*", "first_canceled_ts", month)
 
 
 def order_state_upsert(
@@ -69,4 +81,4 @@ def order_state_upsert(
     states = warehouse.table(STATE_TABLE)
     for start, end in pairwise([None, *cutoffs]):
         upsert_states(feed.where(in_loads(feed, start, end)), states, warehouse.table(REJECT_TABLE))
-    return states.read()
+    return states.read().drop(_MONTH)

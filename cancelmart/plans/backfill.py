@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cancelmart.functions.columns import any_of
+from cancelmart.functions.times import month_of
+from cancelmart.operators.upsert import upsert
 from cancelmart.periods import PREVIOUS_CUTOFF
 from cancelmart.plans.orders import build_orders
 from cancelmart.plans.populations import numbered
@@ -15,40 +17,44 @@ from cancelmart.storage import Table, Warehouse
 
 BACKFILLED_TABLE = "backfilled_orders"
 
+_MONTH = "cancel_month"
 
-def merge_fees(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Add the snapshot's new orders and fill null fees of stored ones; nothing else changes.
 
-    Both sides have one row per order number. `merge_action` tells what last happened to a row, so
-    merging the same snapshot again gives the same table.
+def merge_changes(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The snapshot's new orders, and the stored orders in which it fills a null fee.
+
+    Both sides have one row per order number. Of stored orders that have both fees, only that number
+    is shuffled. Merging the same snapshot again finds nothing.
     """
-    is_new = F.col("stored.order_number").isNull()
-    gains_fee = any_of(
-        F.col(f"stored.{fee}").isNull() & F.col(f"fresh.{fee}").isNotNull() for fee in ORDER_FEES
-    )
-    action = (
-        F.when(is_new, "inserted")
-        .when(gains_fee, "backfilled")
-        .otherwise(F.col("stored.merge_action"))
+    lacks_fee = any_of(F.col(fee).isNull() for fee in ORDER_FEES)
+    known = stored.select("order_number", _MONTH, F.when(lacks_fee, F.struct("*")).alias("old"))
+    filled = F.col("old").withField("merge_action", F.lit("backfilled"))
+    for fee in ORDER_FEES:
+        filled = filled.withField(fee, F.coalesce(f"old.{fee}", f"new.{fee}"))
+    gains_fee = F.col("old").isNotNull() & any_of(
+        F.col(f"old.{fee}").isNull() & F.col(f"new.{fee}").isNotNull() for fee in ORDER_FEES
     )
-    columns = []
-    for name in snapshot.columns:
-        kept, fresh = F.col(f"stored.{name}"), F.col(f"fresh.{name}")
-        takes_fresh = kept.isNull() if name in ORDER_FEES else is_new
-        columns.append(F.when(takes_fresh, fresh).otherwise(kept).alias(name))
-
-    same_order = F.col("stored.order_number") == F.col("fresh.order_number")
-    both = stored.alias("stored").join(snapshot.alias("fresh"), same_order, "full")
-    return both.select(*columns, action.alias("merge_action"))
+    fresh = _marked(snapshot, "inserted").select("order_number", F.struct("*").alias("new"))
+    change = F.when(F.col(_MONTH).isNull(), F.col("new")).when(gains_fee, filled)
+    changes = fresh.join(known, "order_number", "left").select(change.alias("change"))
+    return changes.where(F.col("change").isNotNull()).select("change.*")
 
 
 def backfill_fees(sources: Sources, table: Table) -> None:
-    """Store the numbered canceled orders on the first call, and merge them in on later ones."""
+    """Store the numbered canceled orders on the first call, and merge them in on later ones.
+
+    The table is partitioned by month of cancellation; months without a change are not rewritten.
+    """
     snapshot = numbered(build_orders(sources))
     if table.exists():
-        table.replace(merge_fees(table.read(), snapshot))
+        rows = merge_changes(table.read(), snapshot)
     else:
-        table.replace(snapshot.withColumn("merge_action", F.lit("unchanged")))
+        rows = _marked(snapshot, "unchanged")
+    upsert(rows, table, "order_number", _MONTH)
+
+
+def _marked(orders: DataFrame, action: str) -> DataFrame:
+    return orders.withColumns({"merge_action": F.lit(action), _MONTH: month_of("updated_ts")})
 
 
 def late_fee_backfill(

@@ -31,6 +31,12 @@ def is_folder(spark: SparkSession, uri: str) -> bool:
     return system.getFileStatus(path).isDirectory()
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes of all files in a folder."""
+    system, path = resolve(spark, uri)
+    return system.getContentSummary(path).getLength()
+
+
 def read_text(spark: SparkSession, uri: str) -> str:
     """The contents of a small text file."""
     system, path = resolve(spark, uri)

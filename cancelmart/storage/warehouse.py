@@ -12,12 +12,11 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import Any
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cancelmart.storage import files
@@ -25,6 +24,9 @@ from cancelmart.storage.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
+# Appending leaves a table with at most this many folders besides its partitions.
+MAX_FOLDERS = 16
+
 
 class MissingTableError(LookupError):
     """A table, or a version of it, was read that no run has finished writing."""
@@ -32,11 +34,10 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Receipt:
-    """Data folders relative to the warehouse, their schema, and notes for the next run."""
+    """Data folders relative to the warehouse, and their schema."""
 
     folders: list[str]
     schema: dict
-    notes: dict[str, Any] = field(default_factory=dict)
 
     @property
     def struct(self) -> StructType:
@@ -106,7 +107,8 @@ class Table:
             raise MissingTableError(f"table {self.name} has not been built in {self.root}")
         if not self.has_finished(run):
             raise MissingTableError(f"table {self.name} was not written by run {run}")
-        return Receipt(**json.loads(files.read_text(self.spark, self._receipt_path(run))))
+        stored = json.loads(files.read_text(self.spark, self._receipt_path(run)))
+        return Receipt(stored["folders"], stored["schema"])
 
     def read(self, run: int | None = None) -> DataFrame:
         """The table as it was after a run, by default the newest."""
@@ -135,13 +137,14 @@ class Table:
         rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         return Receipt([folder], rows.schema.jsonValue())
 
+    def write_partitions(self, rows: DataFrame, partition: Column) -> Receipt:
+        """`write_data` with a folder per value of `partition`, so that each can be kept or not."""
+        (folder,) = self.write_data(rows.withColumn("part", partition), ["part"]).folders
+        names = files.names(self.spark, f"{self.root}/{folder}/part=*")
+        return Receipt([f"{folder}/{name}" for name in names], rows.schema.jsonValue())
+
     def finish(
-        self,
-        written: Receipt,
-        run: int | None = None,
-        *,
-        keep_stored: bool = False,
-        notes: Mapping[str, Any] | None = None,
+        self, written: Receipt, run: int | None = None, *, keep_stored: bool = False
     ) -> None:
         """The second half of a write: record the run, by default as the next one."""
         last = self.last_run()
@@ -153,8 +156,8 @@ class Table:
             stored = self.receipt(last)
             if stored.struct.simpleString() != written.struct.simpleString():
                 raise ValueError(f"the new rows do not have the columns of table {self.name}")
-            folders = stored.folders + folders
-        receipt = Receipt(folders, written.schema, dict(notes or {}))
+            folders = self._folded(stored) + folders
+        receipt = Receipt(folders, written.schema)
         files.create_text(self.spark, self._receipt_path(run), json.dumps(asdict(receipt)))
 
     def expose(self, schema: str) -> None:
@@ -165,6 +168,23 @@ class Table:
         verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
         self.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM parquet.{_quoted(pattern)}")
 
+    def _folded(self, stored: Receipt) -> list[str]:
+        """The stored folders, the newest rewritten as one if there is no room for another.
+
+        An older folder joins in only once the newer ones outweigh it, so a row is rewritten a few
+        times in its life, not in every run.
+        """
+        partitions = [folder for folder in stored.folders if "/part=" in folder]
+        kept = stored.folders[len(partitions) :]
+        if len(kept) < MAX_FOLDERS:
+            return stored.folders
+        sizes = {folder: files.size(self.spark, f"{self.root}/{folder}") for folder in kept}
+        kept, merged = kept[: MAX_FOLDERS // 2], kept[MAX_FOLDERS // 2 :]
+        while kept and sizes[kept[-1]] <= sum(map(sizes.get, merged)):
+            merged.append(kept.pop())
+        folded = self.write_data(self._scan(Receipt(merged, stored.schema)))
+        return partitions + kept + folded.folders
+
     def _receipt_path(self, run: int) -> str:
         return f"{self.root}/{self.name}/runs/{run:08d}.json"
 

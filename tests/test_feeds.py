@@ -39,6 +39,19 @@ def test_late_repeated_and_stopped_batches_leave_the_newest_state(inputs, wareho
     assert values(rejects.read(), "feed_id") == [3, 4]
 
 
+def test_a_batch_rewrites_only_the_months_of_the_states_that_it_changes(inputs, warehouse):
+    states, rejects = warehouse.table("states"), warehouse.table("rejects")
+    first = [record(1, "A"), record(2, "B"), record(3, "C", loaded_at="2024-02-01")]
+    upsert_states(inputs(order_feed=first)["order_feed"], states, rejects)
+    january, february = states.receipt().folders
+
+    second = [record(4, "A", loaded_at="2024-03-01"), record(5, "D", loaded_at="2024-03-01")]
+    upsert_states(inputs(order_feed=second + first)["order_feed"], states, rejects)
+    assert {january, february} & {*states.receipt().folders} == {february}
+    newest = dict(values(states.read(), "order_number", "feed_id"))
+    assert newest == {"A": 4, "B": 2, "C": 3, "D": 5} and states.read().count() == 4
+
+
 def test_unreadable_promotions_are_set_aside_with_their_text(spark, inputs, warehouse):
     # The broken JSON is made up for the test.
     texts = {
