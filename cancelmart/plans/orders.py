@@ -3,24 +3,19 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cancelmart.functions.feed import export_key, is_cancellation
-from cancelmart.functions.times import as_utc
-from cancelmart.operators.joins import KeyFilter, union_all
 from cancelmart.periods import PREVIOUS_CUTOFF, REPLAY_CUTOFFS
-from cancelmart.plans.populations import first_cancellations, first_extras, in_loads
+from cancelmart.plans.populations import first_cancellations, first_extras
+from cancelmart.quality.partitions import judge_partitions, unreadable_records
+from cancelmart.quality.verdict import QualityError
 from cancelmart.sources import Sources
 from cancelmart.sources.schemas import ORDER_COLUMNS, ORDER_FEES
 from cancelmart.storage import Table, Warehouse
 
 ORDER_TABLE = "orders"
 
-# The bookmark that a run with a cutoff leaves for the next one.
-_READ_UP_TO = "loaded_before"
-_FIRST_UNNUMBERED = "first_unnumbered_feed_id"
-
 
 def build_orders(sources: Sources) -> DataFrame:
     """Each order's first cancellation record, with the fees of its first extended record.
@@ -34,70 +29,45 @@ def build_orders(sources: Sources) -> DataFrame:
 
 
 def unstored_orders(sources: Sources, table: Table) -> DataFrame:
-    """The rows that the next load would add to `table`."""
+    """The rows that the next load would add to `table`, however long ago their records were loaded.
+
+    Each feed is scanned once, and the join with the stored keys reuses the ranking's shuffle. An
+    unnumbered row matches no stored one, so every run adds it again and the checks report that.
+    """
+    orders = build_orders(sources)
     if not table.exists():
-        return build_orders(sources)
-    return _missing_orders(_after_bookmark(sources, table), table)
+        return orders
+    return orders.join(table.read().select("order_number"), "order_number", "left_anti")
 
 
 def load_orders(
-    sources: Sources, table: Table, run: int | None = None, *, full_refresh: bool = False
+    sources: Sources,
+    table: Table,
+    run: int | None = None,
+    *,
+    full_refresh: bool = False,
+    strict_partitions: bool = False,
 ) -> int:
     """Add the orders that `table` lacks, stamped with `run_number`, and return that number.
 
     The first write of an order wins: stored rows never change, even if an earlier record or a fee
     arrives later. `full_refresh` rebuilds the table instead. Repeating a finished run does nothing.
 
-    A cutoff in `sources` promises that all files loaded before it have landed, and later runs pass
-    over them. Without one, every run reads the whole feed.
+    Records whose partition text is no number rank last. With `strict_partitions` they raise a
+    QualityError that lists them, and nothing is written.
     """
     run = run or table.last_run() + 1
     if table.has_finished(run):
         return run
-    incremental = table.exists() and not full_refresh
-    if incremental:
-        sources = _after_bookmark(sources, table)
-        orders, notes = _missing_orders(sources, table), table.receipt().notes
+    if strict_partitions:
+        judge_partitions(sources).outcome()
+    if full_refresh:
+        table.replace(_stamped(build_orders(sources), run), run)
     else:
-        orders, notes = build_orders(sources), {}
-    if sources.loaded_before:
-        notes = _bookmark(sources)
-    table.finish(table.write_data(_stamped(orders, run)), run, keep_stored=incremental, notes=notes)
+        table.append(_stamped(unstored_orders(sources, table), run), run)
     return run
 
 
-def _missing_orders(sources: Sources, table: Table) -> DataFrame:
-    cancellations = sources["order_feed"].where(is_cancellation())
-    canceled = KeyFilter(cancellations.select("order_number"))
-    sources = sources.with_tables(order_extras=canceled.candidates(sources["order_extras"]))
-    stored = canceled.candidates(table.read().select("order_number"))
-    return build_orders(sources).join(stored, "order_number", "left_anti")
-
-
-def _bookmark(sources: Sources) -> dict[str, str | int | None]:
-    unnumbered = sources["order_feed"].where(F.col("order_number").isNull() & is_cancellation())
-    (first,) = unnumbered.agg(F.min(export_key("feed_id"))["feed_id"]).first()
-    return {_READ_UP_TO: sources.loaded_before.isoformat(), _FIRST_UNNUMBERED: first}
-
-
-def _after_bookmark(sources: Sources, table: Table) -> Sources:
-    """The inputs without the feed records that earlier runs have dealt with.
-
-    Every order with a cancellation loaded before the bookmark is stored already. Unnumbered records
-    are the exception: they match no stored row, so every run adds the first of them again, which
-    the table's checks then report.
-    """
-    notes = table.receipt().notes
-    if _READ_UP_TO not in notes:
-        return sources
-    read_up_to = as_utc(datetime.fromisoformat(notes[_READ_UP_TO]))
-    if sources.loaded_before and as_utc(sources.loaded_before) < read_up_to:
-        return sources
-    feed = sources["order_feed"]
-    was_first = F.col("feed_id") == notes[_FIRST_UNNUMBERED]
-    return sources.with_tables(order_feed=feed.where(in_loads(feed, read_up_to, None) | was_first))
-
-
 def _stamped(orders: DataFrame, run: int) -> DataFrame:
     return orders.withColumn("run_number", F.lit(run))
 
@@ -149,17 +119,43 @@ def pending_order_load(
     return unstored_orders(sources, table)
 
 
+def strict_partition_check(
+    spark: SparkSession, location: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Rebuild the order table only if every partition text is a number; list the records at fault.
+
+    The result is empty exactly when the load went through. A refusal is raised if `strict`.
+    """
+    sources, table = Sources(spark, location), Warehouse(spark, warehouse_dir).table(ORDER_TABLE)
+    try:
+        load_orders(sources, table, full_refresh=True, strict_partitions=True)
+    except QualityError as refusal:
+        return refusal.verdicts[0].outcome(strict)
+    return unreadable_records(sources).limit(0)
+
+
 def load_history(table: Table) -> DataFrame:
-    """Per finished run, what it added to the order table and what the table held afterwards."""
-    has_number = F.col("order_number").isNotNull()
-    return union_all(
-        table.read(run).agg(
-            F.lit(run).alias("run_number"),
-            F.count_if(has_number & (F.col("run_number") == run)).alias("added_orders"),
-            F.count_if(has_number).alias("stored_orders"),
-            F.count_if(~has_number).alias("stored_null_rows"),
+    """Per finished run, what it added to the order table and what the table held afterwards.
+
+    Rows are never changed, so one scan of the newest version tells this for every run since the
+    last full refresh. The window sees one row per run.
+    """
+    has_number, so_far = F.col("order_number").isNotNull(), Window.orderBy("run_number")
+    added = (
+        table.read()
+        .groupBy("run_number")
+        .agg(F.count_if(has_number).alias("added_orders"), F.count_if(~has_number).alias("nulls"))
+    )
+    runs = table.spark.range(1).select(F.explode(F.lit(table.finished_runs())).alias("run_number"))
+    return (
+        runs.join(added, "run_number", "left")
+        .fillna(0)
+        .select(
+            "run_number",
+            "added_orders",
+            F.sum("added_orders").over(so_far).alias("stored_orders"),
+            F.sum("nulls").over(so_far).alias("stored_null_rows"),
         )
-        for run in table.finished_runs()
     )
 
 
