@@ -51,12 +51,6 @@ def hour_of(timestamp: ColumnOrName) -> Column:
     return day_of(timestamp).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(timestamp))
 
 
-def to_instant(timestamp: ColumnOrName) -> Column:
-    """The same time as a zoned timestamp, which watermarks require."""
-    seconds = (as_column(timestamp) - moment(EPOCH)).cast("decimal(20,6)")
-    return F.timestamp_seconds(seconds)
-
-
 def from_instant(instant: ColumnOrName) -> Column:
     """A zoned timestamp, such as a file's modification time, as UTC without zone."""
     return moment(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)

@@ -40,9 +40,8 @@ def admit(rows: DataFrame, ledger: Table, keys: Sequence[str], run: int) -> Data
     return ledger.read_added(run)
 
 
-def add_to_totals(increments: DataFrame, totals: Table, keys: Sequence[str], run: int) -> None:
-    """Add every column of `increments` but the `keys` to the stored totals, once per run."""
-    if totals.exists():
-        increments = increments.unionByName(totals.read())
-    sums = [F.sum(name).alias(name) for name in increments.columns if name not in keys]
-    totals.replace(increments.groupBy(*keys).agg(*sums), run)
+def totals(increments: Table, keys: Sequence[str]) -> DataFrame:
+    """The sums of all other columns per key, over the increments that the runs have appended."""
+    rows = increments.read()
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*sums)

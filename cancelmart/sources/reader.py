@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cancelmart.functions.feed import loaded_between
 from cancelmart.functions.times import from_instant
-from cancelmart.operators.joins import join_on
 from cancelmart.sources.schemas import FEED_RECORD_IDS, SCHEMAS, TIER_LIST
-from cancelmart.storage import files
+from cancelmart.storage import csv, files
 
 CATALOG_PREFIX = "catalog:"
 
+# By default a stream silently skips a new file that is a week older than the newest it has read.
+_ANY_FILE_AGE = "3650000d"
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or stores it with another type."""
@@ -71,7 +73,7 @@ class Sources:
         if self._in_catalog:
             raise ValueError("streams follow the files of a folder, not the tables of a catalog")
         self._check(name, self.as_stored(name))
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_FILE_AGE)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         if files.is_folder(self.spark, self._path(name)):
@@ -79,6 +81,10 @@ class Sources:
         # A stream accepts a single file only if its path is a glob.
         return reader.parquet(self._path(f"{{{name}}}"))
 
+    def listed_tiers(self) -> DataFrame:
+        """The `hash` and `tier_category` of each line of `tier_list`."""
+        return csv.read(self.spark, self.tier_list, TIER_LIST).toDF("hash", "tier_category")
+
     @property
     def _in_catalog(self) -> bool:
         return self.location.startswith(CATALOG_PREFIX)
@@ -89,10 +95,7 @@ class Sources:
     def _open(self, name: str) -> DataFrame:
         """Open a table once, so that every step of a job sees the same files."""
         if name not in self._opened:
-            rows = self._declared(name)
-            if name == "storefronts" and self.tier_list:
-                rows = join_on(rows.drop("tier_category"), self._tiers(), ["hash"], "left")
-            self._opened[name] = rows
+            self._opened[name] = self._declared(name)
         return self._opened[name]
 
     def _declared(self, name: str) -> DataFrame:
@@ -132,9 +135,3 @@ class Sources:
                 return True
             level += "/*=*"
         return False
-
-    def _tiers(self) -> DataFrame:
-        listed = self.spark.read.csv(
-            self.tier_list, TIER_LIST, header=True, enforceSchema=False, mode="FAILFAST"
-        )
-        return listed.withColumnRenamed("category", "tier_category").distinct()

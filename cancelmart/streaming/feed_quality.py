@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from cancelmart.functions.columns import all_set, any_of
 from cancelmart.functions.feed import partition_ordinal
-from cancelmart.functions.times import day_of, from_instant, to_instant
-from cancelmart.operators.ledger import DAY, since_first_day
-from cancelmart.operators.ranking import first_per_key
+from cancelmart.functions.times import day_of
+from cancelmart.operators.ledger import DAY
 from cancelmart.quality.checks import valid_amounts
 from cancelmart.quality.verdict import ERROR, PASS, WARN
 from cancelmart.sources import Sources
@@ -15,9 +14,6 @@ from cancelmart.sources.schemas import ORDER_AMOUNTS
 from cancelmart.storage import Warehouse
 from cancelmart.streaming.job import StreamJob
 
-# How far behind the newest load another may be read. Files are read in the order they landed.
-LOAD_DISORDER = "2 days"
-
 
 def _flaws() -> dict[str, Column]:
     return {
@@ -40,45 +36,39 @@ class FeedQualityStream(StreamJob):
     """Counts flawed and repeated rows per load day, and updates the day's verdict in each batch."""
 
     name = "feed_quality"
-    output_mode = "update"
 
     def rows(self) -> DataFrame:
-        """Running counts per load day and block of 64 consecutive record numbers.
+        flaws = (flaw.alias(name) for name, flaw in _flaws().items())
+        return self.feed("order_feed").select(day_of("loaded_at").alias(DAY), "feed_id", *flaws)
+
+    def apply(self, batch: DataFrame, run: int) -> None:
+        """Append the batch's counts per day and block of 64 record numbers; total its days anew.
 
-        One bit per number tells exactly which records a block has seen. Unlike dropDuplicates, this
-        merges copies before the shuffle and keeps one row of state per block instead of per record.
+        One bit per number tells exactly which records a block has seen, however late a copy comes.
+        Unlike dropDuplicates, this merges copies before the shuffle and needs no watermark.
         """
-        seen = F.bit_or(F.expr("shiftleft(1L, CAST(feed_id & 63 AS INT))"))
-        return (
-            self.feed("order_feed")
-            .withColumn("loaded", to_instant("loaded_at"))
-            .withWatermark("loaded", LOAD_DISORDER)
-            .groupBy(F.window("loaded", "1 day"), F.shiftright("feed_id", 6).alias("block"))
-            .agg(
-                F.count("*").alias("row_count"),
-                (F.count("*") - F.bit_count(seen)).alias("repeated_rows"),
-                *(F.count_if(flaw).alias(name) for name, flaw in _flaws().items()),
-            )
-            .withColumn(DAY, day_of(from_instant("window.start")))
-            .drop("window")
+        blocks = self.side_table("block_counts")
+        counted = batch.groupBy(DAY, F.shiftright("feed_id", 6).alias("block")).agg(
+            F.bit_or(F.expr("shiftleft(1L, CAST(feed_id & 63 AS INT))")).alias("seen"),
+            F.count("*").alias("row_count"),
+            *(F.count_if(name).alias(name) for name in _flaws()),
         )
+        blocks.append(counted, run)
 
-    def apply(self, batch: DataFrame, run: int) -> None:
-        """Store the updated blocks, and total their days anew from each block's newest counts."""
-        blocks = self.side_table("blocks")
-        # Spark saves its state only if the batch is read, so even a repeated one is written out.
-        written = blocks.write_data(batch.withColumn("run", F.lit(run)))
-        if run > blocks.last_run():
-            blocks.finish(written, run, keep_stored=True)
-        recent = since_first_day(blocks.read(), blocks.read_added(run), F.col(DAY))
+        touched = [day for (day,) in blocks.read_added(run).select(DAY).distinct().collect()]
+        row_count, *flaws = (F.sum(name).alias(name) for name in ("row_count", *_flaws()))
+        repeated = F.sum(F.col("row_count") - F.bit_count("seen")).alias("repeated_rows")
         days = (
-            first_per_key(recent, [DAY, "block"], [F.desc("run")])
+            blocks.read()
+            .where(F.col(DAY).isin(touched))
+            .groupBy(DAY, "block")
+            .agg(F.bit_or("seen").alias("seen"), row_count, *flaws)
             .groupBy(F.col(DAY).alias("load_date"))
-            .agg(*(F.sum(name).alias(name) for name in batch.drop(DAY, "block").columns))
+            .agg(row_count, repeated, *flaws)
             .withColumn("status", _status())
         )
         if self.table.exists():
-            days = days.unionByName(self.table.read().join(days, "load_date", "left_anti"))
+            days = days.unionByName(self.table.read().where(~F.col("load_date").isin(touched)))
         self.table.replace(days, run)
 
 

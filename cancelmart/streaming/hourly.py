@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cancelmart.functions.feed import is_cancellation
 from cancelmart.functions.times import day_of, hour_of
-from cancelmart.operators.ledger import DAY, add_to_totals, admit
+from cancelmart.operators.ledger import DAY, admit, totals
 from cancelmart.sources import Sources
 from cancelmart.storage import Warehouse
 from cancelmart.streaming.job import StreamJob
@@ -55,7 +55,10 @@ class HourlyCancellationStream(StreamJob):
         increments = added.groupBy(*_WINDOW).agg(
             *(F.count_if(F.col("counter") == name).alias(name) for name in _COUNTERS)
         )
-        add_to_totals(increments, self.table, _WINDOW, run)
+        self.table.append(increments, run)
+
+    def result(self) -> DataFrame:
+        return totals(self.table, _WINDOW)
 
 
 def stream_hourly_cancellations(

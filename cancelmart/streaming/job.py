@@ -9,12 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from cancelmart.sources import Sources
 from cancelmart.storage import Table, Warehouse
 
-_WATCH_SECONDS = 10
-
-
-class LateLoadError(RuntimeError):
-    """Files were read so far out of load order that a watermark dropped rows."""
-
 
 class StreamJob(ABC):
     """A stream from feed files to stored tables, with exactly-once results.
@@ -29,7 +23,6 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, sources: Sources, warehouse: Warehouse, max_files: int | None = None):
         self.sources = sources
@@ -66,30 +59,19 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.rows()
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._take_batch)
+            .writeStream.foreachBatch(self._take_batch)
             .trigger(**trigger)
             .start(checkpointLocation=f"{self.warehouse.root}/{self.name}/checkpoint")
         )
 
     def catch_up(self) -> DataFrame:
         """Process the files that have landed since the last time, stop, and return the result."""
-        self._watch(self.start())
+        self.start().awaitTermination()
         return self.result()
 
     def follow(self, every: str) -> None:
         """Process new files at an interval until the stream is stopped or fails."""
-        self._watch(self.start(every))
-
-    def _watch(self, query: StreamingQuery) -> None:
-        """Wait for the end of the stream. Rows lost to a watermark never go unnoticed."""
-        ended = False
-        while not ended:
-            ended = query.awaitTermination(_WATCH_SECONDS)
-            for batch in query.recentProgress:
-                if any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-                    query.stop()
-                    raise LateLoadError(f"{self.name} dropped late rows in batch {batch.batchId}")
+        self.start(every).awaitTermination()
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         run, stored = batch_id + 1, self.table.last_run()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cancelmart.functions.columns import count_total
 from cancelmart.functions.feed import PARTITION_COLUMNS, export_order, is_cancellation
-from cancelmart.operators.ledger import add_to_totals, admit
+from cancelmart.operators.ledger import admit, totals
 from cancelmart.operators.ranking import first_per_key
 from cancelmart.plans.populations import lines_of, numbered, of_real_sellers
 from cancelmart.sources import Sources
@@ -70,7 +70,10 @@ class PartTotalStream(StreamJob):
                 count_total("quantity").alias("units"),
             )
         )
-        add_to_totals(increments, self.table, _PART, run)
+        self.table.append(increments, run)
+
+    def result(self) -> DataFrame:
+        return totals(self.table, _PART)
 
 
 def stream_canceled_orders(

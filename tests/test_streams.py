@@ -3,7 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +14,6 @@ from cancelmart.streaming.bursts import BurstStream
 from cancelmart.streaming.feed_quality import FeedQualityStream
 from cancelmart.streaming.fees import FeeMatchStream
 from cancelmart.streaming.hourly import HourlyCancellationStream
-from cancelmart.streaming.job import LateLoadError
 from cancelmart.streaming.new_orders import CanceledOrderStream, PartTotalStream
 from tests.messy import messy_tables
 from tests.rows import extra, record, write_table, write_tables
@@ -38,13 +37,14 @@ class Landing:
         self._folder = folder
         self._deliveries = 0
 
-    def deliver(self, **tables):
+    def deliver(self, held_days=0, **tables):
         self._deliveries += 1
+        modified = (365 - held_days) * 86_400 + self._deliveries
         for name, rows in tables.items():
             path = self._folder / f"{name}.parquet" / f"{self._deliveries}.parquet"
             hidden = path.with_name(f".{path.name}")
             write_table(hidden, name, rows)
-            os.utime(hidden, (self._deliveries, self._deliveries))
+            os.utime(hidden, (modified, modified))
             hidden.rename(path)
 
 
@@ -87,14 +87,18 @@ def test_stops_around_a_write_lose_and_double_nothing(stream, landing, warehouse
     assert job.table.last_run() >= 3
 
 
-@pytest.mark.parametrize(
-    "stream", [PartTotalStream, HourlyCancellationStream, FeeMatchStream, BurstStream]
-)
-def test_most_streams_take_records_and_copies_in_any_order(stream, landing, warehouse, tmp_path):
+@pytest.mark.parametrize("stream", STATEMENTS)
+def test_a_file_held_for_a_month_counts_after_a_restart(stream, landing, warehouse, tmp_path):
     tables = messy_tables(seed=3)
-    landing.deliver(**tables | {feed: tables[feed][::2] for feed in FEED_RECORD_IDS})
-    landing.deliver(**{feed: tables[feed][1::2] for feed in FEED_RECORD_IDS})
-    result = stream(landing.sources, warehouse, max_files=1).catch_up()
+    first, held = ({feed: tables[feed][half::2] for feed in FEED_RECORD_IDS} for half in (0, 1))
+    # The other streams take records and copies in any order; this one needs whole loads in order.
+    if stream is CanceledOrderStream:
+        cut = datetime(2024, 3, 5)
+        first, held = loads(tables, datetime.min, cut), loads(tables, cut, datetime.max)
+    landing.deliver(**tables | first)
+    stream(landing.sources, warehouse).catch_up()
+    landing.deliver(held_days=30, **held)
+    result = stream(landing.sources, warehouse).catch_up()
     assert_matches_sql(result, write_tables(tmp_path / "whole", tables), STATEMENTS[stream])
 
 
@@ -138,13 +142,17 @@ def test_a_cancellation_shows_at_once_and_gains_the_fees_that_come_in_time(landi
     assert values(job.catch_up(), "feed_id", "extra_id") == [(1, 7)]
 
 
-def test_rows_behind_the_watermark_raise_an_error(landing, warehouse):
+def test_an_old_load_and_a_late_copy_reach_the_quality_counts(landing, warehouse):
     job = FeedQualityStream(landing.sources, warehouse)
-    landing.deliver(order_feed=[record(2, "A", loaded_at="2024-03-01 00:00")])
+    landing.deliver(order_feed=[record(1, "A"), record(2, "B", loaded_at="2024-03-10 00:00")])
     job.catch_up()
-    landing.deliver(order_feed=[record(1, "B", loaded_at="2024-01-01 00:00")])
-    with pytest.raises(LateLoadError):
-        job.catch_up()
+    landing.deliver(order_feed=[record(1, "A"), record(3, None, loaded_at="2024-03-05 23:59:59")])
+    columns = ("load_date", "row_count", "repeated_rows", "null_key_rows", "status")
+    assert values(job.catch_up(), *columns) == [
+        (date(2024, 1, 10), 2, 1, 0, "warn"),
+        (date(2024, 3, 5), 1, 0, 1, "error"),
+        (date(2024, 3, 10), 1, 0, 0, "pass"),
+    ]
 
 
 def test_a_running_stream_takes_in_files_as_they_land(spark, landing, warehouse):
