@@ -1,30 +1,29 @@
 """Dealer cost estimated from the selling price, for parts that the catalog lacks."""
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cancelmart.analytics.finance import lowest_costs
 from cancelmart.functions.columns import all_set
-from cancelmart.models.features import category_names, tags
+from cancelmart.models.features import category_names
 from cancelmart.models.registry import report_quality
-from cancelmart.operators.joins import join_on, union_all
+from cancelmart.operators.joins import join_on, with_group_totals
 from cancelmart.operators.ranking import most_frequent
 from cancelmart.sources import Sources
-from cancelmart.storage import Warehouse, materialize
+from cancelmart.storage import Scratch, Warehouse, materialize
 
 COST_MODEL = "cost_model"
 
 _PART = ("product_id_stripped", "brand")
 
-# Brands, types and categories that get a weight of their own; rarer ones get the average margin.
-# Up to this size, a regression is solved exactly in a single pass.
-_WEIGHTS = 1024
+_TRAITS = ("brand", "category_name", "product_type")
+
+# A trait's effect is damped as if this many further parts had shown none.
+_PRIOR_PARTS = 0.5
 
 
 def priced_parts(sources: Sources, country: str) -> DataFrame:
-    """One row per part that was sold: typical `log_price`, `tags`, and `catalog_cost` if known."""
+    """One row per part that was sold: typical `log_price`, traits, and `catalog_cost` if known."""
     lines = sources["order_lines"].where(all_set(*_PART) & (F.col("price") > 0)).distinct()
     parts = (
         lines.groupBy(*_PART, F.struct("product_type", "category_code").alias("kind"))
@@ -38,40 +37,29 @@ def priced_parts(sources: Sources, country: str) -> DataFrame:
         .select(*_PART, "log_price", "kind.*", F.col("cost").alias("catalog_cost"))
     )
     return join_on(parts, category_names(sources), ["category_code"], "left").select(
-        *_PART,
-        "log_price",
-        "catalog_cost",
-        tags("brand", "product_type", "category_name").alias("tags"),
+        *_PART, "category_name", "product_type", "log_price", "catalog_cost"
     )
 
 
 def cross_fitted_costs(parts: DataFrame, folds: int) -> DataFrame:
     """Estimate the cost of `priced_parts`, each by a model of the other folds only.
 
-    The model is a ridge regression of log(cost / price) on the tags. Where there is nothing to
-    learn from, the estimate is the price itself.
+    log(cost / price) is an overall mean plus one effect per trait, each the damped mean of what the
+    earlier ones left unexplained. Effects are aggregated and joined, so there may be any number of
+    brands. Where there is nothing to learn from, the estimate is the price itself.
     """
-    if parts.isEmpty():
-        return _estimates(parts.withColumn("prediction", F.lit(0.0)))
-    vectorizer = CountVectorizer(inputCol="tags", outputCol="features", vocabSize=_WEIGHTS)
-    parts = vectorizer.fit(parts).transform(parts)
-    parts = parts.withColumn("label", F.log("catalog_cost") - F.col("log_price"))
-
-    predictions = []
-    for fold in range(folds):
-        in_fold = F.pmod(F.xxhash64(*_PART), folds) == fold
-        training = parts.where(~in_fold & F.col("catalog_cost").isNotNull())
-        if training.isEmpty():
-            predictions.append(parts.where(in_fold).withColumn("prediction", F.lit(0.0)))
-        else:
-            model = LinearRegression(regParam=0.001, solver="normal").fit(training)
-            predictions.append(model.transform(parts.where(in_fold)))
-    return _estimates(union_all(predictions))
-
-
-def _estimates(parts: DataFrame) -> DataFrame:
-    cost = F.exp(F.col("log_price") + F.col("prediction"))
-    return parts.select(*_PART, "catalog_cost", cost.alias("estimated_cost"))
+    held_out = F.pmod(F.xxhash64(*_PART), folds) == F.col("fold")
+    unexplained = F.when(~held_out, F.log("catalog_cost") - F.col("log_cost"))
+    effect = F.coalesce(F.sum(unexplained) / (F.count(unexplained) + _PRIOR_PARTS), F.lit(0.0))
+    rows = parts.withColumnRenamed("log_price", "log_cost")
+    rows = rows.withColumn("fold", F.explode(F.lit(list(range(folds)))))
+    with Scratch(parts.sparkSession) as scratch:
+        for trait in ([], *([name] for name in _TRAITS)):
+            fitted = with_group_totals(rows, ["fold", *trait], effect=effect)
+            rows = fitted.withColumn("log_cost", F.col("log_cost") + F.col("effect"))
+            rows = scratch.save(rows.drop("effect"))
+        cost = F.exp("log_cost").alias("estimated_cost")
+        return materialize(rows.where(held_out).select(*_PART, "catalog_cost", cost))
 
 
 def quality(estimates: DataFrame) -> DataFrame:

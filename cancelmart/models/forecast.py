@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cancelmart.functions.times import day_of
@@ -10,21 +10,24 @@ from cancelmart.periods import FORECAST_START
 from cancelmart.plans.populations import canceled_orders
 from cancelmart.sources import Sources
 
-# Twenty weeks show the weekday pattern well and still let the trend follow the business.
-FITTED_DAYS = 140
+# A day this far back counts half as much as yesterday, and one three times as far a tenth.
+_MEMORY_DAYS = 90
+
+# A day that is this many standard deviations of a count off its weekday's median counts half.
+_UNUSUAL_DEVIATIONS = 3
 
 
 def forecast_days(counts: DataFrame, horizon_days: int) -> DataFrame:
     """Forecast days 0 to `horizon_days` - 1 from the days before 0, for each currency that has any.
 
     `counts` has `order_currency`, `day` and `actual_count`. Every window runs over the calendar of
-    one currency, which has at most FITTED_DAYS + `horizon_days` rows.
+    one currency. All of its history is fitted, by least squares in which old days and days of mass
+    cancellations weigh less.
     """
     is_history = F.col("day") < 0
-    first_day = F.greatest(F.min("day"), F.lit(-FITTED_DAYS))
     calendar = (
         counts.groupBy("order_currency")
-        .agg(first_day.alias("day"))
+        .agg(F.min("day").alias("day"))
         .where(is_history)
         .withColumn("day", F.explode(F.sequence("day", F.lit(horizon_days - 1))))
         .join(counts, ["order_currency", "day"], "left")
@@ -34,20 +37,21 @@ def forecast_days(counts: DataFrame, horizon_days: int) -> DataFrame:
 
     currency = Window.partitionBy("order_currency")
     weekday = Window.partitionBy("order_currency", F.pmod("day", 7))
-    # A mass cancellation says little about the weeks ahead, so a day counts at most as three
-    # standard deviations of a count above its weekday's median.
-    usual = F.median("seen").over(weekday)
-    ceiling = usual + 3 * F.sqrt(usual + 1)
-    calmed = calendar.withColumn("seen", F.when(is_history, F.least("seen", ceiling)))
+    day, seen, usual = F.col("day").cast("double"), F.col("seen"), F.median("seen").over(weekday)
+    age = (day / _MEMORY_DAYS) ** 2
+    surprise = (seen - usual) ** 2 / (_UNUSUAL_DEVIATIONS**2 * (usual + 1))
+    weighted = calendar.withColumn("weight", 1 / ((1 + age) * (1 + surprise)))
+
+    def mean(value: Column, days: WindowSpec = currency) -> Column:
+        return F.try_divide(F.sum(F.col("weight") * value).over(days), F.sum("weight").over(days))
 
-    mean = F.avg("seen").over(currency)
-    slope = F.regr_slope("seen", "day").over(currency)
-    trend = F.regr_intercept("seen", "day").over(currency) + slope * F.col("day")
-    pattern = F.try_divide(F.avg("seen").over(weekday), mean)
-    # A trend is extended no further ahead than it was observed.
-    level = F.when(F.count("seen").over(currency) > horizon_days, trend).otherwise(mean)
-    forecast = F.greatest(level * F.coalesce(pattern, F.lit(1.0)), F.lit(0.0))
-    return calmed.withColumn("forecast_count", forecast).where(~is_history).drop("seen")
+    # The horizon's own variance damps the slope of a history that is short beside it.
+    spread = mean(day**2) - mean(day) ** 2 + horizon_days**2 / 12
+    slope = (mean(day * seen) - mean(day) * mean(seen)) / spread
+    level = mean(seen) + slope * (day - mean(day))
+    pattern = F.coalesce(F.try_divide(mean(seen, weekday), mean(seen)), F.lit(1.0))
+    forecast = weighted.withColumn("forecast_count", F.greatest(level * pattern, F.lit(0.0)))
+    return forecast.where(~is_history).drop("seen", "weight")
 
 
 def cancellation_forecast(

@@ -2,16 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cancelmart.functions.feed import normalized_reason
 from cancelmart.functions.times import moment
-from cancelmart.models.registry import report_quality, save_model
+from cancelmart.models.registry import report_quality
+from cancelmart.operators.joins import having_match, join_on, with_group_totals
 from cancelmart.periods import TRAINING_END
 from cancelmart.plans.populations import canceled_orders
 from cancelmart.sources import Sources
@@ -19,8 +16,7 @@ from cancelmart.storage import Warehouse, materialize
 
 REASON_MODEL = "reason_model"
 
-# Reasons are free text. The model chooses among the most common ones, which bounds its size.
-_PREDICTED_REASONS = 64
+_SMOOTHING = 0.3
 
 
 def words(comment: str) -> Column:
@@ -46,34 +42,46 @@ def commented_orders(sources: Sources) -> DataFrame:
     )
 
 
-def train(orders: DataFrame) -> PipelineModel | None:
-    """Fit naive Bayes to `commented_orders` with a known reason; None if there are none."""
-    by_frequency = orders.groupBy("known_reason").count().orderBy(F.desc("count"), "known_reason")
-    common = [row.known_reason for row in by_frequency.take(_PREDICTED_REASONS)]
-    if not common:
-        return None
-    stages = [
-        StringIndexer(inputCol="known_reason", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features"),
-        NaiveBayes(smoothing=0.3),
-    ]
-    return Pipeline(stages=stages).fit(orders.where(F.col("known_reason").isin(common)))
-
-
-def predict(orders: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """The most likely reason for `commented_orders` and its probability; null without a model."""
-    reason, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if model:
-        indexer, vectorizer, classifier = model.stages
-        orders = classifier.transform(vectorizer.transform(orders))
-        reason = F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array("probability"))
-    return orders.select(
-        "order_number",
-        "known_reason",
-        reason.alias("predicted_reason"),
-        confidence.alias("confidence"),
+def train(orders: DataFrame) -> DataFrame:
+    """Fit naive Bayes to `commented_orders` with a known reason.
+
+    The model is a table with a row per `word` and `reason` seen together, so neither is limited in
+    number. A reason's log score is its `prior`, plus `unseen` for each known word of the comment,
+    plus the `lift` of those words that it has a row for.
+    """
+    said = orders.select(F.col("known_reason").alias("reason"), F.explode("words").alias("word"))
+    counts = materialize(said.groupBy("word", "reason").count())
+    smoothed_words = F.sum("count") + _SMOOTHING * counts.select("word").distinct().count()
+    # A reason's most frequent word is the empty one, which each of its orders has.
+    model = with_group_totals(
+        counts, ["reason"], prior=F.log(F.max("count")), unseen=F.log(_SMOOTHING / smoothed_words)
+    )
+    return model.withColumn("lift", F.log1p(F.col("count") / _SMOOTHING)).drop("count")
+
+
+def predict(orders: DataFrame, model: DataFrame) -> DataFrame:
+    """The most likely reason for `commented_orders` and its probability; null by an empty model.
+
+    Comments with the same words are scored once. Ties go to the first reason in the alphabet.
+    """
+    orders = orders.withColumn("comment", F.sha2(F.concat_ws(" ", F.sort_array("words")), 256))
+    said = orders.dropDuplicates(["comment"]).select("comment", F.explode("words").alias("word"))
+    of_comment = Window.partitionBy("comment")
+    known = having_match(said, model, ["word"]).withColumn("known", F.count("*").over(of_comment))
+    score = F.max(F.col("prior") + F.col("known") * F.col("unseen")) + F.sum("lift")
+    best = (
+        join_on(known, model, ["word"])
+        .groupBy("comment", "reason")
+        .agg(F.round(score, 9).alias("score"))
+        .withColumn("behind", F.max("score").over(of_comment) - F.col("score"))
+        .groupBy("comment")
+        .agg(
+            F.min_by("reason", F.struct("behind", "reason")).alias("predicted_reason"),
+            (1 / F.sum(F.exp(-F.col("behind")))).alias("confidence"),
+        )
     )
+    asked = orders.select("order_number", "known_reason", "comment")
+    return join_on(asked, best, ["comment"], "left").drop("comment")
 
 
 def quality(predictions: DataFrame) -> DataFrame:
@@ -97,8 +105,8 @@ def cancel_reason_prediction(
     warehouse = Warehouse(spark, warehouse_dir)
     orders = materialize(commented_orders(Sources(spark, location)))
     teaches = F.col("known_reason").isNotNull() & (F.col("updated_ts") < moment(training_end))
-    model = train(orders.where(teaches))
-    save_model(warehouse, REASON_MODEL, model)
-    predictions = predict(orders.where(~teaches), model)
+    model = warehouse.table(REASON_MODEL)
+    model.replace(train(orders.where(teaches)))
+    predictions = materialize(predict(orders.where(~teaches), model.read()))
     report_quality(warehouse, REASON_MODEL, quality(predictions))
     return predictions

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,8 +23,9 @@ from cancelmart.storage import Scratch, Warehouse, materialize
 RISK_MODEL = "risk_model"
 TRACK_RECORD_TABLE = "risk_model_sellers"
 
-# Products, order types, payment methods and categories that get a weight of their own.
-_WEIGHTED_TAGS = 256
+# Products, order types, payment methods and categories are hashed to this many weights, so that
+# every one of them counts, however rare, in a model of fixed size.
+_TAG_WEIGHTS = 1 << 15
 
 # After this many orders, a seller's own cancellation rate counts as much as the platform's.
 _PRIOR_ORDERS = 20
@@ -81,7 +82,7 @@ def train(orders: DataFrame, warehouse: Warehouse) -> None:
     model = None
     if count := orders.count():
         stages = [
-            CountVectorizer(inputCol="tags", outputCol="tag_counts", vocabSize=_WEIGHTED_TAGS),
+            HashingTF(inputCol="tags", outputCol="tag_counts", numFeatures=_TAG_WEIGHTS),
             VectorAssembler(
                 inputCols=["size", "seller_rate", "seller_weight", "tag_counts"],
                 outputCol="features",

@@ -1,9 +1,10 @@
 """Sellers grouped by why their orders get canceled."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cancelmart.functions.columns import all_set
 from cancelmart.functions.feed import normalized_reason
@@ -12,9 +13,6 @@ from cancelmart.plans.populations import canceled_orders
 from cancelmart.sources import Sources
 from cancelmart.storage import materialize
 
-# Reasons are free text. Clustering looks at the leading ones; distances count all of them.
-_CLUSTERED_REASONS = 64
-
 # k-means can end in a poor local optimum, so the best of several starts is kept.
 _SEEDS = (1, 2, 3)
 
@@ -37,23 +35,34 @@ def reason_shares(sources: Sources, min_orders: int) -> DataFrame:
 
 
 def assign_segments(shares: DataFrame, segments: int) -> DataFrame:
-    """The `segment` of each seller in `reason_shares`, by k-means."""
-    by_weight = shares.groupBy("reason").agg(F.sum("share").alias("weight"))
-    leading = by_weight.orderBy(F.desc("weight"), "reason").take(_CLUSTERED_REASONS)
-    if not leading:
+    """The `segment` of each seller in `reason_shares`, by k-means on sparse vectors of all reasons.
+
+    Only the list of distinct reasons, which is the size of one center, passes through one task.
+    """
+    reasons = shares.select("reason").distinct()
+    axis = F.row_number().over(Window.orderBy("reason")) - 1
+    axes = materialize(reasons.withColumn("axis", axis))
+    if not (size := axes.count()):
         return shares.select("customer_id", F.lit(0).alias("segment"))
-    coordinates = (
-        F.max(F.when(F.col("reason") == reason, F.col("share")).otherwise(0.0))
-        for reason in sorted(row.reason for row in leading)
-    )
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share")))
     profiles = materialize(
-        shares.groupBy("customer_id").agg(array_to_vector(F.array(*coordinates)).alias("features"))
+        join_on(shares, axes, ["reason"])
+        .groupBy("customer_id")
+        .agg(_sparse_vector(size, entries["axis"], entries["share"]).alias("features"))
     )
     fits = (KMeans(k=segments, seed=seed, predictionCol="segment").fit(profiles) for seed in _SEEDS)
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles).drop("features")
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No SQL function builds a sparse vector, but Spark parses the JSON form of one."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]
+
+
 def with_distances(members: DataFrame) -> DataFrame:
     """From shares with a `segment`, each seller's distance to its segment's mean profile.
 

@@ -9,7 +9,6 @@ import pytest
 from cancelmart import sql_specs
 from cancelmart.models import costs, reasons, risk
 from cancelmart.models.forecast import cancellation_forecast
-from cancelmart.models.registry import load_model
 from cancelmart.models.segments import seller_cancellation_segments
 from tests.rows import line, record
 from tests.support import query, values
@@ -76,7 +75,7 @@ def test_the_stored_reason_model_reads_whole_comments_in_any_case(spark, inputs,
 
     comments = ["Does not FIT", "does not fit", "hello " * 5000 + "sold out"]
     new = inputs(order_feed=[record(n, str(n), buyer_comments=c) for n, c in enumerate(comments)])
-    model = load_model(warehouse, reasons.REASON_MODEL)
+    model = warehouse.table(reasons.REASON_MODEL).read()
     found = sorted(reasons.predict(reasons.commented_orders(new), model).collect())
     assert [row.predicted_reason for row in found] == ["fitment", "fitment", "stock"]
     assert found[0].confidence == found[1].confidence
@@ -142,6 +141,58 @@ def test_segments_explain_the_profiles_and_distances_are_exact(spark, generated)
     assert (found.distance**2).sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_each_of_a_hundred_reasons_is_predicted(run):
+    said = [{"cancel_reason": f"r{n}", "buyer_comments": f"because w{n}"} for n in range(100)]
+    feed = [record(n, f"P{n}", **words) for n, words in enumerate(said)]
+    feed += [record(100 + n, f"L{n}", **words, **IN_MAY) for n, words in enumerate(said)]
+    found = run(reasons.cancel_reason_prediction, order_feed=feed)
+    assert found.where("predicted_reason = known_reason").count() == 100
+
+
+def test_each_of_two_thousand_brands_gets_its_own_margin(run):
+    parts = [(f"P{n}", f"B{n % 2000}", ("2.00", "8.00")[n % 2]) for n in range(30_000)]
+    estimates = run(
+        costs.dealer_cost_estimation,
+        order_lines=[line("1", "A", product_id_stripped=part, brand=of) for part, of, _ in parts],
+        part_costs=[
+            {"part_number_stripped": part, "brand": brand, "country": "US", "cost": cost}
+            for part, brand, cost in parts
+        ],
+    )
+    assert estimates.where("abs(estimated_cost / catalog_cost - 1) > 0.15").count() < 100
+
+
+def test_the_rarest_of_many_order_types_moves_the_risk(run):
+    past = [record(n, f"P{n}", type=f"T{n % 300}", order_status="Placed") for n in range(3000)]
+    past += [record(-n, f"R{n}", type="rare") for n in range(1, 6)]
+    later = [record(5000 + n, kind, type=kind, **IN_MAY) for n, kind in enumerate(["rare", "new"])]
+    scored = run(risk.cancellation_risk_model, order_feed=past + later)
+    risks = dict(values(scored, "order_number", "risk"))
+    assert risks["rare"] > 20 * risks["new"]
+
+
+def test_sellers_who_differ_only_in_rare_reasons_are_told_apart(run):
+    common = [f"common {n}" for n in range(96)]
+    orders = [(who, reason) for who in range(8) for reason in [*common, f"rare {who % 4}"]]
+    feed = [
+        record(n, f"O{n}", customer_id=who, cancel_reason=reason)
+        for n, (who, reason) in enumerate(orders)
+    ]
+    assert max(values(run(seller_cancellation_segments, order_feed=feed), "distance")) < 1e-6
+
+
+def test_the_oldest_of_four_hundred_days_moves_the_forecast(run):
+    days = [date(2024, 5, 26) - timedelta(days=back) for back in range(400)]
+    orders = [(day, currency) for day in days for currency in ("USD", "CAD")] + [(days[-1], "CAD")]
+    feed = [
+        record(n, f"O{n}", updated_ts=day.isoformat(), order_currency=currency)
+        for n, (day, currency) in enumerate(orders)
+    ]
+    found = run(cancellation_forecast, order_feed=feed).groupBy("order_currency")
+    totals = dict(found.sum("forecast_count").collect())
+    assert totals["USD"] == pytest.approx(28) and totals["CAD"] != pytest.approx(28)
+
+
 @pytest.mark.parametrize("job", MODEL_JOBS)
 def test_messy_data_gives_finite_numbers(spark, messy, job):
     numbers = job(spark, messy).toPandas().select_dtypes("float64").to_numpy()
