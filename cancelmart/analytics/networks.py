@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cancelmart.functions.columns import all_set, count_total
+from cancelmart.functions.columns import all_set
 from cancelmart.functions.feed import has_canceled_status
-from cancelmart.operators.graph import ancestors, connected_components, roots
+from cancelmart.operators.graph import connected_components, roots
 from cancelmart.operators.joins import (
     having_match,
     join_on,
@@ -13,6 +13,7 @@ from cancelmart.operators.joins import (
     with_group_totals,
     with_match_flag,
 )
+from cancelmart.operators.rollup import roll_up
 from cancelmart.plans.populations import canceled_orders, numbered
 from cancelmart.sources import Sources
 from cancelmart.storage import materialize
@@ -63,26 +64,24 @@ def company_hierarchy_rollup(spark: SparkSession, location: str) -> DataFrame:
     sources = Sources(spark, location)
     accounts = sources["sellers"].where(all_set("account_id"))
     children = accounts.where(all_set("parentid"))
-    above = ancestors(children.select("account_id", "parentid").toDF("node", "parent"))
-
-    own = accounts.select("id", "account_id").toDF("customer_id", "node").distinct()
-    covers = union_all(
-        [
-            own.withColumns({"ancestor": F.col("node"), "depth": F.lit(0)}),
-            join_on(own, above, ["node"]),
-        ]
-    )
-    nearest = covers.groupBy("customer_id", F.col("ancestor").alias("account_id")).agg(
-        F.min("depth").alias("depth")
+    # Sellers are the leaves. Each kind of node has a field of its own, so that ids cannot collide.
+    seller = F.expr("named_struct('seller', id, 'account', string(NULL))")
+    account, parent = (
+        F.expr(f"named_struct('seller', bigint(NULL), 'account', {name})")
+        for name in ("account_id", "parentid")
     )
-    cancellations = canceled_orders(sources).groupBy("customer_id").count()
+    links = accounts.select(seller, account).union(children.select(account, parent))
+    cancellations = canceled_orders(sources).groupBy(F.col("customer_id").alias("id")).count()
+    sellers = accounts.select("id").distinct().join(cancellations, "id", "left").fillna(0)
+    leaves = sellers.select(seller, "count").toDF("node", "weight")
     totals = (
-        join_on(nearest, cancellations, ["customer_id"], "left")
-        .groupBy("account_id")
-        .agg(
-            F.count("*").alias("seller_count"),
-            count_total("count").alias("canceled_count"),
-            F.max("depth").alias("depth"),
+        roll_up(links.toDF("node", "parent"), leaves)
+        .where(F.col("node.account").isNotNull())
+        .selectExpr(
+            "node.account AS account_id",
+            "leaves AS seller_count",
+            "weight AS canceled_count",
+            "int(depth - 1) AS depth",
         )
     )
     flagged = with_match_flag(totals, children, ["account_id"], "has_parent")

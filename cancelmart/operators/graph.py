@@ -16,16 +16,11 @@ def roots(links: DataFrame) -> DataFrame:
     long as any unfinished node has a root, one of them reaches it in every step; so once a step
     finishes none, the rest lead into loops.
     """
-    walks = links.select(
-        "node",
-        F.col("parent").alias("ancestor"),
-        F.lit(1).cast("bigint").alias("depth"),
-        F.lit(False).alias("arrived"),
-    )
+    walks = start_walks(links)
     with Scratch(links.sparkSession) as scratch:
         before = None
         while True:
-            walks = scratch.save(_double_walks(walks))
+            walks = scratch.save(double_walks(walks))
             under_way = walks.where(~F.col("arrived")).count()
             if under_way in (0, before):
                 break
@@ -39,7 +34,18 @@ def roots(links: DataFrame) -> DataFrame:
         )
 
 
-def _double_walks(walks: DataFrame) -> DataFrame:
+def start_walks(links: DataFrame) -> DataFrame:
+    """Walks of one link: from `node` to the `ancestor` at `depth`, not known to have `arrived`."""
+    return links.select(
+        "node",
+        F.col("parent").alias("ancestor"),
+        F.lit(1).cast("bigint").alias("depth"),
+        F.lit(False).alias("arrived"),
+    )
+
+
+def double_walks(walks: DataFrame) -> DataFrame:
+    """Extend each walk by the one that starts where it ends."""
     onward = walks.select(
         F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "arrived").alias("onward")
     )
@@ -52,31 +58,37 @@ def _double_walks(walks: DataFrame) -> DataFrame:
     return doubled.unionByName(walks.where("arrived"))
 
 
-def ancestors(links: DataFrame) -> DataFrame:
-    """Every `ancestor` that a `node` reaches over (`node`, `parent`) links, with the least `depth`.
+def loop_leaders(links: DataFrame) -> DataFrame:
+    """The least `node` of every loop among (`node`, `parent`) links, one per node.
 
-    Nodes may have several parents, and a node on a loop is its own ancestor. When all paths up to
-    length n are known, only those of exactly that length are extended, which finds all up to 2n.
+    Walks double in length and remember the least node passed; those that reach an end drop out.
+    Once a step changes nothing, the nodes that remember themselves are the leaders.
     """
-    paths = links.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
+    walks = links.select("node", F.col("parent").alias("ancestor"), F.col("parent").alias("least"))
     with Scratch(links.sparkSession) as scratch:
-        reach = 1
-        paths = scratch.save(paths.distinct())
-        while not paths.where(F.col("depth") == reach).isEmpty():
-            heads = paths.where(F.col("depth") == reach).select(
-                "node", F.col("ancestor").alias("via")
-            )
-            longer = join_on(heads, paths.withColumnRenamed("node", "via"), ["via"]).select(
-                "node", "ancestor", (F.col("depth") + reach).alias("depth")
-            )
-            shortest = (
-                paths.unionByName(longer)
-                .groupBy("node", "ancestor")
-                .agg(F.min("depth").alias("depth"))
+        while True:
+            step = join_on(walks, walks.toDF("ancestor", "onward", "later"), ["ancestor"], "left")
+            step = scratch.save(step)
+            walks = step.where(F.col("onward").isNotNull()).select(
+                "node", F.col("onward").alias("ancestor"), F.least("least", "later").alias("least")
             )
-            reach *= 2
-            paths = scratch.save(shortest)
-        return materialize(paths)
+            if step.where(F.col("onward").isNull() | (F.col("later") < F.col("least"))).isEmpty():
+                return materialize(walks.where(F.col("node") == F.col("least")).select("node"))
+
+
+def shortest_ways(legs: DataFrame) -> DataFrame:
+    """The least total `distance` from each `start` to each `end` that one or more legs lead to.
+
+    Each step joins the known ways to themselves, which doubles the number of legs that they span.
+    """
+    with Scratch(legs.sparkSession) as scratch:
+        ways, before = scratch.save(legs.select("start", "end", "distance")), (0, None)
+        while (state := tuple(ways.agg(F.count("*"), F.sum("distance")).first())) != before:
+            halves = ways.toDF("start", "via", "first"), ways.toDF("via", "end", "second")
+            longer = join_on(*halves, ["via"]).selectExpr("start", "end", "first + second")
+            both = ways.union(longer).groupBy("start", "end")
+            ways, before = scratch.save(both.agg(F.min("distance").alias("distance"))), state
+        return materialize(ways)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -7,14 +7,17 @@ from itertools import groupby
 from math import ceil
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cancelmart.operators import graph, ordered
 from cancelmart.operators.allocation import allocate
 from cancelmart.operators.diff import both_versions, changed_keys
-from cancelmart.operators.joins import KeyFilter, join_on, with_group_totals
+from cancelmart.operators.joins import FILTER_WORDS_SETTING, KeyFilter, join_on, with_group_totals
 from cancelmart.operators.percentiles import exact_percentiles
+from cancelmart.operators.rollup import roll_up
+from cancelmart.storage import Scratch
 from tests.support import ALWAYS_SKEWED, settings, values
 
 
@@ -51,16 +54,48 @@ def test_roots_of_a_long_chain_and_of_loops(frame):
     assert values(found, "node", "root", "depth") == expected
 
 
-def test_ancestors_have_their_least_depth(frame):
-    chance = random.Random(1)
-    links = [(node, node + 1) for node in range(20)]
-    links += [(chance.randrange(15, 40), chance.randrange(15, 40)) for _ in range(30)]
-    parents = defaultdict(set)
-    for node, parent in links:
-        parents[node].add(parent)
-    expected = [(node, *way) for node in range(40) for way in distances(parents, node).items()]
-    found = graph.ancestors(frame(links, "node int, parent int"))
-    assert values(found, "node", "ancestor", "depth") == sorted(expected)
+def test_a_leaf_counts_once_at_its_least_depth_whatever_the_loops_and_forks(frame):
+    chance, parents, weights = random.Random(1), defaultdict(set), {}
+    for first in range(0, 3000, 30):
+        inner = range(first, first + chance.randint(1, 20))
+        for node in inner:
+            parents[node].update(chance.choices(inner, k=chance.choice([0, 1, 1, 1, 1, 1, 1, 2])))
+        for leaf in range(first + 20, first + chance.randint(21, 30)):
+            parents[leaf].update(chance.choices(inner, k=chance.choice([1, 1, 1, 2])))
+            weights[leaf] = chance.randrange(5)
+    reached = defaultdict(dict)
+    for leaf in weights:
+        for node, depth in (distances(parents, leaf) | {leaf: 0}).items():
+            reached[node][leaf] = depth
+
+    links = [(node, parent) for node in parents for parent in parents[node]] * 2
+    leaves = frame(weights.items(), "node int, weight int")
+    found = roll_up(frame(links, "node int, parent int"), leaves)
+    assert values(found, "node", "leaves", "weight", "depth") == [
+        (node, len(depths), sum(map(weights.get, depths)), max(depths.values()))
+        for node, depths in sorted(reached.items())
+    ]
+
+
+def test_a_long_chain_and_a_long_loop_roll_up_in_linear_space(spark, monkeypatch):
+    chain, loop, sizes, save = 20_000, 3000, [], Scratch.save
+
+    def measured(scratch, rows):
+        saved = save(scratch, rows)
+        sizes.append(sum(pq.read_metadata(file).num_rows for file in saved.inputFiles()))
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", measured)
+    nodes = spark.range(-loop, chain)
+    links = nodes.selectExpr("id AS node", f"if(id = -1, {-loop}, id + 1) AS parent")
+    leaves = nodes.selectExpr("id + 100000 AS node", "id AS parent")
+    found = roll_up(links.union(leaves), leaves.selectExpr("node", "2 AS weight"))
+    assert values(found.where(f"node <= {chain}"), "node", "leaves", "weight", "depth") == [
+        *((node, loop, 2 * loop, loop) for node in range(-loop, 0)),
+        *((node, node + 1, 2 * node + 2, node + 1) for node in range(chain)),
+        (chain, chain, 2 * chain, chain + 1),
+    ]
+    assert max(sizes) < 3 * (chain + loop)
 
 
 def test_connected_components_of_a_chain_a_star_and_random_edges(frame):
@@ -187,8 +222,10 @@ def test_keys_of_different_types_are_refused_because_their_digests_differ(spark)
         join_on(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
 
 
-@pytest.mark.parametrize(("threshold", "kept"), [("1k", 128), ("1023", 1000), ("-1", 1000)])
-def test_the_key_filter_broadcasts_only_what_fits_the_threshold(spark, threshold, kept):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+@pytest.mark.parametrize(("words", "most_candidates"), [("1", 1000), ("64", 140)])
+def test_the_key_filter_loses_no_key_however_full_it_is(spark, words, most_candidates):
+    with settings(spark, {FILTER_WORDS_SETTING: words}):
         keys, rows = KeyFilter(spark.range(128)), spark.range(1000)
-    assert (keys.candidates(rows).count(), keys.others(rows).count()) == (kept, 1000 - kept)
+    candidates, others = values(keys.candidates(rows), "id"), values(keys.others(rows), "id")
+    assert candidates[:128] == list(range(128)) and len(candidates) <= most_candidates
+    assert sorted(candidates + others) == list(range(1000))
