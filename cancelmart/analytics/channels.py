@@ -34,7 +34,7 @@ def _order_channels(sources: Sources) -> DataFrame:
     lines = identified_lines(sources).groupBy("order_number")
     items = lines.agg(F.count_distinct("id").alias("items"))
     orders = of_real_sellers(canceled_orders(sources).join(items, "order_number"), sources)
-    facets = (channel_type_facet(), type_facet(), tier_facet())
+    facets = (channel_type_facet(), type_facet(), tier_facet(sources))
     measures = ["order_currency", "total_amount", "items"]
     return enrich(orders, sources, *facets, keep=measures).withColumnsRenamed(
         {"order_currency": "currency", "channel_tier": "franchiser_channel_tier"}

@@ -1,8 +1,10 @@
 """Approximate answers from summaries of fixed size, where exact ones would shuffle every value."""
 
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cancelmart.functions.feed import is_cancellation
@@ -22,6 +24,8 @@ _SKETCHED = {"order": "order_number", "seller": "customer_id", "address": "shipp
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
 
+_KEY_BUCKETS = 1 << 14
+
 WATCHED_KEYS = {
     "customer_id": "order_feed",
     "product_hash": "order_feed",
@@ -88,29 +92,28 @@ def approx_canceled_value_quantiles(
     )
 
 
-def dominant_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
-    """The values that fill at least `min_share` of a column's non-null rows.
+def dominant_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
+    """The values that fill at least `min_share` of their column's non-null rows.
 
-    A frequent-items summary names at most 2 / min_share candidates, which include all such values.
-    A second scan counts only the candidates, so the long tail of keys is never shuffled.
+    One scan counts all columns in a fixed number of hash buckets; at most 1 / min_share per
+    column can hold such a value. A second counts only the values in those, so little of the long
+    tail of keys is shuffled.
     """
-    values = rows.where(F.col(column).isNotNull()).select(column)
-    summary = values.stat.freqItems([column], min_share / 2)
-    candidates = summary.select(F.explode(summary.columns[0]).alias("candidate"))
-    counts = (
-        values.join(F.broadcast(candidates), F.col(column) == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").cast("string").alias("key_value"))
-        .agg(F.count("*").alias("estimated_rows"))
-    )
-    totalled = counts.agg(
-        F.sum("estimated_rows").alias("total_rows"),
-        F.collect_list(F.struct("key_value", "estimated_rows")).alias("candidates"),
+    named = F.create_map(*(part for c in columns for part in (F.lit(c), F.col(c).cast("string"))))
+    values = (
+        rows.select(F.explode(named).alias("column_name", "key_value"))
+        .where(F.col("key_value").isNotNull())
+        .withColumn("bucket", F.pmod(F.xxhash64("key_value"), _KEY_BUCKETS))
     )
+    dominates = F.col("count") >= F.col("total_rows") * min_share
+    total = F.sum("count").over(Window.partitionBy("column_name"))
+    buckets = values.groupBy("column_name", "bucket").count().withColumn("total_rows", total)
     return (
-        totalled.select("total_rows", F.inline("candidates"))
-        .where(F.col("key_value").isNotNull())
-        .where(F.col("estimated_rows") >= F.col("total_rows") * min_share)
-        .select(F.lit(column).alias("column_name"), "key_value", "total_rows", "estimated_rows")
+        values.join(F.broadcast(buckets.where(dominates).drop("count")), ["column_name", "bucket"])
+        .groupBy("column_name", "key_value", "total_rows")
+        .count()
+        .where(dominates)
+        .withColumnRenamed("count", "estimated_rows")
     )
 
 
@@ -121,5 +124,6 @@ def approx_dominant_keys(spark: SparkSession, location: str, min_share: float =
     """
     sources = Sources(spark, location)
     return union_all(
-        dominant_values(sources[table], column, min_share) for column, table in WATCHED_KEYS.items()
+        dominant_values(sources[table], [key for key, _ in keys], min_share)
+        for table, keys in groupby(WATCHED_KEYS.items(), key=itemgetter(1))
     )

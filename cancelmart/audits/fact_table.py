@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cancelmart.functions.money import TOTAL, or_zero
 from cancelmart.operators.diff import both_versions, changed_keys, unshared_rows
+from cancelmart.operators.joins import having_match
 from cancelmart.periods import PREVIOUS_CUTOFF
 from cancelmart.plans.mart import build_fact, to_fact
 from cancelmart.plans.orders import build_orders
@@ -26,13 +27,20 @@ _FANOUT_CAUSES = {
 def repeated_items(fact: DataFrame) -> DataFrame:
     """Items with several fact rows, what varies among these, and how much a plain sum adds."""
     value = or_zero(F.col("item_price") * F.col("item_quantity"))
-    items = fact.groupBy("order_id", "item_id").agg(
-        F.count("*").alias("row_count"),
-        # Wrapped in a struct, null counts as a value.
-        *(F.count_distinct(F.struct(cause)).alias(name) for name, cause in _FANOUT_CAUSES.items()),
-        (F.sum(value) - F.max(value)).cast(TOTAL).alias("overstated_value"),
+    item = ["order_id", "item_id"]
+    rows = materialize(fact.select(*item, *_FANOUT_CAUSES.values(), value.alias("value")))
+    repeated = rows.groupBy(*item).count().where(F.col("count") > 1)
+    # Each distinct count multiplies its input, so only the repeated items get that far.
+    return (
+        having_match(rows, repeated, item)
+        .groupBy(*item)
+        .agg(
+            F.count("*").alias("row_count"),
+            # Wrapped in a struct, null counts as a value.
+            *(F.count_distinct(F.struct(of)).alias(name) for name, of in _FANOUT_CAUSES.items()),
+            (F.sum("value") - F.max("value")).cast(TOTAL).alias("overstated_value"),
+        )
     )
-    return items.where(F.col("row_count") > 1)
 
 
 def fact_fanout_audit(spark: SparkSession, location: str) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cancelmart.functions.columns import all_of
+from cancelmart.functions.columns import all_of, all_set
 from cancelmart.storage import materialize
 
 FILTER_WORDS_SETTING = "spark.cancelmart.keyFilter.words"
@@ -25,6 +25,7 @@ def join_on(
     how: str = "inner",
     *,
     nulls_match: bool = False,
+    spread_nulls_by: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join on like-named keys whose hot keys Spark can split.
 
@@ -33,14 +34,19 @@ def join_on(
     was just grouped by the join key breaks the first condition; a second join or an aggregate on
     that key breaks the other. Joining on a digest of the key as well gives the join shuffles of its
     own, so the split is always possible. Use a plain join where both sides are unique in the key.
+
+    Left rows with a null key match nothing, yet an outer join would send them all to one task.
+    They are dealt out by the column `spread_nulls_by` instead, if one is named.
     """
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     for key in keys:
         if left_types[key] != right_types[key]:
             raise TypeError(f"join key {key} is {left_types[key]} and {right_types[key]}")
 
-    digest = F.xxhash64(*keys)
-    left, right = left.withColumn(_DIGEST, digest), right.withColumn(_DIGEST, digest)
+    digest = route = F.xxhash64(*keys)
+    if spread_nulls_by and not nulls_match:
+        route = F.when(all_set(*keys), digest).otherwise(F.xxhash64(spread_nulls_by))
+    left, right = left.withColumn(_DIGEST, route), right.withColumn(_DIGEST, digest)
     if not nulls_match:
         return left.join(right, [_DIGEST, *keys], how).drop(_DIGEST)
 

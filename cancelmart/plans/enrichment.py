@@ -23,6 +23,7 @@ from cancelmart.plans.lookups import (
     LEAD_OWNER,
     LINE,
     LINE_DISCOUNT,
+    LISTED_TIER,
     PART_COST,
     SELLER,
     STORE,
@@ -119,10 +120,11 @@ def label_facet() -> Facet:
     )
 
 
-def tier_facet() -> Facet:
-    """The channel tier."""
+def tier_facet(sources: Sources) -> Facet:
+    """The channel tier, by the tier list if there is one and else by the storefronts' own tiers."""
+    tiers = LISTED_TIER if sources.tier_list else LEAD
     return Facet(
-        needs={CHECKOUT: ("source_hash",), LEAD: ("tier_category",), DEALER: ("has_code",)},
+        needs={CHECKOUT: ("source_hash",), tiers: ("tier_category",), DEALER: ("has_code",)},
         columns={"channel_tier": channel.tier()},
     )
 
@@ -263,12 +265,14 @@ def channel_label(spark: SparkSession, location: str) -> DataFrame:
     return _describe(spark, location, label_facet())
 
 
-def channel_tier(spark: SparkSession, location: str) -> DataFrame:
+def channel_tier(spark: SparkSession, location: str, tier_list: str | None = None) -> DataFrame:
     """Put each canceled order in a tier: superstore lead, coded dealer, or other.
 
-    A seller with one coded and one uncoded dealer account gives its orders two tiers.
+    A seller with one coded and one uncoded dealer account gives its orders two tiers. `tier_list`
+    is a CSV file of superstores that overrides the storefronts' tiers.
     """
-    return _describe(spark, location, tier_facet())
+    sources = Sources(spark, location, tier_list)
+    return enrich(canceled_orders(sources), sources, tier_facet(sources))
 
 
 def order_attribute_lookups(spark: SparkSession, location: str) -> DataFrame:

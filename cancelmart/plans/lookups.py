@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 
 from cancelmart.functions.columns import all_set
 from cancelmart.operators.joins import join_on, left_join_hot_right
-from cancelmart.operators.skew import is_skewed
-from cancelmart.plans.populations import identified_lines, numbered, real_sellers
+from cancelmart.plans.populations import identified_lines, real_sellers
 from cancelmart.sources import Sources
 
+# The prefixes, separated by commas, of optional lookups in which one key has a mass of different
+# rows. Their joins take a dearer form that Spark can split. `lookup_key_duplicates` finds them.
+HOT_LOOKUPS_SETTING = "spark.cancelmart.skew.hotLookups"
+
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
@@ -48,22 +51,15 @@ class Lookup:
             table = table.distinct()
         if self.required:
             return join_on(orders, table, keys)
-        # The first count is cheap; the second tells whether the hot rows are more than copies.
-        if is_skewed(keyed, [*self.keys]) and is_skewed(table, keys):
+        if self.prefix in sources.spark.conf.get(HOT_LOOKUPS_SETTING, "").split(","):
             return left_join_hot_right(orders, table, keys)
-        return join_on(orders, table, keys, "left")
+        return join_on(orders, table, keys, "left", spread_nulls_by="order_number")
 
 
 def _dealers(sources: Sources) -> DataFrame:
     return sources["dealer_accounts"].withColumn("has_code", all_set("dealer_code"))
 
 
-def _lines(sources: Sources) -> DataFrame:
-    """The largest lookup by far. Its copies are merged early only if they could overload a task."""
-    lines = numbered(identified_lines(sources))
-    return lines.distinct() if is_skewed(lines, ["order_number"]) else lines
-
-
 SELLER = Lookup("seller", real_sellers, {"id": "customer_id"}, required=True)
 CHECKOUT = Lookup("checkout", itemgetter("order_checkouts"), {"order_number": "order_number"})
 ADDRESS = Lookup(
@@ -73,8 +69,12 @@ STORE = Lookup("store", itemgetter("storefronts"), {"hash": "product_hash"})
 STORE_OWNER = Lookup("store_owner", itemgetter("sellers"), {"id": "store_customer_id"})
 LEAD = Lookup("lead", itemgetter("storefronts"), {"hash": "checkout_source_hash"})
 LEAD_OWNER = Lookup("lead_owner", itemgetter("sellers"), {"id": "lead_customer_id"})
+LISTED_TIER = Lookup("lead", Sources.listed_tiers, {"hash": "checkout_source_hash"})
 DEALER = Lookup("dealer", _dealers, {"cid": "customer_id"})
-LINE = Lookup("line", _lines, {"order_number": "order_number"}, required=True, merge_copies=False)
+# By far the largest lookup. Its copies are merged after the join has dropped most of its rows.
+LINE = Lookup(
+    "line", identified_lines, {"order_number": "order_number"}, required=True, merge_copies=False
+)
 LINE_DISCOUNT = Lookup(
     "discount",
     itemgetter("line_discounts"),
@@ -107,6 +107,7 @@ JOIN_ORDER = (
     STORE_OWNER,
     LEAD,
     LEAD_OWNER,
+    LISTED_TIER,
     DEALER,
     LINE,
     LINE_DISCOUNT,

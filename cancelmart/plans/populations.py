@@ -77,15 +77,14 @@ def narrowed_to(orders: DataFrame, sources: Sources, *tables: str) -> Sources:
 
 
 def lines_of(orders: DataFrame, sources: Sources, *line_columns: str) -> DataFrame:
-    """The stored `orders` with their identified lines, distinct in the named columns or in all.
+    """Distinct stored `orders` with their identified lines, distinct in the named columns or all.
 
-    Copies are merged before the join. They compress to almost nothing in a shuffle, so Spark would
-    not notice that a task is overloaded with them.
+    Copies are merged after the join, so the lines of other orders are shuffled once at most.
     """
     lines = identified_lines(narrowed_to(orders, sources, "order_lines"))
     if line_columns:
         lines = lines.select("order_number", *line_columns)
-    return join_on(lines.distinct(), orders, ["order_number"])
+    return join_on(lines, orders, ["order_number"]).distinct()
 
 
 def real_canceled_lines(sources: Sources, *order_columns: str) -> DataFrame:

@@ -65,13 +65,14 @@ def canceled_orders_publish(
     location: str,
     warehouse_dir: str | None = None,
     cutoffs: Sequence[datetime | None] = (PREVIOUS_CUTOFF, None),
+    tier_list: str | None = None,
 ) -> DataFrame:
     """Publish one version of the fact table per cutoff and return the live account columns.
 
     Each version is built from the feed records loaded before its cutoff, apart from the live table,
     and then replaces it as a whole.
     """
-    sources, warehouse = Sources(spark, location), Warehouse(spark, warehouse_dir)
+    sources, warehouse = Sources(spark, location, tier_list), Warehouse(spark, warehouse_dir)
     for cutoff in cutoffs:
         build_and_publish(sources.as_of(cutoff), warehouse)
     return warehouse.table(LIVE_TABLE).read().select(*ACCOUNT_VIEW)

@@ -79,7 +79,7 @@ def build_report(orders: DataFrame, sources: Sources, keep: Sequence[str] = ())
         enrichment.type_facet(),
         enrichment.attribution_facet(),
         enrichment.label_facet(),
-        enrichment.tier_facet(),
+        enrichment.tier_facet(sources),
         enrichment.order_facet(),
         enrichment.shipping_discount_facet(),
     )
@@ -119,11 +119,14 @@ def rebuild_report(sources: Sources, warehouse: Warehouse, name: str = REPORT_TA
 
 
 def canceled_orders_report(
-    spark: SparkSession, location: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    location: str,
+    warehouse_dir: str | None = None,
+    tier_list: str | None = None,
 ) -> DataFrame:
     """Rebuild and store the item-level report, and return an overview of every stored row.
 
     The order table is brought up to date first. All 66 columns are in the stored table `report`.
     """
-    report = rebuild_report(Sources(spark, location), Warehouse(spark, warehouse_dir))
+    report = rebuild_report(Sources(spark, location, tier_list), Warehouse(spark, warehouse_dir))
     return report.read().select(*(PREFIX + name for name in _OVERVIEW))

@@ -10,13 +10,17 @@ import pyarrow as pa
 
 from cancelmart import sql_specs
 from cancelmart.operators import skew
+from cancelmart.plans.lookups import HOT_LOOKUPS_SETTING, JOIN_ORDER
 from cancelmart.sources.schemas import SCHEMAS
 from cancelmart.storage import Table
 
 # Settings under which small tables take the ways that large ones with hot keys would.
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-ALWAYS_COUNTED = {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "1"}
-ALWAYS_SKEWED = ALWAYS_COUNTED | {skew.FACTOR_SETTING: "0", skew.MIN_ROWS_SETTING: "0"}
+ALWAYS_SKEWED = {
+    skew.FACTOR_SETTING: "0",
+    skew.MIN_ROWS_SETTING: "0",
+    HOT_LOOKUPS_SETTING: ",".join(lookup.prefix for lookup in JOIN_ORDER),
+}
 
 
 class Stopped(Exception):

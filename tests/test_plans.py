@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from cancelmart.operators.joins import join_on, left_join_hot_right
 from cancelmart.operators.ordered import Ordering
 from cancelmart.operators.skew import is_skewed
-from cancelmart.plans.enrichment import order_type_classification
-from cancelmart.plans.orders import build_orders
+from cancelmart.plans.enrichment import (
+    attribution_facet,
+    enrich,
+    item_facet,
+    order_facet,
+    order_type_classification,
+)
+from cancelmart.plans.orders import build_orders, load_orders, unstored_orders
+from cancelmart.plans.populations import real_canceled_lines
 from cancelmart.plans.report import build_report
 from cancelmart.quality.checks import evaluate
 from cancelmart.quality.quarantine import LINE_CHECKS
 from cancelmart.sources import Sources
 from cancelmart.storage import materialize
-from tests.support import ALWAYS_COUNTED, NO_BROADCAST, final_plan, settings, values
+from tests.support import NO_BROADCAST, final_plan, settings, values
 
 SMALL_PARTITIONS = {
     "spark.sql.shuffle.partitions": "32",
@@ -44,9 +51,40 @@ def test_a_facet_reads_only_its_own_columns(spark, sources):
     assert "buyer_comments" not in plan and "sellers" not in plan
 
 
-def test_the_report_forces_no_broadcast_and_compares_no_comments(sources):
+def test_a_later_load_scans_each_feed_once(sources, warehouse):
+    table = warehouse.table("orders")
+    load_orders(sources, table)
+    plan = final_plan(unstored_orders(sources, table))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (3, 3)
+
+
+def test_the_lines_of_other_orders_are_shuffled_once_at_most(sources):
+    above_join, below_join = final_plan(real_canceled_lines(sources)).split("SortMergeJoin")
+    assert re.search("HashAggregate.*price", above_join)
+    assert not re.search("(Aggregate|Exchange).*price", below_join)
+
+
+def test_planning_the_lookups_counts_nothing(spark, sources):
+    orders, facets = build_orders(sources), (order_facet(), attribution_facet(), item_facet())
+    enrich(orders, sources, *facets)
+    spark.sparkContext.setJobGroup("planning", "with all tables opened")
+    enrich(orders, sources, *facets)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+
+
+def test_rows_with_a_null_key_are_spread_over_all_tasks(spark):
+    rows = spark.range(4000).withColumn("key", F.when(F.col("id") < 10, F.col("id")))
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_on(rows, spark.range(5).toDF("key"), ["key"], "left", spread_nulls_by="id")
+        loads = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(loads) == 4000 and max(loads) < 1200
+
+
+def test_the_report_broadcasts_only_its_key_filter_and_compares_no_comments(sources):
     plan = final_plan(build_report(materialize(build_orders(sources)), sources))
-    assert not re.search("Broadcast|Cartesian|SinglePartition|EvalPython", plan)
+    assert all("_word" in join for join in re.findall(r"Broadcast\w+Join.*", plan))
+    assert not re.search("Cartesian|SinglePartition|EvalPython", plan)
     assert not re.search("Aggregate.*(cancel_note|buyer_comments)", plan)
 
 
@@ -82,7 +120,7 @@ def test_a_hot_key_is_split_on_the_lookup_side_of_a_left_join(spark):
 
 def test_a_hot_group_is_sliced_and_even_groups_are_not(spark):
     rows = hot_rows(spark, 400_000)
-    with settings(spark, ALWAYS_COUNTED | {"spark.sql.shuffle.partitions": "12"}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "12"}):
         assert not is_skewed(rows, ["n"])
         sliced = Ordering(["key"], ["n"]).split(rows)
     (largest,) = sliced.groupBy(*sliced.drop("n").columns).count().agg(F.max("count")).first()

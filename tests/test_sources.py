@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from cancelmart.functions.feed import PARTITION_COLUMNS
+from cancelmart.plans.enrichment import channel_tier
+from cancelmart.plans.report import canceled_orders_report
 from cancelmart.sources import SchemaError, Sources
 from cancelmart.sources.schemas import SCHEMAS
-from tests.rows import owned_brand, record, seller, storefront
+from tests.rows import checkout, line, owned_brand, record, seller, storefront
 from tests.support import settings, values
 
 
@@ -65,9 +67,20 @@ def test_a_cutoff_hides_later_feed_records_but_no_lookup_rows(inputs):
 def test_the_tier_list_replaces_the_stored_tiers(spark, inputs, tmp_path):
     stores = [storefront("a", "Webstore"), storefront("b", "Webstore", tier_category="Tier 1")]
     tier_list = tmp_path / "tiers.csv"
-    tier_list.write_text("hash,category\na,Tier 1\na,Tier 1\nunknown,Tier 2\n")
-    sources = Sources(spark, inputs(storefronts=stores).location, str(tier_list))
-    assert values(sources["storefronts"], "hash", "tier_category") == [("a", "Tier 1"), ("b", None)]
+    tier_list.write_text("hash,category\na,Tier 1\na,Tier 1\nunknown,Tier 1\nunknown,Tier 2\n")
+    leads = ["a", "b", "unknown"]
+    sources = inputs(
+        storefronts=stores,
+        order_feed=[record(number, lead) for number, lead in enumerate(leads)],
+        order_checkouts=[checkout(lead, source_hash=lead) for lead in leads],
+        order_lines=[line("1", lead) for lead in leads],
+        sellers=[seller(1)],
+    )
+    expected = [("a", "Tier 1"), ("b", "Other"), ("unknown", "Other"), ("unknown", "Tier 1")]
+    tiers = channel_tier(spark, sources.location, str(tier_list))
+    assert values(tiers, "order_number", "channel_tier") == expected
+    report = canceled_orders_report(spark, sources.location, tier_list=str(tier_list))
+    assert values(report, "sales_order_identifier", "sales_order_channel_tier") == expected
 
 
 def test_files_that_land_during_a_job_are_seen_only_after_reopening(spark, inputs, tmp_path):
