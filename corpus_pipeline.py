@@ -18,7 +18,7 @@ from cancelmart.storage import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rules learned from the folder's labels reject. Null scores as the empty text."""
+    """Drop what the rules learned from the folder's labels reject. Null scores as empty text."""
     return drop_low_quality(docs, quality_model(spark, sf_dir), MIN_QUALITY)
 
 
