@@ -1,7 +1,7 @@
 """Build, check and publish the fact table of canceled orders, and run the jobs around it.
 
 The exit status is 0 on success, 1 if a job fails, 2 if settings or input schemas are wrong, and
-3 if everything was stored but a check or a source's freshness ended in an error.
+3 if a check, or the freshness of a source or of the report, ended in an error.
 """
 
 import inspect
@@ -15,8 +15,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from cancelmart.config import Config, ConfigError
+from cancelmart.feeds.intake import take_in
+from cancelmart.functions.times import utc_now
 from cancelmart.jobs import JOBS, STREAMS
 from cancelmart.plans.refresh import STAGES, Refresh
+from cancelmart.plans.restatement import restate_tiers
 from cancelmart.quality.verdict import QualityError
 from cancelmart.session import build_session
 from cancelmart.sources import SchemaError, Sources
@@ -73,6 +76,24 @@ def _rollback(arguments: Namespace) -> None:
     _open_refresh(arguments).roll_back(arguments.run)
 
 
+def _compact(arguments: Namespace) -> None:
+    """Fold the order table's small files into monthly partitions."""
+    _open_refresh(arguments).compact()
+
+
+def _intake(arguments: Namespace) -> None:
+    """Judge the feeds by their files' times and load the new orders, without the later stages."""
+    spark = build_session(arguments.master)
+    take_in(Sources(spark, arguments.sources), Warehouse(spark, arguments.warehouse))
+
+
+def _restate(arguments: Namespace) -> None:
+    """Publish the fact table anew with a tier list, and list each order's old and new tiers."""
+    spark = build_session(arguments.master)
+    sources, warehouse = Sources(spark, arguments.sources), Warehouse(spark, arguments.warehouse)
+    _deliver(restate_tiers(sources, warehouse, arguments.tier_list), arguments)
+
+
 def _unused(arguments: Namespace) -> None:
     """List the data folders of old versions and stopped writes. Nothing is removed."""
     warehouse = Warehouse(build_session(arguments.master), Config.load(arguments.config).warehouse)
@@ -101,6 +122,8 @@ def _run(arguments: Namespace) -> None:
         raise ConfigError(f"{arguments.job} has no option {', '.join(sorted(unknown))}")
     if "strict" in _options(job):
         options.setdefault("strict", True)
+    if "now" in _options(job):
+        options.setdefault("now", utc_now())
     try:
         result = job(build_session(arguments.master), arguments.sources, **options)
     except QualityError as error:
@@ -147,6 +170,9 @@ def _parser() -> ArgumentParser:
 
     configured = ArgumentParser(add_help=False)
     configured.add_argument("config", help="TOML file with the input and warehouse locations")
+    located = ArgumentParser(add_help=False)
+    located.add_argument("sources", help="folder of the input tables")
+    located.add_argument("warehouse", help="folder of the result tables, under their default names")
     delivering = ArgumentParser(add_help=False)
     delivering.add_argument("--output", metavar="FOLDER", help="write the result as Parquet")
     delivering.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
@@ -166,12 +192,15 @@ def _parser() -> ArgumentParser:
         "--loaded-before",
         type=datetime.fromisoformat,
         metavar="TIME",
-        help="read the feeds up to this load time (UTC), which later runs then start from",
+        help="read the feeds up to this load time (UTC)",
     )
 
     add("status", _status, configured)
     add("changes", _changes, configured, delivering)
     add("rollback", _rollback, configured).add_argument("run", type=int, help="the run to restore")
+    add("compact", _compact, configured)
+    add("intake", _intake, located)
+    add("restate", _restate, located, delivering).add_argument("tier_list", help="a CSV file")
 
     unused = add("unused", _unused, configured)
     unused.add_argument("--keep-runs", type=int, default=3, metavar="N", help="versions to keep")

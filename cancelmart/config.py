@@ -15,6 +15,8 @@ from cancelmart.plans.publish import LIVE_TABLE
 from cancelmart.plans.report import REPORT_TABLE
 from cancelmart.quality.freshness import SOURCE_LIMITS, Limits
 
+_SWITCHES = ("freshness_by_files", "strict_partitions")
+
 
 class ConfigError(ValueError):
     """A setting is missing, unknown or malformed."""
@@ -46,6 +48,8 @@ class Config:
         view_schema: a catalog schema in which to keep a view of each stage's table.
         tables: names of the result tables.
         freshness: the sources to watch, with their limits.
+        freshness_by_files: judge every source by its files' modification times, not by `loaded_at`.
+        strict_partitions: refuse the order load if a record's partition text is not a number.
     """
 
     sources: str
@@ -54,6 +58,8 @@ class Config:
     view_schema: str | None = None
     tables: TableNames = TableNames()
     freshness: Mapping[str, Limits] = field(default_factory=SOURCE_LIMITS.copy)
+    freshness_by_files: bool = False
+    strict_partitions: bool = False
 
     @classmethod
     def load(cls, path: str | Path) -> Config:
@@ -62,8 +68,11 @@ class Config:
             settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
             tables = TableNames(**settings.pop("tables", {}))
             limits = {name: Limits(**own) for name, own in settings.pop("freshness", {}).items()}
+            switches = {name: settings.pop(name, False) for name in _SWITCHES}
+            if not all(isinstance(value, bool) for value in switches.values()):
+                raise ValueError(f"{' and '.join(_SWITCHES)} are true or false")
             texts = {name: Template(text).substitute(os.environ) for name, text in settings.items()}
-            return cls(**texts, tables=tables, freshness=limits or SOURCE_LIMITS)
+            return cls(**texts, **switches, tables=tables, freshness=limits or SOURCE_LIMITS)
         except KeyError as error:
             raise ConfigError(f"{path}: environment variable {error} is not set") from error
         except (OSError, TypeError, ValueError) as error:

@@ -19,7 +19,9 @@ from cancelmart.feeds import arrival, history, landing, order_state, promotions
 from cancelmart.models import costs, forecast, reasons, risk, segments
 from cancelmart.plans import (
     backfill,
+    compaction,
     enrichment,
+    extracts,
     incremental_fact,
     mart,
     orders,
@@ -36,10 +38,13 @@ _ALL = (
     orders.canceled_order_base_incremental,
     orders.incremental_load_restart,
     orders.pending_order_load,
+    orders.strict_partition_check,
+    compaction.order_table_compaction,
     report.canceled_orders_report,
     mart.canceled_orders_mart,
     publish.canceled_orders_publish,
     refresh.canceled_orders_refresh,
+    extracts.manufacturer_extracts,
     enrichment.order_type_classification,
     enrichment.storefront_roles,
     enrichment.channel_attribution,

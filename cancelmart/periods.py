@@ -12,6 +12,9 @@ PREVIOUS_CUTOFF = datetime(2024, 5, 1)
 # None sees everything.
 REPLAY_CUTOFFS = (datetime(2024, 3, 1), PREVIOUS_CUTOFF, None)
 
+# The first days of February to June, for a load per month.
+MONTHLY_CUTOFFS = tuple(datetime(2024, month, 1) for month in range(2, 7))
+
 # Models learn from what happened before this time and are judged on what came after.
 TRAINING_END = datetime(2024, 5, 1)
 

@@ -1,5 +1,7 @@
 """The fact table: the report's rows under the column names that its readers know."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cancelmart.functions.times import utc_now
@@ -121,14 +123,21 @@ def build_fact(sources: Sources) -> DataFrame:
     return to_fact(build_report(materialize(build_orders(sources)), sources))
 
 
-def stage_fact(report: Table, staging: Table, verdicts: Table, run: int | None = None) -> Verdict:
+def stage_fact(
+    report: Table,
+    staging: Table,
+    verdicts: Table,
+    run: int | None = None,
+    now: datetime | None = None,
+) -> Verdict:
     """Rebuild `staging` from the stored report, and tell whether that was fresh and had rows.
 
-    This step may be scheduled apart from the report, hence the check. A stale report is recorded in
-    `verdicts` but still used.
+    This step may be scheduled apart from the report, hence the check: the age of the report's files
+    at `now`, by default the clock. A stale report is recorded in `verdicts` but still used.
     """
-    rows = report.read()
-    verdict = record(judge_freshness(report.name, file_times(rows), HOURLY, utc_now()), verdicts)
+    rows, run = report.read(), run or max(staging.last_run(), verdicts.last_run()) + 1
+    age = judge_freshness(report.name, file_times(rows), HOURLY, now or utc_now())
+    verdict = record(age, verdicts, run)
     staging.replace(to_fact(rows), run)
     return verdict
 
@@ -138,14 +147,18 @@ def canceled_orders_mart(
     location: str,
     warehouse_dir: str | None = None,
     report_table: str = REPORT_TABLE,
+    tier_list: str | None = None,
+    now: datetime | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Rebuild and store the staging fact table, and return the item columns of every stored row.
 
-    It is made from the stored `report_table`, which is built first if it is missing.
+    It is made from the stored `report_table`, which is built first if it is missing or a
+    `tier_list` is given. A stale or empty report is logged, and raised if `strict`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     report, staging = warehouse.table(report_table), warehouse.table(STAGING_TABLE)
-    if not report.exists():
-        rebuild_report(Sources(spark, location), warehouse, report_table)
-    stage_fact(report, staging, warehouse.table(REPORT_FRESHNESS_TABLE))
+    if tier_list or not report.exists():
+        rebuild_report(Sources(spark, location, tier_list), warehouse, report_table)
+    stage_fact(report, staging, warehouse.table(REPORT_FRESHNESS_TABLE), now=now).outcome(strict)
     return staging.read().select(*ITEM_VIEW)

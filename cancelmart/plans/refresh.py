@@ -13,6 +13,7 @@ from cancelmart.functions.times import utc_now
 from cancelmart.operators.diff import both_versions, changed_keys
 from cancelmart.operators.joins import union_all
 from cancelmart.periods import PREVIOUS_CUTOFF, SNAPSHOT_TIME
+from cancelmart.plans.compaction import compact_orders
 from cancelmart.plans.mart import REPORT_FRESHNESS_TABLE, stage_fact
 from cancelmart.plans.orders import load_orders
 from cancelmart.plans.publish import publish
@@ -39,7 +40,7 @@ class Refresh:
 
     Args:
         loaded_before: ignore feed records loaded at or after this time.
-        now: the time against which the sources' age is judged; by default the clock.
+        now: the time against which sources and report are judged; by default the clock.
         full_refresh: rebuild the order table instead of adding to it.
     """
 
@@ -59,6 +60,7 @@ class Refresh:
         self._warehouse = Warehouse(spark, config.warehouse)
         names = {"freshness": FRESHNESS_TABLE, **vars(config.tables), "checks": CHECK_TABLE}
         self.tables = {stage: self._warehouse.table(names[stage]) for stage in STAGES}
+        self._report_verdicts = self._warehouse.table(REPORT_FRESHNESS_TABLE)
         self._steps: dict[str, Callable[[int], None]] = {
             "freshness": self._record_freshness,
             "base": self._load_orders,
@@ -106,9 +108,16 @@ class Refresh:
         self._expose_after("live")
         return run
 
+    def compact(self) -> int:
+        """Rewrite the order table by month, as a run of its own, and return its number."""
+        run = self._last_run() + 1
+        compact_orders(self.tables["base"], run=run)
+        self._expose_after("base")
+        return run
+
     def verdicts(self, run: int) -> list[Verdict]:
-        """The freshness and check results that a run has stored."""
-        tables = (self.tables["freshness"], self.tables["checks"])
+        """The freshness of sources and report, and the check results, that a run has stored."""
+        tables = (self.tables["freshness"], self._report_verdicts, self.tables["checks"])
         return [Verdict.stored(table, run) for table in tables if table.has_finished(run)]
 
     def control_totals(self, run: int) -> DataFrame:
@@ -133,7 +142,7 @@ class Refresh:
         )
 
     def _last_run(self) -> int:
-        return max(table.last_run() for table in self.tables.values())
+        return max(table.last_run() for table in (*self.tables.values(), self._report_verdicts))
 
     def _execute(self, stage: str, run: int) -> None:
         log.info("run %d: %s", run, stage)
@@ -145,18 +154,25 @@ class Refresh:
             self.tables[stage].expose(self._config.view_schema)
 
     def _record_freshness(self, run: int) -> None:
-        ages = judge_sources(self._sources, self._config.freshness, self._now or utc_now())
+        limits, by_files = self._config.freshness, self._config.freshness_by_files
+        ages = judge_sources(self._sources, limits, self._now or utc_now(), by_files=by_files)
         record(ages, self.tables["freshness"], run)
 
     def _load_orders(self, run: int) -> None:
-        load_orders(self._sources, self.tables["base"], run, full_refresh=self._full_refresh)
+        load_orders(
+            self._sources,
+            self.tables["base"],
+            run,
+            full_refresh=self._full_refresh,
+            strict_partitions=self._config.strict_partitions,
+        )
 
     def _build_report(self, run: int) -> None:
         self.tables["report"].replace(build_report(self.tables["base"].read(), self._sources), run)
 
     def _stage_fact(self, run: int) -> None:
-        verdicts = self._warehouse.table(REPORT_FRESHNESS_TABLE)
-        stage_fact(self.tables["report"], self.tables["mart"], verdicts, run)
+        report, staging = self.tables["report"], self.tables["mart"]
+        stage_fact(report, staging, self._report_verdicts, run, self._now)
 
     def _publish(self, run: int) -> None:
         publish(self.tables["mart"], self.tables["live"], run)

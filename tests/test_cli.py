@@ -1,5 +1,6 @@
 """The command line and its settings file."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -68,6 +69,36 @@ def test_refresh_publishes_and_tells_of_failed_checks_by_its_status(config, ware
     assert (runs["mart"], runs["live"]) == ("2", "3")
 
 
+def test_a_stale_report_fails_the_mart_stage(config, warehouse):
+    for stage in ("base", "report", "mart"):
+        assert main(["refresh", config, "--stage", stage]) == 0
+    for file in Path(warehouse.root, "report").rglob("*.parquet"):
+        os.utime(file, (0, 0))
+    assert main(["refresh", config, "--stage", "mart"]) == CHECKS_FAILED
+
+
+def test_the_refresh_can_judge_sources_by_their_files(location, warehouse, tmp_path):
+    path, limits = tmp_path / "settings.toml", "{warn_after_hours = 1, error_after_hours = 2}"
+    for by_files, status in [("false", CHECKS_FAILED), ("true", 0), ("'no'", BAD_SETUP)]:
+        path.write_text(
+            f"sources = '{location}'\nwarehouse = '{warehouse.root}'\n"
+            f"freshness_by_files = {by_files}\nfreshness.order_feed = {limits}"
+        )
+        assert main(["refresh", str(path), "--stage", "freshness"]) == status
+
+
+def test_run_judges_freshness_by_the_clock(location, warehouse):
+    main(["run", "source_freshness", location, "--warehouse", warehouse.root])
+    verdicts = warehouse.table("source_freshness").read().where("source_table = 'sellers'")
+    assert values(verdicts, "status") == ["error"]
+
+
+def test_intake_loads_despite_an_empty_feed_and_compact_keeps_the_rows(config, location, warehouse):
+    assert main(["intake", location, warehouse.root]) == CHECKS_FAILED
+    assert main(["compact", config]) == 0
+    assert values(warehouse.table("orders").read(), "order_number") == ["A", "B"]
+
+
 def test_stream_catches_up(config, warehouse):
     assert main(["stream", config, "canceled_order_stream"]) == 0
     assert values(warehouse.table("canceled_order_stream").read(), "order_number") == ["A", "B"]

@@ -7,9 +7,11 @@ import pytest
 
 from cancelmart.functions.feed import PARTITION_COLUMNS, partition_ordinal
 from cancelmart.plans.backfill import backfill_fees
+from cancelmart.plans.compaction import compact_orders, monthly_files
 from cancelmart.plans.orders import build_orders, load_orders, unstored_orders
+from cancelmart.quality.verdict import QualityError
 from tests.rows import extra, record
-from tests.support import Stopped, final_plan, stopping_at, values
+from tests.support import Stopped, assert_same_rows, stopping_at, values
 
 FEBRUARY, MARCH = datetime(2024, 2, 1), datetime(2024, 3, 1)
 LATE = {"loaded_at": "2024-02-15 00:00"}
@@ -103,7 +105,7 @@ def test_the_first_write_wins_until_a_full_refresh(late_arrivals, warehouse):
     assert values(table.read(), *columns) == [("earlier", 1), ("new", 1)]
 
 
-def test_a_stopped_load_does_not_move_the_bookmark(late_arrivals, warehouse):
+def test_a_stopped_load_is_repeated_under_the_same_number(late_arrivals, warehouse):
     table = warehouse.table("orders")
     load_orders(late_arrivals.as_of(FEBRUARY), table)
     with stopping_at("orders"), pytest.raises(Stopped):
@@ -112,12 +114,53 @@ def test_a_stopped_load_does_not_move_the_bookmark(late_arrivals, warehouse):
     assert values(table.read(), "order_number") == ["A", "B"]
 
 
-def test_later_runs_push_the_bookmark_into_the_scan(late_arrivals, warehouse):
+def test_a_record_with_an_old_load_time_that_lands_between_runs_is_stored(inputs, warehouse):
+    table, known = warehouse.table("orders"), [record(5, "A")]
+    cutoff = MARCH.replace(tzinfo=timezone(timedelta(hours=2)))
+    load_orders(inputs(order_feed=known).as_of(cutoff), table)
+    sources = inputs(order_feed=[*known, record(1, "held", loaded_at="2024-01-02 00:00")])
+    assert values(unstored_orders(sources, table), "order_number") == ["held"]
+    load_orders(sources.as_of(MARCH), table)
+    assert values(table.read(), "order_number", "run_number") == [("A", 1), ("held", 2)]
+
+
+def test_a_strict_load_is_refused_whole_and_names_the_records(inputs, warehouse):
     table = warehouse.table("orders")
-    load_orders(late_arrivals.as_of(FEBRUARY.replace(tzinfo=timezone(timedelta(hours=2)))), table)
-    pending = unstored_orders(late_arrivals, table)
-    assert "GreaterThanOrEqual(feed_id,2)" in final_plan(pending)
-    assert values(pending, "order_number") == ["B"]
+    readable = [
+        record(1, "A", partition_1="1"),
+        record(2, "B", partition_1=None),
+        record(3, "C", partition_1="xx", order_status="Placed"),
+    ]
+    load_orders(inputs(order_feed=readable), table, strict_partitions=True)
+    faulty = inputs(
+        order_feed=[*readable, record(4, "D"), *[record(5, "A", partition_2=" 5")] * 2],
+        order_extras=[extra(6, None, **dict.fromkeys(PARTITION_COLUMNS, ""))],
+    )
+    with pytest.raises(QualityError, match="2 records") as refusal:
+        load_orders(faulty, table, strict_partitions=True)
+    named = refusal.value.verdicts[0].results
+    assert values(named, *named.columns) == [
+        ("order_extras", 6, None, "", 1),
+        ("order_feed", 5, "A", "202401 5", 2),
+    ]
+    assert values(table.read(), "order_number") == ["A", "B"]
+
+
+def test_compaction_changes_no_row_and_survives_a_stop(inputs, warehouse):
+    feed = [record(1, "A"), record(2, None), record(3, "B", **LATE)]
+    feed += [record(4, "C", updated_ts="2024-02-01", **LATE), record(5, "D", loaded_at=MARCH)]
+    sources, table = inputs(order_feed=feed), warehouse.table("orders")
+    for cutoff in (FEBRUARY, MARCH):
+        load_orders(sources.as_of(cutoff), table)
+    before = table.read().toArrow()
+    with stopping_at("orders"), pytest.raises(Stopped):
+        compact_orders(table)
+    assert values(monthly_files(table.read()), "row_count", "file_count") == [(1, 1), (4, 2)]
+    compact_orders(table)
+    assert values(monthly_files(table.read()), "row_count", "file_count") == [(1, 1), (4, 1)]
+    assert_same_rows(table.read().toArrow(), before)
+    load_orders(sources, table)
+    assert values(table.read(), "order_number") == [None, None, None, "A", "B", "C", "D"]
 
 
 def test_every_run_adds_the_first_unnumbered_record_that_it_can_see(inputs, warehouse):
@@ -148,3 +191,18 @@ def test_the_backfill_fills_only_null_fees_and_can_be_repeated(late_arrivals, wa
             ("new", 1, "inserted"),
             ("stored", 1, "backfilled"),
         ]
+
+
+def test_the_backfill_rewrites_only_the_months_that_change(inputs, warehouse):
+    feed = [record(1, "A"), record(2, "B"), record(3, "C", updated_ts="2024-02-01")]
+    table, versions = warehouse.table("orders"), []
+    for extras in ([], [extra(1, "A")], [extra(1, "A")]):
+        backfill_fees(inputs(order_feed=feed, order_extras=extras), table)
+        versions.append(table.receipt().folders)
+    (january, february), merged, repeated = versions
+    assert january not in merged and february in merged and repeated == merged
+    assert values(table.read(), "order_number", "retail_delivery_fee") == [
+        ("A", 1),
+        ("B", None),
+        ("C", None),
+    ]

@@ -37,8 +37,8 @@ def test_a_run_that_stops_in_every_stage_is_resumed_and_redoes_none(spark, sourc
     resumed = Refresh(spark, config)
     assert resumed.run() == 1
     assert values(warehouse.table("cancellations").read(), "order_id") == ["A", "B"]
-    freshness, checks = resumed.verdicts(1)
-    assert freshness.errors and checks.errors
+    freshness, report, checks = resumed.verdicts(1)
+    assert freshness.errors and checks.errors and not report.errors
     assert dict(checks.results.groupBy("table_name").count().collect()) == {
         "orders": 31,
         "report": 59,

@@ -1,15 +1,18 @@
 """Tables that change only when a run finishes, and the shared scratch space."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
+from cancelmart.plans.extracts import read_extracts, write_extracts
 from cancelmart.plans.publish import publish
 from cancelmart.storage import MissingTableError, Scratch, Warehouse, files, materialize
 from cancelmart.storage.scratch import CHECKPOINT_SETTING, shared_folder
-from tests.support import Stopped, stopping_at, values
+from cancelmart.storage.warehouse import MAX_FOLDERS
+from tests.support import Stopped, assert_same_rows, stopping_at, values
 
 
 def test_runs_replace_or_append_and_earlier_versions_stay_readable(spark, warehouse):
@@ -21,6 +24,32 @@ def test_runs_replace_or_append_and_earlier_versions_stay_readable(spark, wareho
     assert values(table.read_added(2), "id") == [5]
 
 
+def test_fifty_appends_leave_few_folders_and_the_large_one_untouched(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.append(spark.range(100, 100_000))
+    (large,) = table.receipt().folders
+    for number in range(50):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        assert len(table.receipt().folders) <= MAX_FOLDERS
+    assert table.receipt().folders[0] == large
+    assert values(table.read().where("id < 100"), "id") == list(range(50))
+    assert values(table.read_added(MAX_FOLDERS + 1), "id") == [MAX_FOLDERS - 1]
+
+
+def test_extracts_keep_every_value_and_one_folder_per_manufacturer(spark, warehouse):
+    texts = [None, "", " a ", 'a,"b"', '""', '"', "a\nb", "a\r\nb", "\r", "\\", "#é😀\t", "null"]
+    owners = ["", "M", "m", "a/b=c", None]
+    time = datetime(2024, 1, 2, 3, 4, 5, 6)
+    rows = [(text, owner, time) for text in texts for owner in owners]
+    fact = spark.createDataFrame(rows, "note string, franchiser_id string, time timestamp_ntz")
+    extracts = warehouse.table("extracts")
+    for _ in range(2):
+        write_extracts(fact.coalesce(1), extracts)
+    assert len(extracts.receipt().folders) == 4
+    owned = fact.dropna(subset="franchiser_id")
+    assert_same_rows(read_extracts(extracts).toArrow(), owned.toArrow())
+
+
 def test_repeating_a_finished_run_changes_nothing(spark, warehouse):
     table = warehouse.table("numbers")
     table.append(spark.range(1), run=1)
