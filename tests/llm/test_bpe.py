@@ -19,7 +19,7 @@ from tests.llm.support import assert_passed_through, by_id, documents, odd_docum
 
 TRICKY = [
     *["'ll", "'s", "re", "  ", "\r\n", "the", " the", "12", *"'l \n\t.,0"],
-    *["é", "😀", "中文", "\xa0", "\u3000", "\x1c", "\x00", "<|endoftext|>", "<|", "a" * 150, " " * 130],
+    *["中文", "<|endoftext|>", "<|", "a" * 150, " " * 130, *"é😀\xa0\N{IDEOGRAPHIC SPACE}\x1c\x00"],
 ]
 tricky_texts = st.lists(st.sampled_from(TRICKY), max_size=200).map("".join)
 

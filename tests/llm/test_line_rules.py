@@ -28,7 +28,8 @@ def normalized(line):
 
 
 def test_counts_follow_their_definitions(spark):
-    draw, pieces = random.Random(1), ["a ", "a ", "a\n", "b\n", "😀#\t", "\r\n", "\xa0", "<|", "\x1c"]
+    draw = random.Random(1)
+    pieces = ["a ", "a ", "a\n", "b\n", "😀#\t", "\r\n", "\xa0", "<|", "\x1c"]
     texts = ["".join(draw.choices(pieces[: 2 + n % 8], k=n % 90)) for n in range(400)]
     rows = by_id(with_repetition(documents(spark, texts)))
     assert [[row[name] for name in COUNTS] for row in rows] == [*map(plain_counts, texts)]
