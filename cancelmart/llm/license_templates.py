@@ -19,12 +19,15 @@ _NAMES = {
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"],
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3"],
     "ISC": ["ISC License"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
     "Unlicense": ["Unlicense"],
 }
@@ -32,8 +35,10 @@ _NAMES = {
 # Name, version and date in the titles of the GNU licences, and the header that they recommend.
 _GNU = {
     "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
 }
@@ -70,6 +75,9 @@ _WORDINGS = {
         to whom the Software is furnished to do so, subject to the following conditions: The above
         copyright notice and this permission notice shall be included in all copies or substantial
         portions of the Software.""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1
+        (the "License"); you may not use this file except in compliance with the License. You may
+        obtain a copy of the License at http://www.mozilla.org/MPL/""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
         v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
         http://mozilla.org/MPL/2.0/.""",
