@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from cancelmart.llm.arrays import let
 from cancelmart.llm.frames import evaluated_once, packed, text_or_empty, unpacked
-from cancelmart.llm.sampling import labelled_sample
+from cancelmart.llm.sampling import in_fixed_order, labelled_sample
 from cancelmart.storage import Scratch
 
 _BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
-_TRAINING_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -118,15 +117,14 @@ def fit_quality(
         statistics = sample.drop("row").columns
         sample = scratch.save(sample.select("row.label", *statistics))
         rows, good = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        # The forest draws its random numbers per partition, so the rows get a fixed arrangement.
-        sample = sample.repartition(1).sortWithinPartitions(F.xxhash64(*sample.columns))
+        sample = in_fixed_order(sample)
         rules = _tree_paths(sample, statistics, training) if 0 < good < rows else []
         if not rules:
             return RuleEnsemble(math.log((good + 1) / (rows - good + 1)), {})
 
         lasso = LogisticRegression(
             regParam=training.lasso, elasticNetParam=1.0, maxIter=training.iterations, tol=1e-4
-        ).fit(_features(sample.repartition(_TRAINING_TASKS), [_holds(rule) for rule in rules]))
+        ).fit(_features(sample, [_holds(rule) for rule in rules]))
     weighted = zip(rules, lasso.coefficients.toArray().tolist(), strict=True)
     return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weighted if weight})
 

@@ -40,3 +40,11 @@ def sample_per_class(examples: DataFrame, max_rows: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("label").orderBy("lot", "text"))
     ranked = thinned.distinct().withColumn("place", place)
     return ranked.where(F.col("place") <= max_rows).select("label", "text")
+
+
+def in_fixed_order(sample: DataFrame) -> DataFrame:
+    """A bounded sample's features as one partition in an order given by their values.
+
+    Spark ML draws random numbers and adds up per partition, so only this makes a fit repeatable.
+    """
+    return sample.repartition(1).sortWithinPartitions(F.xxhash64(*sample.columns))

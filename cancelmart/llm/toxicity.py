@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from cancelmart.llm.batches import decoded_slices
 from cancelmart.llm.frames import text_or_empty
 from cancelmart.llm.ngrams import NGrams
-from cancelmart.llm.sampling import labelled_sample
+from cancelmart.llm.sampling import in_fixed_order, labelled_sample
 from cancelmart.storage import Scratch
 
 # The tag of a sparse vector in the struct that stores Spark ML's vectors.
@@ -89,7 +89,7 @@ def fit_toxicity(
             standardization=False,
             maxIter=training.iterations,
             tol=1e-4,
-        ).fit(scratch.save(examples.withColumn("weight", weight)))
+        ).fit(in_fixed_order(examples).withColumn("weight", weight))
     weights = fitted.coefficients.toArray()
     return ToxicityModel(training.ngrams, buckets, ratios, weights, fitted.intercept)
 

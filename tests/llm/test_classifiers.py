@@ -104,6 +104,21 @@ def test_held_out_quality(spark, large):
     assert seen[1, 0] < 0.005 * seen[1, 1]
 
 
+@pytest.mark.parametrize(
+    "job", [queries.language_identification, queries.toxicity_scores, queries.quality_scores]
+)
+def test_held_out_labels_sources_and_row_order_change_no_score(spark, data_root, tmp_path, job):
+    location = str(data_root / "sf0.001")
+    rows = by_id(job(spark, location))
+    hidden = F.col("doc_id").isin([row.doc_id for row in rows if row.held_out])
+    flipped = {name: F.abs(hidden.cast("int") - F.col(name)) for name in ("quality", "toxic")}
+    renamed = {"lang": F.when(hidden, "xx").otherwise(F.col("lang")), "source": F.lit("other")}
+    for name, changes in {"labels": flipped, "documents": renamed}.items():
+        changed = queries.read_table(spark, location, name).withColumns(changes)
+        changed.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert by_id(job(spark, str(tmp_path))) == rows
+
+
 def test_statistics_by_hand(spark):
     measured = quality.text_statistics(F.lit("Go go go, 42\n\nok!\nok!"))
     assert spark.range(1).select(measured).first()[0].asDict() == pytest.approx(
