@@ -141,7 +141,19 @@ def _marked(docs: DataFrame, policy: Policy, taxonomy: DataFrame | None) -> Data
     text = F.col("row.text").cast("string")
     spans = _spans(F.nvl(text, F.lit("")), F.col("edits"), policy)
     marked = rows.select("row", evaluated_once(spans).alias("spans"))
-    return marked.withColumn("sanitized", replace_spans(text, F.col("spans")))
+    return marked.withColumn("sanitized", _sanitized(text, F.col("spans"), policy))
+
+
+def _sanitized(text: Column, spans: Column, policy: Policy) -> Column:
+    """A text without its spans, and without the entities that replacing them uncovers.
+
+    A card number that is followed by an IP address, for one, fails its check until that is gone.
+    """
+
+    def masked_again(masked: Column) -> Column:
+        return let(_entity_spans(masked, policy), lambda found: replace_spans(masked, found))
+
+    return F.when(F.size(spans) > 0, let(replace_spans(text, spans), masked_again)).otherwise(text)
 
 
 def _terms(text: Column) -> Column:
@@ -171,25 +183,30 @@ def _term_and_entity(meeting: Column) -> list[Column]:
     return [halves[0].alias("term"), halves[1].alias("entity")]
 
 
-def _spans(text: Column, edits: Column, policy: Policy) -> Column:
-    """The entities of a text together with the terms that `edits` names by their place."""
+def _span(found: Column, rank: Column, kind: Column, replacement: Column) -> Column:
+    fields = {"start": found["start"], "rank": rank, "end": found["end"]}
+    fields |= {"kind": kind, "replacement": replacement}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    def span(found: Column, rank: Column, kind: Column, replacement: Column) -> Column:
-        fields = {"start": found["start"], "rank": rank, "end": found["end"]}
-        fields |= {"kind": kind, "replacement": replacement}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    def of_entity(mention: Column) -> Column:
+def _entity_spans(text: Column, policy: Policy) -> Column:
+    def labelled(mention: Column) -> Column:
         label = F.concat(F.lit("["), F.upper(mention["kind"]), F.lit("]"))
-        return span(mention, mention["rank"], mention["kind"], label)
+        return _span(mention, mention["rank"], mention["kind"], label)
+
+    return F.transform(find_entities(text, policy.kinds), labelled)
+
+
+def _spans(text: Column, edits: Column, policy: Policy) -> Column:
+    """The entities of a text together with the terms that `edits` names by their place."""
 
     def of_terms(terms: Column) -> Column:
         rank, kind = F.lit(len(policy.kinds)), F.lit(TERM_KIND)
         return F.transform(
-            edits, lambda edit: span(F.get(terms, edit["place"]), rank, kind, edit["replacement"])
+            edits, lambda edit: _span(F.get(terms, edit["place"]), rank, kind, edit["replacement"])
         )
 
-    entities = F.transform(find_entities(text, policy.kinds), of_entity)
+    entities = _entity_spans(text, policy)
     together = F.sort_array(F.concat(entities, let(find_all(text, _TERM), of_terms)))
     spans = F.when(edits.isNull(), entities).otherwise(let(together, _without_enclosed_terms))
     return F.transform(spans, lambda found: found.dropFields("rank"))

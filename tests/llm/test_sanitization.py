@@ -120,6 +120,11 @@ def test_overlapping_entities_vanish_together(spark):
     assert values(sanitize(documents(spark, texts)), "text") == ["[EMAIL],[CARD]", "at [PHONE] x"]
 
 
+def test_a_card_that_only_masking_uncovers_is_masked_too(spark):
+    (row,) = with_private_spans(documents(spark, ["4111111111111111 1.2.3.4"])).collect()
+    assert ([span.kind for span in row.spans], row.sanitized) == (["ip"], "[CARD] [IP]")
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, "spans", "sanitized")
     rows = with_private_spans(docs).collect()
