@@ -2,7 +2,8 @@
 
 Menus, cookie notices and footers repeat across a site while its content does not. Lines are
 compared in lower case, without punctuation or spaces, and with every number read as 0. Only hashes
-of the lines are counted, each step with a partial aggregate, so a huge host is no hot key.
+of the lines are counted, each step with a partial aggregate, so a huge host is no hot key. The
+verdicts come from those counts too; texts are shuffled only for a caller who reads `clean_text`.
 """
 
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cancelmart.llm.arrays import let
-from cancelmart.llm.frames import digest, evaluated_once, packed, text_or_empty, unpacked
+from cancelmart.llm.frames import digest, packed, text_or_empty, unpacked
 from cancelmart.operators.joins import KeyFilter, join_on
 from cancelmart.storage import materialize
 
@@ -52,12 +53,11 @@ def remove_boilerplate(
     rows = join_on(packed(docs, key=key), removals, ["key"], "left")
 
     text, places = F.col("row.text").cast("string"), F.col("places")
-    rows = rows.withColumn("cut", evaluated_once(F.when(places.isNotNull(), _cut(text, places))))
-    kept, removed = F.col("cut.kept_words"), F.col("cut.removed_words")
+    kept, removed = F.col("kept_words"), F.col("removed_words")
     depleted = (kept < limits.min_words) | (kept < limits.min_share * (kept + removed))
     return unpacked(
         rows,
-        clean_text=F.coalesce("cut.text", text),
+        clean_text=F.when(places.isNull(), text).otherwise(_without_lines(text, places)),
         n_removed_lines=F.coalesce(F.array_size(places), F.lit(0)).cast("bigint"),
         n_removed_words=F.coalesce(removed, F.lit(0)).cast("bigint"),
         depleted=F.coalesce(depleted, F.lit(False)),
@@ -65,13 +65,14 @@ def remove_boilerplate(
 
 
 def _removals(texts: DataFrame, limits: LineLimits) -> DataFrame:
-    """The `places` of the frequent lines in each distinct text that has one."""
+    """The `places` of the frequent lines in each distinct text that has one, and its words."""
     plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{N}\n]+", "")
     hashes = F.transform(
         F.split(F.regexp_replace(plain, "[0-9]+", "0"), "\n"),
         lambda line: F.when(line != "", F.xxhash64("host", line)),
     )
-    hashed = texts.select("host", "key", hashes.alias("lines"))
+    words = F.transform(F.split("text", "\n"), lambda line: F.regexp_count(line, F.lit(r"\S+")))
+    hashed = texts.select("host", "key", hashes.alias("lines"), words.alias("words"))
     hashed = materialize(hashed.distinct())
 
     sizes = hashed.groupBy("host").agg(F.count("*").alias("documents"))
@@ -83,22 +84,23 @@ def _removals(texts: DataFrame, limits: LineLimits) -> DataFrame:
         .select("host", "line")
     )
 
-    lines = hashed.select("host", "key", F.posexplode("lines").alias("place", "line"))
+    total = F.aggregate("words", F.lit(0), lambda so_far, more: so_far + more)
+    lines = (
+        hashed.withColumn("total", total)
+        .select("host", "key", "total", F.posexplode(F.arrays_zip("lines", "words")))
+        .selectExpr("host", "key", "total", "pos AS place", "col.lines AS line", "col.words")
+    )
     found = join_on(KeyFilter(frequent).candidates(lines), frequent, ["host", "line"], "left_semi")
-    return found.groupBy("key").agg(F.collect_list("place").alias("places"))
-
-
-def _cut(text: Column, places: Column) -> Column:
-    def parted(lines: Column) -> Column:
-        others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
-        kept, removed = (
-            F.array_join(F.transform(chosen, lambda place: F.get(lines, place)), "\n")
-            for chosen in (others, places)
-        )
-        return F.struct(
-            kept.alias("text"),
-            F.regexp_count(kept, F.lit(r"\S+")).alias("kept_words"),
-            F.regexp_count(removed, F.lit(r"\S+")).alias("removed_words"),
-        )
-
-    return let(F.split(text, "\n"), parted)
+    return found.groupBy("key").agg(
+        F.collect_list("place").alias("places"),
+        F.sum("words").alias("removed_words"),
+        (F.max("total") - F.sum("words")).alias("kept_words"),
+    )
+
+
+def _without_lines(text: Column, places: Column) -> Column:
+    def others(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(kept, lambda place: F.get(lines, place)), "\n")
+
+    return let(F.split(text, "\n"), others)

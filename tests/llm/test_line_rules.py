@@ -8,6 +8,7 @@ from cancelmart.llm.boilerplate import LineLimits, remove_boilerplate
 from cancelmart.llm.queries import line_frequency_filter, read_table
 from cancelmart.llm.repetition import COUNTS, with_repetition
 from tests.llm.support import assert_passed_through, by_id, documents, odd_documents
+from tests.support import NO_BROADCAST, final_plan, settings
 
 
 def words_of(text):
@@ -67,6 +68,13 @@ def test_odd_rows(spark):
     assert remove_boilerplate(with_repetition(docs.limit(0))).collect() == []
 
 
+def test_verdicts_alone_shuffle_no_text(spark, corpus):
+    with settings(spark, NO_BROADCAST):
+        plan = final_plan(line_frequency_filter(spark, corpus))
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+    assert len(shuffled) == 2 and not re.search(r"text|row#\d+,", "".join(shuffled))
+
+
 def test_the_job_on_the_sample_corpus(spark, corpus):
     docs, limits = by_id(read_table(spark, corpus, "documents")), LineLimits()
     distinct = {(doc.source, doc.text) for doc in docs}
