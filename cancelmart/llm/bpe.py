@@ -23,15 +23,23 @@ from cancelmart.operators.joins import join_on
 
 LEAF_BYTES = 32 << 10
 
+_CODED = "ids binary, decoded string"
+
 
 def encode(
-    docs: DataFrame, tokenizer: str | None = None, leaf_bytes: int = LEAF_BYTES
+    docs: DataFrame,
+    tokenizer: str | None = None,
+    leaf_bytes: int = LEAF_BYTES,
+    *,
+    and_decode: bool = False,
 ) -> DataFrame:
     """Add the packed `ids` of each whole text and their number, `n_tokens`.
 
     `tokenizer` is the JSON file of a byte-level BPE. No special tokens are added, but those spelled
     out in a text get their ids. A null or empty text has no ids. Texts of over `leaf_bytes` go
     through the tree, once however many copies there are; the others are not shuffled.
+
+    `and_decode` also adds what `decode` would, without a second Python worker in every task.
     """
     if leaf_bytes < 4:
         raise ValueError("a leaf must have room for one character of four bytes")
@@ -39,19 +47,22 @@ def encode(
     rows, text = packed(docs, text=text_or_empty()), F.col("text")
     is_long = F.octet_length(text) > leaf_bytes
 
-    short = rows.where(~is_long).select("row", _encoded(text, shared).alias("ids"))
+    short = rows.where(~is_long).select("row", _encoded(text, shared, and_decode).alias("coded"))
     long = rows.where(is_long).withColumn("digest", digest(text))
     trees = (
         long.select("digest", F.posexplode(_leaves(text, leaf_bytes)).alias("place", "text"))
         .distinct()
-        .select("digest", F.struct("place", _encoded(text, shared).alias("ids")).alias("leaf"))
+        .withColumn("ids", _encoded(text, shared, and_decode=False)["ids"])
         .groupBy("digest")
-        .agg(F.sort_array(F.collect_list("leaf")).alias("leaves"))
-        .select("digest", _concatenated(F.col("leaves.ids"), shared).alias("ids"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("leaves"))
+        .select("digest", _concatenated(F.col("leaves.ids"), shared, and_decode).alias("coded"))
+    )
+    return unpacked(
+        short.unionByName(join_on(long, trees, ["digest"]).select("row", "coded")),
+        ids=F.col("coded.ids"),
+        n_tokens=(F.octet_length("coded.ids") / ID_TYPE.itemsize).cast("bigint"),
+        **({"decoded": F.col("coded.decoded")} if and_decode else {}),
     )
-    encoded = short.unionByName(join_on(long, trees, ["digest"]).select("row", "ids"))
-    n_tokens = (F.octet_length("ids") / ID_TYPE.itemsize).cast("bigint")
-    return unpacked(encoded, ids=F.col("ids"), n_tokens=n_tokens)
 
 
 def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -63,10 +74,8 @@ def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in text_slices(batches):
-            codec = codec_of(shared)
-            spelled = (codec.spell(np.frombuffer(ids, ID_TYPE)) for ids in values.to_pylist())
-            yield pa.array([text.decode(errors="replace") for text in spelled], pa.string())
+        for packed_ids in text_slices(batches):
+            yield codec_of(shared).decode(packed_ids)
 
     return rows.withColumn("decoded", decode_ids("ids"))
 
@@ -83,11 +92,17 @@ def unpack_ids(ids: Column) -> Column:
     return unpack(ids)
 
 
-def _encoded(text: Column, shared: Broadcast) -> Column:
-    @F.arrow_udf("binary")
+def _coded(codec: Codec, packed_ids: pa.Array, and_decode: bool) -> pa.StructArray:
+    decoded = codec.decode(packed_ids) if and_decode else pa.nulls(len(packed_ids), pa.string())
+    return pa.StructArray.from_arrays([packed_ids.cast(pa.binary()), decoded], ["ids", "decoded"])
+
+
+def _encoded(text: Column, shared: Broadcast, and_decode: bool) -> Column:
+    @F.arrow_udf(_CODED)
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches):
-            yield codec_of(shared).encode(texts).cast(pa.binary())
+            codec = codec_of(shared)
+            yield _coded(codec, codec.encode(texts), and_decode)
 
     return encode_texts(text)
 
@@ -108,13 +123,14 @@ def _halves(text: str, leaf_bytes: int) -> list[str]:
     return _halves(text[:middle], leaf_bytes) + _halves(text[middle:], leaf_bytes)
 
 
-def _concatenated(leaves: Column, shared: Broadcast) -> Column:
-    @F.arrow_udf("binary")
+def _concatenated(leaves: Column, shared: Broadcast, and_decode: bool) -> Column:
+    @F.arrow_udf(_CODED)
     def concatenate_leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for tree in batch:
-                ids = [np.frombuffer(leaf, ID_TYPE) for leaf in tree.as_py()]
-                yield pa.array([_fold(codec_of(shared), ids).tobytes()], pa.binary())
+                codec = codec_of(shared)
+                ids = _fold(codec, [np.frombuffer(leaf, ID_TYPE) for leaf in tree.as_py()])
+                yield _coded(codec, pa.array([ids.tobytes()]), and_decode)
 
     return concatenate_leaves(leaves)
 

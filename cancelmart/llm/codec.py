@@ -69,6 +69,11 @@ class Codec:
         ids, id_offsets = flat_bytes(self._look_up(pieces.dictionary).take(pieces.indices))
         return cut_at(ids, id_offsets[np.searchsorted(cuts, offsets)])
 
+    def decode(self, packed_ids: pa.LargeBinaryArray) -> pa.StringArray:
+        """The text of each value of packed ids, with U+FFFD for broken UTF-8."""
+        spelled = (self.spell(np.frombuffer(ids, ID_TYPE)) for ids in packed_ids.to_pylist())
+        return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
+
     def encode_one(self, text: bytes) -> np.ndarray:
         """The ids of one text."""
         return np.frombuffer(self._encode_each([text])[0].as_py(), ID_TYPE)

@@ -88,7 +88,7 @@ def quality_scores(spark: SparkSession, location: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
-    return bpe.decode(bpe.encode(_texts(spark, location)).drop("text")).select(
+    return bpe.encode(_texts(spark, location), and_decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
