@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cancelmart.llm import bpe
 from cancelmart.llm.decontamination import decontaminate
+from cancelmart.llm.frames import packed, text_or_empty, unpacked
 from cancelmart.llm.quality import drop_low_quality
 from cancelmart.llm.queries import MIN_QUALITY, quality_model, read_table
 from cancelmart.llm.sanitization import sanitize
@@ -42,9 +43,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add packed `ids`, `n_tokens`, and whether the ids decode to the text. Null has no tokens."""
-    decoded = bpe.decode(bpe.encode(docs))
-    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.withColumn("round_trips", lossless).drop("decoded")
+    text = F.col("text")
+    coded = bpe.encode(packed(docs, text=text_or_empty()), and_decode=True)
+    return unpacked(
+        coded, ids=F.col("ids"), n_tokens=F.col("n_tokens"), round_trips=F.col("decoded") == text
+    )
 
 
 STAGES = [
