@@ -49,6 +49,9 @@ class Condition(NamedTuple):
     comparison: str
     limit: float
 
+    def __str__(self) -> str:
+        return f"{self.statistic} {self.comparison} {self.limit:.4g}"
+
 
 Rule = tuple[Condition, ...]
 
@@ -67,7 +70,7 @@ class RuleEnsemble:
 
     def __str__(self) -> str:
         ranked = sorted(self.weights.items(), key=lambda item: -abs(item[1]))
-        lines = [f"{weight:+.3f} if {_as_sql(rule)}" for rule, weight in ranked]
+        lines = [f"{weight:+.3f} if {' and '.join(map(str, rule))}" for rule, weight in ranked]
         return "\n".join([f"{self.intercept:+.3f}", *lines])
 
 
@@ -168,12 +171,8 @@ def _tree_paths(sample: DataFrame, statistics: list[str], training: Training) ->
     return sorted(rules)
 
 
-def _as_sql(rule: Rule) -> str:
-    return " AND ".join(f"{name} {comparison} {limit!r}D" for name, comparison, limit in rule)
-
-
 def _holds(rule: Rule) -> Column:
-    return F.expr(_as_sql(rule))
+    return F.expr(" AND ".join(f"{name} {sign} {limit!r}D" for name, sign, limit in rule))
 
 
 def _total(terms: list[Column]) -> Column:
