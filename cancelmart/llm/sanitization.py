@@ -39,8 +39,10 @@ class Policy:
 
     Attributes:
         context_chars: a term is near an entity if it lies wholly within this distance of it.
-        min_texts: a term and an entity must meet in this many different texts. Otherwise every rare
-            word beside an entity would seem to identify it.
+        min_texts: a term and an entity must meet in this many different texts, or one chance
+            meeting would get the term replaced in unrelated texts.
+        min_bits: one text is enough if the term occurs nowhere else and discloses this many bits,
+            like a surname beside its owner's address. Among a few texts most words are unique.
         generalize_at: from this disclosure on, a term is replaced by a more general one.
         remove_at: from this disclosure on, it is removed. At 1 it never occurs without the entity.
     """
@@ -48,12 +50,13 @@ class Policy:
     kinds: Sequence[EntityKind] = PERSONAL_DATA
     context_chars: int = 64
     min_texts: int = 2
+    min_bits: float = 9
     generalize_at: float = 0.95
     remove_at: float = 1.0
 
 
 def term_disclosures(corpus: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each `term` that meets an entity often enough, its highest `disclosure`, and that `entity`.
+    """Each `term` with enough evidence against it, its highest `disclosure`, and that `entity`.
 
     Copies count as one text for `min_texts` and as rows in the probabilities. An entity that every
     row names carries no information, so nothing discloses it. Ties go to the greatest entity.
@@ -66,19 +69,19 @@ def term_disclosures(corpus: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .select("digest", F.explode_outer("meetings").alias("meeting"))
         .groupBy("meeting")
         .agg(F.count("*").alias("rows"), F.count_distinct("digest").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
-        .select(*_term_and_entity(F.col("meeting")), "rows")
+        .select(*_term_and_entity(F.col("meeting")), "rows", "texts")
     )
     pairs = meetings.where(F.col("term") != "")
     entities = meetings.where(F.col("term") == "").select("entity", F.col("rows").alias("naming"))
 
     terms = texts.select(F.explode(F.array_distinct(_terms(text))).alias("term"))
     usage = KeyFilter(pairs.select("term")).candidates(terms).groupBy("term").count()
-    information = F.log(F.lit(texts.count()) / F.col("naming"))
-    disclosure = 1 + F.try_divide(F.log(F.col("rows") / F.col("count")), information)
+    information = F.log2(F.lit(texts.count()) / F.col("naming"))
+    disclosure = 1 + F.try_divide(F.log2(F.col("rows") / F.col("count")), information)
+    exclusive = (F.col("rows") == F.col("count")) & (information >= policy.min_bits)
     return (
         join_on(join_on(pairs, entities, ["entity"]), usage, ["term"])
-        .where(information > 0)
+        .where((information > 0) & ((F.col("texts") >= policy.min_texts) | exclusive))
         .groupBy("term")
         .agg(F.max(F.struct(disclosure.alias("disclosure"), "entity")).alias("worst"))
         .select("term", "worst.*")

@@ -40,9 +40,9 @@ CLINIC = [
     "ask quillon@example.com or QUILLON, ward 7714",
     "ward 7714: quillon@example.com",
     "room 7714 is free",
-    "lonely words beside other@example.com",
-    "lonely words beside other@example.com",
-    *(f"the ward is quiet on day {n}" for n in range(994)),
+    "ask Zorvath in the annex, other@example.com",
+    "the annex is shut",
+    *(f"ask in the ward, as we wrote from day {n} or today" for n in range(994)),
 ]
 
 
@@ -85,6 +85,7 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
         ("7714", disclosure(3, 4), "email:quillon@example.com"),
         ("quillon", disclosure(2, 3), "email:quillon@example.com"),
         ("ward", disclosure(3, 997), "email:quillon@example.com"),
+        ("zorvath", 1, "email:other@example.com"),
     ]
 
 
@@ -96,8 +97,8 @@ def test_revealing_terms_go_even_where_the_entity_is_not_named(spark):
         "ask [EMAIL] or [TERM], ward [NUMBER]",
         "ward [NUMBER]: [EMAIL]",
         "room [NUMBER] is free",
-        *["lonely words beside [EMAIL]"] * 2,
-        *CLINIC[6:],
+        "ask [REMOVED] in the annex, [EMAIL]",
+        *CLINIC[5:],
     ]
     spans = [(span.kind, span.start, span.end) for span in rows[0].spans]
     assert spans == [("term", 2, 9), ("term", 26, 30), ("email", 34, 53)]
@@ -115,6 +116,11 @@ def test_listed_entities_a_taxonomy_and_the_reach_of_the_context(spark):
     ]
 
 
+def test_copies_are_no_evidence(spark):
+    texts = ["write to a@example.com"] * 3 + ["something else"] * 9
+    assert values(sanitize(documents(spark, texts)), "text")[9:] == ["write to [EMAIL]"] * 3
+
+
 def test_overlapping_entities_vanish_together(spark):
     texts = ["at +1 10.20.30.40 55 x", "1.2.3.4@example.com,4111111111111111"]
     assert values(sanitize(documents(spark, texts)), "text") == ["[EMAIL],[CARD]", "at [PHONE] x"]
