@@ -11,7 +11,7 @@ from cancelmart.operators.joins import having_match
 from cancelmart.periods import PREVIOUS_CUTOFF
 from cancelmart.plans.mart import build_fact, to_fact
 from cancelmart.plans.orders import build_orders
-from cancelmart.plans.report import build_report
+from cancelmart.plans.report import report_on_few
 from cancelmart.sources import Sources
 from cancelmart.storage import materialize
 
@@ -60,5 +60,5 @@ def fact_change_set(
     """
     sources = Sources(spark, location)
     versions = both_versions(build_orders(sources.as_of(old_cutoff)), build_orders(sources))
-    report = build_report(materialize(unshared_rows(versions)), sources, keep=["is_new"])
+    report = report_on_few(materialize(unshared_rows(versions)), sources, keep=["is_new"])
     return changed_keys(to_fact(report), "order_id")

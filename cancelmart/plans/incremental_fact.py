@@ -9,7 +9,7 @@ from cancelmart.periods import REPLAY_CUTOFFS
 from cancelmart.plans.mart import to_fact
 from cancelmart.plans.orders import load_orders
 from cancelmart.plans.populations import numbered
-from cancelmart.plans.report import build_report
+from cancelmart.plans.report import report_on_few
 from cancelmart.sources import Sources
 from cancelmart.storage import Table, Warehouse
 
@@ -55,7 +55,7 @@ def extend_fact(sources: Sources, orders: Table, fact: Table, run: int | None =
     enriched_up_to = fact.last_run()
     for pending in orders.finished_runs():
         if pending > enriched_up_to:
-            report = build_report(orders.read_added(pending), sources, keep=["run_number"])
+            report = report_on_few(orders.read_added(pending), sources, keep=["run_number"])
             fact.append(to_fact(report), pending)
 
 

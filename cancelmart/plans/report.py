@@ -10,7 +10,7 @@ from cancelmart.plans.franchises import with_franchises
 from cancelmart.plans.orders import ORDER_TABLE, load_orders
 from cancelmart.plans.populations import narrowed_to
 from cancelmart.sources import Sources
-from cancelmart.sources.schemas import ORDER_AMOUNTS
+from cancelmart.sources.schemas import FEED_RECORD_IDS, ORDER_AMOUNTS, SCHEMAS
 from cancelmart.storage import Table, Warehouse, materialize
 
 REPORT_TABLE = "report"
@@ -74,7 +74,7 @@ def build_report(orders: DataFrame, sources: Sources, keep: Sequence[str] = ())
     Orders and items are described apart and meet in the last join. Each side is distinct, and so
     is their join: full-width rows are written without ever being shuffled or compared.
     """
-    sources = narrowed_to(orders, sources, "order_lines", "order_checkouts", "line_discounts")
+    sources.open_together(*(name for name in SCHEMAS if name not in FEED_RECORD_IDS))
     order_facets = (
         enrichment.type_facet(),
         enrichment.attribution_facet(),
@@ -97,6 +97,12 @@ def build_report(orders: DataFrame, sources: Sources, keep: Sequence[str] = ())
     return report.toDF(*names)
 
 
+def report_on_few(orders: DataFrame, sources: Sources, keep: Sequence[str] = ()) -> DataFrame:
+    """`build_report` for a small share of all orders; the others' rows are dropped in the scans."""
+    per_order = ("order_lines", "order_checkouts", "line_discounts")
+    return build_report(orders, narrowed_to(orders, sources, *per_order), keep)
+
+
 def _describe_items(described_orders: DataFrame, sources: Sources) -> DataFrame:
     items = enrichment.enrich(
         described_orders.select("order_number", *_ITEM_CONTEXT).distinct(),

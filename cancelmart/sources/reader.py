@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cancelmart.functions.feed import loaded_between
@@ -50,6 +52,12 @@ class Sources:
             return rows.where(loaded_between(None, self.loaded_before))
         return rows
 
+    def open_together(self, *names: str) -> None:
+        """List and check several tables side by side, instead of each when it is first used."""
+        closed = [name for name in names if name not in self._opened and name not in self.overrides]
+        with ThreadPoolExecutor(len(SCHEMAS)) as pool:
+            list(pool.map(inheritable_thread_target(self.spark)(self._open), closed))
+
     def as_of(self, cutoff: datetime | None) -> Sources:
         """The inputs with only those feed records that were loaded before `cutoff`."""
         return replace(self, loaded_before=cutoff)
