@@ -31,12 +31,12 @@ def sample_per_class(examples: DataFrame, max_rows: int) -> DataFrame:
     """At most `max_rows` distinct (`label`, `text`) rows of each label.
 
     Large classes are thinned out during the scan to little more than their quota, so only that is
-    shuffled. One row per class is broadcast.
+    shuffled. The quotas are written first, so that Spark knows whether it can broadcast them.
     """
     examples = examples.select("label", "text", F.pmod(F.xxhash64("text"), _LOTS).alias("lot"))
     share = _OVERSAMPLING * (max_rows + 100) / F.approx_count_distinct("lot")
     quotas = examples.groupBy("label").agg((share * _LOTS).alias("last_lot"))
-    thinned = examples.join(F.broadcast(materialize(quotas)), "label").where("lot <= last_lot")
+    thinned = examples.join(materialize(quotas), "label").where("lot <= last_lot")
     place = F.row_number().over(Window.partitionBy("label").orderBy("lot", "text"))
     ranked = thinned.distinct().withColumn("place", place)
     return ranked.where(F.col("place") <= max_rows).select("label", "text")
