@@ -1,0 +1,44 @@
+"""Thinning out links where they are found, so that a dense group is never shuffled pair by pair."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from cancelmart.storage import materialize
+
+BUFFERED_LINKS = 1 << 20
+
+
+def spanning_links(links: DataFrame, buffered: int = BUFFERED_LINKS) -> DataFrame:
+    """Fewer (`node`, `other`) links between 64-bit integers that connect exactly the same nodes.
+
+    Each task replaces every `buffered` links by one link per node among them. Which ones depends on
+    the order of the rows, so they are written at once: a retried task must not meet another's half.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            held, size = [first], len(first)
+            while size < buffered and (more := next(batches, None)) is not None:
+                held.append(more)
+                size += len(more)
+            ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(held).columns])
+            yield pa.record_batch(_stars(ends), ["node", "other"])
+
+    thinned = links.select("node", "other").mapInArrow(thin_out, "node bigint, other bigint")
+    return materialize(thinned)
+
+
+def _stars(ends: np.ndarray) -> list[np.ndarray]:
+    """Tie every node to the least one of its component, by hooking roots and halving paths."""
+    nodes, ends = np.unique(ends.ravel(), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, higher := roots[roots]):
+            roots = higher
+        ends = roots[ends]
+    tied = nodes[roots] != nodes
+    return [nodes[roots[tied]], nodes[tied]]

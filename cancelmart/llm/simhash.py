@@ -4,7 +4,8 @@ If two fingerprints differ in at most d bits and are cut into d + k blocks, some
 Joining on every choice of k blocks therefore finds all close pairs, and the Hamming distance is
 checked in the join (Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007).
 Only distinct fingerprints are joined, so copies cost nothing. A crowded bucket is not capped: its
-other bits are cut into d + 1 blocks again, until every bucket is small.
+other bits are cut into d + 1 blocks again, until every bucket is small. Each task then keeps just
+enough of its pairs to connect the same fingerprints.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cancelmart.llm.batches import text_slices
 from cancelmart.llm.frames import document_key, packed, text_or_empty, unpacked
+from cancelmart.llm.links import spanning_links
 from cancelmart.operators.graph import connected_components
 from cancelmart.operators.joins import join_on, union_all
 from cancelmart.storage import materialize
@@ -101,6 +103,11 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
 def close_pairs(prints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Each pair (`node` < `other`) of the distinct values of `fingerprint` that link."""
+    return _links(prints, settings).distinct()
+
+
+def _links(prints: DataFrame, settings: SimHash) -> DataFrame:
+    """The close pairs; one from a crowded bucket may come from several of its parts."""
     blocks = _split(-1, settings.max_distance + settings.key_blocks)
     tables = [sum(chosen) for chosen in combinations(blocks, settings.key_blocks)]
     members = prints.select("fingerprint", F.explode(_masks(tables)).alias("table"))
@@ -110,7 +117,7 @@ def close_pairs(prints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
         sizes = members.groupBy("table", "mask", "bits").count()
         crowded = materialize(sizes.where(F.col("count") > settings.bucket_size).drop("count"))
         if crowded.isEmpty():
-            return union_all([*pairs, _verified_pairs(members, tables, settings)]).distinct()
+            return union_all([*pairs, _verified_pairs(members, tables, settings)])
         small = join_on(members, crowded, crowded.columns, "left_anti")
         pairs.append(_verified_pairs(small, tables, settings))
         finer = F.explode(_finer_masks(F.col("mask"), settings.max_distance + 1)).alias("mask")
@@ -137,7 +144,8 @@ def _verified_pairs(members: DataFrame, tables: list[int], settings: SimHash) ->
 def _smallest_in_component(prints: DataFrame, value: Column, settings: SimHash) -> DataFrame:
     """Per distinct `fingerprint`, the least value of its `own` rows and the `smallest` in reach."""
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min(value).alias("own")))
-    labels = connected_components(close_pairs(nodes, settings)).toDF("fingerprint", "component")
+    links = spanning_links(_links(nodes, settings))
+    labels = connected_components(links).toDF("fingerprint", "component")
     least = nodes.join(labels, "fingerprint").groupBy("component").agg(F.min("own").alias("least"))
     return nodes.join(join_on(labels, least, ["component"]), "fingerprint", "left").select(
         "fingerprint", "own", F.coalesce("least", "own").alias("smallest")

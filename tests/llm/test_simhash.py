@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from cancelmart.llm.links import spanning_links
 from cancelmart.llm.queries import read_table, simhash_groups
 from cancelmart.llm.simhash import (
     SimHash,
@@ -33,6 +34,15 @@ def distance(one, other):
     return ((one ^ other) % 2**64).bit_count()
 
 
+def least_reachable(links):
+    groups = {}
+    for one, other in links:
+        if other not in groups.get(one, ()):
+            merged = groups.get(one, {one}) | groups.get(other, {other})
+            groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
+
+
 def test_fingerprints_follow_the_definition(spark):
     texts = [None, "", " \v", "One", "a\fb", "a b c", "a b c d", "É x Y\x1cz", "a " * 70_000]
     texts.append(LONG_TEXT)
@@ -53,6 +63,15 @@ def test_no_close_pair_is_lost_in_a_crowd(spark, settings):
     assert values(close_pairs(table, settings), "node", "other") == close
 
 
+def test_thinned_links_connect_the_same_nodes(spark):
+    draw = random.Random(2)
+    links = [*combinations(range(-250, 0), 2), *(draw.sample(range(900), 2) for _ in range(500))]
+    draw.shuffle(links)
+    table = spark.createDataFrame(links, "node bigint, other bigint").coalesce(1)
+    thinned = values(spanning_links(table, buffered=15_000), "node", "other")
+    assert least_reachable(thinned) == least_reachable(links) and len(thinned) < 1000
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, "component_id")
     assert values(near_duplicate_groups(docs), "doc_id", "component_id") == [
@@ -76,10 +95,7 @@ def test_the_job_on_the_sample_corpus(spark, corpus):
         doc.doc_id: plain_fingerprint(doc.text)
         for doc in by_id(read_table(spark, corpus, "documents"))
     }
-    groups = {doc_id: {doc_id} for doc_id in prints}
-    for one, other in combinations(prints, 2):
-        if distance(prints[one], prints[other]) <= 3:
-            merged = groups[one] | groups[other]
-            groups.update(dict.fromkeys(merged, merged))
-    expected = [(doc_id, f"{bits:016x}", min(groups[doc_id])) for doc_id, bits in prints.items()]
+    close = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3]
+    least = least_reachable(close)
+    expected = [(n, f"{bits:016x}", least.get(n, n)) for n, bits in prints.items()]
     assert [tuple(row) for row in by_id(simhash_groups(spark, corpus))] == expected
