@@ -24,9 +24,12 @@ def compact_orders(table: Table, file_bytes: int = FILE_BYTES, run: int | None =
     A large month is written by as many tasks as it has files.
     """
     rows, month = table.read(), month_of("updated_ts")
+    if not (count := rows.count()):
+        table.replace(rows, run)
+        return
     folders = [f"{table.root}/{name}" for name in table.receipt().folders]
     stored = sum(files.size(table.spark, folder) for folder in folders)
-    files_per_row = stored / max(rows.count(), 1) / file_bytes
+    files_per_row = stored / count / file_bytes
     months = rows.groupBy(month.alias("month")).agg(F.ceil(F.count("*") * files_per_row).alias("n"))
     dealt = rows.join(F.broadcast(months), month == F.col("month")).repartition(
         "month", F.pmod(F.xxhash64("order_number"), F.col("n"))
