@@ -91,7 +91,7 @@ def term_disclosures(corpus: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def term_replacements(
     corpus: DataFrame, policy: Policy = Policy(), taxonomy: DataFrame | None = None
 ) -> DataFrame:
-    """The `replacement` of each `term` whose disclosure reaches a threshold of the policy.
+    """The `replacement` of each `term` whose `disclosure` reaches a threshold of the policy.
 
     A removed term leaves `[REMOVED]`. A generalized one becomes its first `broader` term in the
     optional (`term`, `broader`) taxonomy that is itself harmless, or else `[NUMBER]` or `[TERM]`.
@@ -105,7 +105,7 @@ def term_replacements(
         chosen = harmless.groupBy("narrow").agg(F.min("broader")).toDF("term", "broader")
         risky, general = risky.join(chosen, "term", "left"), F.coalesce("broader", general)
     replacement = F.when(F.col("disclosure") >= policy.remove_at, "[REMOVED]").otherwise(general)
-    return risky.select("term", replacement.alias("replacement"))
+    return risky.select("term", "disclosure", replacement.alias("replacement"))
 
 
 def with_private_spans(
@@ -130,16 +130,7 @@ def sanitize(
 
 
 def _marked(docs: DataFrame, policy: Policy, taxonomy: DataFrame | None) -> DataFrame:
-    replacements = term_replacements(docs, policy, taxonomy)
-    terms = docs.select(document_key().alias("key"), text_or_empty().alias("text")).select(
-        "key", F.posexplode(_terms(F.col("text"))).alias("place", "term")
-    )
-    suspects = KeyFilter(replacements.select("term")).candidates(terms)
-    edits = (
-        join_on(suspects, replacements, ["term"])
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("place", "replacement")).alias("edits"))
-    )
+    edits = _edits(docs, term_replacements(docs, policy, taxonomy), policy)
     rows = join_on(packed(docs, key=document_key()), materialize(edits), ["key"], "left")
     text = F.col("row.text").cast("string")
     spans = _spans(F.nvl(text, F.lit("")), F.col("edits"), policy)
@@ -147,6 +138,29 @@ def _marked(docs: DataFrame, policy: Policy, taxonomy: DataFrame | None) -> Data
     return marked.withColumn("sanitized", _sanitized(text, F.col("spans"), policy))
 
 
+def _edits(docs: DataFrame, replacements: DataFrame, policy: Policy) -> DataFrame:
+    """Per document `key`, the `place` among its terms and the `replacement` of each that must go.
+
+    Two Bloom filters keep harmless terms out of the shuffle. Nearly all terms that must go have a
+    disclosure of 1, and so occur only in texts that name an entity. The filter for all other texts
+    can leave those out, and stays selective even when the full one has become too full.
+    """
+    term, text = F.col("term"), text_or_empty()
+    names_entity = (F.size(find_entities(text, policy.kinds)) > 0).alias("names_entity")
+    terms = docs.select(document_key().alias("key"), names_entity, text.alias("text")).select(
+        "key", "names_entity", F.posexplode(_terms(F.col("text"))).alias("place", "term")
+    )
+    probes = terms.withColumn("probe", F.when(F.col("names_entity"), "").otherwise(term))
+    wanted = F.array(F.lit(""), F.when(F.col("disclosure") < 1, term).otherwise(""))
+    suspects = KeyFilter(replacements.select(F.explode(wanted).alias("probe"))).candidates(probes)
+    suspects = KeyFilter(replacements.select("term")).candidates(suspects)
+    return (
+        join_on(suspects, replacements, ["term"])
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("place", "replacement")).alias("edits"))
+    )
+
+
 def _sanitized(text: Column, spans: Column, policy: Policy) -> Column:
     """A text without its spans, and without the entities that replacing them uncovers.
 
