@@ -59,7 +59,7 @@ class Warehouse:
         return Table(self.spark, self.root, name)
 
     def unused_folders(self, keep_runs: int) -> list[str]:
-        """The data folders that no table needs for its last `keep_runs` versions.
+        """The data folders and partitions that no table needs for its last `keep_runs` versions.
 
         Nothing is removed. Ask while no job is writing, or its unfinished folder is listed too.
         """
@@ -72,6 +72,10 @@ class Warehouse:
             written.update(f"{table.name}/data/{folder}" for folder in found)
             for run in table.finished_runs(last=keep_runs):
                 needed.update(table.receipt(run).folders)
+        for folder in written & {partition.rpartition("/")[0] for partition in needed}:
+            written.remove(folder)
+            partitions = files.names(self.spark, f"{self.root}/{folder}/*=*")
+            written.update(f"{folder}/{partition}" for partition in partitions)
         return [f"{self.root}/{folder}" for folder in sorted(written - needed)]
 
 

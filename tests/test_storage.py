@@ -6,7 +6,9 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from cancelmart.operators.upsert import upsert
 from cancelmart.plans.extracts import read_extracts, write_extracts
 from cancelmart.plans.publish import publish
 from cancelmart.storage import MissingTableError, Scratch, Warehouse, files, materialize
@@ -36,6 +38,25 @@ def test_fifty_appends_leave_few_folders_and_the_large_one_untouched(spark, ware
     assert values(table.read_added(MAX_FOLDERS + 1), "id") == [MAX_FOLDERS - 1]
 
 
+def test_of_a_partly_replaced_folder_only_the_replaced_partitions_are_unused(spark, warehouse):
+    table = warehouse.table("states")
+    rows = spark.range(2).selectExpr("id", "make_date(2024, id + 1, 1) AS month")
+    upsert(rows, table, "id", "month")
+    january, _ = table.receipt().folders
+    upsert(rows.where("id = 0"), table, "id", "month")
+    assert warehouse.unused_folders(keep_runs=1) == [f"{warehouse.root}/{january}"]
+    assert warehouse.unused_folders(keep_runs=2) == []
+
+
+def test_a_view_shows_partitions_and_later_appends_together(spark, warehouse):
+    table = warehouse.table("partly_partitioned")
+    table.finish(table.write_partitions(spark.range(4), F.col("id") % 2))
+    table.append(spark.range(4, 5))
+    table.expose("default")
+    viewed = spark.table("partly_partitioned")
+    assert (viewed.columns, values(viewed, "id")) == (["id"], [0, 1, 2, 3, 4])
+
+
 def test_extracts_keep_every_value_and_one_folder_per_manufacturer(spark, warehouse):
     texts = [None, "", " a ", 'a,"b"', '""', '"', "a\nb", "a\r\nb", "\r", "\\", "#é😀\t", "null"]
     owners = ["", "M", "m", "a/b=c", None]
