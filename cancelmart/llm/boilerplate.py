@@ -42,7 +42,10 @@ def remove_boilerplate(
     Documents are told apart by their text: exact copies count once, so that an often copied article
     is not mistaken for a menu. Null is a host like any other. A line counts once per document, and
     lines without a letter or digit always stay. Null and empty texts come back unchanged and not
-    depleted. No rows give no rows.
+    depleted.
+
+    Texts may have any length. Repeated rows and null ids are kept, an empty table stays empty, and
+    input columns with the name of a result are replaced.
     """
     host_key = F.to_json(F.array(F.col(host)))
     key = digest(F.concat(host_key, text_or_empty()))

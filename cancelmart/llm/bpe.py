@@ -40,6 +40,9 @@ def encode(
     through the tree, once however many copies there are; the others are not shuffled.
 
     `and_decode` also adds what `decode` would, without a second Python worker in every task.
+
+    Texts may have any length. Repeated rows and null ids are kept, an empty table stays empty, and
+    input columns with the name of a result are replaced.
     """
     if leaf_bytes < 4:
         raise ValueError("a leaf must have room for one character of four bytes")

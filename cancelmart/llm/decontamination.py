@@ -55,6 +55,9 @@ def with_contamination(
     item's windows cover; `n_hit`, the words in any of them; `item_ids`, as sorted strings; and
     `contaminated`. A document without words is clean, as is every document if the benchmark is
     empty. Rows of one `item_id` count as one item; an item without id hits words but is not listed.
+
+    Texts may have any length. Repeated rows and null ids are kept, an empty table stays empty, and
+    input columns with the name of a result are replaced.
     """
     found = _searched(docs, benchmark, search)
     return unpacked(found, **{name: F.col(name) for name in found.columns if name != "row"})

@@ -115,6 +115,9 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the whole text is read. Null and texts without a letter are `und` in both columns, with
     cosine 0. Of equally near languages the first in the alphabet wins.
+
+    Texts may have any length. Repeated rows and null ids are kept, an empty table stays empty, and
+    input columns with the name of a result are replaced.
     """
 
     @F.arrow_udf("language string, cosine double, rejected boolean")

@@ -93,6 +93,9 @@ def scan_licenses(
     Null and empty texts can only inherit, and a null path inherits nothing. Of several licence
     files in a directory the highest cosine wins; ties go to the first licence, then path. Repeated
     paths are scanned one by one. `templates` are (identifier, text) pairs that contain `cues`.
+
+    Texts may have any length. Repeated rows and null ids are kept, an empty table stays empty, and
+    input columns with the name of a result are replaced.
     """
     index = TemplateIndex(common_templates() if templates is None else templates)
     path = F.col("path").cast("string")

@@ -133,7 +133,11 @@ def fit_quality(
 
 
 def with_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
-    """Add `quality`, from 0 to 1, read from the whole text alone. Null scores as the empty text."""
+    """Add `quality`, from 0 to 1, read from the whole text alone. Null scores as the empty text.
+
+    Texts may have any length. Repeated rows and null ids are kept, an empty table stays empty, and
+    input columns with the name of a result are replaced.
+    """
     return unpacked(_measured(docs), quality=model.probability())
 
 

@@ -21,6 +21,9 @@ def with_repetition(docs: DataFrame, window_words: int = 5) -> DataFrame:
     `n_words` are separated by ASCII white space and have `word_chars` code points in all.
     `n_symbols` counts `#*$%&|<>`, `n_dup_lines` the lines with a word that equal an earlier line,
     and `n_repeat_words` the words in windows of `window_words` that occur twice or more.
+
+    Texts may have any length. Repeated rows and null ids are kept, an empty table stays empty, and
+    input columns with the name of a result are replaced.
     """
 
     @F.arrow_udf(", ".join(f"{name} bigint" for name in COUNTS))

@@ -115,7 +115,10 @@ def with_private_spans(
 
     A span has `start` and `end` in code points, `kind` and `replacement`. They are sorted by start,
     then by kind in the policy's order with `term` last. A term inside an entity gets no span of its
-    own. Null and empty texts have no spans and stay as they are. No rows give no rows.
+    own. Null and empty texts have no spans and stay as they are.
+
+    Texts may have any length. Repeated rows and null ids are kept, an empty table stays empty, and
+    input columns with the name of a result are replaced.
     """
     marked = _marked(docs, policy, taxonomy)
     return unpacked(marked, spans=F.col("spans"), sanitized=F.col("sanitized"))

@@ -70,7 +70,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
     `component_id` is the smallest id that links lead to, the row's own included, and null only if
     all those ids are. Texts without words share the fingerprint 0 and so form one group. Rows are
-    linked by their texts alone, even if they have the same id. No rows give no rows.
+    linked by their whole texts alone, even if they have the same id. Repeated rows are repeated in
+    the result, and an empty table stays empty.
     """
     prints = docs.select("doc_id", fingerprint(text_or_empty(), settings).alias("fingerprint"))
     prints = materialize(prints)

@@ -98,6 +98,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `toxicity`, from 0 to 1, read from the whole text alone.
 
     Null and empty texts have no features and get the score of the intercept.
+
+    Texts may have any length. Repeated rows and null ids are kept, an empty table stays empty, and
+    input columns with the name of a result are replaced.
     """
 
     @F.arrow_udf("double")
