@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder with
 its `labels` and `benchmark`. All but the last return the columns that they were given, extra ones
-included, and every stage turns an empty table into an empty table.
+included whatever their names. Every stage reads whole texts of any length and turns an empty table
+into an empty table. Null ids pass like any other, and only deduplication merges repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
