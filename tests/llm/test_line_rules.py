@@ -4,11 +4,15 @@ import random
 import re
 from collections import Counter
 
+import duckdb
+import pytest
+
+from cancelmart import sql_specs
 from cancelmart.llm.boilerplate import LineLimits, remove_boilerplate
 from cancelmart.llm.queries import line_frequency_filter, read_table
 from cancelmart.llm.repetition import COUNTS, with_repetition
 from tests.llm.support import assert_passed_through, by_id, documents, odd_documents
-from tests.support import NO_BROADCAST, final_plan, settings
+from tests.support import NO_BROADCAST, assert_same_rows, final_plan, settings
 
 
 def words_of(text):
@@ -75,6 +79,16 @@ def test_verdicts_alone_shuffle_no_text(spark, corpus):
     assert len(shuffled) == 2 and not re.search(r"text|row#\d+,", "".join(shuffled))
 
 
+@pytest.mark.parametrize("odd", [False, True])
+def test_the_job_matches_its_sql(spark, corpus, tmp_path, odd):
+    docs = odd_documents(spark) if odd else read_table(spark, corpus, "documents")
+    docs.select("doc_id", "text", "source").write.parquet(f"{tmp_path}/documents.parquet")
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").create_view("documents")
+        expected = connection.sql(sql_specs.statement("line_frequency_filter")).to_arrow_table()
+    assert_same_rows(line_frequency_filter(spark, str(tmp_path)).toArrow(), expected)
+
+
 def test_the_job_on_the_sample_corpus(spark, corpus):
     docs, limits = by_id(read_table(spark, corpus, "documents")), LineLimits()
     distinct = {(doc.source, doc.text) for doc in docs}
