@@ -12,6 +12,7 @@ from cancelmart.llm import bpe
 from cancelmart.llm.boilerplate import remove_boilerplate
 from cancelmart.llm.decontamination import with_contamination
 from cancelmart.llm.language import fit_languages, with_language
+from cancelmart.llm.licenses import scan_licenses
 from cancelmart.llm.quality import RuleEnsemble, fit_quality, with_quality
 from cancelmart.llm.repetition import COUNTS, with_repetition
 from cancelmart.llm.sanitization import TERM_KIND, with_private_spans
@@ -96,6 +97,11 @@ def bpe_round_trip(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def file_licenses(spark: SparkSession, location: str) -> DataFrame:
+    """The own or inherited licence of each row of the folder's `files.parquet` (path, text)."""
+    return scan_licenses(read_table(spark, location, "files"))
+
+
 def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
     """Counts and places of each document's personal data, and of the terms that reveal any."""
     spans = F.col("spans")
