@@ -4,8 +4,14 @@ Each stage takes a session, the documents that the stage before it kept, and the
 its `labels` and `benchmark`. All but the last return the columns that they were given, extra ones
 included whatever their names. Every stage reads whole texts of any length and turns an empty table
 into an empty table. Null ids pass like any other, and only deduplication merges repeated rows.
+
+As a script, `spark-submit corpus_pipeline.py CORPUS WAREHOUSE` keeps every stage's result, and
+after a stop the same command goes on where it was.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +22,9 @@ from cancelmart.llm.quality import drop_low_quality
 from cancelmart.llm.queries import MIN_QUALITY, quality_model, read_table
 from cancelmart.llm.sanitization import sanitize
 from cancelmart.llm.simhash import drop_near_duplicates
-from cancelmart.storage import materialize
+from cancelmart.llm.stages import run_stages, stage_sizes
+from cancelmart.session import build_session
+from cancelmart.storage import Warehouse, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +74,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that a warehouse still lacks, and print how much text each one left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder of `documents`, `labels` and `benchmark`")
+    parser.add_argument("warehouse", help="a shared folder that gets one table per stage")
+    options = parser.parse_args(arguments)
+
+    warehouse = Warehouse(build_session(), options.warehouse)
+    run_stages(STAGES, options.corpus, warehouse)
+    stage_sizes(STAGES, options.corpus, warehouse).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
