@@ -53,7 +53,7 @@ def extend_fact(sources: Sources, orders: Table, fact: Table, run: int | None =
     """
     load_orders(sources.with_tables(order_feed=numbered(sources["order_feed"])), orders, run)
     enriched_up_to = fact.last_run()
-    for pending in orders.finished_runs():
+    for pending in orders.finished_runs(last=orders.last_run() - enriched_up_to):
         if pending > enriched_up_to:
             report = report_on_few(orders.read_added(pending), sources, keep=["run_number"])
             fact.append(to_fact(report), pending)

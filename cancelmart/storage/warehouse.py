@@ -5,7 +5,8 @@
 
 A run writes its data first and its receipt last, and readers follow the newest receipt. They
 therefore see a table before or after a run but never in between, and a run that was stopped can
-simply be started again. Each table must have one writer at a time.
+simply be started again. Each table must have one writer at a time. Every thousandth run starts a
+new folder of receipts, `runs-00001` and so on, so finding the newest does not list them all.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ log = logging.getLogger(__name__)
 # Appending leaves a table with at most this many folders besides its partitions.
 MAX_FOLDERS = 16
 
+_RECEIPTS_PER_FOLDER = 1000
+
 
 class MissingTableError(LookupError):
     """A table, or a version of it, was read that no run has finished writing."""
@@ -89,7 +92,11 @@ class Table:
 
     def finished_runs(self, last: int | None = None) -> list[int]:
         """The runs that have finished, in order, or only the `last` few of them."""
-        names = files.names(self.spark, f"{self.root}/{self.name}/runs/*.json", last)
+        table, names = f"{self.root}/{self.name}", []
+        folders = files.names(self.spark, f"{table}/runs*")
+        while folders and (last is None or len(names) < last):
+            wanted = None if last is None else last - len(names)
+            names = files.names(self.spark, f"{table}/{folders.pop()}/*.json", wanted) + names
         return [int(name.removesuffix(".json")) for name in names]
 
     def has_finished(self, run: int | None) -> bool:
@@ -190,7 +197,9 @@ class Table:
         return partitions + kept + folded.folders
 
     def _receipt_path(self, run: int) -> str:
-        return f"{self.root}/{self.name}/runs/{run:08d}.json"
+        group = run // _RECEIPTS_PER_FOLDER
+        folder = f"runs-{group:05d}" if group else "runs"
+        return f"{self.root}/{self.name}/{folder}/{run:08d}.json"
 
     def _scan(self, receipt: Receipt) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in receipt.folders]

@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -26,6 +27,23 @@ def test_runs_replace_or_append_and_earlier_versions_stay_readable(spark, wareho
     assert values(table.read_added(2), "id") == [5]
 
 
+def test_the_newest_runs_are_found_without_listing_old_receipts(spark, warehouse):
+    table, runs = warehouse.table("numbers"), [1, 999, 1000, 2500, 2501]
+    written = table.write_data(spark.range(2))
+    for run in runs:
+        table.finish(written, run)
+    # What a run leaves that is stopped just before its folder's first receipt appears.
+    files.create_text(spark, f"{warehouse.root}/numbers/runs-00003/00003000.json.0.draft", "")
+    assert table.finished_runs() == table.finished_runs(last=9) == runs
+    assert table.finished_runs(last=4) == runs[1:]
+    with patch.object(files, "names", wraps=files.names) as listing:
+        assert table.last_run() == 2501
+    listed = [call.args[1].rpartition("/numbers/")[2] for call in listing.call_args_list]
+    assert listed == ["runs*", "runs-00003/*.json", "runs-00002/*.json"]
+    table.append(spark.range(5, 6))
+    assert (values(table.read(2502), "id"), values(table.read(999), "id")) == ([0, 1, 5], [0, 1])
+
+
 def test_fifty_appends_leave_few_folders_and_the_large_one_untouched(spark, warehouse):
     table = warehouse.table("numbers")
     table.append(spark.range(100, 100_000))
