@@ -22,14 +22,12 @@ class LineLimits:
     """When a line is boilerplate and when a document is depleted.
 
     Attributes:
-        max_documents, max_share: a line goes if it is in more documents of the host than both this
-            number and this share of them.
+        max_documents: a line goes if it is in more documents of the host, however large that is.
         min_words, min_share: a document that lost a line is depleted if it keeps fewer words than
             this number or than this share of them.
     """
 
     max_documents: int = 5
-    max_share: float = 0.01
     min_words: int = 10
     min_share: float = 0.2
 
@@ -78,14 +76,9 @@ def _removals(texts: DataFrame, limits: LineLimits) -> DataFrame:
     hashed = texts.select("host", "key", hashes.alias("lines"), words.alias("words"))
     hashed = materialize(hashed.distinct())
 
-    sizes = hashed.groupBy("host").agg(F.count("*").alias("documents"))
     counts = hashed.select("host", F.explode(F.array_distinct("lines")).alias("line")).dropna()
     counts = counts.groupBy("host", "line").count().where(F.col("count") > limits.max_documents)
-    frequent = materialize(
-        join_on(counts, sizes, ["host"])
-        .where(F.col("count") > limits.max_share * F.col("documents"))
-        .select("host", "line")
-    )
+    frequent = materialize(counts.select("host", "line"))
 
     total = F.aggregate("words", F.lit(0), lambda so_far, more: so_far + more)
     lines = (

@@ -1,19 +1,18 @@
 -- Per document, its repetition, and what is left without the lines that its source often repeats.
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS number, source, text,
-        regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
-        count(*) OVER (PARTITION BY source) AS source_texts
+        regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words
     FROM (SELECT DISTINCT source, coalesce(text, '') AS text FROM documents)
 ), lines AS MATERIALIZED (
-    SELECT number, source, source_texts, line,
+    SELECT number, source, line,
         len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS n_words,
         regexp_replace(
             regexp_replace(lower(line), '[^\p{L}\p{M}\p{N}]+', '', 'g'), '[0-9]+', '0', 'g'
         ) AS plain
-    FROM (SELECT number, source, source_texts, unnest(split(text, chr(10))) AS line FROM texts)
+    FROM (SELECT number, source, unnest(split(text, chr(10))) AS line FROM texts)
 ), frequent AS (
     SELECT source, plain FROM lines WHERE plain <> '' GROUP BY source, plain
-    HAVING count(DISTINCT number) > greatest(5, 0.01 * max(source_texts))
+    HAVING count(DISTINCT number) > 5
 ), by_line AS (
     SELECT number,
         count(*) FILTER (n_words > 0) - count(DISTINCT line) FILTER (n_words > 0) AS n_dup_lines,

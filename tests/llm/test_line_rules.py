@@ -3,9 +3,11 @@
 import random
 import re
 from collections import Counter
+from itertools import zip_longest
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from cancelmart import sql_specs
 from cancelmart.llm.boilerplate import LineLimits, remove_boilerplate
@@ -32,6 +34,12 @@ def normalized(line):
     return re.sub("[0-9]+", "0", "".join(filter(str.isalnum, line.lower())))
 
 
+def filtered_by_sql(folder):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/documents.parquet/*.parquet").create_view("documents")
+        return connection.sql(sql_specs.statement("line_frequency_filter")).to_arrow_table()
+
+
 def test_counts_follow_their_definitions(spark):
     draw = random.Random(1)
     pieces = ["a ", "a ", "a\n", "b\n", "😀#\t", "\r\n", "\xa0", "<|", "\x1c"]
@@ -62,6 +70,20 @@ def test_lines_are_counted_per_host_and_distinct_text(spark):
     ]
 
 
+def test_a_passage_of_a_few_dozen_documents_goes_from_a_host_of_thousands(spark, tmp_path):
+    passage = "this footer is long enough to pass for a whole document of its own"
+    own = ["".join(chr(ord("a") + int(digit)) for digit in str(n)) for n in range(5000)]
+    shared = [passage] * 36 + ["just over the limit"] * 6 + ["just at the limit"] * 5
+    texts = [f"{word}\n{line}" for word, line in zip_longest(own, shared, fillvalue="")]
+    docs = documents(spark, texts).withColumn("source", F.lit("large"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    result = line_frequency_filter(spark, str(tmp_path))
+    rows = by_id(result)
+    assert [row.doc_id for row in rows if row.n_removed_lines] == list(range(42))
+    assert {(row.base_failed, row.kept) for row in rows[:36]} == {(False, False)}
+    assert_same_rows(result.toArrow(), filtered_by_sql(tmp_path))
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, "n_words", "clean_text", "depleted")
     rows = remove_boilerplate(with_repetition(docs)).collect()
@@ -83,16 +105,13 @@ def test_verdicts_alone_shuffle_no_text(spark, corpus):
 def test_the_job_matches_its_sql(spark, corpus, tmp_path, odd):
     docs = odd_documents(spark) if odd else read_table(spark, corpus, "documents")
     docs.select("doc_id", "text", "source").write.parquet(f"{tmp_path}/documents.parquet")
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").create_view("documents")
-        expected = connection.sql(sql_specs.statement("line_frequency_filter")).to_arrow_table()
+    expected = filtered_by_sql(tmp_path)
     assert_same_rows(line_frequency_filter(spark, str(tmp_path)).toArrow(), expected)
 
 
 def test_the_job_on_the_sample_corpus(spark, corpus):
     docs, limits = by_id(read_table(spark, corpus, "documents")), LineLimits()
     distinct = {(doc.source, doc.text) for doc in docs}
-    sizes = Counter(host for host, _ in distinct)
     spread = Counter(
         (host, line)
         for host, text in distinct
@@ -100,8 +119,8 @@ def test_the_job_on_the_sample_corpus(spark, corpus):
     )
     rows = by_id(line_frequency_filter(spark, corpus))
     assert any(row.n_removed_lines for row in rows)
+    limit = limits.max_documents
     for doc, row in zip(docs, rows, strict=True):
-        limit = max(limits.max_documents, limits.max_share * sizes[doc.source])
         lines = doc.text.split("\n")
         gone = [line for line in lines if spread[doc.source, normalized(line)] > limit]
         left = row.n_words - len(words_of(" ".join(gone)))
