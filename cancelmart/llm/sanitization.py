@@ -4,7 +4,7 @@ Naming an entity c carries IC(c) = -log P(c) of information. A term t discloses
 PMI(c; t) = log P(c | t) - log P(c) of that, even in a text that never names c (Sánchez and Batet,
 "C-sanitized: a privacy model for document redaction and sanitization", 2016). The share PMI / IC
 is the term's *disclosure*. It is estimated from all rows of the corpus: P(c) is the share of rows
-that name c, and P(c | t) the share of the rows with t in which t stands near c.
+that name c, and P(c | t) the share of the rows with t that name c, at any distance from t.
 
 Terms are runs of letters and digits, compared in lower case.
 """
@@ -39,10 +39,11 @@ class Policy:
 
     Attributes:
         context_chars: a term is near an entity if it lies wholly within this distance of it.
-        min_texts: a term and an entity must meet in this many different texts, or one chance
-            meeting would get the term replaced in unrelated texts.
-        min_bits: one text is enough if the term occurs nowhere else and discloses this many bits,
-            like a surname beside its owner's address. Among a few texts most words are unique.
+        min_texts: a term and an entity must share this many different texts, near or not, or one
+            chance meeting would get the term replaced in unrelated texts.
+        min_bits: one text is enough if the term is near the entity, occurs nowhere else and
+            discloses this many bits, like a surname beside its owner's address. Among a few texts
+            most words are unique.
         generalize_at: from this disclosure on, a term is replaced by a more general one.
         remove_at: from this disclosure on, it is removed. At 1 it never occurs without the entity.
     """
@@ -63,16 +64,12 @@ def term_disclosures(corpus: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     texts, text = corpus.select(text_or_empty().alias("text")), F.col("text")
     mentioning = texts.withColumn("mentions", evaluated_once(find_entities(text, policy.kinds)))
-    meetings = materialize(
-        mentioning.where(F.size("mentions") > 0)
-        .select(digest(text).alias("digest"), _meetings(text, policy).alias("meetings"))
-        .select("digest", F.explode_outer("meetings").alias("meeting"))
-        .groupBy("meeting")
-        .agg(F.count("*").alias("rows"), F.count_distinct("digest").alias("texts"))
-        .select(*_term_and_entity(F.col("meeting")), "rows", "texts")
-    )
-    pairs = meetings.where(F.col("term") != "")
-    entities = meetings.where(F.col("term") == "").select("entity", F.col("rows").alias("naming"))
+    named = materialize(mentioning.where(F.size("mentions") > 0).withColumn("digest", digest(text)))
+    links = named.select("digest", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    links = materialize(links.groupBy("digest", "entity").agg(F.count("*").alias("copies")))
+    entities = materialize(_entities(links))
+    near = _near_pairs(named, policy).where(F.col("texts") < policy.min_texts)
+    pairs = materialize(_recurring_pairs(named, links, entities, policy).unionByName(near))
 
     terms = texts.select(F.explode(F.array_distinct(_terms(text))).alias("term"))
     usage = KeyFilter(pairs.select("term")).candidates(terms).groupBy("term").count()
@@ -180,8 +177,52 @@ def _terms(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), lambda term: F.lower(term))
 
 
+def _entities(links: DataFrame) -> DataFrame:
+    """Per `entity`, the rows `naming` it, its `naming_texts`, and a `signature` of those texts."""
+    halves = [F.bit_xor(F.xxhash64(F.substring("digest", start, 16))) for start in (1, 17)]
+    return links.groupBy("entity").agg(
+        F.sum("copies").alias("naming"),
+        F.count("*").alias("naming_texts"),
+        F.array(*halves).alias("signature"),
+    )
+
+
+def _recurring_pairs(
+    named: DataFrame, links: DataFrame, entities: DataFrame, policy: Policy
+) -> DataFrame:
+    """The `rows` and `texts` that hold both a `term` and an `entity`, if `min_texts` do.
+
+    Entities that are named by the same texts tie for every term, so the greatest stands for all.
+    Two versions of an address list thus pair their terms with one address instead of each.
+    """
+    recurring = entities.where(F.col("naming_texts") >= policy.min_texts)
+    greatest = recurring.groupBy("signature").agg(F.max("entity").alias("entity"))
+    links = materialize(join_on(links, greatest.select("entity"), ["entity"], "left_semi"))
+    terms = (
+        KeyFilter(links.select("digest"))
+        .candidates(named)
+        .select("digest", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    )
+    return (
+        join_on(terms.distinct(), links, ["digest"])
+        .groupBy("term", "entity")
+        .agg(F.sum("copies").alias("rows"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
+    )
+
+
+def _near_pairs(named: DataFrame, policy: Policy) -> DataFrame:
+    """The `rows` and `texts` in which a `term` stands near an `entity`."""
+    return (
+        named.select("digest", F.explode(_meetings(F.col("text"), policy)).alias("meeting"))
+        .groupBy("meeting")
+        .agg(F.count("*").alias("rows"), F.count_distinct("digest").alias("texts"))
+        .select(*_term_and_entity(F.col("meeting")), "rows", "texts")
+    )
+
+
 def _meetings(text: Column, policy: Policy) -> Column:
-    """The distinct `<term> <entity>` pairs of a text's `mentions`; term "" counts the entity."""
+    """The distinct `<term> <entity>` pairs of a text's `mentions` and the terms near them."""
     reach = policy.context_chars + 1
 
     def around(pages: Column, mention: Column) -> Column:
@@ -189,7 +230,7 @@ def _meetings(text: Column, policy: Policy) -> Column:
         before = F.lpad(excerpt(pages, F.greatest(start - reach, F.lit(0)), start), reach, " ")
         after = F.rpad(excerpt(pages, end, end + reach), reach, " ")
         whole = F.regexp_replace(F.concat_ws(" ", before, after), rf"^{_TERM}|{_TERM}\z", "")
-        terms = F.array_append(_terms(whole), "")
+        terms = _terms(whole)
         return F.transform(terms, lambda term: F.concat(term, F.lit(" "), mention["entity"]))
 
     def pairs(pages: Column) -> Column:

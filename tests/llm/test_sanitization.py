@@ -83,18 +83,19 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
 
     assert values(term_disclosures(documents(spark, CLINIC)), "term", "disclosure", "entity") == [
         ("7714", disclosure(3, 4), "email:quillon@example.com"),
-        ("quillon", disclosure(2, 3), "email:quillon@example.com"),
+        ("com", disclosure(3, 4), "email:quillon@example.com"),
+        ("example", disclosure(3, 4), "email:quillon@example.com"),
+        ("quillon", 1, "email:quillon@example.com"),
         ("ward", disclosure(3, 997), "email:quillon@example.com"),
         ("zorvath", 1, "email:other@example.com"),
     ]
 
 
 def test_revealing_terms_go_even_where_the_entity_is_not_named(spark):
-    policy = Policy(generalize_at=0.9)
-    rows = by_id(with_private_spans(documents(spark, CLINIC), policy))
+    rows = by_id(with_private_spans(documents(spark, CLINIC)))
     assert [row.sanitized for row in rows] == [
-        "😀 [TERM] wrote from ward [NUMBER] as [EMAIL] today",
-        "ask [EMAIL] or [TERM], ward [NUMBER]",
+        "😀 [REMOVED] wrote from ward [NUMBER] as [EMAIL] today",
+        "ask [EMAIL] or [REMOVED], ward [NUMBER]",
         "ward [NUMBER]: [EMAIL]",
         "room [NUMBER] is free",
         "ask [REMOVED] in the annex, [EMAIL]",
@@ -104,14 +105,33 @@ def test_revealing_terms_go_even_where_the_entity_is_not_named(spark):
     assert spans == [("term", 2, 9), ("term", 26, 30), ("email", 34, 53)]
 
 
-def test_listed_entities_a_taxonomy_and_the_reach_of_the_context(spark):
+def test_distance_matters_only_where_one_text_is_the_evidence(spark):
+    gap = "and so on " * 20
+    letters = [f"dear {{}} {{}} {gap} {word} a@example.com" for word in ("yours", "regards")]
+    lone = f"Farrow {gap} {{}}{' ' * 58}b@example.com{' ' * 59}Beyond"
+    texts = [letter.format("Brannoch", "Velt") for letter in letters * 2]
+    texts += [lone.format("Within"), "dear Velt"]
+    texts += [f"dear and so on yours regards {n}" for n in range(994)]
+    masked = [letter.format("[REMOVED]", "[TERM]") for letter in letters * 2]
+    masked += [lone.format("[REMOVED]"), "dear [TERM]", *texts[6:]]
+    expected = [re.sub("[ab]@example.com", "[EMAIL]", text) for text in masked]
+    assert [row.text for row in by_id(sanitize(documents(spark, texts)))] == expected
+
+
+def test_two_versions_of_a_long_address_list(spark):
+    listing = " ".join(f"u{n:04d}@example.com" for n in range(3000))
+    found = term_disclosures(documents(spark, [f"old {listing}", f"new {listing}", "other"]))
+    assert values(found, "disclosure", "entity") == [(1, "email:u2999@example.com")] * 3002
+
+
+def test_listed_entities_a_taxonomy_and_terms_beyond_the_context(spark):
     texts = ["zorbex vexil Blue Fever far distant", "vexil zorbex blue fever no, way distant"]
     texts += ["buy zorbex", *(f"filler {n}" for n in range(200))]
     policy = Policy([listed_entities("illness", ["blue fever"])], 13, generalize_at=0.9)
     taxonomy = spark.createDataFrame([("Zorbex", "Vexil"), ("zorbex", "drug")], ["term", "broader"])
     assert [row.text for row in by_id(sanitize(documents(spark, texts), policy, taxonomy))[:3]] == [
-        "drug [REMOVED] [ILLNESS] far distant",
-        "[REMOVED] drug [ILLNESS] no, way distant",
+        "drug [REMOVED] [ILLNESS] far [REMOVED]",
+        "[REMOVED] drug [ILLNESS] no, way [REMOVED]",
         "buy drug",
     ]
 
