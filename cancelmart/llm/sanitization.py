@@ -43,7 +43,7 @@ class Policy:
             chance meeting would get the term replaced in unrelated texts.
         min_bits: one text is enough if the term is near the entity, occurs nowhere else and
             discloses this many bits, like a surname beside its owner's address. Among a few texts
-            most words are unique.
+            most words are unique, so this takes at least 2 ** min_bits different texts.
         generalize_at: from this disclosure on, a term is replaced by a more general one.
         remove_at: from this disclosure on, it is removed. At 1 it never occurs without the entity.
     """
@@ -59,8 +59,9 @@ class Policy:
 def term_disclosures(corpus: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each `term` with enough evidence against it, its highest `disclosure`, and that `entity`.
 
-    Copies count as one text for `min_texts` and as rows in the probabilities. An entity that every
-    row names carries no information, so nothing discloses it. Ties go to the greatest entity.
+    Copies count as one text for `min_texts` and `min_bits`, and as rows in the probabilities. An
+    entity that every row names carries no information, so nothing discloses it. Ties go to the
+    greatest entity.
     """
     texts, text = corpus.select(text_or_empty().alias("text")), F.col("text")
     mentioning = texts.withColumn("mentions", evaluated_once(find_entities(text, policy.kinds)))
@@ -73,9 +74,11 @@ def term_disclosures(corpus: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     terms = texts.select(F.explode(F.array_distinct(_terms(text))).alias("term"))
     usage = KeyFilter(pairs.select("term")).candidates(terms).groupBy("term").count()
-    information = F.log2(F.lit(texts.count()) / F.col("naming"))
+    n_rows, n_texts = texts.agg(F.count("*"), F.count_distinct(digest(text))).first()
+    information = F.log2(F.lit(n_rows) / F.col("naming"))
     disclosure = 1 + F.try_divide(F.log2(F.col("rows") / F.col("count")), information)
-    exclusive = (F.col("rows") == F.col("count")) & (information >= policy.min_bits)
+    bits = F.log2(F.lit(n_texts) / F.col("naming_texts"))
+    exclusive = (F.col("rows") == F.col("count")) & (bits >= policy.min_bits)
     return (
         join_on(join_on(pairs, entities, ["entity"]), usage, ["term"])
         .where((information > 0) & ((F.col("texts") >= policy.min_texts) | exclusive))

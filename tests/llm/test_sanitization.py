@@ -141,6 +141,13 @@ def test_copies_are_no_evidence(spark):
     assert values(sanitize(documents(spark, texts)), "text")[9:] == ["write to [EMAIL]"] * 3
 
 
+@pytest.mark.parametrize("others, copies, name", [(511, 40, "[REMOVED]"), (510, 1, "Zorvath")])
+def test_the_single_text_rule_counts_copies_once(spark, others, copies, name):
+    texts = ["Zorvath a@example.com"] * copies + [f"filler {n}" for n in range(others)] * 2
+    rows = by_id(sanitize(documents(spark, texts)))
+    assert [row.text for row in rows] == [f"{name} [EMAIL]"] * copies + texts[copies:]
+
+
 def test_overlapping_entities_vanish_together(spark):
     texts = ["at +1 10.20.30.40 55 x", "1.2.3.4@example.com,4111111111111111"]
     assert values(sanitize(documents(spark, texts)), "text") == ["[EMAIL],[CARD]", "at [PHONE] x"]
