@@ -133,8 +133,11 @@ def sanitize(
 
 
 def _marked(docs: DataFrame, policy: Policy, taxonomy: DataFrame | None) -> DataFrame:
-    edits = _edits(docs, term_replacements(docs, policy, taxonomy), policy)
-    rows = join_on(packed(docs, key=document_key()), materialize(edits), ["key"], "left")
+    """Each `row` with its `spans` and `sanitized` text. Few rows without edits are shuffled."""
+    edits = materialize(_edits(docs, term_replacements(docs, policy, taxonomy), policy))
+    keyed, keys = packed(docs, key=document_key()), KeyFilter(edits.select("key"))
+    edited = join_on(keys.candidates(keyed), edits, ["key"], "left").select("row", "edits")
+    rows = edited.union(keys.others(keyed).select("row", F.lit(None).alias("edits")))
     text = F.col("row.text").cast("string")
     spans = _spans(F.nvl(text, F.lit("")), F.col("edits"), policy)
     marked = rows.select("row", evaluated_once(spans).alias("spans"))
