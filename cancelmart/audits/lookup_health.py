@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cancelmart.functions import channel
 from cancelmart.functions.columns import all_set, count_total
-from cancelmart.operators.joins import union_all, with_match_flag
+from cancelmart.operators.joins import union_all
 from cancelmart.plans.enrichment import Facet, channel_type_facet, enrich, label_facet
 from cancelmart.plans.lookups import CHECKOUT
 from cancelmart.plans.populations import canceled_orders, lines_of
@@ -95,9 +95,15 @@ def _probing_columns(probes: Mapping[str, Mapping[str, str]]) -> list[str]:
 
 
 def _coverage(name: str, rows: DataFrame, table: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    """Probes and lookup keys meet in one aggregate, so no table's keys pass through the driver."""
     columns = list(keys.values())
     known = table.select(*(F.col(own).alias(probing) for own, probing in keys.items()))
-    probes = with_match_flag(rows.groupBy(*columns).count(), known, columns, "found")
+    probes = (
+        rows.select(*columns, F.lit(False).alias("listed"))
+        .unionByName(known.where(all_set(*columns)).withColumn("listed", F.lit(True)))
+        .groupBy(*columns)
+        .agg(F.count_if(~F.col("listed")).alias("count"), F.bool_or("listed").alias("found"))
+    )
     has_key, found, count = all_set(*columns), F.col("found"), F.col("count")
     return probes.agg(
         F.lit(name).alias("lookup_name"),

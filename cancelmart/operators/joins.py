@@ -55,6 +55,15 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(_DIGEST, *renamed.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """`rows`, marked so that their next join broadcasts neither side.
+
+    Spark judges a stored table by its share of compressed file bytes. Millions of keys can pass for
+    a few MB that way, and then take hundreds of MB as a hash table on the driver.
+    """
+    return rows.hint("merge")
+
+
 def left_join_hot_right(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join for a `right` side with hot keys, which Spark splits only in an inner join."""
     left = materialize(left)

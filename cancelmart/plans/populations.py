@@ -11,7 +11,7 @@ from cancelmart.functions.feed import (
     is_platform_record,
     loaded_between,
 )
-from cancelmart.operators.joins import KeyFilter, having_match, join_on
+from cancelmart.operators.joins import KeyFilter, having_match, join_on, never_broadcast
 from cancelmart.operators.ranking import first_per_key
 from cancelmart.sources import Sources
 from cancelmart.storage import materialize
@@ -84,7 +84,7 @@ def lines_of(orders: DataFrame, sources: Sources, *line_columns: str) -> DataFra
     lines = identified_lines(narrowed_to(orders, sources, "order_lines"))
     if line_columns:
         lines = lines.select("order_number", *line_columns)
-    return join_on(lines, orders, ["order_number"]).distinct()
+    return join_on(lines, never_broadcast(orders), ["order_number"]).distinct()
 
 
 def real_canceled_lines(sources: Sources, *order_columns: str) -> DataFrame:

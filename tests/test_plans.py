@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cancelmart.audits.lookup_health import lookup_coverage
 from cancelmart.operators.joins import join_on, left_join_hot_right
 from cancelmart.operators.ordered import Ordering
 from cancelmart.operators.skew import is_skewed
@@ -16,12 +17,13 @@ from cancelmart.plans.enrichment import (
     order_type_classification,
 )
 from cancelmart.plans.orders import build_orders, load_orders, unstored_orders
-from cancelmart.plans.populations import real_canceled_lines
+from cancelmart.plans.populations import lines_of, real_canceled_lines
 from cancelmart.plans.report import build_report
 from cancelmart.quality.checks import evaluate
 from cancelmart.quality.quarantine import LINE_CHECKS
 from cancelmart.sources import Sources
 from cancelmart.storage import materialize
+from tests.rows import line, record, seller
 from tests.support import NO_BROADCAST, final_plan, settings, values
 
 SMALL_PARTITIONS = {
@@ -64,6 +66,20 @@ def test_the_lines_of_other_orders_are_shuffled_once_at_most(sources):
     assert not re.search("(Aggregate|Exchange).*price", below_join)
 
 
+def test_coverage_broadcasts_no_lookup_however_small_its_files_are(run):
+    feed = [record(1, "A"), record(2, "B", customer_id=2), record(3, "C", customer_id=None)]
+    coverage = run(lookup_coverage, order_feed=feed, sellers=[seller(1), seller(1), seller(9)])
+    assert "Broadcast" not in final_plan(coverage)
+    assert ("sellers", 3, 1, 1, 1) in values(coverage, *coverage.columns)
+
+
+def test_orders_are_not_broadcast_to_their_lines(inputs):
+    given = inputs(order_feed=[record(1, "A")], order_lines=[line("1", "A"), line("2", "B")])
+    lines = lines_of(given["order_feed"].select("order_number"), given)
+    assert not re.search("BroadcastHashJoin.*Inner", final_plan(lines))
+    assert values(lines, "id") == ["1"]
+
+
 def test_planning_the_lookups_counts_nothing(spark, sources):
     orders, facets = build_orders(sources), (order_facet(), attribution_facet(), item_facet())
     enrich(orders, sources, *facets)
