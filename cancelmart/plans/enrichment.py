@@ -59,6 +59,13 @@ def enrich(
 
     A lookup that several facets need is joined once, so within a row they all see the same match.
     """
+    return enrich_with_repeats(orders, sources, *facets, keep=keep).distinct()
+
+
+def enrich_with_repeats(
+    orders: DataFrame, sources: Sources, *facets: Facet, keep: Sequence[str] = ()
+) -> DataFrame:
+    """`enrich` before equal rows are merged, for callers that have a shuffle ahead to do it in."""
     rows = orders
     for lookup in JOIN_ORDER:
         wanted = [name for facet in facets for name in facet.needs.get(lookup, ())]
@@ -67,7 +74,7 @@ def enrich(
     columns = [
         as_column(value).alias(name) for facet in facets for name, value in facet.columns.items()
     ]
-    return rows.select("order_number", *keep, *columns).distinct()
+    return rows.select("order_number", *keep, *columns)
 
 
 def type_facet() -> Facet:

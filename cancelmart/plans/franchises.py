@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cancelmart.functions.channel import DEALER_TIER, OTHER_TIER
 from cancelmart.functions.columns import all_set
-from cancelmart.operators.joins import join_on
+from cancelmart.operators.joins import join_on, never_broadcast
 from cancelmart.sources import Sources
 
 # The report's franchise columns, and the columns of a dealer account that they show.
@@ -72,7 +72,7 @@ def with_franchises(items: DataFrame, sources: Sources, tier: str | None = None)
         "uncoded",
         *(f"{source} AS {name}" for name, source in FRANCHISE_COLUMNS.items()),
     )
-    tied = join_on(items, shown, ["seller_identifier", "item_brand_label"], "left")
+    tied = join_on(items, never_broadcast(shown), ["seller_identifier", "item_brand_label"], "left")
     if tier:
         fits_tier = F.coalesce(
             F.when(F.col(tier) == DEALER_TIER, F.col("coded")),

@@ -12,12 +12,12 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 
 from cancelmart.functions.columns import all_set
-from cancelmart.operators.joins import join_on, left_join_hot_right
+from cancelmart.operators.joins import join_on, left_join_hot_right, never_broadcast
 from cancelmart.plans.populations import identified_lines, real_sellers
 from cancelmart.sources import Sources
 
-# The prefixes, separated by commas, of optional lookups in which one key has a mass of different
-# rows. Their joins take a dearer form that Spark can split. `lookup_key_duplicates` finds them.
+# The prefixes, separated by commas, of lookups in which one key has a mass of different rows.
+# Their joins take a dearer form that Spark can split. `lookup_key_duplicates` finds them.
 HOT_LOOKUPS_SETTING = "spark.cancelmart.skew.hotLookups"
 
 
@@ -31,6 +31,9 @@ class Lookup:
         keys: maps each key column of the table to the column of the enriched rows it must equal.
         required: orders without a match are dropped, instead of getting nulls.
         merge_copies: merge equal rows before the join, at the price of a shuffle.
+        small: a short list or a few rows per seller, which Spark may broadcast if they fit.
+        shared_keys: many enriched rows may have one key, so the join must be one that Spark can
+            split. Otherwise it is a plain join, whose shuffle later steps can reuse.
     """
 
     prefix: str
@@ -38,6 +41,12 @@ class Lookup:
     keys: Mapping[str, str]
     required: bool = False
     merge_copies: bool = True
+    small: bool = False
+    shared_keys: bool = True
+
+    def is_hot(self, sources: Sources) -> bool:
+        """Whether HOT_LOOKUPS_SETTING names this lookup."""
+        return self.prefix in sources.spark.conf.get(HOT_LOOKUPS_SETTING, "").split(",")
 
     def attach(self, orders: DataFrame, sources: Sources, columns: Iterable[str]) -> DataFrame:
         """Join the named columns of this lookup to `orders`."""
@@ -49,10 +58,14 @@ class Lookup:
         keys = [*self.keys.values()]
         if self.merge_copies:
             table = table.distinct()
+        if not self.small:
+            table = never_broadcast(table)
         if self.required:
             return join_on(orders, table, keys)
-        if self.prefix in sources.spark.conf.get(HOT_LOOKUPS_SETTING, "").split(","):
+        if self.is_hot(sources):
             return left_join_hot_right(orders, table, keys)
+        if not self.shared_keys:
+            return orders.join(table, keys, "left")
         return join_on(orders, table, keys, "left", spread_nulls_by="order_number")
 
 
@@ -60,17 +73,17 @@ def _dealers(sources: Sources) -> DataFrame:
     return sources["dealer_accounts"].withColumn("has_code", all_set("dealer_code"))
 
 
-SELLER = Lookup("seller", real_sellers, {"id": "customer_id"}, required=True)
+SELLER = Lookup("seller", real_sellers, {"id": "customer_id"}, required=True, small=True)
 CHECKOUT = Lookup("checkout", itemgetter("order_checkouts"), {"order_number": "order_number"})
 ADDRESS = Lookup(
     "address", itemgetter("ship_addresses"), {"id": "shipping_address_id"}, merge_copies=False
 )
 STORE = Lookup("store", itemgetter("storefronts"), {"hash": "product_hash"})
-STORE_OWNER = Lookup("store_owner", itemgetter("sellers"), {"id": "store_customer_id"})
+STORE_OWNER = Lookup("store_owner", itemgetter("sellers"), {"id": "store_customer_id"}, small=True)
 LEAD = Lookup("lead", itemgetter("storefronts"), {"hash": "checkout_source_hash"})
-LEAD_OWNER = Lookup("lead_owner", itemgetter("sellers"), {"id": "lead_customer_id"})
-LISTED_TIER = Lookup("lead", Sources.listed_tiers, {"hash": "checkout_source_hash"})
-DEALER = Lookup("dealer", _dealers, {"cid": "customer_id"})
+LEAD_OWNER = Lookup("lead_owner", itemgetter("sellers"), {"id": "lead_customer_id"}, small=True)
+LISTED_TIER = Lookup("lead", Sources.listed_tiers, {"hash": "checkout_source_hash"}, small=True)
+DEALER = Lookup("dealer", _dealers, {"cid": "customer_id"}, small=True)
 # By far the largest lookup. Its copies are merged after the join has dropped most of its rows.
 LINE = Lookup(
     "line", identified_lines, {"order_number": "order_number"}, required=True, merge_copies=False
@@ -83,6 +96,7 @@ LINE_DISCOUNT = Lookup(
         "order_number": "order_number",
         "product_id_stripped": "line_product_id_stripped",
     },
+    shared_keys=False,
 )
 PART_COST = Lookup(
     "catalog",
@@ -94,23 +108,25 @@ PART_COST = Lookup(
     },
 )
 CATEGORY = Lookup(
-    "category", itemgetter("part_categories"), {"category_code": "line_category_code"}
+    "category", itemgetter("part_categories"), {"category_code": "line_category_code"}, small=True
 )
 
 # Spark does not reorder outer joins. Each lookup comes after those that supply its keys, and all
-# order-level lookups come before the lines multiply the rows.
+# order-level lookups come before the lines multiply the rows. Every later shuffle carries what a
+# lookup adds, so those that add the least text come first. The discounts leave the rows partitioned
+# by line, where equal ones can be merged without another shuffle.
 JOIN_ORDER = (
-    SELLER,
-    CHECKOUT,
     ADDRESS,
-    STORE,
-    STORE_OWNER,
+    DEALER,
+    CHECKOUT,
+    LISTED_TIER,
     LEAD,
     LEAD_OWNER,
-    LISTED_TIER,
-    DEALER,
+    SELLER,
+    STORE,
+    STORE_OWNER,
     LINE,
-    LINE_DISCOUNT,
     PART_COST,
+    LINE_DISCOUNT,
     CATEGORY,
 )

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cancelmart.operators.joins import join_on
+from cancelmart.operators.joins import join_on, never_broadcast
 from cancelmart.plans import enrichment
 from cancelmart.plans.franchises import with_franchises
+from cancelmart.plans.lookups import LINE
 from cancelmart.plans.orders import ORDER_TABLE, load_orders
 from cancelmart.plans.populations import narrowed_to
 from cancelmart.sources import Sources
@@ -83,22 +85,24 @@ def build_report(orders: DataFrame, sources: Sources, keep: Sequence[str] = ())
         enrichment.order_facet(),
         enrichment.shipping_discount_facet(),
     )
-    described = materialize(enrichment.enrich(orders, sources, *order_facets, keep=keep))
-    copied = orders.selectExpr(
-        "order_number", *keep, *(f"{source} AS {name}" for name, source in _FROM_ORDER.items())
+    described = materialize(
+        enrichment.enrich_with_repeats(orders, sources, *order_facets, keep=keep)
     )
-    report = join_on(
-        _describe_items(described, sources),
-        join_on(described, copied, ["order_number", *keep]),
-        ["order_number", *_ITEM_CONTEXT],
-        nulls_match=True,
+    keys = ["order_number", *keep]
+    copied = orders.selectExpr(
+        *keys, *(f"{source} AS {name}" for name, source in _FROM_ORDER.items())
     )
+    whole_orders = described.repartition(*keys).distinct().join(never_broadcast(copied), keys)
+    report = _with_orders(_describe_items(described, sources), whole_orders, sources)
     names = (name if name in keep else PREFIX + _RENAMED.get(name, name) for name in report.columns)
     return report.toDF(*names)
 
 
 def report_on_few(orders: DataFrame, sources: Sources, keep: Sequence[str] = ()) -> DataFrame:
-    """`build_report` for a small share of all orders; the others' rows are dropped in the scans."""
+    """`build_report` for stored orders that are a minority of all, such as the canceled ones.
+
+    The rows of the other orders are dropped in the scans instead of being shuffled.
+    """
     per_order = ("order_lines", "order_checkouts", "line_discounts")
     return build_report(orders, narrowed_to(orders, sources, *per_order), keep)
 
@@ -116,11 +120,26 @@ def _describe_items(described_orders: DataFrame, sources: Sources) -> DataFrame:
     return with_franchises(items, sources, tier="channel_tier")
 
 
+def _with_orders(items: DataFrame, orders: DataFrame, sources: Sources) -> DataFrame:
+    """Pair each item with those rows of its order that have the context it was described in.
+
+    The orders are partitioned by number already and stay where they are, unless the lines are
+    declared hot: splitting one order over several tasks takes another shuffle of all orders.
+    """
+    orders = never_broadcast(orders)
+    if LINE.is_hot(sources):
+        return join_on(items, orders, ["order_number", *_ITEM_CONTEXT], nulls_match=True)
+    context, added = F.struct(*_ITEM_CONTEXT), orders.drop(*items.columns).columns
+    paired = items.join(orders.select("order_number", context.alias("own"), *added), "order_number")
+    # An equality would become a join key and bring that shuffle back. An order has few contexts.
+    return paired.where(context.between(F.col("own"), F.col("own"))).select(*items.columns, *added)
+
+
 def rebuild_report(sources: Sources, warehouse: Warehouse, name: str = REPORT_TABLE) -> Table:
     """Bring the order table up to date, rebuild the report from it, and return the report."""
     orders, report = warehouse.table(ORDER_TABLE), warehouse.table(name)
     load_orders(sources, orders)
-    report.replace(build_report(orders.read(), sources))
+    report.replace(report_on_few(orders.read(), sources))
     return report
 
 
