@@ -17,7 +17,7 @@ from cancelmart.plans.compaction import compact_orders
 from cancelmart.plans.mart import REPORT_FRESHNESS_TABLE, stage_fact
 from cancelmart.plans.orders import load_orders
 from cancelmart.plans.publish import publish
-from cancelmart.plans.report import PREFIX, build_report
+from cancelmart.plans.report import PREFIX, report_on_few
 from cancelmart.quality.checks import evaluate
 from cancelmart.quality.freshness import judge_sources
 from cancelmart.quality.suites import FACT_CHECKS, ORDER_CHECKS, REPORT_CHECKS
@@ -168,7 +168,7 @@ class Refresh:
         )
 
     def _build_report(self, run: int) -> None:
-        self.tables["report"].replace(build_report(self.tables["base"].read(), self._sources), run)
+        self.tables["report"].replace(report_on_few(self.tables["base"].read(), self._sources), run)
 
     def _stage_fact(self, run: int) -> None:
         report, staging = self.tables["report"], self.tables["mart"]

@@ -7,9 +7,12 @@ from unittest.mock import patch
 
 import pytest
 
+from cancelmart.config import Config
 from cancelmart.plans.lookups import HOT_LOOKUPS_SETTING
 from cancelmart.plans.mart import STAGING_TABLE, build_fact
 from cancelmart.plans.publish import build_and_publish
+from cancelmart.plans.refresh import Refresh
+from cancelmart.plans.report import PREFIX, REPORT_TABLE
 from cancelmart.plans.restatement import restate_tiers
 from cancelmart.storage import Table
 from tests.rows import line, record, seller, storefront
@@ -87,3 +90,10 @@ def test_restating_shuffles_no_lines_of_other_orders(sources, warehouse, tmp_pat
         changes = restate_tiers(sources, warehouse, str(tier_list))
     assert values(changes, *changes.columns) == [("0", "Other", 1, 1)]
     assert [largest_shuffle(rows) for rows in staged] == [1]
+
+
+def test_the_refresh_shuffles_no_lines_of_other_orders(spark, sources, warehouse):
+    with versions_of(REPORT_TABLE) as reports:
+        Refresh(spark, Config(sources.location, warehouse.root)).run(until="report")
+    assert values(warehouse.table(REPORT_TABLE).read(), f"{PREFIX}identifier") == ["0"]
+    assert [largest_shuffle(rows) for rows in reports] == [1]
