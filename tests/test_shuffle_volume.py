@@ -10,7 +10,7 @@ import pytest
 from cancelmart.config import Config
 from cancelmart.plans.lookups import HOT_LOOKUPS_SETTING
 from cancelmart.plans.mart import STAGING_TABLE, build_fact
-from cancelmart.plans.publish import build_and_publish
+from cancelmart.plans.publish import build_and_publish, canceled_orders_publish
 from cancelmart.plans.refresh import Refresh
 from cancelmart.plans.report import PREFIX, REPORT_TABLE
 from cancelmart.plans.restatement import restate_tiers
@@ -97,3 +97,10 @@ def test_the_refresh_shuffles_no_lines_of_other_orders(spark, sources, warehouse
         Refresh(spark, Config(sources.location, warehouse.root)).run(until="report")
     assert values(warehouse.table(REPORT_TABLE).read(), f"{PREFIX}identifier") == ["0"]
     assert [largest_shuffle(rows) for rows in reports] == [1]
+
+
+def test_neither_published_version_shuffles_lines_of_other_orders(spark, sources, warehouse):
+    with versions_of(STAGING_TABLE) as staged:
+        live = canceled_orders_publish(spark, sources.location, warehouse.root)
+    assert values(live, "order_id") == ["0"]
+    assert [largest_shuffle(rows) for rows in staged] == [1, 1]
