@@ -7,7 +7,7 @@ and the report is all facets computed together.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cancelmart.functions import channel
 from cancelmart.functions.columns import ColumnOrName, as_column, is_true
@@ -51,6 +51,10 @@ class Facet:
     needs: Mapping[Lookup, tuple[str, ...]]
     columns: Mapping[str, ColumnOrName]
 
+    def outputs(self) -> list[Column]:
+        """The `columns` under their names."""
+        return [as_column(value).alias(name) for name, value in self.columns.items()]
+
 
 def enrich(
     orders: DataFrame, sources: Sources, *facets: Facet, keep: Sequence[str] = ()
@@ -71,9 +75,7 @@ def enrich_with_repeats(
         wanted = [name for facet in facets for name in facet.needs.get(lookup, ())]
         if wanted:
             rows = lookup.attach(rows, sources, dict.fromkeys(wanted))
-    columns = [
-        as_column(value).alias(name) for facet in facets for name, value in facet.columns.items()
-    ]
+    columns = [column for facet in facets for column in facet.outputs()]
     return rows.select("order_number", *keep, *columns)
 
 

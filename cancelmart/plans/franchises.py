@@ -8,6 +8,9 @@ from cancelmart.functions.columns import all_set
 from cancelmart.operators.joins import join_on, never_broadcast
 from cancelmart.sources import Sources
 
+# The columns of an item that lead to its franchises.
+FRANCHISE_KEYS = ("seller_identifier", "item_brand_label")
+
 # The report's franchise columns, and the columns of a dealer account that they show.
 FRANCHISE_COLUMNS = {
     "item_brand_owner_identifier": "oem_cid",
@@ -57,13 +60,18 @@ def _shown_per_brand(sources: Sources) -> DataFrame:
     return carried.unionByName(others.where("coded OR uncoded"), allowMissingColumns=True)
 
 
-def with_franchises(items: DataFrame, sources: Sources, tier: str | None = None) -> DataFrame:
+def with_franchises(
+    items: DataFrame, sources: Sources, tier: str | None = None, brands: DataFrame | None = None
+) -> DataFrame:
     """Add FRANCHISE_COLUMNS to items that have a `seller_identifier` and an `item_brand_label`.
 
     An item gets a row per franchise, and a row of nulls if its seller has other accounts or none.
 
     `tier` names a column with the order's channel tier. Where that was decided by a dealer account
     having a code or not, only the accounts that lead to the same tier are shown beside it.
+
+    `brands` lists the items' distinct order numbers, sellers and brands. It fetches the franchises
+    in their place, so items that are partitioned by order number stay where they are.
     """
     shown = _shown_per_brand(sources).selectExpr(
         "cid AS seller_identifier",
@@ -72,7 +80,10 @@ def with_franchises(items: DataFrame, sources: Sources, tier: str | None = None)
         "uncoded",
         *(f"{source} AS {name}" for name, source in FRANCHISE_COLUMNS.items()),
     )
-    tied = join_on(items, never_broadcast(shown), ["seller_identifier", "item_brand_label"], "left")
+    if brands is None:
+        tied = join_on(items, never_broadcast(shown), FRANCHISE_KEYS, "left")
+    else:
+        tied = _join_by_order(items, join_on(brands, never_broadcast(shown), FRANCHISE_KEYS))
     if tier:
         fits_tier = F.coalesce(
             F.when(F.col(tier) == DEALER_TIER, F.col("coded")),
@@ -81,3 +92,13 @@ def with_franchises(items: DataFrame, sources: Sources, tier: str | None = None)
         )
         tied = tied.where(fits_tier)
     return tied.drop("coded", "uncoded")
+
+
+def _join_by_order(items: DataFrame, fetched: DataFrame) -> DataFrame:
+    """A left join on order number and FRANCHISE_KEYS that is partitioned by the number alone."""
+    key = F.struct(*FRANCHISE_KEYS)
+    fetched = fetched.withColumn("_key", key).drop(*FRANCHISE_KEYS)
+    fetched = never_broadcast(fetched.withColumnRenamed("order_number", "_order"))
+    # An equality would become a join key and shuffle the items again. A seller has few franchises.
+    matches = (F.col("order_number") == F.col("_order")) & key.between(F.col("_key"), F.col("_key"))
+    return items.join(fetched, matches, "left").drop("_order", "_key")

@@ -48,14 +48,17 @@ class Lookup:
         """Whether HOT_LOOKUPS_SETTING names this lookup."""
         return self.prefix in sources.spark.conf.get(HOT_LOOKUPS_SETTING, "").split(",")
 
-    def attach(self, orders: DataFrame, sources: Sources, columns: Iterable[str]) -> DataFrame:
-        """Join the named columns of this lookup to `orders`."""
+    def table(self, sources: Sources, columns: Iterable[str]) -> DataFrame:
+        """The keys and named columns of the rows that can match, as enriched rows call them."""
         keyed = self.rows(sources).where(all_set(*self.keys))
-        table = keyed.selectExpr(
+        return keyed.selectExpr(
             *(f"{own} AS {theirs}" for own, theirs in self.keys.items()),
             *(f"{name} AS {self.prefix}_{name}" for name in columns),
         )
-        keys = [*self.keys.values()]
+
+    def attach(self, orders: DataFrame, sources: Sources, columns: Iterable[str]) -> DataFrame:
+        """Join the named columns of this lookup to `orders`."""
+        table, keys = self.table(sources, columns), [*self.keys.values()]
         if self.merge_copies:
             table = table.distinct()
         if not self.small:

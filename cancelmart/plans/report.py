@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cancelmart.operators.joins import join_on, never_broadcast
+from cancelmart.operators.joins import never_broadcast
 from cancelmart.plans import enrichment
-from cancelmart.plans.franchises import with_franchises
-from cancelmart.plans.lookups import LINE
+from cancelmart.plans.items import with_items
 from cancelmart.plans.orders import ORDER_TABLE, load_orders
 from cancelmart.plans.populations import narrowed_to
 from cancelmart.sources import Sources
@@ -18,9 +17,6 @@ from cancelmart.storage import Table, Warehouse, materialize
 REPORT_TABLE = "report"
 PREFIX = "sales_order_"
 
-# What an item's cost and franchises need to know about its order.
-_ITEM_CONTEXT = ("seller_identifier", "seller_country", "channel_tier")
-
 _RENAMED = {"order_number": "identifier", "order_type": "type"}
 
 # Report columns, without their prefix, that are copies of order table columns.
@@ -73,7 +69,7 @@ def build_report(orders: DataFrame, sources: Sources, keep: Sequence[str] = ())
     The result has distinct rows, but an item takes several where lookup rows conflict or its seller
     has several franchises, so amounts must not be summed over it blindly.
 
-    Orders and items are described apart and meet in the last join. Each side is distinct, and so
+    Orders and items are described apart and meet in the last stage. Each side is distinct, and so
     is their join: full-width rows are written without ever being shuffled or compared.
     """
     sources.open_together(*(name for name in SCHEMAS if name not in FEED_RECORD_IDS))
@@ -93,7 +89,7 @@ def build_report(orders: DataFrame, sources: Sources, keep: Sequence[str] = ())
         *keys, *(f"{source} AS {name}" for name, source in _FROM_ORDER.items())
     )
     whole_orders = described.repartition(*keys).distinct().join(never_broadcast(copied), keys)
-    report = _with_orders(_describe_items(described, sources), whole_orders, sources)
+    report = with_items(whole_orders, described, sources)
     names = (name if name in keep else PREFIX + _RENAMED.get(name, name) for name in report.columns)
     return report.toDF(*names)
 
@@ -107,34 +103,6 @@ def report_on_few(orders: DataFrame, sources: Sources, keep: Sequence[str] = ())
     return build_report(orders, narrowed_to(orders, sources, *per_order), keep)
 
 
-def _describe_items(described_orders: DataFrame, sources: Sources) -> DataFrame:
-    items = enrichment.enrich(
-        described_orders.select("order_number", *_ITEM_CONTEXT).distinct(),
-        sources,
-        enrichment.line_facet(),
-        enrichment.item_facet(),
-        enrichment.cost_facet(),
-        enrichment.item_discount_facet(),
-        keep=_ITEM_CONTEXT,
-    )
-    return with_franchises(items, sources, tier="channel_tier")
-
-
-def _with_orders(items: DataFrame, orders: DataFrame, sources: Sources) -> DataFrame:
-    """Pair each item with those rows of its order that have the context it was described in.
-
-    The orders are partitioned by number already and stay where they are, unless the lines are
-    declared hot: splitting one order over several tasks takes another shuffle of all orders.
-    """
-    orders = never_broadcast(orders)
-    if LINE.is_hot(sources):
-        return join_on(items, orders, ["order_number", *_ITEM_CONTEXT], nulls_match=True)
-    context, added = F.struct(*_ITEM_CONTEXT), orders.drop(*items.columns).columns
-    paired = items.join(orders.select("order_number", context.alias("own"), *added), "order_number")
-    # An equality would become a join key and bring that shuffle back. An order has few contexts.
-    return paired.where(context.between(F.col("own"), F.col("own"))).select(*items.columns, *added)
-
-
 def rebuild_report(sources: Sources, warehouse: Warehouse, name: str = REPORT_TABLE) -> Table:
     """Bring the order table up to date, rebuild the report from it, and return the report."""
     orders, report = warehouse.table(ORDER_TABLE), warehouse.table(name)

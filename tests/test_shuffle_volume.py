@@ -15,7 +15,7 @@ from cancelmart.plans.refresh import Refresh
 from cancelmart.plans.report import PREFIX, REPORT_TABLE
 from cancelmart.plans.restatement import restate_tiers
 from cancelmart.storage import Table
-from tests.rows import line, record, seller, storefront
+from tests.rows import dealer, line, owned_brand, record, seller, storefront
 from tests.support import NO_BROADCAST, final_plan, settings, values
 
 
@@ -38,6 +38,16 @@ def largest_shuffle(rows):
     return max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan.getvalue())))
 
 
+def shuffles_with(rows, column):
+    """Run a DataFrame and count the shuffles that carry a column whose name has this ending."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    ran = re.findall(r" Exchange \((\d+)\)", plan.getvalue().split("== Initial Plan ==")[0])
+    carried = dict(re.findall(r"\((\d+)\) Exchange\nInput (.*)", plan.getvalue()))
+    return sum(f"{column}#" in carried[number] for number in ran)
+
+
 @contextmanager
 def versions_of(table_name):
     """Gather the DataFrames that replace a table."""
@@ -104,3 +114,47 @@ def test_neither_published_version_shuffles_lines_of_other_orders(spark, sources
         live = canceled_orders_publish(spark, sources.location, warehouse.root)
     assert values(live, "order_id") == ["0"]
     assert [largest_shuffle(rows) for rows in staged] == [1, 1]
+
+
+def test_each_published_version_shuffles_its_items_once(spark, inputs, warehouse):
+    given = inputs(
+        order_feed=[record(1, "A"), record(2, "B", loaded_at="2024-06-01 10:00")],
+        order_lines=[line("1", order, category_code="C") for order in "AB"],
+        line_discounts=[{"id": "1", "order_number": "A", "product_id_stripped": "P1"}],
+        part_categories=[{"category_code": "C"}],
+        part_costs=[{"part_number_stripped": "P1", "brand": "Acme", "country": "US", "cost": "5"}],
+        sellers=[seller(1, country_code="US")],
+        storefronts=[storefront("own", "Webstore")],
+        dealer_accounts=[dealer("D", "maker")],
+        oem_brands=[owned_brand("maker", "Acme")],
+    )
+    with versions_of(STAGING_TABLE) as staged:
+        live = canceled_orders_publish(spark, given.location, warehouse.root)
+    assert values(live, "order_id", "franchiser_id") == [("A", "maker"), ("B", "maker")]
+    assert [shuffles_with(rows, "quantity") for rows in staged] == [1, 1]
+
+
+@pytest.mark.parametrize("hot", ["", "catalog"])
+def test_an_item_gets_a_row_per_distinct_cost_and_discount_of_its_own(spark, inputs, hot):
+    part = {"part_number_stripped": "P1", "brand": "Acme", "country": "US"}
+    first = {"id": "1", "order_number": "A", "product_id_stripped": "P1"}
+    discount = "retailer_item_discount_amount"
+    given = inputs(
+        order_feed=[record(1, "A")],
+        order_lines=[
+            *(line("1", "A", category_code=unlisted) for unlisted in "XY"),
+            line("2", "A", brand="Sister"),
+            line("3", "A", brand=None, product_id_stripped=None),
+        ],
+        line_discounts=[
+            *({**first, discount: amount} for amount in (None, "0", "2", "2")),
+            {**first, "id": "3", "product_id_stripped": None, discount: "8"},
+            {**first, "id": "4", discount: "9"},
+        ],
+        part_costs=[{**part, "cost": cost} for cost in (None, "0", "5", "5")],
+        sellers=[seller(1, country_code="US")],
+        storefronts=[storefront("own", "Webstore")],
+    )
+    with settings(spark, {HOT_LOOKUPS_SETTING: hot}):
+        rows = values(build_fact(given), "item_id", "item_est_dealer_net", discount)
+    assert rows == [("1", 0, 0), ("1", 0, 2), ("1", 5, 0), ("1", 5, 2), ("2", 0, 0), ("3", 0, 0)]
