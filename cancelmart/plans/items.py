@@ -10,6 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cancelmart.functions.columns import all_set
 from cancelmart.functions.money import or_zero
 from cancelmart.operators.joins import join_on, never_broadcast
 from cancelmart.operators.ranking import first_per_key
@@ -23,6 +24,7 @@ from cancelmart.plans.enrichment import (
 from cancelmart.plans.franchises import FRANCHISE_COLUMNS, FRANCHISE_KEYS, with_franchises
 from cancelmart.plans.lookups import CATEGORY, LINE, LINE_DISCOUNT, PART_COST
 from cancelmart.sources import Sources
+from cancelmart.storage import materialize
 
 # What an item's cost and franchises need to know about its order.
 _CONTEXT = ("seller_identifier", "seller_country", "channel_tier")
@@ -37,6 +39,8 @@ def with_items(orders: DataFrame, described: DataFrame, sources: Sources) -> Dat
 
     `described` is a stored table with the same order numbers, sellers, countries and tiers. One
     order's items meet in one task, unless the lines, discounts or costs are declared hot.
+
+    Lines and discounts are copied to scratch space, so narrow `sources` to the orders first.
     """
     facets = (line_facet(), item_facet(), cost_facet(), item_discount_facet())
     keys = ["order_number", *_CONTEXT]
@@ -47,16 +51,17 @@ def with_items(orders: DataFrame, described: DataFrame, sources: Sources) -> Dat
         paired = join_on(items, orders, keys, nulls_match=True)
     else:
         contexts = contexts.repartition("order_number")
-        paired = _row_per_amount(_with_orders(_items(contexts, sources), orders))
+        paired = _row_per_amount(_items(orders, contexts, sources))
     of_items = [name for facet in facets for name in facet.columns]
     names = [*FRANCHISE_KEYS, *keys, *of_items, *FRANCHISE_COLUMNS, *orders.columns]
     return paired.select(*dict.fromkeys(names))
 
 
-def _line_keys(contexts: DataFrame, sources: Sources, of_order: str, *of_line: str) -> DataFrame:
-    """The distinct rows of order number, one column of the order and some of its lines."""
+def _line_keys(contexts: DataFrame, lines: DataFrame, of_order: str, *of_line: str) -> DataFrame:
+    """Distinct rows of order number, one column of the order and non-null ones of its lines."""
     orders = contexts.select("order_number", of_order).distinct()
-    return orders.join(never_broadcast(LINE.table(sources, of_line)), "order_number").distinct()
+    keyed = lines.where(all_set(*of_line)).select("order_number", *of_line)
+    return orders.join(never_broadcast(keyed), "order_number").distinct()
 
 
 def _lines(sources: Sources) -> DataFrame:
@@ -76,9 +81,10 @@ def _discounts(sources: Sources) -> DataFrame:
     )
 
 
-def _costs(contexts: DataFrame, sources: Sources) -> DataFrame:
+def _costs(contexts: DataFrame, lines: DataFrame, sources: Sources) -> DataFrame:
     facet = cost_facet()
-    parts = _line_keys(contexts, sources, "seller_country", *facet.needs[LINE])
+    of_part = {"item_part_number": "line_product_id_stripped", "item_brand_label": "line_brand"}
+    parts = _line_keys(contexts, lines, "seller_country", *of_part).withColumnsRenamed(of_part)
     listed = replace(PART_COST, required=True).attach(parts, sources, facet.needs[PART_COST])
     return listed.select(
         "order_number",
@@ -87,11 +93,9 @@ def _costs(contexts: DataFrame, sources: Sources) -> DataFrame:
     )
 
 
-def _lines_with_amounts(contexts: DataFrame, sources: Sources) -> DataFrame:
+def _lines_with_amounts(lines_and_discounts: DataFrame, costs: DataFrame) -> DataFrame:
     """Distinct lines, each with the sets of its `_discounts` and of its part number's `_costs`."""
-    rows = _lines(sources)
-    for amounts in (_discounts(sources), _costs(contexts, sources)):
-        rows = rows.unionByName(amounts, allowMissingColumns=True)
+    rows = lines_and_discounts.unionByName(costs, allowMissingColumns=True)
     whole_row = [*dict.fromkeys([*_LINE_KEY, *rows.columns])]
     rows = first_per_key(rows.repartition("order_number"), whole_row, ["order_number"])
     for amount, key in (("_discount", _LINE_KEY), ("_cost", _PART_KEY)):
@@ -100,24 +104,23 @@ def _lines_with_amounts(contexts: DataFrame, sources: Sources) -> DataFrame:
     return rows
 
 
-def _items(contexts: DataFrame, sources: Sources) -> DataFrame:
-    """Each line per context of its order and franchise, with the `_costs` that apply there."""
-    items = _lines_with_amounts(contexts, sources).join(
-        never_broadcast(contexts.distinct()), "order_number"
-    )
-    brand, country = F.col("item_brand_label"), F.col("seller_country")
-    costs = F.filter("_costs", lambda of: (of.line_brand == brand) & (of.seller_country == country))
-    brands = _line_keys(contexts, sources, "seller_identifier", "brand")
-    brands = brands.withColumnRenamed("line_brand", "item_brand_label")
-    return with_franchises(items.withColumn("_costs", costs), sources, "channel_tier", brands)
+def _items(orders: DataFrame, contexts: DataFrame, sources: Sources) -> DataFrame:
+    """Each line per row of its order and franchise, with the `_costs` that apply there.
+
+    The cost keys, the franchise keys and the items all come from the lines, so these are read from
+    the source once and stored. The discounts stored with them have no brand and yield no keys.
+    """
+    stored = materialize(_lines(sources).unionByName(_discounts(sources), allowMissingColumns=True))
+    lines = _lines_with_amounts(stored, _costs(contexts, stored, sources))
+    brands = _line_keys(contexts, stored, *FRANCHISE_KEYS)
+    return with_franchises(_with_orders(lines, orders), sources, "channel_tier", brands)
 
 
-def _with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Pair each item with those rows of its order that have the context it was described in."""
-    context, added = F.struct(*_CONTEXT), orders.drop(*items.columns).columns
-    paired = items.join(orders.select("order_number", context.alias("own"), *added), "order_number")
-    # An equality would become a join key and shuffle both sides again. An order has few contexts.
-    return paired.where(context.between(F.col("own"), F.col("own"))).select(*items.columns, *added)
+def _with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Pair each line with the rows of its order, keeping the `_costs` of its brand and country."""
+    brand, country = F.col("item_brand_label"), F.col("seller_country")
+    costs = F.filter("_costs", lambda of: (of.line_brand == brand) & (of.seller_country == country))
+    return lines.join(orders, "order_number").withColumn("_costs", costs)
 
 
 def _row_per_amount(items: DataFrame) -> DataFrame:
