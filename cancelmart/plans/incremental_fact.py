canceled_orders_fact_incremental: scan the largest inputs once per call

Symptom: Every cutoff read both feeds, all order lines and all addresses again, though only the canceled orders' rows are used.
Evidence: Over three cutoffs at sf0.1 these four tables took 12 scans and 1,022,916 of the 1,519,998 rows read.
Fix: Scan them once, store the rows that canceled orders can need, and run each cutoff on those copies. Each run still stores its orders and then their fact rows. A single cutoff, or catching up after a stop, reads the sources as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1438 -> 1304 s, shuffle 3.70 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.32 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 254 -> 209 MB; at 6 GB of input CPU 4860 -> 4066 s, shuffle 24.20 -> 23.89 GB, spill 0.00 -> 0.00 GB, read 22.37 -> 13.78 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 478 -> 386 MB; with hot keys, at 1 GB of input CPU 1630 -> 1333 s, shuffle 3.70 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.32 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 254 -> 209 MB.

@@ -5,13 +5,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cancelmart.operators.joins import KeyFilter
 from cancelmart.periods import REPLAY_CUTOFFS
 from cancelmart.plans.mart import to_fact
 from cancelmart.plans.orders import load_orders
-from cancelmart.plans.populations import numbered
+from cancelmart.plans.populations import first_cancellations_per_period, narrowed_to, numbered
 from cancelmart.plans.report import report_on_few
 from cancelmart.sources import Sources
-from cancelmart.storage import Table, Warehouse
+from cancelmart.storage import Table, Warehouse, materialize
 
 ORDER_TABLE = "incremental_orders"
 FACT_TABLE = "incremental_fact"
@@ -59,6 +60,20 @@ def extend_fact(sources: Sources, orders: Table, fact: Table, run: int | None =
             fact.append(to_fact(report), pending)
 
 
+def _narrowed_for(cutoffs: Sequence[datetime | None], sources: Sources) -> Sources:
+    """The inputs with stored copies of those rows of the largest tables that the runs can need."""
+    records = materialize(first_cancellations_per_period(numbered(sources["order_feed"]), cutoffs))
+    of_orders = narrowed_to(records, sources, "order_extras", "order_lines")
+    shipped_to = KeyFilter(records.selectExpr("shipping_address_id AS id"))
+    return sources.with_tables(
+        # An order has few records left, so ranking them before the shuffle would only take memory.
+        order_feed=records.repartition("order_number"),
+        order_extras=materialize(of_orders["order_extras"]),
+        order_lines=materialize(of_orders["order_lines"]),
+        ship_addresses=materialize(shipped_to.candidates(sources["ship_addresses"])),
+    )
+
+
 def canceled_orders_fact_incremental(
     spark: SparkSession,
     location: str,
@@ -68,9 +83,14 @@ def canceled_orders_fact_incremental(
     """Extend the fact table once per cutoff and return the finance columns of every stored row.
 
     Each run enriches only the orders that it adds, so its rows keep the lookup values of that day.
+    The runs of one call share a single scan of the feeds, the lines and the addresses.
     """
     sources, warehouse = Sources(spark, location), Warehouse(spark, warehouse_dir)
     fact = warehouse.table(FACT_TABLE)
+    # A load that still awaits its fact rows may hold orders that have since left the feed.
+    caught_up = fact.last_run() == warehouse.table(ORDER_TABLE).last_run()
+    if caught_up and len(cutoffs) > 1:
+        sources = _narrowed_for(cutoffs, sources)
     for cutoff in cutoffs:
         extend_fact(sources.as_of(cutoff), warehouse.table(ORDER_TABLE), fact)
     return fact.read().select(*FINANCE_VIEW)

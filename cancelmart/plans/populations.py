@@ -1,5 +1,6 @@
 """The sets of orders and lines that jobs start from, defined once so that all figures agree."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,19 @@ def first_cancellations(feed: DataFrame) -> DataFrame:
     return first_per_key(feed.where(is_cancellation()), ["order_number"], export_order("feed_id"))
 
 
+def first_cancellations_per_period(
+    feed: DataFrame, cutoffs: Sequence[datetime | None]
+) -> DataFrame:
+    """`first_cancellations` of each period into which one or more `cutoffs` divide the loads.
+
+    An order's first cancellation as of any of the cutoffs is among them.
+    """
+    later_cutoffs = sum(loaded_between(None, cutoff).cast("int") for cutoff in cutoffs)
+    records = feed.where(is_cancellation()).withColumn("_period", later_cutoffs)
+    firsts = first_per_key(records, ["order_number", "_period"], export_order("feed_id"))
+    return firsts.drop("_period")
+
+
 def first_extras(extras: DataFrame) -> DataFrame:
     """Each numbered order's earliest exported record in the extended feed, canceled or not."""
     records = numbered(extras).where(is_platform_record())

@@ -3,14 +3,23 @@
 import re
 from collections import Counter
 from contextlib import contextmanager
+from datetime import datetime
 from unittest.mock import patch
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from cancelmart.config import Config
+from cancelmart.plans.incremental_fact import (
+    FACT_TABLE,
+    ORDER_TABLE,
+    canceled_orders_fact_incremental,
+)
 from cancelmart.plans.refresh import Refresh
-from tests.rows import dealer, line, owned_brand, record, seller, storefront
-from tests.support import values
+from tests.rows import dealer, extra, line, owned_brand, record, seller, storefront
+from tests.support import Stopped, assert_matches_sql, stopping_at, values
+
+APRIL, JUNE = datetime(2024, 4, 1), datetime(2024, 6, 1)
 
 
 @contextmanager
@@ -68,3 +77,48 @@ def test_a_refresh_keeps_lines_with_missing_keys_and_merges_copies(spark, inputs
         ("A", "2", 0, 0, "maker"),
         ("B", "3", 0, 2, "maker"),
     ]
+
+
+def test_incremental_runs_share_their_scans_and_see_only_their_own_loads(spark, inputs, warehouse):
+    latest_export = {"partition_0": "2025"}
+    feed = [
+        record(1, "A", cancel_reason="first seen", **latest_export),
+        record(2, "A", cancel_reason="too late", loaded_at=APRIL),
+        record(3, "B", order_status="Placed"),
+        record(4, "B", cancel_reason="malformed", partition_2=None, loaded_at=APRIL),
+        record(5, "B", cancel_reason="at the cutoff", loaded_at="2024-03-01 00:00"),
+        record(6, "C", shipping_address_id=8, loaded_at=JUNE),
+        record(7, None),
+    ]
+    fees = [extra(1, "A", loaded_at=APRIL), extra(2, "B", "2.00"), extra(3, None)]
+    given = inputs(
+        order_feed=feed * 2,
+        order_extras=fees * 2,
+        order_lines=[line("1", order) for order in ("A", "A", "B", "C", None)],
+        ship_addresses=[{"id": 8, "state_code": "NY"}, {"id": 9, "state_code": "ON"}],
+        sellers=[seller(1)],
+    )
+    with counting_scans() as scans:
+        fact = canceled_orders_fact_incremental(spark, given.location, warehouse.root)
+    assert values(fact, "order_id", "run_number", "cancel_reason", "retail_delivery_fee") == [
+        ("A", 1, "first seen", None),
+        ("B", 2, "at the cutoff", 2),
+        ("C", 3, None, None),
+    ]
+    assert_matches_sql(fact, given.location, "canceled_orders_fact_incremental")
+    stored = values(warehouse.table(FACT_TABLE).read(), "order_id", "shipping_state_province")
+    assert stored == [("A", None), ("B", None), ("C", "NY")]
+    shared = ("order_feed", "order_extras", "order_lines", "ship_addresses")
+    assert [scans[name] for name in shared] == [1, 1, 1, 1]
+
+
+def test_a_stopped_load_gets_its_items_after_its_orders_have_left_the_feed(
+    spark, inputs, warehouse
+):
+    lookups = {"order_lines": [line("1", "A"), line("2", "B")], "sellers": [seller(1)]}
+    before = inputs(order_feed=[record(1, "A")], **lookups)
+    after = inputs(order_feed=[record(2, "B", loaded_at=JUNE)], **lookups)
+    with stopping_at(ORDER_TABLE, after=True), pytest.raises(Stopped):
+        canceled_orders_fact_incremental(spark, before.location, warehouse.root, [None])
+    fact = canceled_orders_fact_incremental(spark, after.location, warehouse.root, [APRIL, None])
+    assert values(fact, "order_id", "item_id", "run_number") == [("A", "1", 1), ("B", "2", 3)]
