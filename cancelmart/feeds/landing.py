@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cancelmart.functions.columns import is_true
 from cancelmart.functions.feed import PARTITION_COLUMNS, partition_ordinal
 from cancelmart.sources import Sources
+from cancelmart.sources.schemas import TEXT
 from cancelmart.storage import Table, Warehouse
 
 LANDED_TABLE = "landed_order_feed"
@@ -17,7 +19,20 @@ def land_feed(feed: DataFrame, table: Table) -> None:
     Rebalancing gives a small export a single file and spreads a huge one over several writers. The
     table is read back with the schema it was written with, so '03' and '3' stay apart.
     """
-    table.replace(feed.hint("rebalance", *PARTITION_COLUMNS), partition_by=PARTITION_COLUMNS)
+    balanced = _text_last(feed).hint("rebalance", *PARTITION_COLUMNS).to(feed.schema)
+    table.replace(balanced, partition_by=PARTITION_COLUMNS)
+
+
+def _text_last(feed: DataFrame) -> DataFrame:
+    """The feed with numbers and times first, then the partition values, then all other text.
+
+    A shuffled row holds the offset of each amount and text, and a text of varying length shifts all
+    that follow it. Ahead of such text the offsets repeat from row to row and compress well.
+    """
+    fields = sorted(
+        feed.schema, key=lambda field: (field.dataType == TEXT, field.name not in PARTITION_COLUMNS)
+    )
+    return feed.to(StructType(fields))
 
 
 def partition_inventory(feed: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from datetime import datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
-from cancelmart.feeds.landing import LANDED_TABLE, feed_partition_landing
+from cancelmart.feeds.landing import LANDED_TABLE, feed_partition_landing, land_feed
 from cancelmart.feeds.order_state import upsert_states
 from cancelmart.feeds.promotions import UNREADABLE_TABLE, promotion_json_extract
+from cancelmart.functions.feed import PARTITION_COLUMNS
+from cancelmart.sources import Sources
 from tests.rows import extra, record
 from tests.support import Stopped, assert_same_rows, stopping_at, values
 
@@ -22,6 +25,35 @@ def test_landing_twice_stores_every_row_once_and_unchanged(spark, inputs, wareho
     assert_same_rows(landed.toArrow(), sources["order_feed"].toArrow())
 
 
+def shuffled_bytes(rows):
+    """Run a DataFrame that has one shuffle and return that shuffle's compressed size."""
+    rows.collect()
+    result_stage = rows._jdf.queryExecution().executedPlan().executedPlan()
+    shuffle = result_stage.plan().collectLeaves().head()
+    return sum(shuffle.mapStats().get().bytesByPartitionId())
+
+
+def test_landing_shuffles_fewer_bytes_than_the_feed_in_its_own_column_order(spark, data_root):
+    feed, table = Sources(spark, str(data_root / "sf0.001"))["order_feed"], Mock()
+    land_feed(feed, table)
+    (landed,) = table.replace.call_args.args
+    assert shuffled_bytes(landed) < shuffled_bytes(feed.hint("rebalance", *PARTITION_COLUMNS))
+
+
+def test_landing_keeps_the_column_order_and_counts_odd_rows(spark, inputs, warehouse):
+    days_and_orders = [("03", "A"), ("03", "A"), ("03", None), ("3", ""), ("", "A"), (None, "B")]
+    feed = [
+        record(number, order, partition_2=day, total_amount=None)
+        for number, (day, order) in enumerate(days_and_orders)
+    ]
+    sources = inputs(order_feed=feed + feed[:1])
+    listed = feed_partition_landing(spark, sources.location, warehouse.root)
+    counts = values(listed, "partition_2", "row_count", "record_count", "order_count")
+    assert counts == [(None, 2, 2, 2), ("03", 4, 3, 1), ("3", 1, 1, 1)]
+    stored = warehouse.table(LANDED_TABLE).receipt().struct
+    assert stored == sources["order_feed"].schema
+
+
 def test_late_repeated_and_stopped_batches_leave_the_newest_state(inputs, warehouse):
     newer = [record(2, "A", order_status="Shipped", updated_ts="2024-01-12 00:00")]
     older = [record(1, "A"), record(3, None), record(4, "A", updated_ts=None)]
